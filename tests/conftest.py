@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_tables, write_tables
 from tickbars.operators.ordered import MAX_BLOCK_ROWS
 from tickbars.session import build_session, setting
 
@@ -39,3 +40,20 @@ def tiny_blocks(spark):
     """Treat a period with more than a few rows as too large for one task."""
     with setting(spark, MAX_BLOCK_ROWS, "40"):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """Every state partition costs a stream several files per batch, whatever its size."""
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        yield

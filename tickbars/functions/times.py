@@ -42,7 +42,9 @@ def to_millis(time: ColumnOrName) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    # timestamp_diff would pass through the session's zone and be an hour off where its clocks change.
+    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
 def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tickbars.functions.amounts import total
-from tickbars.functions.times import DAY, EPOCH, MINUTE, date_of, time_literal, time_window
-from tickbars.operators.candles import ARRIVAL_ORDER, CANDLE_KEY, finish, merged_measures, partial_measures, window_bounds
+from tickbars.functions.times import DAY, EPOCH, MINUTE, date_of, time_literal
+from tickbars.operators.candles import ARRIVAL_ORDER, CANDLE_KEY, aggregate_windows, finish, merged_measures, partial_measures
 from tickbars.operators.trades import TRADE_KEY, clean_trades, with_amounts, with_times
 from tickbars.schemas import LONG, PARTIAL_CANDLE, TRADE, WINDOW, record
 from tickbars.sources.tables import REVISION, PartitionedTable, candle_table
@@ -40,6 +40,11 @@ def first_versions(trades: DataFrame) -> DataFrame:
     return versions.select("*", "kept.*").select(*TRADE.names, "copies", "conflicting")
 
 
+def dedupe(trades: DataFrame, table: PartitionedTable) -> None:
+    """Make the :func:`first_versions` of ``trades`` the whole content of ``table``."""
+    table.replace(first_versions(trades), table.partitions())
+
+
 def merge_log(messages: DataFrame, table: PartitionedTable) -> DataFrame:
     """Upsert the last logged version of each trade; returns their keys as ``updated`` or ``inserted``.
 
@@ -92,9 +97,9 @@ def expire(trades: PartitionedTable, bars: PartitionedTable, keep_seconds: int =
     cutoff = newest - (newest - EPOCH) % timedelta(seconds=seconds) - timedelta(seconds=keep_seconds)
     days = [day for day in trades.partitions() if day <= cutoff.date().isoformat()]
     old, expired = trades.read_with_revision(days), F.col("trade_time") < time_literal(cutoff)
-    source = F.col(REVISION).alias("source_revision")
-    grouped = with_amounts(old.where(expired)).groupBy("symbol", time_window("trade_time", seconds), source)
-    bars.upsert(materialize(window_bounds(grouped.agg(*partial_measures()))), [*CANDLE_KEY, "source_revision"])
+    sourced = with_amounts(old.where(expired)).withColumnRenamed(REVISION, "source_revision")
+    partials = aggregate_windows(sourced, seconds, partial_measures(), keys=("symbol", "source_revision"))
+    bars.upsert(materialize(partials), [*CANDLE_KEY, "source_revision"])
     shrinking = trades.partitions_of(old.where(expired))
     trades.replace(trades.read(shrinking).where(~expired), shrinking)
 

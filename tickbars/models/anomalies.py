@@ -7,7 +7,7 @@ are then combined into patterns, each only as strong as the weakest of its signs
 * ``pump`` or ``dump``: heavy turnover together with a sharp rise or fall;
 * ``wash``: heavy turnover and many trades of repeated sizes, while the price goes nowhere;
 * ``block``: heavy turnover that comes from one trade;
-* ``price_spike``: a far wider range than usual, whatever the turnover.
+* ``price_spike``: a far wider range than usual that no pump or dump explains.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -64,12 +64,13 @@ def score_minutes(minutes: DataFrame, profiles: DataFrame, review_score: float =
     """Each minute's strongest ``pattern`` and its ``score``; both null for a symbol with too little history."""
     turnover, trades = _distance("log_turnover"), _distance("log_trades")
     move = _distance("log_return") * PRICE_WEIGHT
+    driven = F.least(turnover, F.abs(move)) >= review_score
     patterns = {
         "pump": F.least(turnover, move),
         "dump": F.least(turnover, -move),
         "wash": F.least(turnover, trades) * F.col("repeat_share") - F.abs(move),
         "block": F.when(F.col("top_share") > 0.5, turnover * F.col("top_share")).otherwise(0.0),
-        "price_spike": _distance("log_range") * RANGE_WEIGHT,
+        "price_spike": F.when(driven, 0.0).otherwise(_distance("log_range") * RANGE_WEIGHT),
     }
     strongest = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("pattern")) for name, score in patterns.items()])
     judged = minutes.join(profiles, "symbol", "left").withColumn(

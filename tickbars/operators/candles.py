@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.amounts import exact_mean, to_amount, total
 from tickbars.functions.columns import ColumnOrName
-from tickbars.functions.times import from_instant, time_window
+from tickbars.functions.times import floor_time, from_instant, shifted, time_window
 from tickbars.operators.trades import TRADE_ORDER
 from tickbars.schemas import TIME, WINDOW
 
@@ -65,14 +65,20 @@ def window_bounds(rows: DataFrame) -> DataFrame:
     return rows.select(*bounds, "*").drop("window")
 
 
-def windowed_partials(trades: DataFrame, seconds: int = CANDLE_SECONDS, *extra: Column) -> DataFrame:
-    """One partial candle per ``symbol`` and tumbling ``window`` with a trade, plus ``extra`` aggregates."""
-    return trades.groupBy("symbol", time_window("trade_time", seconds)).agg(*partial_measures(), *extra)
+def aggregate_windows(
+    rows: DataFrame, seconds: int, measures: Sequence[Column], time: str = "trade_time", keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """``measures`` per key and tumbling window with a row, beside ``window_start`` and ``window_end``."""
+    if rows.isStreaming:
+        return window_bounds(rows.groupBy(*keys, time_window(time, seconds)).agg(*measures))
+    # A batch needs no window struct. The plain start sorts faster, and later joins can reuse its shuffle.
+    windows = rows.groupBy(*keys, floor_time(time, seconds).alias("window_start")).agg(*measures)
+    return windows.withColumn("window_end", shifted("window_start", seconds))
 
 
 def partial_candles(trades: DataFrame, seconds: int = CANDLE_SECONDS, *extra: Column) -> DataFrame:
-    """:func:`windowed_partials` with the window's bounds as columns."""
-    return window_bounds(windowed_partials(trades, seconds, *extra))
+    """One partial candle per symbol and window with a trade, plus ``extra`` aggregates."""
+    return aggregate_windows(trades, seconds, [*partial_measures(), *extra])
 
 
 def finish(partials: DataFrame, *extra: ColumnOrName) -> DataFrame:
@@ -107,14 +113,9 @@ def arrival_order_candles(trades: DataFrame, seconds: int = CANDLE_SECONDS) -> D
 
 def avg_price_bars(trades: DataFrame, seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Unweighted mean price, volume and trade count per symbol and window with a trade."""
-    sums = trades.groupBy("symbol", time_window("trade_time", seconds)).agg(
-        total("price").alias("price_sum"),
-        total("quantity").alias("total_volume"),
+    measures = [
+        exact_mean(total("price"), F.count("*")).alias("avg_price"),
+        to_amount(total("quantity")).alias("total_volume"),
         F.count("*").alias("trade_count"),
-    )
-    return window_bounds(sums).select(
-        *WINDOW.names,
-        exact_mean("price_sum", "trade_count").alias("avg_price"),
-        to_amount("total_volume").alias("total_volume"),
-        "trade_count",
-    )
+    ]
+    return aggregate_windows(trades, seconds, measures).select(*WINDOW.names, "avg_price", "total_volume", "trade_count")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.amounts import ratio, total
 from tickbars.functions.columns import floor_div
-from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, micros_between, shifted, time_window
-from tickbars.operators.candles import CANDLE_KEY, CANDLE_SECONDS, window_bounds
+from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, micros_between, shifted
+from tickbars.operators.candles import CANDLE_KEY, CANDLE_SECONDS, aggregate_windows
 from tickbars.operators.ordered import Series, with_time_frames
 from tickbars.schemas import AMOUNT, OHLCV
 
@@ -49,7 +49,7 @@ def minute_returns(candles: DataFrame) -> DataFrame:
 def roll_up(candles: DataFrame, seconds: int) -> DataFrame:
     """Merge one-per-window candles into wider ones. A ``candle_count`` in the input is carried along."""
     weight = F.col("candle_count") if "candle_count" in candles.columns else F.lit(1)
-    wider = candles.groupBy("symbol", time_window("window_start", seconds)).agg(
+    measures = [
         F.min_by("open_price", "window_start").alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
@@ -57,8 +57,8 @@ def roll_up(candles: DataFrame, seconds: int) -> DataFrame:
         total("total_volume").alias("total_volume"),
         F.sum("trade_count").alias("trade_count"),
         F.sum(weight).alias("candle_count"),
-    )
-    return window_bounds(wider)
+    ]
+    return aggregate_windows(candles, seconds, measures, time="window_start")
 
 
 def fill_gaps(candles: DataFrame, seconds: int = CANDLE_SECONDS, max_gap_seconds: int = 5 * MINUTE) -> DataFrame:

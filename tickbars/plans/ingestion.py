@@ -20,16 +20,22 @@ from tickbars.streaming.runner import await_all, scratch_run
 from tickbars.workspace import new_folder
 
 
-def _published(log: FileLog) -> DataFrame:
+def _read_back(log: FileLog) -> DataFrame:
     return decode_messages(log.read(), DOUBLE).select(*MESSAGE_FIELDS)
 
 
-def ingest_feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed through the ingest job and return what it published, read back from the log."""
+def published_trades(frames: DataFrame) -> DataFrame:
+    """Drain a stream of frames through the ingest job into a new log, and decode that log."""
+    spark = frames.sparkSession
     log = FileLog(spark, new_folder(spark, "log"))
     quarantine = ParquetTable(spark, new_folder(spark, "quarantine"), REJECTED_FRAME)
-    await_all(start_ingest_job(stream_table(spark, data_dir, "feed_frames"), log, quarantine, scratch_run(spark)))
-    return _published(log)
+    await_all(start_ingest_job(frames, log, quarantine, scratch_run(spark)))
+    return _read_back(log)
+
+
+def ingest_feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed through the ingest job and return what it published, read back from the log."""
+    return published_trades(stream_table(spark, data_dir, "feed_frames"))
 
 
 INGEST_FEED_TO_LOG_SQL = f"WITH {sql.FEED} SELECT {sql.SENT_FIELDS} FROM accepted_frames"
@@ -81,7 +87,7 @@ def replay_trades_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored trades to a new log, as history for a new consumer, and read them back."""
     log = FileLog(spark, new_folder(spark, "log"))
     log.append(encode_trades(with_amounts(read_table(spark, data_dir, "stored_trades"))))
-    return _published(log)
+    return _read_back(log)
 
 
 REPLAY_TRADES_TO_LOG_SQL = f"""

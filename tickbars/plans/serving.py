@@ -14,6 +14,22 @@ _TEXTS = r"""
     coalesce(replace(strftime(trade_time, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''), 'No Data') AS time_text"""
 
 
+def served_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole trade table, with the six columns that a dashboard shows."""
+    return read_table(spark, data_dir, "stored_trades").select(*serving.SERVED_TRADE)
+
+
+SERVED_TRADES_SQL = "SELECT trade_id, symbol, price, quantity, trade_time, processed_at FROM stored_trades"
+
+
+def served_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole candle table, as a dashboard finds it."""
+    return read_table(spark, data_dir, "stored_candles")
+
+
+SERVED_CANDLES_SQL = "SELECT * FROM stored_candles"
+
+
 def latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest trades of all symbols together."""
     return serving.latest_trades(read_table(spark, data_dir, "stored_trades"))

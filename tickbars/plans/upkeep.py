@@ -65,7 +65,7 @@ REPAIR_LATE_CANDLES_SQL = f"""
 def dedupe_stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new trade table with one row per trade, noting its copies and whether they conflict."""
     table = trade_table(spark, new_folder(spark, "deduped"), trades.DEDUPED_TRADE)
-    table.replace(trades.first_versions(read_table(spark, data_dir, "stored_trades")))
+    trades.dedupe(read_table(spark, data_dir, "stored_trades"), table)
     return table.read().select(
         *TRADE_KEY, "price", "quantity", "event_time", "trade_time", "processed_at", "copies", "conflicting"
     )

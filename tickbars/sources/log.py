@@ -88,6 +88,10 @@ class KafkaLog:
         rows.select("value").write.format("kafka").options(**self.sink_options()).mode("append").save()
         return True
 
+    def read(self) -> DataFrame:
+        """Everything that the topic still holds."""
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.source_options("earliest")).load())
+
     def subscribe(self, checkpoint: str, start: str = "latest") -> DataFrame:
         """The stream of a consumer. The connector keeps its first offsets in the job's checkpoint by itself."""
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.source_options(start)).load())

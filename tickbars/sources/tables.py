@@ -53,6 +53,10 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
+    def read_newest(self, limit: int) -> DataFrame:
+        """Rows that include the ``limit`` newest. Without partitions, that takes all of them."""
+        return self.read()
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add ``rows`` exactly once per ``load_id``. An empty batch adds no file."""
         staging, parts, computed = self._stage(rows, load_id)
@@ -107,6 +111,13 @@ class PartitionedTable(ParquetTable):
         """The current rows, of all partitions or only the named ones."""
         return self.read_with_revision(partitions).drop(REVISION)
 
+    def read_newest(self, limit: int) -> DataFrame:
+        """As few of the last partitions as hold ``limit`` rows, for a table that is partitioned by time."""
+        partitions, count = self.partitions(), 1
+        while count < len(partitions) and self.read(partitions[-count:]).limit(limit).count() < limit:
+            count *= 2
+        return self.read(partitions[-count:])
+
     def read_with_revision(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """As :meth:`read`, with the ``revision`` that each row is stored in."""
         wanted = self.partitions() if partitions is None else set(partitions)

@@ -39,7 +39,7 @@ def _append_bars(bars: DataFrame, table: Sink, run: Run) -> StreamingQuery:
 
 
 def _append_candles(partials: DataFrame, table: Sink, run: Run, *extra: str) -> StreamingQuery:
-    finished = candles.finish(candles.window_bounds(partials), F.col("total_volume").alias("exact_volume"), *extra)
+    finished = candles.finish(partials, F.col("total_volume").alias("exact_volume"), *extra)
     return _append_bars(finished, table, run)
 
 
@@ -48,7 +48,7 @@ def start_candle_job(
 ) -> StreamingQuery:
     """Append each candle once, when it is final, stamped with the time of its emission."""
     trades = with_watermark(candle_trades(messages), delay_seconds)
-    return _append_candles(candles.windowed_partials(trades, seconds), table, run)
+    return _append_candles(candles.partial_candles(trades, seconds), table, run)
 
 
 def start_price_bar_job(
@@ -69,7 +69,7 @@ def start_deduped_candle_job(
         *FULL_TRADE_ORDER[1:],
     )
     partials = trades.dropDuplicates().groupBy("symbol", "window").agg(*candles.partial_measures())
-    return _append_candles(partials, table, run)
+    return _append_candles(candles.window_bounds(partials), table, run)
 
 
 def start_rollup_job(
@@ -83,11 +83,12 @@ def start_rollup_job(
     """Merge candles into wider ones as they close; ``candle_count`` says how many each holds."""
     if rollup_seconds % seconds:
         raise ValueError(f"{seconds}-second candles do not add up to {rollup_seconds} seconds")
-    narrow = candles.windowed_partials(with_watermark(candle_trades(messages), delay_seconds), seconds)
+    trades = with_watermark(candle_trades(messages), delay_seconds)
+    narrow = trades.groupBy("symbol", time_window("trade_time", seconds)).agg(*candles.partial_measures())
     wide = narrow.groupBy("symbol", time_window("window", rollup_seconds)).agg(
         *candles.merged_measures(), F.count("*").alias("candle_count")
     )
-    return _append_candles(wide, table, run, "candle_count")
+    return _append_candles(candles.window_bounds(wide), table, run, "candle_count")
 
 
 def start_guarded_candle_job(
@@ -108,7 +109,7 @@ def start_guarded_candle_job(
     passed = with_watermark(trades.where(~in_future), delay_seconds)
     return [
         start_appending(trades.where(in_future), quarantine, run.stage("quarantine"), TRIGGER_SECONDS),
-        _append_candles(candles.windowed_partials(passed, seconds), table, run.stage("candles")),
+        _append_candles(candles.partial_candles(passed, seconds), table, run.stage("candles")),
     ]
 
 

@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.rows import DAY_MS, HOUR_MS, MINUTE_MS, amount, arrow_table, at, candle, millis, offset_of, payload, trade
+from tests.rows import DAY_MS, HOUR_MS, MINUTE_MS, amount, arrow_table, at, candle, offset_of, payload, trade
 from tickbars.sources.dataset import SCHEMAS
 
 LARGEST = Decimal("999999999999.99999999")
@@ -91,7 +91,8 @@ def _damaged(rng: random.Random, fields: dict, odd_values: list) -> str | None:
         fields[rng.choice(list(fields))] = rng.choice(odd_values)
     if rng.random() < 0.04:
         del fields[rng.choice(list(fields))]
-    text = json.dumps(fields | _sometimes(rng, {}, {"x": fields}, {"v": [1]}, {"é": None}), ensure_ascii=rng.random() < 0.5)
+    extras = _sometimes(rng, {}, {"x": fields}, {"v": [1]}, {"é": None})
+    text = json.dumps(fields | extras, ensure_ascii=rng.random() < 0.5)
     return _sometimes(rng, text, None, "", "ping", "null", text[:-9], f"[{text}]", f" {text}\n", f"{text} x", text * 2)
 
 
@@ -124,7 +125,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> Path:
     rng = random.Random(seed)
     steps = [amount(step) for step in ("0.5", "0.1", 1, 0, -1, None)]
     markets = [
-        {"symbol": symbol, "base_asset": base, "quote_asset": quote, "tick_size": rng.choice(steps), "lot_size": rng.choice(steps)}
+        dict(zip(SCHEMAS["markets"].names, (symbol, base, quote, rng.choice(steps), rng.choice(steps))))
         for symbol, (base, quote) in MARKETS.items()
     ]
     frames, messages = _feed_and_log(rng)

@@ -40,7 +40,8 @@ def test_accepted_frames_are_typed_whatever_their_spelling(spark):
 
 
 def test_rejects_name_the_first_fault(spark):
-    malformed = [None, "", "ping", "null", "7", frame()[:-1], f"[{frame()}]", frame() * 2, frame() + "]", frame(p="NaN")]
+    malformed = [None, "", "ping", "null", "7", frame(p="NaN")]
+    malformed += [frame()[:-1], f"[{frame()}]", frame() * 2, frame() + "]"]
     malformed += [frame().replace('"', "'"), f"{frame()},{frame()}", frame(t="01"), frame(m="maybe")]
     expected = dict.fromkeys(malformed, ("malformed", None)) | {
         "{}": ("missing_key", "t"),
@@ -96,7 +97,7 @@ def test_amounts_round_half_up_from_their_digits(spark, extra):
 
 def test_encoding_then_decoding_changes_nothing(spark):
     symbols = ["", ' a"b\\c\n', "Ø😀", "é", "x" * 500]
-    rows = [trade(2**63 - 1 - n, -n, "999999999999.99999999", "-0.00000001", symbol) for n, symbol in enumerate(symbols)]
+    rows = [trade(2**63 - 1 - n, -n, "999999999999.99999999", "-0.00000001", name) for n, name in enumerate(symbols)]
     trades = trades_of(spark, rows)
     encoded = encode_trades(trades)
     assert {tuple(json.loads(row.value)) for row in encoded.collect()} == {MESSAGE_FIELDS}
@@ -142,7 +143,8 @@ def test_decoding_agrees_with_a_plain_json_parser(spark, values):
 
 
 def test_schema_drift_reads_top_level_types_and_the_last_of_a_repeated_key(spark):
-    frames = ['{"t":1,"T":"1","\\u0074":null,"":[1],"x":{"a":1,"a":2},"q\\"":false}', '{"T":"{"}', "[]", '{"z":1} x', "{}"]
+    frames = ['{"t":1,"T":"1","\\u0074":null,"":[1],"x":{"a":1,"a":2},"q\\"":false}', '{"T":"{"}']
+    frames += ["[]", '{"z":1} x', "{}"]
     assert tuples(frame_schema_drift(frames_of(spark, frames)), "json_key", "json_type", "frame_count") == [
         ("", "array", 1),
         ("T", "string", 2),

@@ -57,7 +57,8 @@ def test_backfill_replaces_only_its_range_also_after_a_failure(spark, tmp_path,
 
 def test_repair_replaces_all_versions_of_a_touched_candle_and_nothing_else(spark, tmp_path):
     table = stored_candles(spark, tmp_path, [candle(0, 1), candle(0, 2), candle(0, 3, "B"), candle(5000, 4)])
-    source = trades_of(spark, [trade(1, 0, 5, stored_after=15_001), trade(2, 1, 6), trade(3, 5000, 7, stored_after=15_000)])
+    just_late, just_in_time = trade(1, 0, 5, stored_after=15_001), trade(3, 5000, 7, stored_after=15_000)
+    source = trades_of(spark, [just_late, trade(2, 1, 6), just_in_time])
     for replaced in (2, 1):
         report = candles.repair_late_candles(source, table)
         assert tuples(report, "late_trades", "replaced_rows") == [(1, replaced)]

@@ -74,6 +74,12 @@ def test_without_training_examples_the_probability_is_a_half(spark, tmp_path):
     assert tuples(scored, "window_start", "went_up", "up_probability") == [(0, True, 0.5), (5000, False, 0.5)]
 
 
+def test_a_history_that_only_falls_can_still_be_learned(spark, tmp_path):
+    examples = direction.examples(candles_of(spark, [candle(n * 5000, 9 - n) for n in range(5)]))
+    direction.train(examples, at(60_000), str(tmp_path / "model"))
+    assert all(0 <= row.up_probability < 0.5 for row in direction.score(examples, str(tmp_path / "model")).collect())
+
+
 def garch_in_numpy(returns: np.ndarray, alpha, beta):
     long_run = np.mean(returns**2)
     variance, likelihood = long_run, 0.0
@@ -84,7 +90,8 @@ def garch_in_numpy(returns: np.ndarray, alpha, beta):
 
 
 def test_garch_fits_are_consistent_and_beat_a_coarse_grid(spark, data_dir):
-    closes = run_sql(data_dir, f"SELECT symbol, list(close_price::DOUBLE ORDER BY window_start) FROM {sql.CLOSES} GROUP BY 1")
+    statement = f"SELECT symbol, list(close_price::DOUBLE ORDER BY window_start) FROM {sql.CLOSES} GROUP BY symbol"
+    closes = run_sql(data_dir, statement)
     series = {symbol: np.diff(np.log(prices)) for symbol, prices in zip(*closes.to_pydict().values())}
     fits = estimates.garch_volatility(spark, data_dir).collect()
     assert {fit.symbol for fit in fits} == {name for name, moves in series.items() if len(moves) >= 30 and moves.any()}
@@ -127,7 +134,8 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir):
     values = np.linalg.eigvalsh(covariance)[:-4:-1]
     found = factors.market_factors(read_table(spark, data_dir, "stored_candles"), block_width=12).toArrow().to_pandas()
     vectors = found.pivot(index="symbol", columns="factor_no", values="loading").loc[matrix.columns].to_numpy()
-    np.testing.assert_allclose(found.groupby("factor_no").variance_share.first(), values / covariance.trace(), rtol=1e-6)
+    shares = found.groupby("factor_no").variance_share.first()
+    np.testing.assert_allclose(shares, values / covariance.trace(), rtol=1e-6)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
     assert np.linalg.norm(covariance @ vectors - vectors * values, axis=0).max() <= 1e-3 * values[0]
 
@@ -156,7 +164,11 @@ def test_planted_episodes_are_the_ones_sent_to_review(spark):
         170: ("price_spike", [(100, 100), (130, 100), (100, 110)]),
     }
     per_minute = [episodes[minute][1] if minute in episodes else ordinary() for minute in range(200)]
-    rows = [trade(n, minute * MINUTE_MS + n, *fill) for minute, fills in enumerate(per_minute) for n, fill in enumerate(fills)]
+    rows = [
+        trade(n, minute * MINUTE_MS + n, *fill)
+        for minute, fills in enumerate(per_minute)
+        for n, fill in enumerate(fills)
+    ]
     minutes = anomalies.minute_measures(trades_of(spark, [*rows, trade(0, 0, 1, symbol="NEW"), trade(0, 0, None)]))
     scored = anomalies.score_minutes(minutes, anomalies.learn_profiles(minutes)).collect()
     assert len(scored) == 201 and [row.score for row in scored if row.symbol == "NEW"] == [None]

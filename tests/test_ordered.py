@@ -77,7 +77,9 @@ def test_banded_percentile_is_exact_inside_a_crowded_band(spark, percent):
 def test_correlations_merge_over_tiles_and_weeks(spark):
     rng = np.random.default_rng(5)
     minutes = [week * 7 * 24 * 60 + minute for week in range(3) for minute in range(12)]
-    closes = {f"S{n}": {minute: int(rng.integers(90, 110)) for minute in minutes if rng.random() < 0.9} for n in range(7)}
+    closes = {
+        f"S{n}": {minute: int(rng.integers(90, 110)) for minute in minutes if rng.random() < 0.9} for n in range(7)
+    }
     closes["steady"] = {minute: 3 ** (minute % 60) for minute in minutes}
     returns = {
         symbol: {minute: np.log(close / series[minute - 1]) for minute, close in series.items() if minute - 1 in series}
@@ -89,4 +91,5 @@ def test_correlations_merge_over_tiles_and_weeks(spark):
     for one, other, shared_minutes, correlation in found:
         shared = [(returns[one][minute], returns[other][minute]) for minute in returns[one] if minute in returns[other]]
         assert shared_minutes == len(shared)
-        assert correlation == (None if other == "steady" else pytest.approx(np.corrcoef(*zip(*shared))[0, 1], abs=1e-12))
+        exact = None if other == "steady" else pytest.approx(np.corrcoef(*zip(*shared))[0, 1], abs=1e-12)
+        assert correlation == exact

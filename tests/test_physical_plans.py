@@ -41,7 +41,8 @@ def test_newest_rows_need_no_shuffle_overall_and_are_cut_before_it_per_symbol(pl
 
 
 @pytest.mark.parametrize(
-    ("name", "shuffles"), [("trade_markouts", 1), ("reconcile_candles", 2), ("volume_spikes", 2), ("sliding_candles", 2)]
+    ("name", "shuffles"),
+    [("trade_markouts", 1), ("reconcile_candles", 2), ("volume_spikes", 2), ("sliding_candles", 2)],
 )
 def test_shuffle_counts(plan, name, shuffles):
     assert steps(plan(name)).count("Exchange") == shuffles

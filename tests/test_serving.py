@@ -28,5 +28,6 @@ def test_texts_match_python_formatting(spark):
     prices = ["2.675", "0.125", "0.375", "0.005", "-0.001", "0", "1234.125", "999999999999.99999999"]
     offsets = [0, 1, 0.001, 120, 1000, -0.5, 59_999.999, 500]
     rows = [trade(n, offset, price) for n, (offset, price) in enumerate(zip(offsets, prices))]
-    texts = trades_of(spark, rows).select("trade_id", price_text("price").alias("p"), time_text("trade_time").alias("t"))
+    price, time = price_text("price").alias("price"), time_text("trade_time").alias("time")
+    texts = trades_of(spark, rows).select("trade_id", price, time)
     assert tuples(texts) == [(row["trade_id"], f"{float(row['price']):,.2f}", str(row["trade_time"])) for row in rows]

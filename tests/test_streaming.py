@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.rows import HOUR_MS, bars, frame_of, message_rows, payload, tuples
 from tickbars import schemas
-from tickbars.operators.candles import finish
 from tickbars.plans.restarts import CrashAfterWrite
 from tickbars.plans.system import stream_live_freshness
 from tickbars.sources.feed import text_frames
@@ -16,6 +15,7 @@ from tickbars.sources.tables import ParquetTable, candle_table, trade_table
 from tickbars.streaming import bursts, candles, ticker
 from tickbars.streaming.clean import BATCH_AUDIT, start_clean_job
 from tickbars.streaming.ingest import start_ingest_job
+from tickbars.streaming.progress import report_late_drops
 from tickbars.streaming.runner import Run, await_all
 from tickbars.streaming.system import start_consumers
 
@@ -67,7 +67,7 @@ def test_late_trades_count_until_their_window_has_been_emitted(spark, tmp_path,
     query = candles.start_candle_job(replay_of(spark, LATE_BATCHES).as_batches(), table, run)
     await_all(query)
     assert bars(table.read()) == [(0, 100, 101, 97, 101, 5), (10_000, *[102] * 4, 1), (15_000, *[103] * 4, 1)]
-    assert {batch: count for batch, count in candles.report_late_drops(query).items() if count} == {5: 1}
+    assert {batch: count for batch, count in report_late_drops(query).items() if count} == {5: 1}
 
 
 def test_candle_job_keeps_open_windows_through_a_crash_after_a_write(spark, tmp_path, run):
@@ -140,7 +140,7 @@ def test_redeliveries_are_dropped_across_batches_and_then_forgotten(spark, tmp_p
     query = candles.start_deduped_candle_job(messages, table, run)
     await_all(query)
     assert bars(table.read()) == [(0, 4, 24, 4, 24, 21)]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
 def test_a_future_trade_closes_no_window(spark, tmp_path, run):
@@ -157,9 +157,9 @@ def test_forming_candles_take_any_late_trade_and_count_a_replay_once(spark, tmp_
     with monkeypatch.context() as patch:
         fail_after(patch, table, "_publish")
         crashes(candles.start_forming_candle_job(messages, table, run))
-    assert bars(finish(table.read())) == [(0, 5, 5, 5, 5, 1)]
+    assert bars(table.read()) == [(0, 5, 5, 5, 5, 1)]
     await_all(candles.start_forming_candle_job(messages, table, run))
-    assert bars(finish(table.read())) == [(0, 4, 5, 4, 5, 2), (5 * HOUR_MS, 6, 6, 6, 6, 1)]
+    assert bars(table.read()) == [(0, 4, 5, 4, 5, 2), (5 * HOUR_MS, 6, 6, 6, 6, 1)]
 
 
 def test_ticker_ignores_an_older_trade_after_a_crash(spark, tmp_path, run, monkeypatch):

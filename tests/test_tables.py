@@ -44,6 +44,14 @@ def test_a_load_that_stopped_halfway_is_finished_not_repeated(spark, tmp_path, m
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_a_wrong_path_is_not_taken_for_an_empty_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        trade_table(spark, tmp_path / "typo").read()
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="notes.txt"):
+        trade_table(spark, tmp_path).read()
+
+
 def test_an_appended_table_is_plain_parquet(spark, table):
     assert ids(spark.read.parquet(table.folder.path)) == [0, 1, 2]
 

@@ -1,10 +1,9 @@
 """Candles that close on activity instead of on the clock. Only trades with positive amounts count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tickbars.functions.amounts import total, with_headroom
+from tickbars.functions.amounts import total, whole_times, with_headroom
 from tickbars.functions.columns import whole_quotient
 from tickbars.functions.times import date_of
 from tickbars.operators.candles import four_prices, partial_measures
@@ -46,5 +45,5 @@ def volume_bars(trades: DataFrame, bars_per_day: int = 50) -> DataFrame:
     )
     in_block = F.sum("quantity").over(before(series.within_block))
     traded = F.coalesce(with_headroom("earlier"), F.lit(0)) + F.coalesce(in_block, F.lit(0))
-    bar_no = whole_quotient(traded * bars_per_day, with_headroom("day_volume")) + 1
+    bar_no = whole_times(traded * bars_per_day, with_headroom("day_volume")) + 1
     return summarise_bars(summed.withColumn("bar_no", bar_no.cast("int")), "symbol", "trade_date", "bar_no")

@@ -63,10 +63,13 @@ def _block_moments(key: tuple[pa.Scalar, ...], returns: pa.Table) -> pa.Table:
     for one in np.unique(a[doubtful]):
         pairs = doubtful & (a == one)
         moments[:, pairs] = _careful_moments(values, present, one, b[pairs])
-    return pa.table([symbols.take(a), symbols.take(b), n.astype(np.int64), *moments], ["symbol_a", "symbol_b", "n", *_MOMENTS])
+    columns = [symbols.take(a), symbols.take(b), n.astype(np.int64), *moments]
+    return pa.table(columns, ["symbol_a", "symbol_b", "n", *_MOMENTS])
 
 
-def return_correlations(candles: DataFrame, min_minutes: int = 5, symbols_per_tile: int = SYMBOLS_PER_TILE) -> DataFrame:
+def return_correlations(
+    candles: DataFrame, min_minutes: int = 5, symbols_per_tile: int = SYMBOLS_PER_TILE
+) -> DataFrame:
     """One row per pair with enough ``shared_minutes``; ``correlation`` is null if either side is constant."""
     returns = materialize(minute_returns(candles))
     tile_count = max(1, ceil(returns.select("symbol").distinct().count() / symbols_per_tile))

@@ -10,7 +10,7 @@ from tickbars.functions.amounts import ratio
 from tickbars.functions.times import HOUR, floor_time
 from tickbars.operators.ordered import Series
 from tickbars.operators.serving import latest_prices
-from tickbars.operators.trades import TRADE_ORDER, minute_closes, with_positive_amounts, with_positive_price
+from tickbars.operators.trades import minute_closes, traded_value, with_positive_amounts, with_positive_price
 from tickbars.workspace import materialize
 
 MAIN_CURRENCY = "UQD"
@@ -27,12 +27,15 @@ def turnover_in_common_quote(trades: DataFrame, markets: DataFrame, currency: st
         F.when(sets_rate, F.col("base_asset")).otherwise(F.col("quote_asset")).alias("asset"),
         (~sets_rate).alias("needs_rate"),
         "base_asset",
-        *TRADE_ORDER,
-        F.expr("double(price) * double(quantity)").alias("quoted"),
+        "trade_time",
+        "trade_id",
+        F.col("price").cast("double"),
+        traded_value().alias("quoted"),
+        F.when(sets_rate, F.col("price").cast("double")).alias("rate"),
     )
-    series = Series.of_events(events, ("trade_time", "needs_rate"), keys=("asset",))
-    rated = series.with_running_max("rate", F.when(~F.col("needs_rate"), F.struct(*TRADE_ORDER))).rows
-    converted = F.col("quoted") * F.when(F.col("needs_rate"), F.col("rate.price").cast("double")).otherwise(1.0)
+    series = Series.of_events(events, ("trade_time", "needs_rate", "trade_id", "price"), keys=("asset",))
+    rated = series.fill_forward("rate").rows
+    converted = F.col("quoted") * F.when(F.col("needs_rate"), F.col("rate")).otherwise(1.0)
     return rated.groupBy("base_asset", floor_time("trade_time", HOUR).alias("hour_start")).agg(
         F.coalesce(F.sum(converted), F.lit(0.0)).alias("turnover"),
         F.count(converted).alias("priced_trades"),
@@ -58,18 +61,24 @@ def cross_rate_deviations(trades: DataFrame, markets: DataFrame, currency: str =
     )
 
 
+def _links(trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each traded market's last ``rate``, once for either ``asset`` with the other as its ``neighbour``."""
+    rates = latest_prices(with_positive_price(trades)).join(markets, "symbol")
+    return rates.withColumn("is_base", F.explode(F.lit([True, False]))).selectExpr(
+        "symbol",
+        "is_base",
+        "double(latest_price) AS rate",
+        "IF(is_base, base_asset, quote_asset) AS asset",
+        "IF(is_base, quote_asset, base_asset) AS neighbour",
+    )
+
+
 def asset_values_by_route(trades: DataFrame, markets: DataFrame, currency: str = MAIN_CURRENCY) -> DataFrame:
     """Every asset's value in ``currency`` along the fewest traded markets; null where there is no route.
 
     A breadth-first search with one join per hop. Each level is written down, so the plan does not grow.
     """
-    ends = [("base_asset", "quote_asset"), ("quote_asset", "base_asset")]
-    both_ways = [
-        F.struct(F.col(asset).alias("asset"), F.col(other).alias("neighbour"), F.lit(asset == "base_asset").alias("is_base"))
-        for asset, other in ends
-    ]
-    rates = latest_prices(with_positive_price(trades)).join(markets, "symbol")
-    links = materialize(rates.select("symbol", F.col("latest_price").cast("double").alias("rate"), F.inline(F.array(*both_ways))))
+    links = materialize(_links(trades, markets))
     assets = markets.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset")).distinct()
 
     start = assets.where(F.col("asset") == currency)
@@ -78,7 +87,9 @@ def asset_values_by_route(trades: DataFrame, markets: DataFrame, currency: str =
     for hops in count(1):
         frontier = levels[-1].select(F.col("asset").alias("neighbour"), "unit_value")
         reached = links.join(frontier, "neighbour").groupBy("asset").agg(
-            F.lit(hops).alias("hops"), F.min("symbol").alias("via_symbol"), F.min_by(value, "symbol").alias("unit_value")
+            F.lit(hops).alias("hops"),
+            F.min("symbol").alias("via_symbol"),
+            F.min_by(value, "symbol").alias("unit_value"),
         )
         # Links run both ways, so an asset reached before can only be in one of the last two levels.
         level = materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "asset", "left_anti"))

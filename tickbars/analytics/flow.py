@@ -66,7 +66,8 @@ def tick_rule_order_flow(trades: DataFrame) -> DataFrame:
     series = Series.of_bars(minutes, "minute_start")
     delta = with_headroom("buy_volume") - with_headroom("sell_volume")
     carried = series.with_carry(F.sum(delta), lambda net, days: {"earlier": F.sum(net).over(before(days))})
-    running = F.coalesce(with_headroom("earlier"), F.lit(0)) + with_headroom(F.sum(delta).over(so_far(series.within_block)))
+    today = F.sum(delta).over(so_far(series.within_block))
+    running = F.coalesce(with_headroom("earlier"), F.lit(0)) + with_headroom(today)
     return carried.select(*minutes.columns, running.cast(TOTAL).alias("cumulative_delta"))
 
 

@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import floor_div
-from tickbars.functions.strict_json import member_types
+from tickbars.functions.strict_json import explode_members
 from tickbars.functions.times import HOUR, MINUTE, floor_time, millis_between, shifted
 from tickbars.operators.candles import CANDLE_KEY, CANDLE_SECONDS
 from tickbars.operators.frames import trades_named_by_frames
@@ -73,7 +73,8 @@ def late_trades_by_delay(
     marks = ticks.with_running_max("mark", F.col("newest"), before).rows.select("tick", "mark")
     overdue = F.col("mark") - F.col("window_end")
     late = {delay: F.sum(F.when(overdue >= delay * 1000, F.col("trades"))).alias(f"late_{delay}") for delay in delays}
-    candles = arrivals.join(marks, "tick").groupBy("symbol", "window_end").agg(F.sum("trades").alias("trades"), *late.values())
+    marked = arrivals.join(marks, "tick")
+    candles = marked.groupBy("symbol", "window_end").agg(F.sum("trades").alias("trades"), *late.values())
 
     def outcome(delay: int) -> Column:
         return F.struct(
@@ -98,7 +99,25 @@ def candle_emission_delay(candles: DataFrame, seconds: int = CANDLE_SECONDS) ->
 
 def frame_schema_drift(frames: DataFrame) -> DataFrame:
     """Per hour, top-level key and JSON type: how many well-formed frames had it, and since when."""
-    members = frames.select("received_at", F.inline(member_types(F.col("value"))))
-    return members.groupBy(floor_time("received_at", HOUR).alias("hour_start"), "json_key", "json_type").agg(
+    members = explode_members(frames.withColumn("hour_start", floor_time("received_at", HOUR)), F.col("value"))
+    return members.groupBy("hour_start", "json_key", "json_type").agg(
         F.count("*").alias("frame_count"), F.min("received_at").alias("first_received_at")
     )
+
+
+def log_partition_health(messages: DataFrame) -> DataFrame:
+    """Per log partition and hour: its traffic, its share of the hour's, and the offsets that it lacks.
+
+    ``missing_offsets`` counts from the partition's last offset of earlier hours. It is negative where
+    offsets ran backwards, as after a reset.
+    """
+    hours = messages.groupBy("log_partition", floor_time("appended_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("message_count"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("payload_bytes"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+    )
+    reached = F.lag("last_offset").over(Window.partitionBy("log_partition").orderBy("hour_start"))
+    expected = F.col("last_offset") - F.coalesce(reached, F.col("first_offset") - 1)
+    share = F.col("message_count") / F.sum("message_count").over(Window.partitionBy("hour_start"))
+    return hours.withColumns({"missing_offsets": expected - F.col("message_count"), "traffic_share": share})

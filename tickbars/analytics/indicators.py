@@ -35,7 +35,11 @@ def bollinger_bands(candles: DataFrame, periods: int = 20, deviations: float = 2
 
     bands = Series.of_bars(closes(candles)).with_lookback(periods - 1, moments).rows.where("ready")
     return bands.selectExpr(
-        *CANDLE_KEY, "close_price", "middle_band", "middle_band + reach AS upper_band", "middle_band - reach AS lower_band"
+        *CANDLE_KEY,
+        "close_price",
+        "middle_band",
+        "middle_band + reach AS upper_band",
+        "middle_band - reach AS lower_band",
     )
 
 

@@ -5,20 +5,20 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.amounts import differs_by_more, with_headroom
+from tickbars.functions.amounts import differs_by_more, is_multiple, with_headroom
 from tickbars.functions.columns import all_present, labels_where
 from tickbars.functions.times import MINUTE, floor_time, shifted
 from tickbars.operators.candles import CANDLE_KEY, CANDLE_SECONDS, four_prices, partial_candles
 from tickbars.operators.history import PRICES, latest_versions
 from tickbars.operators.ordered import BLOCK, Series
 from tickbars.operators.quantiles import percentiles
-from tickbars.operators.trades import TRADE_KEY, with_amounts
+from tickbars.operators.trades import TRADE_KEY, TRADE_ORDER, with_amounts
 from tickbars.schemas import OHLCV, TOTAL
 from tickbars.workspace import materialize
 
 OFF_MARKET_FRACTION = Decimal("0.05")
-# Ids are searched for gaps in blocks of 2**18 consecutive values.
-ID_BLOCK_BITS = 18
+# Ids are searched for gaps in blocks of 2**20 consecutive values.
+ID_BLOCK_BITS = 20
 
 
 def candle_faults(candles: DataFrame, seconds: int = CANDLE_SECONDS) -> DataFrame:
@@ -46,7 +46,8 @@ def reconcile_candles(trades: DataFrame, candles: DataFrame, seconds: int = CAND
         *CANDLE_KEY, F.struct(*four_prices(), "total_volume", "trade_count").alias("recomputed")
     )
     stored = latest_versions(candles).withColumn("total_volume", F.col("total_volume").cast(TOTAL))
-    sides = recomputed.join(stored.select(*CANDLE_KEY, F.struct(*OHLCV.names).alias("stored")), list(CANDLE_KEY), "full")
+    stored = stored.select(*CANDLE_KEY, F.struct(*OHLCV.names).alias("stored"))
+    sides = recomputed.join(stored, list(CANDLE_KEY), "full")
 
     def measure(side: str, name: str) -> Column:
         return F.when(F.isnull(side), 0).otherwise(F.col(side)[name])
@@ -57,26 +58,49 @@ def reconcile_candles(trades: DataFrame, candles: DataFrame, seconds: int = CAND
         .when(F.col("recomputed") == F.col("stored"), "match")
         .otherwise("differs")
     )
-    volume_diff = with_headroom(measure("recomputed", "total_volume")) - with_headroom(measure("stored", "total_volume"))
+    new_volume, old_volume = (with_headroom(measure(side, "total_volume")) for side in ("recomputed", "stored"))
     return sides.select(
         *CANDLE_KEY,
         status.alias("status"),
         (measure("recomputed", "trade_count") - measure("stored", "trade_count")).alias("count_diff"),
-        volume_diff.cast(TOTAL).alias("volume_diff"),
+        (new_volume - old_volume).cast(TOTAL).alias("volume_diff"),
     )
 
 
+def _id_runs(trades: DataFrame) -> DataFrame:
+    """Runs of consecutive ids, cut at multiples of 64. Ids cross the shuffle as bits, 64 to a row."""
+    words = trades.groupBy("symbol", F.expr("trade_id & -64").alias("base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(trade_id & 63)))").alias("bits")
+    )
+
+    def ids_of(mask: str) -> Column:
+        return F.expr(f"filter(sequence(base, base + 63), id -> getbit({mask}, int(id - base)) = 1)")
+
+    runs = F.arrays_zip(
+        ids_of("bits & ~shiftleft(bits, 1)").alias("first_id"),
+        ids_of("bits & ~shiftrightunsigned(bits, 1)").alias("last_id"),
+    )
+    whole_word = F.expr("array(named_struct('first_id', base, 'last_id', base + 63))")
+    return words.select("symbol", F.inline(F.when(F.col("bits") == -1, whole_word).otherwise(runs)))
+
+
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
     """The ranges of ids missing between each symbol's lowest and highest, with the times on either side."""
-    ids = trades.groupBy(*TRADE_KEY).agg(F.min("trade_time").alias("earliest"), F.max("trade_time").alias("latest"))
-    series = Series(ids.withColumn(BLOCK, F.shiftright("trade_id", ID_BLOCK_BITS)), ("trade_id",))
-    return series.with_previous("trade_id", "latest").rows.where("previous_trade_id + 1 < trade_id").selectExpr(
-        "symbol",
-        "previous_trade_id + 1 AS first_missing_id",
-        "trade_id - 1 AS last_missing_id",
-        "try_subtract(trade_id - 1, previous_trade_id) AS missing_count",
-        "previous_latest AS time_before",
-        "earliest AS time_after",
+    runs = Series(_id_runs(trades).withColumn(BLOCK, F.shiftright("first_id", ID_BLOCK_BITS)), ("first_id",))
+    apart = runs.with_previous("last_id").rows.where("previous_last_id + 1 < first_id")
+    sides = materialize(
+        apart.selectExpr(
+            "symbol",
+            "previous_last_id + 1 AS first_missing_id",
+            "first_id - 1 AS last_missing_id",
+            "explode(array(previous_last_id, first_id)) AS trade_id",
+        )
+    )
+    is_before = F.col("trade_id") < F.col("first_missing_id")
+    return trades.join(sides, list(TRADE_KEY)).groupBy("symbol", "first_missing_id", "last_missing_id").agg(
+        F.expr("try_subtract(last_missing_id, first_missing_id - 1)").alias("missing_count"),
+        F.max(F.when(is_before, F.col("trade_time"))).alias("time_before"),
+        F.min(F.when(~is_before, F.col("trade_time"))).alias("time_after"),
     )
 
 
@@ -86,7 +110,7 @@ def bad_prints(trades: DataFrame, fraction: Decimal = OFF_MARKET_FRACTION, min_p
     A first pass keeps only the minutes whose extremes allow a fault, so few medians have to be computed.
     """
     minute, price = ["symbol", "minute_start"], F.col("price")
-    prints = trades.select("symbol", "trade_id", "trade_time", "price", floor_time("trade_time", MINUTE).alias("minute_start"))
+    prints = trades.select("symbol", *TRADE_ORDER, floor_time("trade_time", MINUTE).alias("minute_start"))
     ranges = prints.groupBy(minute).agg(F.min(F.coalesce(price, F.lit(0))).alias("low"), F.max(price).alias("high"))
     suspects = materialize(ranges.where((F.col("low") <= 0) | differs_by_more("high", "low", fraction)).select(minute))
     examined = materialize(prints.join(suspects, minute, "left_semi"))
@@ -104,18 +128,19 @@ def bad_prints(trades: DataFrame, fraction: Decimal = OFF_MARKET_FRACTION, min_p
 
 
 def _off_grid(amount: str, step: str) -> Column:
-    return F.when(F.col(step) > 0, F.col(amount) % F.col(step) != 0)
+    return F.when(F.col(step) > 0, ~is_multiple(amount, step))
 
 
 def market_rule_violations(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """Per symbol, the trades in an unlisted market, off its price grid or off its quantity grid."""
-    violations = labels_where(
-        unknown_symbol=F.isnull("listed"),
-        off_tick=_off_grid("price", "tick_size"),
-        off_lot=_off_grid("quantity", "lot_size"),
-    )
-    checked = trades.join(markets.withColumn("listed", F.lit(True)), "symbol", "left")
-    return checked.withColumn("violation", F.explode(violations)).groupBy("symbol", "violation").agg(
+    rules = {
+        "unknown_symbol": F.isnull("listed"),
+        "off_tick": _off_grid("price", "tick_size"),
+        "off_lot": _off_grid("quantity", "lot_size"),
+    }
+    looked_up = trades.join(markets.withColumn("listed", F.lit(True)), "symbol", "left")
+    offending = looked_up.where(F.greatest(*rules.values()))
+    return offending.withColumn("violation", F.explode(labels_where(**rules))).groupBy("symbol", "violation").agg(
         F.count("*").alias("trade_count"),
         F.min("trade_time").alias("first_trade_time"),
         F.max("trade_time").alias("last_trade_time"),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.amounts import ratio, significant_digits, total, with_headroom
-from tickbars.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, date_of, floor_time, micros_between, shifted
+from tickbars.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, date_of, floor_time, micros_between, shifted
 from tickbars.operators.candles import four_prices, partial_candles
 from tickbars.operators.ordered import Series, so_far
-from tickbars.operators.trades import TRADE_ORDER, with_positive_amounts, with_positive_price
+from tickbars.operators.trades import TRADE_ORDER, traded_value, with_positive_amounts, with_positive_price
 from tickbars.schemas import TOTAL
 
 
@@ -16,7 +16,7 @@ def vwap_bars(trades: DataFrame) -> DataFrame:
     minutes = (
         with_positive_amounts(trades)
         .groupBy("symbol", floor_time("trade_time", MINUTE).alias("minute_start"))
-        .agg(total("quantity").alias("total_volume"), F.sum(F.expr("double(price) * double(quantity)")).alias("turnover"))
+        .agg(total("quantity").alias("total_volume"), F.sum(traded_value()).alias("turnover"))
     )
     today = so_far(Window.partitionBy("symbol", date_of("minute_start")).orderBy("minute_start"))
     return minutes.withColumns(
@@ -113,7 +113,8 @@ def volume_profile(trades: DataFrame, digits: int = 3) -> DataFrame:
     """Each symbol's daily volume by price level, a price cut to its leading digits, and the busiest level."""
     levels = (
         with_positive_amounts(trades)
-        .groupBy("symbol", date_of("trade_time").alias("trade_date"), significant_digits("price", digits).alias("price_level"))
+        .withColumns({"trade_date": date_of("trade_time"), "price_level": significant_digits("price", digits)})
+        .groupBy("symbol", "trade_date", "price_level")
         .agg(total("quantity").alias("total_volume"), F.count("*").alias("trade_count"))
     )
     busiest_first = Window.partitionBy("symbol", "trade_date").orderBy(F.desc("total_volume"), "price_level")

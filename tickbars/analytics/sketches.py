@@ -60,8 +60,12 @@ def _in_periods(rows: DataFrame, *labels: Column) -> DataFrame:
 def size_quantiles(summaries: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of trade size per symbol, for every date and for its whole history."""
     periods = _in_periods(summaries, F.col("trade_date")).groupBy("symbol", "period")
-    merged = periods.agg(F.sum("trade_count").alias("trade_count"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
-    estimates = {f"p{percent}_quantity": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)) for percent in percents}
+    merged = periods.agg(
+        F.sum("trade_count").alias("trade_count"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")
+    )
+    estimates = {
+        f"p{percent}_quantity": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)) for percent in percents
+    }
     return merged.withColumns(estimates).drop("sketch")
 
 

@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from tickbars.cli import batch, streams
 from tickbars.cli.options import OPTIONS, SHARED_OPTIONS, STREAM_OPTIONS, Context
+from tickbars.streaming.progress import logging_progress
 
 
 def _own_options(command: Callable) -> list[inspect.Parameter]:
@@ -34,5 +37,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    command = arguments.command
-    command(Context(arguments), **{own.name: getattr(arguments, own.name) for own in _own_options(command)})
+    command, context = arguments.command, Context(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tickbars").setLevel(logging.INFO)
+    try:
+        with logging_progress(context.spark) if command in streams.COMMANDS else nullcontext():
+            command(context, **{own.name: getattr(arguments, own.name) for own in _own_options(command)})
+    except KeyboardInterrupt:
+        raise SystemExit("interrupted") from None
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from None

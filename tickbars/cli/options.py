@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import signal
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -15,8 +16,9 @@ from tickbars.session import build_session
 from tickbars.sources import feed
 from tickbars.sources.catalog import CatalogTable
 from tickbars.sources.jdbc import Database, JdbcTable
+from tickbars.sources.location import Location
 from tickbars.sources.log import START_POSITIONS, FileLog, KafkaLog, TradeLog
-from tickbars.sources.tables import PartitionedTable
+from tickbars.sources.tables import ParquetTable, PartitionedTable
 from tickbars.streaming.runner import Run
 
 FEED_READERS = {"text": feed.text_frames, "parquet": feed.parquet_frames}
@@ -84,7 +86,10 @@ class Context:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session(f"tickbars {self.shared.command.__name__}")
+        spark = build_session(f"tickbars {self.shared.command.__name__}")
+        # PySpark's own handler calls into the JVM, which fails if the signal comes during another such call.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
+        return spark
 
     @property
     def run(self) -> Run:
@@ -103,7 +108,7 @@ class Context:
     def messages(self, address: str) -> DataFrame:
         return self.log(address).subscribe(self.shared.checkpoint, self.shared.start_at)
 
-    def table(self, address: str, schema: StructType) -> PartitionedTable | CatalogTable | JdbcTable:
+    def table(self, address: str, schema: StructType) -> ParquetTable | JdbcTable:
         kind, _, name = address.partition(":")
         time_column = "window_start" if "window_start" in schema.names else "trade_time"
         if kind == "jdbc":
@@ -112,12 +117,14 @@ class Context:
             database, _, name = name.partition(".")
             location = self.spark.catalog.getDatabase(database).locationUri
             return CatalogTable(self.spark, database, location, name, schema)
+        if any(name.endswith(".parquet") for name in Location(self.spark, address).listing()):
+            return ParquetTable(self.spark, address, schema)
         return PartitionedTable(self.spark, address, schema, date_of(time_column))
 
     def rewritable(self, address: str, schema: StructType) -> PartitionedTable:
         table = self.table(address, schema)
         if not isinstance(table, PartitionedTable):
-            raise SystemExit(f"{address} is append-only: this command needs a table in a folder")
+            raise SystemExit(f"{address} is append-only: this command needs a folder partitioned by date")
         return table
 
     def _database(self) -> Database:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tickbars.functions.columns import ColumnOrName, as_column
+from tickbars.functions.columns import ColumnOrName, as_column, whole_quotient
 from tickbars.schemas import AMOUNT, TOTAL
 
 UNITS_PER_WHOLE = 10**AMOUNT.scale
@@ -39,6 +39,19 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return in_units(numerator).cast("double") / in_units(denominator).cast("double")
 
 
+def is_multiple(value: ColumnOrName, step: ColumnOrName) -> Column:
+    """Whether an amount is a whole number of positive steps. Decimal division is slow, so it comes last."""
+    quick = in_units(value).try_cast("bigint") % in_units(step).try_cast("bigint")
+    return F.coalesce(quick == 0, as_column(value) % as_column(step) == 0)
+
+
+def whole_times(dividend: Column, divisor: Column) -> Column:
+    """How often a positive sum fits into another, exactly. Doubles decide unless the call is close."""
+    estimate = dividend.cast("double") / divisor.cast("double")
+    is_clear = F.abs(estimate - F.rint(estimate)) > estimate * 1e-12
+    return F.when(is_clear, F.floor(estimate)).otherwise(whole_quotient(dividend, divisor))
+
+
 def exact_mean(summed: ColumnOrName, count: ColumnOrName) -> Column:
     """``summed / count`` as an amount, rounded once, half away from zero."""
     summed, count = with_headroom(summed), as_column(count)

@@ -1,24 +1,27 @@
 """Typed reading of JSON objects that does not guess.
 
-Plain ``from_json`` ignores text after the object, reads any value as a string and lets some quoted
-numbers through. Reading the members as variants keeps their JSON types, but is several times slower.
-So a flat object whose members all have their usual spelling is read directly, and only the rare
-other texts go through variants. Both routes give the same answer.
+With a plain schema, ``from_json`` ignores text after the object, reads any value as a string and lets
+some quoted numbers through. So members are read as variants, which keep their JSON types. That is slow,
+and nearly every text is a flat object whose members have their usual spelling; where a pattern proves
+this, the plain schema is safe and is used instead. Both routes give the same answer.
 """
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, VariantType
 
 from tickbars import schemas
 from tickbars.schemas import LONG, TEXT, record
 
-_PLAIN_STRING = r'"[^"\\]*+"'
+# Usual spellings: strings without escapes or broken UTF-8, and numbers that are sure to fit their column.
+_PLAIN_STRING = r'"[^"\\�]*+"'
 _SHORT_INTEGER = r"-?\d{1,18}+"
 _SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,10}+)(?:\.\d++)?(?:[eE]-\d\d?)?"
+
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?\z"
 _DECIMAL_TEXT = r"\A[-+]?(\d++\.?\d*|\.\d+)([eE][-+]?\d+)?\z"
 _INTEGER_TEXT = r"\A[-+]?\d+\z"
@@ -71,16 +74,16 @@ QUOTABLE_INTEGER = Kind(LONG, _SHORT_INTEGER, _quotable_integer)
 QUOTABLE_DIGITS = Kind(TEXT, f'"{_SHORT_NUMBER}"', _quotable_digits)
 
 
-def _options(allow_nan: bool) -> dict[str, str]:
-    return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-
-
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
-def whole_value(text: Column, data_type: DataType, allow_nan: bool = False) -> Column:
+def _options(allow_nan: bool) -> dict[str, str]:
+    return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+
+
+def _whole_value(text: Column, data_type: DataType, allow_nan: bool = False) -> Column:
     """``text`` as ``data_type``; null unless it is valid UTF-8 and exactly one JSON value of that shape."""
     # Inside an array, whatever follows the value has to parse too; the closing null shows that it did.
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), _options(allow_nan))
@@ -91,7 +94,7 @@ def whole_value(text: Column, data_type: DataType, allow_nan: bool = False) -> C
 def raw_members(text: Column, members: Mapping[str, Member], allow_nan: bool = False) -> Column:
     """A struct of each member as a variant, null where it is absent; null for any non-object."""
     by_key = record(**{member.key: VariantType() for member in members.values()})
-    return whole_value(text, by_key, allow_nan).cast(record(**dict.fromkeys(members, VariantType())))
+    return _whole_value(text, by_key, allow_nan).cast(record(**dict.fromkeys(members, VariantType())))
 
 
 def _usual_object(members: Mapping[str, Member]) -> str:
@@ -108,35 +111,33 @@ def read_object(text: Column, members: Mapping[str, Member], allow_nan: bool = F
     A member that is absent, null or of another type is null and leaves the others intact. If ``text`` is
     not one JSON object, all are null. ``allow_nan`` admits bare ``NaN`` and ``Infinity``.
     """
-    by_key = record(**{key: kind.data_type for key, kind in members.values()})
-    by_name = record(**{name: member.kind.data_type for name, member in members.items()})
-    direct = F.from_json(text, by_key, _options(allow_nan)).cast(by_name)
-    careful = _once(
-        raw_members(text, members, allow_nan),
-        lambda raw: F.struct(*[member.kind.from_variant(raw[name]).alias(name) for name, member in members.items()]),
-    )
-    return F.when(F.is_valid_utf8(text) & text.rlike(_usual_object(members)), direct).otherwise(careful)
 
+    def typed(raw: Column) -> Column:
+        return F.struct(*[member.kind.from_variant(raw[name]).alias(name) for name, member in members.items()])
 
-def member_types(text: Column) -> Column:
-    """``json_key`` and ``json_type`` of every top-level member; of a repeated key, the last one counts."""
-    # Read as text, "1" and 1 look alike. Marking the start of every string first tells them apart.
-    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
-
-    def describe(entry: Column) -> Column:
-        initial = F.substring(F.coalesce(entry["value"], F.lit("null")), 1, 1)
-        named = [F.when(initial == letter, json_type) for letter, json_type in _TYPE_BY_INITIAL.items()]
-        json_type = F.coalesce(*named, F.lit("number"))
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("json_key"), json_type.alias("json_type"))
+    by_key = record(**{key: kind.data_type for key, kind in members.values()})
+    by_name = record(**{name: member.kind.data_type for name, member in members.items()})
+    plain = F.from_json(text, by_key, _options(allow_nan)).cast(by_name)
+    careful = _once(raw_members(text, members, allow_nan), typed)
+    return F.when(text.rlike(_usual_object(members)), plain).otherwise(careful)
 
-    def without_repeats(entries: Column) -> Column:
-        firsts = F.filter(entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1)
-        return F.when(F.size(F.array_distinct(entries["key"])) == F.size(entries), entries).otherwise(firsts)
 
-    last_first = F.reverse(F.map_entries(whole_value(marked, MapType(TEXT, TEXT))))
-    return F.transform(_once(last_first, without_repeats), describe)
+def with_fields(rows: DataFrame, parsed: Column) -> DataFrame:
+    """Add a struct's fields as columns. Unlike ``.*``, this keeps later filters from repeating the parse."""
+    return rows.withColumn("_parsed", parsed).select("*", F.inline(F.array("_parsed"))).drop("_parsed")
 
 
-def as_columns(parsed: Column) -> Column:
-    """Expand a struct into columns. Unlike ``.*``, this keeps later filters from repeating the parse."""
-    return F.inline(F.array(parsed))
+def explode_members(rows: DataFrame, text: Column) -> DataFrame:
+    """One row per top-level member, with ``json_key`` and ``json_type``. Of a repeated key, the last counts."""
+    # Read as text, "1" and 1 look alike. Marking the start of every string first tells them apart.
+    marked = _whole_value(F.regexp_replace(text, _JSON_STRING, '"s$1"'), MapType(TEXT, TEXT))
+    keys = F.map_keys("_members")
+    members = (
+        with_fields(rows, F.struct(marked.alias("_members")))
+        .withColumn("_backwards", F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.reverse(keys)))
+        .select("*", F.posexplode("_members").alias("_place", "_key", "_value"))
+        .where("_backwards IS NULL OR array_position(_backwards, _key) = size(_backwards) - _place")
+    )
+    initial = F.substring(F.coalesce("_value", F.lit("null")), 1, 1)
+    json_type = F.coalesce(*[F.when(initial == char, name) for char, name in _TYPE_BY_INITIAL.items()], F.lit("number"))
+    return members.select(*rows.columns, F.substr("_key", F.lit(2)).alias("json_key"), json_type.alias("json_type"))

@@ -52,12 +52,8 @@ def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return floor_div(micros_between(start, end), 1000)
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """The zoned form of a time, which watermarks require."""
-    return F.timestamp_micros(to_micros(time))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
+    """The UTC time of a zoned timestamp, such as a watermarked one."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 

@@ -8,13 +8,23 @@ from pyspark.sql.types import BooleanType
 
 from tickbars.functions.amounts import total
 from tickbars.functions.times import DAY, EPOCH, MINUTE, date_of, time_literal
-from tickbars.operators.candles import ARRIVAL_ORDER, CANDLE_KEY, aggregate_windows, finish, merged_measures, partial_measures
+from tickbars.operators.candles import (
+    ARRIVAL_ORDER,
+    CANDLE_KEY,
+    aggregate_windows,
+    finish,
+    merged_measures,
+    partial_measures,
+)
 from tickbars.operators.trades import TRADE_KEY, clean_trades, with_amounts, with_times
-from tickbars.schemas import LONG, PARTIAL_CANDLE, TRADE, WINDOW, record
+from tickbars.schemas import LONG, PARTIAL_CANDLE, TEXT, TRADE, WINDOW, conform, record
 from tickbars.sources.tables import REVISION, PartitionedTable, candle_table
 from tickbars.workspace import materialize
 
+ID_STRETCH_BITS = 12
+
 DEDUPED_TRADE = record(TRADE, copies=LONG, conflicting=BooleanType())
+MERGED_TRADE = record(TRADE, outcome=TEXT)
 EXPIRED_BAR = record(PARTIAL_CANDLE, source_revision=LONG)
 
 
@@ -42,24 +52,37 @@ def first_versions(trades: DataFrame) -> DataFrame:
 
 def dedupe(trades: DataFrame, table: PartitionedTable) -> None:
     """Make the :func:`first_versions` of ``trades`` the whole content of ``table``."""
+    table.create()
     table.replace(first_versions(trades), table.partitions())
 
 
+def _stored_versions(table: PartitionedTable, changes: DataFrame) -> DataFrame:
+    """Key and time of the stored rows that ``changes`` name.
+
+    Ids count up, so a log covers few stretches of them. Those are matched first, which keeps the rest of the
+    table out of the shuffle.
+    """
+    stretch = F.shiftright("trade_id", ID_STRETCH_BITS).alias("stretch")
+    covered = materialize(changes.select("symbol", stretch).distinct())
+    near = table.read().select(*TRADE_KEY, "trade_time", stretch).join(covered, covered.columns, "left_semi")
+    return near.select(*TRADE_KEY, "trade_time").distinct().join(changes, list(TRADE_KEY), "left_semi")
+
+
 def merge_log(messages: DataFrame, table: PartitionedTable) -> DataFrame:
-    """Upsert the last logged version of each trade; returns their keys as ``updated`` or ``inserted``.
+    """Upsert the last logged version of each trade. Returns them, with ``outcome`` 'updated' or 'inserted'.
 
     Only days that gain or lose a row are rewritten. A merged trade's ``processed_at`` is its arrival in the
     log, so that merging the same log again changes nothing.
     """
-    version = F.struct(*ARRIVAL_ORDER, "price", "quantity", "event_time_ms", "trade_time_ms")
+    key, version = list(TRADE_KEY), F.struct(*ARRIVAL_ORDER, "price", "quantity", "event_time_ms", "trade_time_ms")
     latest = clean_trades(messages).groupBy("trade_id", "symbol").agg(F.max(version).alias("latest"))
-    changes = materialize(with_times(latest.select(*TRADE_KEY, "latest.*"), F.col("appended_at")).select(TRADE.names))
-    key, place = list(TRADE_KEY), [*TRADE_KEY, "trade_time"]
-    replaced = materialize(table.read().select(place).join(changes, key, "left_semi").distinct())
-    days = table.partitions_of(replaced.union(changes.select(place)))
-    table.replace(table.read(days).join(replaced, key, "left_anti").unionByName(changes), days)
+    changes = materialize(with_times(latest.select(*key, "latest.*"), F.col("appended_at")).select(TRADE.names))
+    replaced = materialize(_stored_versions(table, changes))
     updated = replaced.select(*key, F.lit("updated").alias("outcome")).distinct()
-    return changes.select(key).join(updated, key, "left").fillna({"outcome": "inserted"})
+    merged = changes.join(updated, key, "left").fillna({"outcome": "inserted"})
+    days = table.partitions_of(replaced.select("trade_time").union(changes.select("trade_time")))
+    table.replace(table.read(days).join(replaced, key, "left_anti").unionByName(conform(merged, table.schema)), days)
+    return merged
 
 
 def archive(trades: DataFrame, table: PartitionedTable) -> None:
@@ -91,6 +114,7 @@ def expire(trades: PartitionedTable, bars: PartitionedTable, keep_seconds: int =
     fails in between finds the same revision again and overwrites its candles. Stragglers that arrive after a
     finished run are in a new revision, so they add to the candles instead of replacing them.
     """
+    bars.create()
     newest = trades.read().agg(F.max("trade_time")).first()[0]
     if newest is None:
         return

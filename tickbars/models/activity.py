@@ -32,7 +32,7 @@ MAX_LOG_COUNT = 40.0
 def _surroundings(until) -> dict[str, Column]:
     trades, activity = F.sum("trade_count"), F.sum("active_seconds")
     trailing = {
-        f"last_{minutes}_minutes": activity.over(until(0)) - F.coalesce(activity.over(until(-minutes * MINUTE)), F.lit(0))
+        f"last_{minutes}_minutes": activity.over(until(0)) - F.zeroifnull(activity.over(until(-minutes * MINUTE)))
         for minutes in TRAILING_MINUTES
     }
     return {**trailing, "next_count": trades.over(until(MINUTE)) - trades.over(until(0))}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickbars.functions.amounts import ratio
 from tickbars.functions.times import MINUTE, floor_time
 from tickbars.operators.candles import merged_measures, partial_measures
-from tickbars.operators.trades import with_positive_amounts
+from tickbars.operators.trades import traded_value, with_positive_amounts
 
 # The least spread of each measure, so that one tick in a very steady market is no sensation.
 MIN_SPREAD = {"log_turnover": 0.25, "log_trades": 0.25, "log_return": 0.001, "log_range": 0.001}
@@ -33,10 +33,13 @@ def minute_measures(trades: DataFrame) -> DataFrame:
     """What each symbol did in each traded minute."""
     minute = floor_time("trade_time", MINUTE).alias("minute_start")
     sizes = with_positive_amounts(trades).groupBy("symbol", minute, "quantity").agg(
-        *partial_measures(), F.sum(F.expr("double(price) * double(quantity)")).alias("turnover")
+        *partial_measures(), F.sum(traded_value()).alias("turnover")
     )
     minutes = sizes.groupBy("symbol", "minute_start").agg(
-        *merged_measures(), F.sum("turnover").alias("turnover"), F.count("*").alias("sizes"), F.max("quantity").alias("largest")
+        *merged_measures(),
+        F.sum("turnover").alias("turnover"),
+        F.count("*").alias("sizes"),
+        F.max("quantity").alias("largest"),
     )
     return minutes.select(
         *("symbol", "minute_start", "trade_count", "turnover"),
@@ -72,7 +75,8 @@ def score_minutes(minutes: DataFrame, profiles: DataFrame, review_score: float =
         "block": F.when(F.col("top_share") > 0.5, turnover * F.col("top_share")).otherwise(0.0),
         "price_spike": F.when(driven, 0.0).otherwise(_distance("log_range") * RANGE_WEIGHT),
     }
-    strongest = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("pattern")) for name, score in patterns.items()])
+    candidates = [F.struct(score.alias("score"), F.lit(name).alias("pattern")) for name, score in patterns.items()]
+    strongest = F.greatest(*candidates)
     judged = minutes.join(profiles, "symbol", "left").withColumn(
         "strongest", F.when(F.col("history_minutes") >= MIN_HISTORY_MINUTES, strongest)
     )

@@ -1,7 +1,7 @@
 """The probability that a symbol's next close is higher, from a logistic regression on its latest candles.
 
 Trades bounce between bid and ask, so a close at the top of the recent range tends to be followed by a
-lower one. Features are measured in recent candle ranges, which lets one model serve all symbols.
+lower one. Features are measured in recent price steps, which lets one model serve all symbols.
 """
 
 from datetime import datetime
@@ -27,7 +27,7 @@ def _features(rows: DataFrame, window: WindowSpec) -> DataFrame:
     recent = window.rowsBetween(1 - HISTORY, 0)
 
     def scaled(distance: Column) -> Column:
-        return F.tanh(F.try_divide(distance, F.avg(F.abs("step")).over(recent)))
+        return F.tanh(F.try_divide(distance, "usual_step"))
 
     values = {
         "position": F.tanh(F.try_divide(2 * close - high - low, high - low)),
@@ -41,6 +41,7 @@ def _features(rows: DataFrame, window: WindowSpec) -> DataFrame:
     described = F.struct("window_start", "close_price", *FEATURES)
     return (
         rows.withColumn("step", close - F.lag(close).over(window))
+        .withColumn("usual_step", F.avg(F.abs("step")).over(recent))
         .withColumns({name: F.coalesce(values[name], F.lit(0.0)) for name in FEATURES})
         .withColumn("example", F.lag(described).over(window))
     )
@@ -57,7 +58,7 @@ def examples(candles: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame, until: datetime, model_path: str) -> None:
     """Fit on the examples whose outcome was known before ``until`` and save the model to a new folder."""
-    known = labelled.where(F.col("next_start") < time_literal(until)).withColumn("label", F.col("went_up").cast("double"))
+    known = labelled.where(F.col("next_start") < time_literal(until)).withColumn("label", F.expr("double(went_up)"))
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features")]
     if not known.isEmpty():
         stages.append(LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4))

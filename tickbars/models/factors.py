@@ -10,8 +10,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from tickbars.operators.history import minute_returns
 from tickbars.workspace import materialize
 
 BLOCK_WIDTH = 64
-TOLERANCE = 1e-4
+TOLERANCE = 1e-6
 MAX_PASSES = 200
 # The vectors, one row per symbol, are held in the submitting process: 500 MB each at this limit.
 MAX_SYMBOLS = 1_000_000
@@ -27,18 +25,17 @@ MAX_SYMBOLS = 1_000_000
 LOADING = "factor_no int, symbol string, loading double, variance_share double"
 
 
-def _weighted_sum(vector: str) -> Column:
+def _weighted_sum(vector: str, width: int) -> Column:
     """Aggregate: the sum of an array column, each row scaled by its ``log_return``."""
-    scaled = F.transform(vector, lambda value: value * F.col("log_return"))
-    return vector_to_array(Summarizer.sum(array_to_vector(scaled)))
+    return F.expr(f"array({', '.join(f'sum(log_return * {vector}[{index}])' for index in range(width))})")
 
 
 def _gram_product(returns: DataFrame, symbols: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """``X.T @ X @ vectors`` for the minutes-by-symbols matrix ``X``, as two joins with partial sums."""
-    block = pa.table({"symbol": symbols, "weights": list(vectors)})
+    block, width = pa.table({"symbol": symbols, "weights": list(vectors)}), vectors.shape[1]
     weighted = returns.join(returns.sparkSession.createDataFrame(block), "symbol")
-    scores = weighted.groupBy("minute_start").agg(_weighted_sum("weights").alias("scores"))
-    sums = returns.join(scores, "minute_start").groupBy("symbol").agg(_weighted_sum("scores").alias("product"))
+    scores = weighted.groupBy("minute_start").agg(_weighted_sum("weights", width).alias("scores"))
+    sums = returns.join(scores, "minute_start").groupBy("symbol").agg(_weighted_sum("scores", width).alias("product"))
     return np.stack(sums.toArrow().sort_by("symbol")["product"].to_numpy())
 
 

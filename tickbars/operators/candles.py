@@ -66,7 +66,11 @@ def window_bounds(rows: DataFrame) -> DataFrame:
 
 
 def aggregate_windows(
-    rows: DataFrame, seconds: int, measures: Sequence[Column], time: str = "trade_time", keys: Sequence[str] = ("symbol",)
+    rows: DataFrame,
+    seconds: int,
+    measures: Sequence[Column],
+    time: str = "trade_time",
+    keys: Sequence[str] = ("symbol",),
 ) -> DataFrame:
     """``measures`` per key and tumbling window with a row, beside ``window_start`` and ``window_end``."""
     if rows.isStreaming:
@@ -118,4 +122,5 @@ def avg_price_bars(trades: DataFrame, seconds: int = CANDLE_SECONDS) -> DataFram
         to_amount(total("quantity")).alias("total_volume"),
         F.count("*").alias("trade_count"),
     ]
-    return aggregate_windows(trades, seconds, measures).select(*WINDOW.names, "avg_price", "total_volume", "trade_count")
+    bars = aggregate_windows(trades, seconds, measures)
+    return bars.select(*WINDOW.names, "avg_price", "total_volume", "trade_count")

@@ -11,9 +11,9 @@ from tickbars.functions.strict_json import (
     QUOTABLE_INTEGER,
     STRING,
     Member,
-    as_columns,
     raw_members,
     read_object,
+    with_fields,
 )
 from tickbars.operators.messages import AMOUNT_FIELDS, encode_trades
 from tickbars.schemas import FRAME
@@ -34,14 +34,14 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
     Numbers may be quoted. Price and quantity stay text, so that they reach the log with all their digits.
     """
-    parsed = frames.select("*", as_columns(read_object(F.col("value"), FRAME_MEMBERS)))
+    parsed = with_fields(frames, read_object(F.col("value"), FRAME_MEMBERS))
     return parsed.withColumn("accepted", all_present(*FRAME_MEMBERS))
 
 
 def trades_named_by_frames(frames: DataFrame) -> DataFrame:
     """The frames that have a ``symbol`` and a ``trade_id``, whatever their other fields."""
     members = {name: FRAME_MEMBERS[name] for name in ("symbol", "trade_id")}
-    named = frames.select("*", as_columns(read_object(F.col("value"), members)))
+    named = with_fields(frames, read_object(F.col("value"), members))
     return named.dropna(subset=list(members)).drop("value")
 
 

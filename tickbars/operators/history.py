@@ -40,7 +40,9 @@ def minute_returns(candles: DataFrame) -> DataFrame:
         .agg(last["close_price"].alias("close_price"))
     )
     latest = F.last(F.struct("minute_start", "close_price"))
-    paired = with_time_frames(minutes, "minute_start", lambda until: {"prior": latest.over(until(-MINUTE))}, back=MINUTE)
+    paired = with_time_frames(
+        minutes, "minute_start", lambda until: {"prior": latest.over(until(-MINUTE))}, back=MINUTE
+    )
     return paired.where(shifted("prior.minute_start", MINUTE) == F.col("minute_start")).select(
         "symbol", "minute_start", F.log(ratio("close_price", "prior.close_price")).alias("log_return")
     )

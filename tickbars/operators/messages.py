@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.strict_json import AMOUNT, INTEGER, STRING, Kind, Member, as_columns, read_object
+from tickbars.functions.strict_json import AMOUNT, INTEGER, STRING, Kind, Member, read_object, with_fields
 
 MESSAGE_FIELDS = ("trade_id", "symbol", "price", "quantity", "event_time_ms", "trade_time_ms")
 AMOUNT_FIELDS = ("price", "quantity")
@@ -27,13 +27,13 @@ def decoded_trade(amounts: Kind = AMOUNT) -> Column:
 
 def decode_messages(messages: DataFrame, amounts: Kind = AMOUNT) -> DataFrame:
     """Add the fields of :func:`decoded_trade` as columns. No row is dropped and no message can fail it."""
-    return messages.select("*", as_columns(decoded_trade(amounts)))
+    return with_fields(messages, decoded_trade(amounts))
 
 
 def trades_named_by_messages(messages: DataFrame) -> DataFrame:
     """The messages that have a ``symbol`` and a ``trade_id``, whatever their other fields."""
     members = {"symbol": Member("symbol", STRING), "trade_id": Member("trade_id", INTEGER)}
-    named = messages.select("*", as_columns(read_object(payload_text(), members, allow_nan=True)))
+    named = with_fields(messages, read_object(payload_text(), members, allow_nan=True))
     return named.dropna(subset=list(members)).drop("value")
 
 

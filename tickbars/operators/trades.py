@@ -88,6 +88,11 @@ def with_positive_price(trades: DataFrame) -> DataFrame:
     return trades.where("price > 0").select("symbol", *TRADE_ORDER)
 
 
+def traded_value() -> Column:
+    """Price times quantity. A double, because the exact product can need more digits than a decimal has."""
+    return F.expr("double(price) * double(quantity)")
+
+
 def last_trade() -> Column:
     """Aggregate: time, id and price of the group's last trade."""
     return F.max(F.struct(*TRADE_ORDER))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.analytics import health, integrity
+from tickbars.analytics import corrections, health, integrity
 from tickbars.plans import sql_parts as sql
 from tickbars.sources.dataset import read_table
 
@@ -178,3 +178,51 @@ FRAME_SCHEMA_DRIFT_SQL = f"""
              ELSE lower(kind) END AS json_type,
         count(*) AS frame_count, min(received_at) AS first_received_at
     FROM last_members GROUP BY ALL"""
+
+
+def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and missing offsets per log partition and hour, to notice lost messages and uneven load."""
+    return health.log_partition_health(read_table(spark, data_dir, "trade_log"))
+
+
+LOG_PARTITION_HEALTH_SQL = f"""
+    WITH hours AS (
+        SELECT log_partition, {sql.floored("appended_at", 3600)} AS hour_start, count(*) AS message_count,
+            coalesce(sum(octet_length(value)), 0)::BIGINT AS payload_bytes,
+            min(log_offset) AS first_offset, max(log_offset) AS last_offset
+        FROM trade_log GROUP BY ALL
+    )
+    SELECT *, last_offset - message_count
+            - lag(last_offset, 1, first_offset - 1) OVER (PARTITION BY log_partition ORDER BY hour_start)
+            AS missing_offsets,
+        message_count / sum(message_count) OVER (PARTITION BY hour_start) AS traffic_share
+    FROM hours"""
+
+
+def misdated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trades dated over an hour from their event time, corrected where the wrong unit explains it."""
+    return corrections.misdated_trades(read_table(spark, data_dir, "stored_trades"))
+
+
+MISDATED_TRADES_SQL = """
+    SELECT symbol, trade_id, event_time, trade_time,
+        CASE WHEN abs(trade_time_ms::HUGEINT * 1000 - event_time_ms) <= 3600000 THEN 'seconds'
+             WHEN abs(trade_time_ms // 1000 - event_time_ms) <= 3600000 THEN 'microseconds' END AS sent_in,
+        epoch_ms(CASE sent_in WHEN 'seconds' THEN trade_time_ms * 1000
+                              WHEN 'microseconds' THEN trade_time_ms // 1000 END) AS corrected_time
+    FROM stored_trades WHERE abs(trade_time_ms::HUGEINT - event_time_ms) > 3600000"""
+
+
+def misspelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded symbols that are not listed, each with the market it matches but for case and padding."""
+    return corrections.misspelled_symbols(
+        read_table(spark, data_dir, "stored_trades"), read_table(spark, data_dir, "markets")
+    )
+
+
+MISSPELLED_SYMBOLS_SQL = """
+    SELECT symbol,
+        (SELECT if(count(*) = 1, min(m.symbol), NULL) FROM markets m
+         WHERE upper(trim(m.symbol, ' ')) = upper(trim(t.symbol, ' '))) AS listed_symbol,
+        count(*) AS trade_count
+    FROM stored_trades t ANTI JOIN markets USING (symbol) GROUP BY symbol"""

@@ -151,7 +151,9 @@ CHART_SERIES_PER_SYMBOL_SQL = f"""
 
 def ticker_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formatted latest price and time of every symbol, with 'No Data' for markets that never traded."""
-    return serving.ticker_per_symbol(read_table(spark, data_dir, "stored_trades"), read_table(spark, data_dir, "markets"))
+    return serving.ticker_per_symbol(
+        read_table(spark, data_dir, "stored_trades"), read_table(spark, data_dir, "markets")
+    )
 
 
 TICKER_PER_SYMBOL_SQL = f"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickbars.operators.candles import finish
 from tickbars.plans import sql_parts as sql
-from tickbars.schemas import CANDLE, PRICE_BAR
+from tickbars.schemas import CANDLE, OHLCV, PRICE_BAR, WINDOW
 from tickbars.sources.dataset import read_table, stream_table
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, candle_table
 from tickbars.streaming import bursts, candles, ticker
+from tickbars.streaming.progress import report_late_drops
 from tickbars.streaming.runner import await_all, scratch_run
 from tickbars.workspace import new_folder
 
@@ -55,7 +55,7 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = Replay.hourly(read_table(spark, data_dir, "trade_log")).as_batches()
     query = candles.start_candle_job(messages, table, scratch_run(spark))
     await_all(query)
-    candles.report_late_drops(query)
+    report_late_drops(query)
     return table.read().drop("processed_at")
 
 
@@ -86,7 +86,7 @@ def stream_forming_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in several batches into a table that shows every candle, finished or not."""
     table = candles.forming_candle_table(spark, new_folder(spark, "forming"))
     await_all(candles.start_forming_candle_job(_in_batches(spark, data_dir), table, scratch_run(spark)))
-    return finish(table.read())
+    return table.read().select(*WINDOW.names, *OHLCV.names)
 
 
 STREAM_FORMING_CANDLES_SQL = f"WITH {sql.LOG} SELECT {sql.window()}, {sql.measures()} FROM candle_trades GROUP BY ALL"

@@ -23,7 +23,9 @@ def fan_out_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = trade_table(spark, new_folder(spark, "trades"))
     candles = candle_table(spark, new_folder(spark, "candles"), WIDE_CANDLE)
     await_all(*start_consumers(stream_table(spark, data_dir, "trade_log"), trades, candles, scratch_run(spark)))
-    stored = trades.read().groupBy("symbol").agg(F.count("*").alias("trade_rows"), total("quantity").alias("trade_volume"))
+    stored = trades.read().groupBy("symbol").agg(
+        F.count("*").alias("trade_rows"), total("quantity").alias("trade_volume")
+    )
     charted = candles.read().groupBy("symbol").agg(
         F.count("*").alias("candle_rows"),
         F.sum("trade_count").alias("candle_trades"),

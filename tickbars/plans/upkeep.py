@@ -17,12 +17,6 @@ BACKFILL_START = datetime(2024, 2, 28, 8, 0, 2)
 BACKFILL_END = datetime(2024, 3, 1, 19, 59, 58)
 
 
-def _copy_of_trades(spark: SparkSession, data_dir: str) -> PartitionedTable:
-    table = trade_table(spark, new_folder(spark, "trades"))
-    table.append(read_table(spark, data_dir, "stored_trades"))
-    return table
-
-
 def _copy_of_candles(spark: SparkSession, data_dir: str) -> PartitionedTable:
     table = candle_table(spark, new_folder(spark, "candles"))
     table.append(read_table(spark, data_dir, "stored_candles"))
@@ -80,10 +74,10 @@ DEDUPE_STORED_TRADES_SQL = """
 
 def merge_log_into_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade table after upserting the log into it; each row is ``kept``, ``updated`` or ``inserted``."""
-    table = _copy_of_trades(spark, data_dir)
-    outcomes = trades.merge_log(read_table(spark, data_dir, "trade_log"), table)
-    merged = table.read().join(outcomes, list(TRADE_KEY), "left")
-    return merged.select(*MESSAGE_FIELDS, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
+    table = trade_table(spark, new_folder(spark, "trades"), trades.MERGED_TRADE)
+    table.append(read_table(spark, data_dir, "stored_trades").withColumn("outcome", F.lit("kept")))
+    trades.merge_log(read_table(spark, data_dir, "trade_log"), table)
+    return table.read().select(*MESSAGE_FIELDS, "outcome")
 
 
 MERGE_LOG_INTO_TRADES_SQL = f"""
@@ -115,7 +109,9 @@ ARCHIVE_TRADES_BY_DAY_SQL = """
 def expire_trades_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a 24-hour retention to the trade table and return the minute candles that stand in for the rest."""
     bars = trades.expired_bar_table(spark, new_folder(spark, "expired"))
-    trades.expire(_copy_of_trades(spark, data_dir), bars)
+    table = trade_table(spark, new_folder(spark, "trades"))
+    table.append(read_table(spark, data_dir, "stored_trades"))
+    trades.expire(table, bars)
     return trades.expired_candles(bars)
 
 

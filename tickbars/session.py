@@ -20,6 +20,11 @@ def build_session(name: str = "tickbars", settings: Mapping[str, str] | None = N
     return spark
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a session setting for the length of a block. A stream started inside it keeps the value."""

@@ -78,7 +78,8 @@ class KafkaLog:
 
     def source_options(self, start: str = "latest") -> dict[str, str]:
         _check_start(start)
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": start, **self.options}
+        subscription = {"subscribe": self.topic, "startingOffsets": start}
+        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}

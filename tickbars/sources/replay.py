@@ -14,6 +14,10 @@ from tickbars.sources.location import Location
 from tickbars.sources.log import FileLog
 from tickbars.workspace import new_folder
 
+# Enough files that even one delivery of several keeps every core busy.
+FILES_PER_CORE = 8
+MIN_ROWS_PER_FILE = 15_000
+
 
 class Replay:
     """Holds a recording's messages, unchanged, and releases them into :attr:`log` one delivery at a time.
@@ -26,7 +30,9 @@ class Replay:
         spark = recording.sparkSession
         folder = Location(spark, new_folder(spark, "replay"))
         self._held = folder / "held"
-        recording.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._held.path)
+        rows_per_file = recording.count() // (FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+        writer = recording.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", max(rows_per_file, MIN_ROWS_PER_FILE)).parquet(self._held.path)
         self.deliveries = sorted(int(name.removeprefix("delivery=")) for name in self._held.listing())
         self.log = FileLog(spark, (folder / "log").make().path)
         self._clock_seconds = int(time.time()) - len(self.deliveries)

@@ -61,13 +61,11 @@ class ParquetTable:
         """Add ``rows`` exactly once per ``load_id``. An empty batch adds no file."""
         staging, parts, computed = self._stage(rows, load_id)
         for part in parts:
-            source, target = staging / f"{PART}={part}", self._append_folder(part)
-            for name in source.listing():
-                (source / name).move_to(target / name)
+            self._add(part, staging / f"{PART}={part}")
         return computed
 
-    def _append_folder(self, part: str) -> Location:
-        return self.folder
+    def _add(self, part: str, source: Location) -> None:
+        _move_files(source, self.folder)
 
     def _stage(self, rows: DataFrame, load_id: str | None) -> tuple[Location, list[str], bool]:
         """The load's staging folder, the partitions it has rows for, and whether this call wrote it."""
@@ -75,7 +73,8 @@ class ParquetTable:
 
         def write() -> str:
             parted = schemas.conform(rows, self.schema).withColumn(PART, self.partition)
-            parted.write.option("maxRecordsPerFile", self.rows_per_file).parquet((load / attempt).path, partitionBy=PART)
+            writer = parted.write.partitionBy(PART).option("maxRecordsPerFile", self.rows_per_file)
+            writer.parquet((load / attempt).path)
             return "\n".join([attempt, *_values(load / attempt, PART)])
 
         finished_attempt, *parts = load.remember("staged", write).split("\n")
@@ -97,6 +96,9 @@ class PartitionedTable(ParquetTable):
         self._own_revisions: dict[str, deque[Location]] = defaultdict(deque)
 
     def partitions(self) -> list[str]:
+        """The partition values in order. Fails rather than take a wrong path for an empty table."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
         return _values(self.folder, PART)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -123,7 +125,7 @@ class PartitionedTable(ParquetTable):
         wanted = self.partitions() if partitions is None else set(partitions)
         current = [self._revision_folder(part, number).path for part in wanted for number in self._revisions(part)[-1:]]
         schema = schemas.record(self.schema, **{REVISION: schemas.LONG})
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.make().path)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*current).select(schema.names)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), load_id: str | None = None) -> bool:
@@ -158,8 +160,12 @@ class PartitionedTable(ParquetTable):
     def _revision_folder(self, part: str, number: int) -> Location:
         return self.folder / f"{PART}={part}" / f"{REVISION}={number}"
 
-    def _append_folder(self, part: str) -> Location:
-        return self._revision_folder(part, max(self._revisions(part), default=0)).make()
+    def _add(self, part: str, source: Location) -> None:
+        if revisions := self._revisions(part):
+            _move_files(source, self._revision_folder(part, revisions[-1]))
+        else:
+            (self.folder / f"{PART}={part}").make()
+            source.move_to(self._revision_folder(part, 0))
 
     def _publish(self, part: str, source: Location) -> None:
         (self.folder / f"{PART}={part}").make()
@@ -171,9 +177,17 @@ class PartitionedTable(ParquetTable):
             own.popleft().remove()
 
 
+def _move_files(source: Location, target: Location) -> None:
+    for name in source.listing():
+        (source / name).move_to(target / name)
+
+
 def _values(folder: Location, column: str) -> list[str]:
-    """The values of the ``<column>=<value>`` folders in ``folder``."""
-    return [name.removeprefix(f"{column}=") for name in folder.listing() if name.startswith(f"{column}=")]
+    """The values of the ``<column>=<value>`` folders, which must be all that ``folder`` holds."""
+    names = list(folder.listing())
+    if strangers := [name for name in names if not name.startswith(f"{column}=")]:
+        raise ValueError(f"{folder.path} should hold only {column}= folders, but has {strangers[0]}")
+    return [name.removeprefix(f"{column}=") for name in names]
 
 
 def trade_table(spark: SparkSession, path: str, schema: StructType = schemas.TRADE) -> PartitionedTable:

@@ -5,17 +5,15 @@ trades are merged into it; afterwards they are dropped. The newest windows stay
 when a job stops.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.functions.times import MINUTE, hour_label, now, time_window, to_millis
+from tickbars.functions.times import MINUTE, from_millis, hour_label, now, time_window, to_millis
 from tickbars.operators import candles
 from tickbars.operators.candles import CANDLE_SECONDS, DELAY_SECONDS
 from tickbars.operators.trades import FULL_TRADE_ORDER, candle_trades
-from tickbars.schemas import CANDLE, LOG_POSITION, LONG, PARTIAL_CANDLE, TEXT, TIME, WINDOW, record
+from tickbars.schemas import CANDLE, LOG_POSITION, LONG, TEXT, TIME, TRADE_MARK, WIDE_CANDLE, WINDOW, record
 from tickbars.sources.tables import PartitionedTable, Sink
 from tickbars.streaming.runner import Batch, Run, cached, start, start_appending
 
@@ -23,10 +21,9 @@ TRIGGER_SECONDS = 5
 MAX_AHEAD_MS = 60_000
 
 ROLLED_CANDLE = record(CANDLE, candle_count=LONG)
+FORMING_CANDLE = record(WIDE_CANDLE, first_trade=TRADE_MARK, last_trade=TRADE_MARK)
 FUTURE_TRADE = record(LOG_POSITION, symbol=TEXT, trade_id=LONG, trade_time=TIME, ahead_ms=LONG)
 
-logger = logging.getLogger(__name__)
-
 
 def with_watermark(trades: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Make ``trade_time`` the stream's event time, with a watermark that trails it by the delay."""
@@ -38,9 +35,8 @@ def _append_bars(bars: DataFrame, table: Sink, run: Run) -> StreamingQuery:
     return start_appending(bars.withColumn("processed_at", now()), table, run, TRIGGER_SECONDS)
 
 
-def _append_candles(partials: DataFrame, table: Sink, run: Run, *extra: str) -> StreamingQuery:
-    finished = candles.finish(partials, F.col("total_volume").alias("exact_volume"), *extra)
-    return _append_bars(finished, table, run)
+def _finished(partials: DataFrame, *extra: str) -> DataFrame:
+    return candles.finish(partials, F.col("total_volume").alias("exact_volume"), *extra)
 
 
 def start_candle_job(
@@ -48,7 +44,7 @@ def start_candle_job(
 ) -> StreamingQuery:
     """Append each candle once, when it is final, stamped with the time of its emission."""
     trades = with_watermark(candle_trades(messages), delay_seconds)
-    return _append_candles(candles.partial_candles(trades, seconds), table, run)
+    return _append_bars(_finished(candles.partial_candles(trades, seconds)), table, run)
 
 
 def start_price_bar_job(
@@ -63,13 +59,12 @@ def start_deduped_candle_job(
     messages: DataFrame, table: Sink, run: Run, seconds: int = CANDLE_SECONDS, delay_seconds: int = DELAY_SECONDS
 ) -> StreamingQuery:
     """The candle job, counting a redelivered trade once. A trade is remembered only while its window is open."""
-    # The window takes over as event time, so a trade is late here exactly when it is late for its candle.
-    trades = with_watermark(candle_trades(messages), delay_seconds).select(
-        "symbol", time_window("trade_time", seconds), F.timestamp_millis("trade_time_ms").alias("trade_time"),
-        *FULL_TRADE_ORDER[1:],
-    )
-    partials = trades.dropDuplicates().groupBy("symbol", "window").agg(*candles.partial_measures())
-    return _append_candles(candles.window_bounds(partials), table, run)
+    trades = with_watermark(candle_trades(messages), delay_seconds)
+    # Unlike dropDuplicates, grouping folds copies before the shuffle, and a trade is late only if its window is.
+    identity = ("symbol", time_window("trade_time", seconds), "trade_time_ms", "trade_id", "price", "quantity")
+    distinct = trades.groupBy(*identity).count().withColumn("trade_time", from_millis("trade_time_ms"))
+    partials = distinct.groupBy("symbol", "window").agg(*candles.partial_measures())
+    return _append_bars(_finished(candles.window_bounds(partials)), table, run)
 
 
 def start_rollup_job(
@@ -88,7 +83,7 @@ def start_rollup_job(
     wide = narrow.groupBy("symbol", time_window("window", rollup_seconds)).agg(
         *candles.merged_measures(), F.count("*").alias("candle_count")
     )
-    return _append_candles(candles.window_bounds(wide), table, run, "candle_count")
+    return _append_bars(_finished(candles.window_bounds(wide), "candle_count"), table, run)
 
 
 def start_guarded_candle_job(
@@ -109,13 +104,22 @@ def start_guarded_candle_job(
     passed = with_watermark(trades.where(~in_future), delay_seconds)
     return [
         start_appending(trades.where(in_future), quarantine, run.stage("quarantine"), TRIGGER_SECONDS),
-        _append_candles(candles.partial_candles(passed, seconds), table, run.stage("candles")),
+        _append_bars(_finished(candles.partial_candles(passed, seconds)), table, run.stage("candles")),
     ]
 
 
 def forming_candle_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Partial candles by clock hour, so that a batch rewrites little. Read it through ``candles.finish``."""
-    return PartitionedTable(spark, path, PARTIAL_CANDLE, F.translate(hour_label("window_start"), " ", "T"))
+    """A candle table whose candles can still grow. It is partitioned by hour, so that a batch rewrites little."""
+    return PartitionedTable(spark, path, FORMING_CANDLE, F.translate(hour_label("window_start"), " ", "T"))
+
+
+def _grown(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored forming candles with partial ones merged in. Only those that change get a new stamp."""
+    partials = stored.withColumn("total_volume", F.col("exact_volume")).select(*changes.columns, "processed_at")
+    merged = partials.union(changes.withColumn("processed_at", now())).groupBy(WINDOW.names).agg(
+        *candles.merged_measures(), F.max("processed_at").alias("processed_at")
+    )
+    return _finished(merged, "processed_at", "first_trade", "last_trade")
 
 
 def start_forming_candle_job(
@@ -131,22 +135,7 @@ def start_forming_candle_job(
         with cached(candles.partial_candles(batch.rows, seconds)) as changes:
             touched = table.partitions_of(changes)
             if touched:
-                merged = table.read(touched).unionByName(changes).groupBy(WINDOW.names).agg(*candles.merged_measures())
-                table.replace(table.compacted(merged), load_id=batch.load_id)
+                table.replace(table.compacted(_grown(table.read(touched), changes)), load_id=batch.load_id)
 
     table.create()
     return start(candle_trades(messages).select("symbol", *FULL_TRADE_ORDER), write, run, TRIGGER_SECONDS)
-
-
-def report_late_drops(query: StreamingQuery) -> dict[int, int]:
-    """Log and return, per recent batch, how many updates were dropped because their window had closed.
-
-    Spark counts them after combining a batch's trades per symbol and window, so one may stand for several.
-    """
-    drops = {
-        progress.batchId: sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        for progress in query.recentProgress
-    }
-    if any(drops.values()):
-        logger.warning("dropped %d late candle updates; per batch: %s", sum(drops.values()), drops)
-    return drops

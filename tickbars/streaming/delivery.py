@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.functions.times import MINUTE, millis_between, shifted, to_instant
+from tickbars.functions.columns import floor_div
+from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, millis_between, shifted, to_micros
 from tickbars.operators.frames import trades_named_by_frames
 from tickbars.operators.messages import trades_named_by_messages
 from tickbars.operators.trades import TRADE_KEY
@@ -12,6 +13,9 @@ from tickbars.schemas import LONG, TEXT, record
 from tickbars.sources.tables import Sink
 from tickbars.streaming.runner import Run, start_appending
 
+# A period is this many times the longest delay, so one frame in as many reaches into a second period.
+PERIOD_FACTOR = 10
+
 PUBLICATION = record(frame_id=LONG, log_partition=LONG, log_offset=LONG, symbol=TEXT, trade_id=LONG, delay_ms=LONG)
 
 
@@ -21,12 +25,18 @@ def start_publish_delay_job(
     """Append each frame and message that name the same trade, if the message follows within the limit.
 
     Both sides are timed by our own clocks, not the exchange's, and leave the state once they cannot match.
+    The period of arrival is part of the join key, so copies of one trade spread out and only near ones meet.
     """
-    wait = f"{within_seconds} seconds"
-    received = trades_named_by_frames(frames).withColumn("received", to_instant("received_at"))
-    appended = trades_named_by_messages(messages).withColumn("appended", to_instant("appended_at"))
-    received, appended = received.withWatermark("received", wait), appended.withWatermark("appended", wait)
-    same_trade = [received[name] == appended[name] for name in TRADE_KEY]
+
+    def timed(rows: DataFrame, clock: str, reach_seconds: int) -> DataFrame:
+        micros, span = to_micros(f"{clock}_at"), PERIOD_FACTOR * within_seconds * MICROS_PER_SECOND
+        periods = F.sequence(floor_div(micros, span), floor_div(micros + reach_seconds * MICROS_PER_SECOND, span))
+        placed = rows.select("*", F.timestamp_micros(micros).alias(clock), F.explode(periods).alias("period"))
+        return placed.withWatermark(clock, f"{within_seconds} seconds")
+
+    received = timed(trades_named_by_frames(frames), "received", within_seconds)
+    appended = timed(trades_named_by_messages(messages), "appended", 0)
+    same_trade = [received[name] == appended[name] for name in (*TRADE_KEY, "period")]
     in_time = F.col("appended").between(F.col("received"), shifted("received", within_seconds))
     matches = received.join(appended, [*same_trade, in_time]).drop(*[appended[name] for name in TRADE_KEY])
     return start_appending(matches.withColumn("delay_ms", millis_between("received_at", "appended_at")), table, run)

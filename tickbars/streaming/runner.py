@@ -1,5 +1,6 @@
 """Starting, pacing and awaiting streaming jobs."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -8,11 +9,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickbars.session import is_single_process, setting
 from tickbars.sources.location import Location
 from tickbars.sources.tables import Sink
 from tickbars.workspace import new_folder
 
-POLL_SECONDS = 0.2
+POLL_SECONDS = 0.05
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Run(NamedTuple):
@@ -45,6 +48,12 @@ class Batch(NamedTuple):
     load_id: str
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions. Each writes files in every batch, so one machine gets one per core at most."""
+    wanted = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_single_process(spark) else wanted
+
+
 def start(
     stream: DataFrame,
     write: Callable[[Batch], None],
@@ -53,18 +62,20 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every micro-batch to ``write``. An interval of 0 runs batches back to back."""
-    job_id = Location(stream.sparkSession, run.checkpoint).remember("job_id", lambda: uuid4().hex)
+    spark = stream.sparkSession
+    job_id = Location(spark, run.checkpoint).remember("job_id", lambda: uuid4().hex)
     interval = interval_seconds if run.interval_seconds is None else run.interval_seconds
     trigger = {"processingTime": f"{interval} seconds"} if run.continuous else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: write(Batch(rows, number, f"{job_id}-{number}")))
-        .trigger(**trigger)
-        .start(outputMode=output_mode, checkpointLocation=run.checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(lambda rows, number: write(Batch(rows, number, f"{job_id}-{number}")))
+    with setting(spark, SHUFFLE_PARTITIONS, str(_state_partitions(spark))):
+        return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=run.checkpoint)
 
 
 def start_appending(stream: DataFrame, table: Sink, run: Run, interval_seconds: float = 0) -> StreamingQuery:
-    """Create ``table`` if absent and append every row of ``stream`` to it exactly once."""
+    """Create ``table`` if absent and append every row of ``stream`` to it exactly once.
+
+    The tables skip empty batches by themselves, so no batch is computed a second time just to test it.
+    """
 
     def write(batch: Batch) -> None:
         if not table.append(batch.rows, batch.load_id):
@@ -77,13 +88,15 @@ def start_appending(stream: DataFrame, table: Sink, run: Run, interval_seconds:
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for all jobs to end. If one fails, stop the others and raise its error."""
-    running = list(queries)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+            time.sleep(POLL_SECONDS)
+        failures = [query.exception() for query in queries]
     finally:
-        for query in running:
+        for query in queries:
             query.stop()
+    for failure in filter(None, failures):
+        raise failure
 
 
 @contextmanager

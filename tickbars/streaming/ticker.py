@@ -56,4 +56,5 @@ def start_price_jump_job(
             last_trades.upsert(latest_prices(new), ["symbol"], batch.load_id)
 
     alerts.create()
+    last_trades.create()
     return start(with_positive_price(candle_trades(messages)), write, run)

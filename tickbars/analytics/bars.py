@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.amounts import total, whole_times, with_headroom
+from tickbars.functions.amounts import exact_sum, total, whole_times, with_headroom
 from tickbars.functions.columns import whole_quotient
 from tickbars.functions.times import date_of
 from tickbars.operators.candles import four_prices, partial_measures
@@ -43,7 +43,6 @@ def volume_bars(trades: DataFrame, bars_per_day: int = 50) -> DataFrame:
             "day_volume": F.sum(volume).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         },
     )
-    in_block = F.sum("quantity").over(before(series.within_block))
-    traded = F.coalesce(with_headroom("earlier"), F.lit(0)) + F.coalesce(in_block, F.lit(0))
+    traded = exact_sum("earlier", F.sum("quantity").over(before(series.within_block)))
     bar_no = whole_times(traded * bars_per_day, with_headroom("day_volume")) + 1
     return summarise_bars(summed.withColumn("bar_no", bar_no.cast("int")), "symbol", "trade_date", "bar_no")

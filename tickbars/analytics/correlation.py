@@ -10,7 +10,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import floor_div
@@ -91,7 +91,7 @@ def return_correlations(
     pair, n = Window.partitionBy("symbol_a", "symbol_b"), F.col("n")
     offsets = weeks.withColumns({name: F.col(name) - F.max_by(name, n).over(pair) for name in ("mean_a", "mean_b")})
 
-    def merged(within: str, left: str, right: str):
+    def merged(within: str, left: str, right: str) -> Column:
         left, right = F.col(left), F.col(right)
         return F.sum(within) + F.sum(n * left * right) - F.sum(n * left) * F.sum(n * right) / F.sum(n)
 

@@ -5,9 +5,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.amounts import differs_by_more, total, with_headroom
+from tickbars.functions.amounts import differs_by_more, exact_sum, total, with_headroom
 from tickbars.functions.times import MINUTE, floor_time
-from tickbars.operators.ordered import Series, before, max_block_rows, so_far, with_time_frames
+from tickbars.operators.ordered import BLOCK, Series, before, max_block_rows, so_far, with_time_frames
 from tickbars.operators.quantiles import banded_percentile
 from tickbars.operators.trades import TRADE_ORDER, last_trade, with_positive_amounts, with_positive_price
 from tickbars.schemas import TOTAL
@@ -35,40 +35,56 @@ def _tick(price: Column, previous: Column) -> Column:
 def _volume_by_side(trades: DataFrame) -> Series:
     """Volume per block, minute and ``side``; the side is null up to the block's first price change."""
     series = Series.of_events(with_positive_amounts(trades), TRADE_ORDER)
-    in_order = series.within_block
-    sided = (
-        series.rows.withColumn("tick", _tick(F.col("price"), F.lag("price").over(in_order)))
-        .withColumn("side", F.last("tick", ignorenulls=True).over(in_order))
-        .withColumn("mark", F.struct(*TRADE_ORDER, "side"))
-    )
+    in_order, price = series.within_block, F.col("price")
+    sided = series.rows.withColumns(
+        {"previous": F.lag(price).over(in_order), "is_last": F.lead(F.lit(False), 1, True).over(in_order)}
+    ).withColumn("side", F.last(_tick(price, F.col("previous")), ignorenulls=True).over(so_far(in_order)))
     pieces = sided.groupBy(*series.block_keys, floor_time("trade_time", MINUTE).alias("minute_start"), "side").agg(
-        total("quantity").alias("volume"), F.min("mark").alias("first"), F.max("mark").alias("last")
+        with_headroom(total("quantity")).alias("volume"),
+        F.max(F.when(F.isnull("previous"), price)).alias("first_price"),
+        F.max(F.when(F.col("is_last"), price)).alias("last_price"),
     )
     return Series(materialize(pieces), ("minute_start",))
 
 
+def _net(volume: str, side: str) -> Column:
+    """Bought volume as positive, sold volume as negative, unsigned volume as null."""
+    return F.when(F.col(side) > 0, F.col(volume)).when(F.col(side) < 0, -F.col(volume))
+
+
+def _block_openings(pieces: Series) -> DataFrame:
+    """Per block: the ``opening_side`` of its first trades, and the net volume of all ``earlier`` blocks."""
+    blocks = pieces.across_blocks
+    summaries = pieces.rows.groupBy(pieces.block_keys).agg(
+        F.max("first_price").alias("first_price"),
+        F.max("last_price").alias("last_price"),
+        F.max_by("side", "last_price").alias("last_side"),
+        F.sum(_net("volume", "side")).alias("net"),
+        F.sum(F.when(F.isnull("side"), F.col("volume"))).alias("opening_volume"),
+    )
+    inherited = F.last(F.coalesce("last_side", "tick"), ignorenulls=True).over(before(blocks))
+    net = exact_sum("net", _net("opening_volume", "opening_side"))
+    return (
+        summaries.withColumn("tick", _tick(F.col("first_price"), F.lag("last_price").over(blocks)))
+        .withColumn("opening_side", F.coalesce("tick", inherited))
+        .select(*pieces.block_keys, "opening_side", F.sum(net).over(before(blocks)).alias("earlier"))
+    )
+
+
 def tick_rule_order_flow(trades: DataFrame) -> DataFrame:
     """Each minute's volume split by the direction of the last price change, and the running net volume."""
     pieces = _volume_by_side(trades)
-    blocks = pieces.across_blocks
-    opening_sides = (
-        pieces.rows.groupBy(pieces.block_keys)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("tick", _tick(F.col("first.price"), F.lag("last.price").over(blocks)))
-        .withColumn("inherited", F.last(F.coalesce("last.side", "tick"), ignorenulls=True).over(before(blocks)))
-        .select(*pieces.block_keys, F.coalesce("tick", "inherited").alias("opening_side"))
+    running = exact_sum("earlier", F.sum(_net("volume", "side")).over(pieces.within_block))
+    sided = (
+        pieces.join_blocks(_block_openings(pieces))
+        .withColumn("side", F.coalesce("side", "opening_side", F.lit(0)))
+        .withColumn("running", running.cast(TOTAL))
+    )
+    sides = {"buy_volume": 1, "sell_volume": -1, "unsigned_volume": 0}
+    return sided.groupBy("symbol", "minute_start").agg(
+        *[total(F.expr(f"IF(side = {side}, volume, 0)")).alias(name) for name, side in sides.items()],
+        F.max_by("running", BLOCK).alias("cumulative_delta"),
     )
-    side = F.coalesce("side", "opening_side", F.lit(0))
-    kinds = {"buy_volume": 1, "sell_volume": -1, "unsigned_volume": 0}
-    volumes = [total(F.when(side == sign, F.col("volume")).otherwise(0)).alias(name) for name, sign in kinds.items()]
-    minutes = pieces.join_blocks(opening_sides).groupBy("symbol", "minute_start").agg(*volumes)
-
-    series = Series.of_bars(minutes, "minute_start")
-    delta = with_headroom("buy_volume") - with_headroom("sell_volume")
-    carried = series.with_carry(F.sum(delta), lambda net, days: {"earlier": F.sum(net).over(before(days))})
-    today = F.sum(delta).over(so_far(series.within_block))
-    running = F.coalesce(with_headroom("earlier"), F.lit(0)) + with_headroom(today)
-    return carried.select(*minutes.columns, running.cast(TOTAL).alias("cumulative_delta"))
 
 
 def large_trades(trades: DataFrame, percent: int = 99) -> DataFrame:

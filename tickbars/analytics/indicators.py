@@ -8,7 +8,7 @@ from tickbars.functions.amounts import with_headroom
 from tickbars.functions.times import HOUR, MICROS_PER_SECOND
 from tickbars.operators.candles import CANDLE_KEY
 from tickbars.operators.history import PRICES, closes, complete_candles, latest_versions
-from tickbars.operators.ordered import BLOCK, Series, with_time_frames
+from tickbars.operators.ordered import BLOCK, Series, Until, with_time_frames
 from tickbars.operators.recurrence import Recurrence, with_prior_state
 
 
@@ -75,7 +75,7 @@ def volume_spikes(candles: DataFrame, factor: int = 5, min_candles: int = 5, bas
     """The candles with more than ``factor`` times the mean volume of the symbol's candles just before."""
     instant = 1 / MICROS_PER_SECOND
 
-    def baseline(until) -> dict[str, Column]:
+    def baseline(until: Until) -> dict[str, Column]:
         before_now, before_start = until(-instant), until(-baseline_seconds - instant)
         count, volume = F.count("*"), F.sum("total_volume")
         return {

@@ -1,12 +1,14 @@
 """Benchmark prices and market overviews from stored trades."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.amounts import ratio, significant_digits, total, with_headroom
+from tickbars.functions.amounts import exact_sum, ratio, significant_digits, total
 from tickbars.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, date_of, floor_time, micros_between, shifted
 from tickbars.operators.candles import four_prices, partial_candles
-from tickbars.operators.ordered import Series, so_far
+from tickbars.operators.ordered import BLOCK, Series, so_far
 from tickbars.operators.trades import TRADE_ORDER, traded_value, with_positive_amounts, with_positive_price
 from tickbars.schemas import TOTAL
 
@@ -48,7 +50,7 @@ def twap_bars(trades: DataFrame) -> DataFrame:
     )
     hour_end = shifted("hour_start", HOUR)
     until_last = F.sum(F.col("carried_price") * micros_between("carried_from", "first_time") + F.col("inside"))
-    after_last = F.max_by("last_price", series.block_keys[-1]) * micros_between(F.max("last_time"), hour_end)
+    after_last = F.max_by("last_price", BLOCK) * micros_between(F.max("last_time"), hour_end)
     covered = micros_between(F.min("carried_from"), hour_end)
     return linked.groupBy("symbol", "hour_start").agg(
         ((until_last + after_last) / covered).alias("twap"), (covered / MICROS_PER_SECOND).alias("covered_seconds")
@@ -68,17 +70,16 @@ def rolling_day_ticker(trades: DataFrame) -> DataFrame:
     day = Window.partitionBy("symbol", date_of("clock"))
     frames = so_far(day.orderBy("clock")), so_far(day.orderBy(F.desc("clock"), "age"))
 
-    def both_days(aggregate, name: str):
+    def both_days(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
         return [aggregate(F.when(F.col("age") == age, F.col(name))).over(frame) for age, frame in enumerate(frames)]
 
-    volumes = [F.coalesce(with_headroom(part), F.lit(0)) for part in both_days(F.sum, "total_volume")]
     counts = [F.coalesce(part, F.lit(0)) for part in both_days(F.sum, "trade_count")]
     trailing = twice.withColumns(
         {
             "first_trade": F.least(*both_days(F.min, "first_trade")),
             "high_price": F.greatest(*both_days(F.max, "high_price")),
             "low_price": F.least(*both_days(F.min, "low_price")),
-            "total_volume": (volumes[0] + volumes[1]).cast(TOTAL),
+            "total_volume": exact_sum(*both_days(F.sum, "total_volume")).cast(TOTAL),
             "trade_count": counts[0] + counts[1],
         }
     )

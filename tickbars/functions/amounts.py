@@ -29,6 +29,11 @@ def with_headroom(value: ColumnOrName) -> Column:
     return as_column(value).cast(DecimalType(33, AMOUNT.scale))
 
 
+def exact_sum(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """Add two sums without losing a decimal place. A sum over no rows, which is null, counts as 0."""
+    return F.coalesce(with_headroom(left), F.lit(0)) + F.coalesce(with_headroom(right), F.lit(0))
+
+
 def in_units(value: ColumnOrName) -> Column:
     """An amount, or a difference of two, as a whole number of its smallest steps."""
     return (as_column(value) * UNITS_PER_WHOLE).cast(DecimalType(AMOUNT.precision + 1, 0))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import MINUTE, floor_time, shifted, time_literal
-from tickbars.operators.ordered import with_time_frames
+from tickbars.operators.ordered import Until, with_time_frames
 from tickbars.workspace import materialize
 
 TRAILING_MINUTES = (5, 30, 360)
@@ -29,7 +29,7 @@ COUNTS = (
 MAX_LOG_COUNT = 40.0
 
 
-def _surroundings(until) -> dict[str, Column]:
+def _surroundings(until: Until) -> dict[str, Column]:
     trades, activity = F.sum("trade_count"), F.sum("active_seconds")
     trailing = {
         f"last_{minutes}_minutes": activity.over(until(0)) - F.zeroifnull(activity.over(until(-minutes * MINUTE)))

@@ -22,6 +22,9 @@ BLOCK = "_block"
 MAX_BLOCK_ROWS = "spark.tickbars.maxBlockRows"
 DEFAULT_MAX_BLOCK_ROWS = 500_000
 
+# Gives the frame that ends a number of seconds after the current row.
+Until = Callable[[float], WindowSpec]
+
 
 def max_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_BLOCK_ROWS, str(DEFAULT_MAX_BLOCK_ROWS)))
@@ -148,7 +151,7 @@ class Series:
 def with_time_frames(
     rows: DataFrame,
     time: str,
-    compute: Callable[[Callable[[float], WindowSpec]], Mapping[str, Column]],
+    compute: Callable[[Until], Mapping[str, Column]],
     *,
     back: int = 0,
     ahead: int = 0,

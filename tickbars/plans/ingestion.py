@@ -9,7 +9,7 @@ from tickbars.operators.messages import MESSAGE_FIELDS, decode_messages, encode_
 from tickbars.operators.trades import validate_messages, with_amounts
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import MESSAGE, REJECTED_FRAME
-from tickbars.sources.dataset import read_table, stream_table
+from tickbars.sources.dataset import read_table, recorded_log, stream_table
 from tickbars.sources.log import FileLog
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, trade_table
@@ -110,7 +110,7 @@ CLEAN_TRADES_TO_TABLE_SQL = f"""
 
 def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log hour by hour through the clean job and return what each batch wrote to each sink."""
-    messages = Replay.hourly(read_table(spark, data_dir, "trade_log")).as_batches()
+    messages = Replay.hourly(recorded_log(spark, data_dir)).as_batches()
     trades = trade_table(spark, new_folder(spark, "trades"))
     rejected = ParquetTable(spark, new_folder(spark, "rejects"), MESSAGE)
     audit = ParquetTable(spark, new_folder(spark, "audit"), BATCH_AUDIT)

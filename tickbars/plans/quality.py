@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.analytics import corrections, health, integrity
 from tickbars.plans import sql_parts as sql
-from tickbars.sources.dataset import read_table
+from tickbars.sources.dataset import read_table, recorded_log
 
 
 def reconcile_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ FRAME_SCHEMA_DRIFT_SQL = f"""
 
 def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and missing offsets per log partition and hour, to notice lost messages and uneven load."""
-    return health.log_partition_health(read_table(spark, data_dir, "trade_log"))
+    return health.log_partition_health(recorded_log(spark, data_dir))
 
 
 LOG_PARTITION_HEALTH_SQL = f"""

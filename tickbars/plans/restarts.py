@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import CANDLE, LOG_POSITION, MESSAGE, TRACED_TRADE, record
-from tickbars.sources.dataset import read_table
+from tickbars.sources.dataset import recorded_log
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, Sink, candle_table, trade_table
 from tickbars.streaming.candles import start_candle_job
@@ -58,7 +58,7 @@ class _NumberedRun:
 
 def resume_clean_job(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the clean job, crash it after a write and restart it twice. Every trade is still stored once."""
-    replay, run = Replay.split_at(read_table(spark, data_dir, "trade_log"), restart_at), scratch_run(spark)
+    replay, run = Replay.split_at(recorded_log(spark, data_dir), restart_at), scratch_run(spark)
     table = trade_table(spark, new_folder(spark, "trades"), TRACED_TRADE)
     messages, crashing = replay.log.subscribe(run.checkpoint, "earliest"), CrashAfterWrite(table)
     replay.deliver(0)
@@ -85,7 +85,7 @@ def resume_candle_job(spark: SparkSession, data_dir: str, restart_at: datetime =
 
     A third run has no new messages and so adds nothing.
     """
-    replay, run = Replay.split_at(read_table(spark, data_dir, "trade_log"), restart_at), scratch_run(spark)
+    replay, run = Replay.split_at(recorded_log(spark, data_dir), restart_at), scratch_run(spark)
     table = candle_table(spark, new_folder(spark, "candles"), record(CANDLE, run_no=IntegerType()))
     messages = replay.log.subscribe(run.checkpoint, "earliest")
     for delivery in range(3):
@@ -105,7 +105,7 @@ RESUME_CANDLE_JOB_SQL = f"""
 
 def stream_from_latest(spark: SparkSession, data_dir: str, subscribe_at: datetime = SUBSCRIBE_AT) -> DataFrame:
     """Subscribe at the log's end, stop, and resume once the rest has arrived; sums up what was consumed."""
-    replay, run = Replay.split_at(read_table(spark, data_dir, "trade_log"), subscribe_at), scratch_run(spark)
+    replay, run = Replay.split_at(recorded_log(spark, data_dir), subscribe_at), scratch_run(spark)
     trades = trade_table(spark, new_folder(spark, "trades"), TRACED_TRADE)
     rejects = ParquetTable(spark, new_folder(spark, "rejects"), MESSAGE)
     for delivery in range(2):

@@ -10,7 +10,7 @@ from tickbars.operators.candles import CANDLE_SECONDS, window_bounds
 from tickbars.operators.messages import MESSAGE_FIELDS
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import LOG_POSITION, TRACED_TRADE
-from tickbars.sources.dataset import read_table
+from tickbars.sources.dataset import read_table, recorded_log
 
 _POSITION = "log_partition, log_offset"
 
@@ -35,7 +35,7 @@ NORMALIZE_FRAMES_SQL = f"WITH {sql.FEED} SELECT {sql.SENT_FIELDS} FROM accepted_
 def message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log message as text; null where it is not UTF-8."""
     text = F.try_validate_utf8(messages.payload_text())
-    return read_table(spark, data_dir, "trade_log").select(*LOG_POSITION.names, text.alias("text"))
+    return recorded_log(spark, data_dir).select(*LOG_POSITION.names, text.alias("text"))
 
 
 MESSAGE_TEXTS_SQL = f"SELECT {_POSITION}, try(decode(value)) AS text FROM trade_log"

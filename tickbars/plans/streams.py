@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import CANDLE, OHLCV, PRICE_BAR, WINDOW
-from tickbars.sources.dataset import read_table, stream_table
+from tickbars.sources.dataset import recorded_log, stream_table
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, candle_table
 from tickbars.streaming import bursts, candles, ticker
@@ -28,7 +28,7 @@ def _final_bars(
 
 
 def _in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Replay.in_parts(read_table(spark, data_dir, "trade_log"), REPLAY_BATCHES).as_batches()
+    return Replay.in_parts(recorded_log(spark, data_dir), REPLAY_BATCHES).as_batches()
 
 
 def candles_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ AVG_PRICE_BARS_TO_TABLE_SQL = f"""
 def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log hour by hour through the candle job, so that trades for closed windows are dropped."""
     table = candle_table(spark, new_folder(spark, "candles"))
-    messages = Replay.hourly(read_table(spark, data_dir, "trade_log")).as_batches()
+    messages = Replay.hourly(recorded_log(spark, data_dir)).as_batches()
     query = candles.start_candle_job(messages, table, scratch_run(spark))
     await_all(query)
     report_late_drops(query)

@@ -8,7 +8,7 @@ from tickbars.functions.amounts import total
 from tickbars.operators.serving import latest_candles, latest_prices
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import OHLCV, REJECTED_FRAME, WIDE_CANDLE, WINDOW, record
-from tickbars.sources.dataset import read_table, stream_table
+from tickbars.sources.dataset import recorded_log, stream_table
 from tickbars.sources.log import FileLog
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, candle_table, trade_table
@@ -69,7 +69,7 @@ def stream_live_freshness(spark: SparkSession, data_dir: str, deliveries: int =
     A sample follows each delivery as soon as the trade table has it; the last, once the candles have caught up.
     The replay is much faster than real time, so a consumer that waits for its trigger trails by a delivery.
     """
-    replay = Replay.in_parts(read_table(spark, data_dir, "trade_log"), deliveries)
+    replay = Replay.in_parts(recorded_log(spark, data_dir), deliveries)
     run = scratch_run(spark)._replace(continuous=True)
     trades, candles = trade_table(spark, new_folder(spark, "trades")), candle_table(spark, new_folder(spark, "candles"))
     samples = ParquetTable(spark, new_folder(spark, "freshness"), record(record(sample_no=IntegerType()), FRESHNESS))

@@ -4,7 +4,6 @@ Every column is nullable and no table has a key. Times are zone-less and mean UT
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -31,7 +30,7 @@ def record(*parts: StructType, **columns: DataType) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep the columns of ``schema``, in its order and with its types."""
-    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in schema])
 
 
 FRAME = record(frame_id=LONG, received_at=TIME, value=TEXT)

@@ -41,6 +41,10 @@ class Location:
         entries = {entry.getPath().getName(): entry for entry in self._system.listStatus(self._handle)}
         return {name: entries[name].getModificationTime() for name in sorted(entries) if name[0] not in "_."}
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def entry_count(self) -> int:
         return len(self._system.listStatus(self._handle))
 

@@ -4,15 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.rows import HOUR_MS, bars, frame_of, message_rows, payload, tuples
+from tests.rows import HOUR_MS, at, bars, frame_of, message_rows, payload, tuples
 from tickbars import schemas
 from tickbars.plans.restarts import CrashAfterWrite
 from tickbars.plans.system import stream_live_freshness
-from tickbars.sources.feed import text_frames
+from tickbars.sources.feed import parquet_frames, text_frames
 from tickbars.sources.log import FileLog
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, candle_table, trade_table
-from tickbars.streaming import bursts, candles, ticker
+from tickbars.streaming import bursts, candles, delivery, ticker
 from tickbars.streaming.clean import BATCH_AUDIT, start_clean_job
 from tickbars.streaming.ingest import start_ingest_job
 from tickbars.streaming.progress import report_late_drops
@@ -189,6 +189,25 @@ def test_a_late_trade_joins_two_bursts(spark, tmp_path, run):
     assert spans == [(0, 10_000, 3), (15_001, 15_001, 1)]
 
 
+def test_publications_match_across_batches_and_then_leave_the_state(spark, tmp_path, run):
+    feed = ParquetTable(spark, tmp_path / "feed", schemas.FRAME)
+    log = ParquetTable(spark, tmp_path / "log", schemas.MESSAGE)
+    table = ParquetTable(spark, tmp_path / "matches", delivery.PUBLICATION)
+    feed.create()
+    log.create()
+    streams = parquet_frames(spark, feed.folder.path), FileLog(spark, log.folder.path).subscribe(run.checkpoint)
+    # Each arrival is (frame's trade id, received, messages' trade id, appended). The first match spans two periods.
+    arrivals = [(1, -1000, 9, 0), (2, HOUR_MS, 1, 59_000), (3, HOUR_MS, 3, HOUR_MS + 60_001)]
+    for number, (framed, received, logged, appended) in enumerate(arrivals):
+        frame = {"frame_id": number, "received_at": at(received), "value": f'{{"s":"A","t":{framed}}}'}
+        feed.append(frame_of(spark, [frame], schemas.FRAME))
+        log.append(frame_of(spark, message_rows([payload(logged, 0, 1)] * 5, appended, 5 * number), schemas.MESSAGE))
+        query = delivery.start_publish_delay_job(*streams, table, run, salts=3)
+        await_all(query)
+    assert tuples(table.read(), "frame_id", "log_offset", "delay_ms") == [(0, n, 60_000) for n in range(5, 10)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * 3 + 5
+
+
 def test_live_consumers_catch_up_with_the_log(spark, data_root):
     samples = stream_live_freshness(spark, str(data_root / "sf0.01"), deliveries=2).collect()
     last = {row.table_name: row for row in samples if row.sample_no == 3}

@@ -65,13 +65,26 @@ def test_replacing_touches_only_the_named_days_and_deletes_nothing(spark, table)
 
 
 def test_a_long_running_job_clears_only_revisions_that_it_made(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "KEPT_REVISIONS", 1)
-    for price in range(4):
+    for price, grace_seconds in enumerate([0, 0, 0, 60]):
+        monkeypatch.setattr(tables, "READER_GRACE_SECONDS", grace_seconds)
         table.upsert(trades_of(spark, [trade(0, 0, price)]), ["trade_time"])
     assert [Path(folder).name for folder in table.superseded()] == ["revision=0", "revision=3"]
     assert tuples(table.read(), "trade_id", "price") == [(0, 3), (1, 1), (2, 1)]
 
 
+def test_a_rewrite_gives_way_to_rows_that_arrived_meanwhile(spark, table, monkeypatch):
+    stage = table._stage
+
+    def stage_while_another_job_appends(*arguments):
+        trade_table(spark, table.folder.path).append(trades_of(spark, [trade(7, 0, 1)]))
+        return stage(*arguments)
+
+    monkeypatch.setattr(table, "_stage", stage_while_another_job_appends)
+    with pytest.raises(RuntimeError, match="another job wrote"):
+        table.upsert(trades_of(spark, [trade(8, 1, 1)]), ["trade_time"])
+    assert ids(table.read()) == [0, 1, 2, 7]
+
+
 def test_newest_rows_are_read_from_the_last_days_only(table):
     assert [ids(table.read_newest(limit)) for limit in (1, 2, 50)] == [[2], [1, 2], [0, 1, 2]]
 

@@ -17,7 +17,7 @@ from tickbars import schemas
 from tickbars.schemas import LONG, TEXT, record
 
 # Usual spellings: strings without escapes or broken UTF-8, and numbers that are sure to fit their column.
-_PLAIN_STRING = r'"[^"\\�]*+"'
+_PLAIN_STRING = r'"[^"\\\x00-\x1f\x{fffd}]*+"'
 _SHORT_INTEGER = r"-?\d{1,18}+"
 _SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,10}+)(?:\.\d++)?(?:[eE]-\d\d?)?"
 

@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.operators.ordered import so_far
+from tickbars.operators.ordered import BLOCK, Series, before, so_far
 from tickbars.workspace import materialize
 
 BANDS_PER_DOUBLING = 64
+BLOCKS_PER_DOUBLING = 4096 * BANDS_PER_DOUBLING
 
 
 def _places(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -35,18 +36,26 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapp
     return _places(rows, keys, value).groupBy(*keys).agg(F.max("group_size").alias("group_size"), *picks)
 
 
+def _band(value: str, per_doubling: int) -> Column:
+    return F.floor(F.log2(F.col(value).cast("double")) * per_doubling)
+
+
 def banded_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int, name: str) -> DataFrame:
     """One percentile of a positive value, for groups of any size.
 
     A histogram of bands about 1% wide finds the band that holds the wanted place. Only the distinct values
-    inside that band are then shuffled and sorted.
+    inside that band are then shuffled, and they are sorted in blocks in case it holds many.
     """
-    banded = rows.withColumn("band", F.floor(F.log2(F.col(value).cast("double")) * BANDS_PER_DOUBLING))
+    banded = rows.withColumn("band", _band(value, BANDS_PER_DOUBLING))
     below = F.col("last_place") - F.col("count")
     target = (
         _places(banded, keys, "band")
         .where(_reaches(F.col("last_place"), percent) & ~_reaches(below, percent))
-        .select(*keys, "band", (F.col("group_size") * percent - below * 100).alias("wanted"))
+        .select(*keys, "band", "group_size", below.alias("below"))
     )
-    inside = _places(banded.join(materialize(target), [*keys, "band"]), [*keys, "wanted"], value)
-    return inside.where(F.col("last_place") * 100 >= F.col("wanted")).groupBy(*keys).agg(F.min(value).alias(name))
+    inside = banded.join(materialize(target), [*keys, "band"]).groupBy(*keys, "group_size", "below", value).count()
+    series = Series(inside.withColumn(BLOCK, _band(value, BLOCKS_PER_DOUBLING)), (value,), keys)
+    counted = series.with_carry(F.sum("count"), lambda count, blocks: {"earlier": F.sum(count).over(before(blocks))})
+    place = F.col("below") + F.zeroifnull("earlier") + F.sum("count").over(so_far(series.within_block))
+    reached = counted.withColumn("reached", _reaches(place, percent)).where("reached")
+    return reached.groupBy(*keys).agg(F.min(value).alias(name))

@@ -7,7 +7,8 @@ moving in a new revision of its folder, so readers never see half of one and no
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+import time
+from collections import deque
 from collections.abc import Iterable
 from typing import Protocol
 from uuid import uuid4
@@ -23,8 +24,8 @@ from tickbars.sources.location import Location
 PART = "part"
 REVISION = "revision"
 ROWS_PER_FILE = 5_000_000
-# How many of its own superseded revisions a long-running job keeps for readers that are still on them.
-KEPT_REVISIONS = 30
+# A long-running job clears a revision that it both wrote and replaced once readers have had this long to leave it.
+READER_GRACE_SECONDS = 120
 
 
 class Sink(Protocol):
@@ -84,8 +85,8 @@ class ParquetTable:
 class PartitionedTable(ParquetTable):
     """A table of folders ``part=<value>/revision=<n>``, of which the highest revision is current.
 
-    ``partition`` must have few enough values to list, such as a date. Only one job at a time may write to
-    a partition that is being replaced.
+    ``partition`` must have few enough values to list, such as a date. There are no locks, so only one job at a
+    time may write to a partition that is being replaced.
     """
 
     def __init__(
@@ -93,7 +94,8 @@ class PartitionedTable(ParquetTable):
     ):
         super().__init__(spark, path, schema, rows_per_file)
         self.partition = partition
-        self._own_revisions: dict[str, deque[Location]] = defaultdict(deque)
+        self._own_current: dict[str, Location] = {}
+        self._own_replaced: deque[tuple[float, Location]] = deque()
 
     def partitions(self) -> list[str]:
         """The partition values in order. Fails rather than take a wrong path for an empty table."""
@@ -128,16 +130,21 @@ class PartitionedTable(ParquetTable):
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*current).select(schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), load_id: str | None = None) -> bool:
-        """Make ``rows`` the content of their partitions. Named ``partitions`` that get no row become empty."""
-        staging, parts, computed = self._stage(rows, load_id)
-        for part in sorted({*parts, *partitions}):
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), load_id: str | None = None) -> None:
+        """Make ``rows`` the content of their partitions. Named ``partitions`` that get no row become empty.
+
+        Fails without changing anything if another job wrote to a named partition while the rows were computed.
+        """
+        seen = {part: self._part_folder(part).listing() for part in partitions}
+        staging, parts, _ = self._stage(rows, load_id)
+        if changed := [part for part in seen if self._part_folder(part).listing() != seen[part]]:
+            raise RuntimeError(f"another job wrote to {changed} of {self.folder.path}; nothing was replaced")
+        for part in sorted({*parts, *seen}):
             source = staging / f"{PART}={part}"
             if part not in parts:
                 source.make()
             if source.exists():
                 self._publish(part, source)
-        return computed
 
     def upsert(self, changes: DataFrame, keys: Iterable[str], load_id: str | None = None) -> None:
         """Replace all rows that share ``keys`` with a change, rewriting only the partitions concerned.
@@ -148,33 +155,37 @@ class PartitionedTable(ParquetTable):
         touched = self.partitions_of(changes)
         if touched:
             kept = self.read(touched).join(changes, list(keys), "left_anti")
-            self.replace(kept.unionByName(changes), load_id=load_id)
+            self.replace(kept.unionByName(changes), touched, load_id)
 
     def superseded(self) -> list[str]:
         """Folders of replaced revisions. They can be archived or deleted once no reader needs them."""
         return [self._revision_folder(part, n).path for part in self.partitions() for n in self._revisions(part)[:-1]]
 
+    def _part_folder(self, part: str) -> Location:
+        return self.folder / f"{PART}={part}"
+
     def _revisions(self, part: str) -> list[int]:
-        return sorted(map(int, _values(self.folder / f"{PART}={part}", REVISION)))
+        return sorted(map(int, _values(self._part_folder(part), REVISION)))
 
     def _revision_folder(self, part: str, number: int) -> Location:
-        return self.folder / f"{PART}={part}" / f"{REVISION}={number}"
+        return self._part_folder(part) / f"{REVISION}={number}"
 
     def _add(self, part: str, source: Location) -> None:
         if revisions := self._revisions(part):
             _move_files(source, self._revision_folder(part, revisions[-1]))
         else:
-            (self.folder / f"{PART}={part}").make()
+            self._part_folder(part).make()
             source.move_to(self._revision_folder(part, 0))
 
     def _publish(self, part: str, source: Location) -> None:
-        (self.folder / f"{PART}={part}").make()
+        self._part_folder(part).make()
         target = self._revision_folder(part, max(self._revisions(part), default=0) + 1)
         source.move_to(target)
-        own = self._own_revisions[part]
-        own.append(target)
-        if len(own) > KEPT_REVISIONS + 1:
-            own.popleft().remove()
+        if part in self._own_current:
+            self._own_replaced.append((time.monotonic() + READER_GRACE_SECONDS, self._own_current[part]))
+        self._own_current[part] = target
+        while self._own_replaced and self._own_replaced[0][0] <= time.monotonic():
+            self._own_replaced.popleft()[1].remove()
 
 
 def _move_files(source: Location, target: Location) -> None:

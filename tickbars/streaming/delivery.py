@@ -19,24 +19,28 @@ PERIOD_FACTOR = 10
 PUBLICATION = record(frame_id=LONG, log_partition=LONG, log_offset=LONG, symbol=TEXT, trade_id=LONG, delay_ms=LONG)
 
 
+def _timed(rows: DataFrame, clock: str, within_seconds: int, reach_seconds: int) -> DataFrame:
+    """Watermark ``<clock>_at`` as ``clock``, and repeat each row for every ``period`` within its reach."""
+    micros, span = to_micros(f"{clock}_at"), PERIOD_FACTOR * within_seconds * MICROS_PER_SECOND
+    periods = F.sequence(floor_div(micros, span), floor_div(micros + reach_seconds * MICROS_PER_SECOND, span))
+    placed = rows.select("*", F.timestamp_micros(micros).alias(clock), F.explode(periods).alias("period"))
+    return placed.withWatermark(clock, f"{within_seconds} seconds")
+
+
 def start_publish_delay_job(
-    frames: DataFrame, messages: DataFrame, table: Sink, run: Run, within_seconds: int = MINUTE
+    frames: DataFrame, messages: DataFrame, table: Sink, run: Run, within_seconds: int = MINUTE, salts: int = 1
 ) -> StreamingQuery:
     """Append each frame and message that name the same trade, if the message follows within the limit.
 
     Both sides are timed by our own clocks, not the exchange's, and leave the state once they cannot match.
     The period of arrival is part of the join key, so copies of one trade spread out and only near ones meet.
+    For a log with storms of copies within minutes, ``salts`` spreads them further and holds each frame as often.
     """
-
-    def timed(rows: DataFrame, clock: str, reach_seconds: int) -> DataFrame:
-        micros, span = to_micros(f"{clock}_at"), PERIOD_FACTOR * within_seconds * MICROS_PER_SECOND
-        periods = F.sequence(floor_div(micros, span), floor_div(micros + reach_seconds * MICROS_PER_SECOND, span))
-        placed = rows.select("*", F.timestamp_micros(micros).alias(clock), F.explode(periods).alias("period"))
-        return placed.withWatermark(clock, f"{within_seconds} seconds")
-
-    received = timed(trades_named_by_frames(frames), "received", within_seconds)
-    appended = timed(trades_named_by_messages(messages), "appended", 0)
-    same_trade = [received[name] == appended[name] for name in (*TRADE_KEY, "period")]
+    salted_frames = trades_named_by_frames(frames).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    salted_messages = trades_named_by_messages(messages).withColumn("salt", F.pmod(F.hash("log_offset"), F.lit(salts)))
+    received = _timed(salted_frames, "received", within_seconds, reach_seconds=within_seconds)
+    appended = _timed(salted_messages, "appended", within_seconds, reach_seconds=0)
+    same_trade = [received[name] == appended[name] for name in (*TRADE_KEY, "period", "salt")]
     in_time = F.col("appended").between(F.col("received"), shifted("received", within_seconds))
     matches = received.join(appended, [*same_trade, in_time]).drop(*[appended[name] for name in TRADE_KEY])
     return start_appending(matches.withColumn("delay_ms", millis_between("received_at", "appended_at")), table, run)

@@ -11,6 +11,7 @@ from tickbars.streaming.runner import Batch, Run, cached, start
 
 def start_ingest_job(frames: DataFrame, log: Sink, quarantine: Sink, run: Run) -> StreamingQuery:
     """Publish every frame that is a trade, and quarantine every other with its reason."""
+    # Only rejects need their text, so the others leave it out of the cache.
     parsed = parse_frames(frames).withColumn("value", F.when(~F.col("accepted"), F.col("value")))
 
     def write(batch: Batch) -> None:

@@ -29,6 +29,7 @@ def start_ticker_job(messages: DataFrame, table: PartitionedTable, run: Run) ->
 
     def write(batch: Batch) -> None:
         with cached(batch.rows) as changed:
+            # Spark saves a batch's state only if all of it is computed, which a replayed upsert would skip.
             changed.count()
             table.upsert(changed, ["symbol"], batch.load_id)
 

@@ -1,25 +1,26 @@
 """Candles that close on activity instead of on the clock. Only trades with positive amounts count."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickbars.functions.amounts import exact_sum, total, whole_times, with_headroom
+from tickbars.functions.amounts import total, whole_times, with_headroom
 from tickbars.functions.columns import whole_quotient
 from tickbars.functions.times import date_of
-from tickbars.operators.candles import four_prices, partial_measures
 from tickbars.operators.ordered import Series, before
 from tickbars.operators.trades import FULL_TRADE_ORDER, with_positive_amounts
 
 
 def summarise_bars(trades: DataFrame, *keys: str) -> DataFrame:
-    """Time span, four prices, volume and trade count of each group of trades."""
-    return trades.groupBy(*keys).agg(*partial_measures()).select(
-        *keys,
-        F.col("first_trade.trade_time").alias("first_trade_time"),
-        F.col("last_trade.trade_time").alias("last_trade_time"),
-        *four_prices(),
-        "total_volume",
-        "trade_count",
+    """Time span, four prices, volume and trade count of each group. ``position`` must rise with trade order."""
+    return trades.groupBy(*keys).agg(
+        F.min("trade_time").alias("first_trade_time"),
+        F.max("trade_time").alias("last_trade_time"),
+        F.min_by("price", "position").alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", "position").alias("close_price"),
+        total("quantity").alias("total_volume"),
+        F.count("*").alias("trade_count"),
     )
 
 
@@ -27,22 +28,24 @@ def tick_bars(trades: DataFrame, trades_per_bar: int = 100) -> DataFrame:
     """Cut each symbol's whole history into bars of equal trade count; the last may be shorter."""
     series = Series.of_events(with_positive_amounts(trades), FULL_TRADE_ORDER)
     counted = series.with_carry(F.count("*"), lambda size, blocks: {"earlier": F.sum(size).over(before(blocks))})
-    position = F.coalesce("earlier", F.lit(0)) + F.row_number().over(series.within_block) - 1
-    numbered = counted.withColumn("bar_no", whole_quotient(position, F.lit(trades_per_bar)) + 1)
+    placed = counted.withColumn("position", F.zeroifnull("earlier") + F.row_number().over(series.within_block) - 1)
+    numbered = placed.withColumn("bar_no", whole_quotient(F.col("position"), F.lit(trades_per_bar)) + 1)
     return summarise_bars(numbered, "symbol", "bar_no")
 
 
+def _day_volumes(volume: Column, blocks: WindowSpec) -> dict[str, Column]:
+    whole_day = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        "earlier": with_headroom(F.zeroifnull(F.sum(volume).over(before(blocks)))),
+        "day_volume": with_headroom(F.sum(volume).over(whole_day)),
+    }
+
+
 def volume_bars(trades: DataFrame, bars_per_day: int = 50) -> DataFrame:
     """Cut each symbol's day into bars of about equal volume. Trades stay whole, so a large one skips numbers."""
     dated = with_positive_amounts(trades).withColumn("trade_date", date_of("trade_time"))
     series = Series.of_events(dated, FULL_TRADE_ORDER, keys=("symbol", "trade_date"))
-    summed = series.with_carry(
-        total("quantity"),
-        lambda volume, blocks: {
-            "earlier": F.sum(volume).over(before(blocks)),
-            "day_volume": F.sum(volume).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        },
-    )
-    traded = exact_sum("earlier", F.sum("quantity").over(before(series.within_block)))
-    bar_no = whole_times(traded * bars_per_day, with_headroom("day_volume")) + 1
-    return summarise_bars(summed.withColumn("bar_no", bar_no.cast("int")), "symbol", "trade_date", "bar_no")
+    in_block = F.zeroifnull(F.sum("quantity").over(before(series.within_block)))
+    placed = series.with_carry(total("quantity"), _day_volumes).withColumn("position", F.col("earlier") + in_block)
+    bar_no = whole_times(F.col("position") * bars_per_day, F.col("day_volume")) + 1
+    return summarise_bars(placed.withColumn("bar_no", bar_no.cast("int")), "symbol", "trade_date", "bar_no")

@@ -88,7 +88,7 @@ class _Block:
             exits.append((closed + 1, open_price, self.price(row)))
             if self.levels[highs[row]] * (1 - self.fraction) >= self.levels[lows[row]] * (1 + self.fraction):
                 break
-        return {"fresh": self._outcome(0), "exits": exits}
+        return {"size": self.size, "fresh": self._outcome(0), "exits": exits}
 
     def bar_offsets(self, open_price: Decimal | None) -> np.ndarray:
         """For every row, how many bars close before it in this block, given the bar open at the start."""
@@ -102,10 +102,10 @@ class _Block:
 
 
 def _open_bars(series: Series, fraction: Decimal) -> DataFrame:
-    """One row per block: the bars ``closed`` before it and the ``open_price`` of the one still open."""
+    """One row per block: the ``earlier`` trades and ``closed`` bars before it, and the open bar's ``open_price``."""
     keys = series.rows.select(series.block_keys).schema
-    summary_schema = record(keys, fresh=_OUTCOME, exits=ArrayType(record(_OUTCOME, price=AMOUNT)))
-    start_schema = record(keys, _OUTCOME)
+    summary_schema = record(keys, size=LONG, fresh=_OUTCOME, exits=ArrayType(record(_OUTCOME, price=AMOUNT)))
+    start_schema = record(keys, _OUTCOME, earlier=LONG)
     summary_arrow, start_arrow = to_arrow_schema(summary_schema), to_arrow_schema(start_schema)
 
     def summarise(trades: pa.Table) -> pa.Table:
@@ -113,13 +113,14 @@ def _open_bars(series: Series, fraction: Decimal) -> DataFrame:
         return pa.Table.from_pylist([{name: trades[name][0] for name in keys.names} | summary], summary_arrow)
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol, closed, opened = None, 0, None
+        symbol, earlier, closed, opened = None, 0, 0, None
         for batch in batches:
             starts = []
             for block in batch.to_pylist():
                 if block["symbol"] != symbol:
-                    symbol, closed, opened = block["symbol"], 0, None
-                starts.append({**block, "closed": closed, "open_price": opened})
+                    symbol, earlier, closed, opened = block["symbol"], 0, 0, None
+                starts.append({**block, "earlier": earlier, "closed": closed, "open_price": opened})
+                earlier += block["size"]
                 closing = (way for way in block["exits"] if abs(way["price"] - opened) >= opened * fraction)
                 outcome = next(closing, None) if opened else block["fresh"]
                 if outcome:
@@ -136,13 +137,14 @@ def price_move_bars(trades: DataFrame, fraction: Decimal = MOVE_FRACTION) -> Dat
         raise ValueError(f"the fraction must lie between 0 and 1, not {fraction}")
     series = Series.of_events(with_positive_amounts(trades), FULL_TRADE_ORDER, seconds=DAY)
 
-    def number(block: pa.Table, start: pa.Table) -> pa.Table:
-        block = block.sort_by(_ORDER).drop_columns(BLOCK)
-        offsets = _Block(block["price"], fraction).bar_offsets(start["open_price"][0].as_py())
-        return block.append_column("bar_no", pa.array(start["closed"][0].as_py() + offsets + 1))
+    def number(block: pa.Table, starts: pa.Table) -> pa.Table:
+        block, (start,) = block.sort_by(_ORDER).drop_columns([BLOCK, "trade_id"]), starts.to_pylist()
+        bar_no = start["closed"] + _Block(block["price"], fraction).bar_offsets(start["open_price"]) + 1
+        position = start["earlier"] + np.arange(len(block))
+        return block.append_column("bar_no", pa.array(bar_no)).append_column("position", pa.array(position))
 
     starts = _open_bars(series, fraction).groupBy(series.block_keys)
-    schema = record(series.rows.drop(BLOCK).schema, bar_no=LONG)
+    schema = record(series.rows.drop(BLOCK, "trade_id").schema, bar_no=LONG, position=LONG)
     numbered = series.rows.groupBy(series.block_keys).cogroup(starts).applyInArrow(number, schema)
     moved = F.abs(F.col("close_price") - F.col("open_price")) >= F.col("open_price") * F.lit(fraction)
     return summarise_bars(numbered, "symbol", "bar_no").withColumn("is_closed", moved)

@@ -115,6 +115,17 @@ def query(app: Context, name: str, data: str, output: str | None = None) -> None
 
 
 COMMANDS = (
-    *(snapshot, freshness, create_tables, backfill, repair, rollups),
-    *(merge, dedupe, archive, expire, republish, list_queries, query),
+    snapshot,
+    freshness,
+    create_tables,
+    backfill,
+    repair,
+    rollups,
+    merge,
+    dedupe,
+    archive,
+    expire,
+    republish,
+    list_queries,
+    query,
 )

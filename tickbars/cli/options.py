@@ -55,6 +55,7 @@ OPTIONS = {
     "quarantine": {"help": "folder for the rows that are set aside"},
     "audit": {"help": "folder for one row per batch and sink"},
     "seconds": {"type": positive, "help": f"window width {_DEFAULT}"},
+    "slide": {"type": positive, "help": f"seconds from one window to the next {_DEFAULT}"},
     "delay": {"type": int, "help": f"seconds to wait for late trades {_DEFAULT}"},
     "start": {"type": utc_time, "help": "start of the range, in UTC"},
     "end": {"type": utc_time, "help": "end of the range, excluded"},

@@ -1,6 +1,7 @@
 """Commands that run streaming jobs."""
 
 from tickbars.cli.options import Context
+from tickbars.functions.times import MINUTE
 from tickbars.operators.candles import CANDLE_SECONDS, DELAY_SECONDS
 from tickbars.schemas import CANDLE, MESSAGE, PRICE_BAR, REJECTED_FRAME, TRADE
 from tickbars.sources.tables import ParquetTable
@@ -71,6 +72,14 @@ def minute_candles(app: Context, log: str, bars: str, delay: int = DELAY_SECONDS
     await_all(jobs.start_rollup_job(app.messages(log), table, app.run, delay_seconds=delay))
 
 
+def sliding_candles(
+    app: Context, log: str, bars: str, seconds: int = MINUTE, slide: int = CANDLE_SECONDS, delay: int = DELAY_SECONDS
+) -> None:
+    """Append final candles that overlap."""
+    table = app.table(bars, CANDLE)
+    await_all(jobs.start_sliding_candle_job(app.messages(log), table, app.run, seconds, slide, delay))
+
+
 def forming_candles(app: Context, log: str, output: str, seconds: int = CANDLE_SECONDS) -> None:
     """Keep a table of all candles up to date, unfinished ones and late corrections included."""
     table = jobs.forming_candle_table(app.spark, output)
@@ -99,6 +108,17 @@ def publish_delay(app: Context, feed: str, log: str, output: str, feed_format: s
 
 
 COMMANDS = (
-    *(run_all, ingest, clean, candles, deduped_candles, price_bars, minute_candles, forming_candles),
-    *(ticker, price_jumps, bursts, publish_delay),
+    run_all,
+    ingest,
+    clean,
+    candles,
+    deduped_candles,
+    price_bars,
+    minute_candles,
+    sliding_candles,
+    forming_candles,
+    ticker,
+    price_jumps,
+    bursts,
+    publish_delay,
 )

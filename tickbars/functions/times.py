@@ -32,6 +32,10 @@ def from_millis(millis: ColumnOrName) -> Column:
     )
 
 
+def from_micros(micros: ColumnOrName) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, time_literal(EPOCH))
+
+
 def to_micros(time: ColumnOrName) -> Column:
     return micros_between(time_literal(EPOCH), time)
 
@@ -54,7 +58,7 @@ def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def from_instant(instant: ColumnOrName) -> Column:
     """The UTC time of a zoned timestamp, such as a watermarked one."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
+    return from_micros(F.unix_micros(instant))
 
 
 def now() -> Column:

@@ -1,8 +1,8 @@
 """Open, high, low, close and volume candles, and average-price bars.
 
 A *partial* candle keeps its first and last trade instead of just their prices. Partials merge in any
-order to the same result, which lets Spark combine them before the shuffle and lets wider, sliding and
-still-forming candles be built from narrower or earlier ones.
+order to the same result, which lets Spark combine them before the shuffle and lets a stored candle
+take in trades that arrive later.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.amounts import exact_mean, to_amount, total
-from tickbars.functions.columns import ColumnOrName
-from tickbars.functions.times import floor_time, from_instant, shifted, time_window
+from tickbars.functions.columns import ColumnOrName, floor_div
+from tickbars.functions.times import (
+    MICROS_PER_SECOND,
+    floor_time,
+    from_instant,
+    from_micros,
+    shifted,
+    time_window,
+    to_micros,
+)
 from tickbars.operators.trades import TRADE_ORDER
-from tickbars.schemas import TIME, WINDOW
+from tickbars.schemas import OHLCV, TIME, WINDOW
+from tickbars.session import shuffle_partitions
 
 CANDLE_SECONDS = 5
 DELAY_SECONDS = 10
 CANDLE_KEY = ("symbol", "window_start")
 ARRIVAL_ORDER = ("appended_at", "log_partition", "log_offset")
+# Sliding candles are merged in blocks of time this many windows long.
+WINDOWS_PER_BLOCK = 60
 
 
 def partial_measures(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
@@ -47,6 +58,18 @@ def merged_measures() -> list[Column]:
     ]
 
 
+def rolled_measures() -> list[Column]:
+    """Aggregates that merge finished candles of different windows. Cheaper than merging partial ones."""
+    return [
+        F.min_by("open_price", "window_start").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "window_start").alias("close_price"),
+        total("total_volume").alias("total_volume"),
+        F.sum("trade_count").alias("trade_count"),
+    ]
+
+
 def four_prices() -> list[Column]:
     """Open, high, low and close of a partial candle."""
     return [
@@ -97,10 +120,37 @@ def ohlcv_candles(trades: DataFrame, seconds: int = CANDLE_SECONDS) -> DataFrame
 
 
 def sliding_candles(trades: DataFrame, seconds: int = 60, slide_seconds: int = CANDLE_SECONDS) -> DataFrame:
-    """Overlapping candles. Trades are aggregated once; only their partial candles are repeated."""
-    panes = partial_candles(trades, gcd(seconds, slide_seconds))
-    overlapping = F.window("window_start", f"{seconds} seconds", f"{slide_seconds} seconds")
-    return finish(window_bounds(panes.groupBy("symbol", overlapping).agg(*merged_measures())))
+    """Overlapping candles, one starting at every multiple of the slide.
+
+    Trades are aggregated once, into narrow panes. A pane is sent to the blocks of time in which its windows
+    start and is repeated per window only there, so the overlap does not multiply the shuffle.
+    """
+    if slide_seconds > seconds:
+        raise ValueError(f"a slide of {slide_seconds} seconds would leave gaps between {seconds}-second windows")
+    width, slide = seconds * MICROS_PER_SECOND, slide_seconds * MICROS_PER_SECOND
+    span, micros = WINDOWS_PER_BLOCK * width, to_micros("window_start")
+    panes = partial_candles(trades, gcd(seconds, slide_seconds)).select(
+        *CANDLE_KEY,
+        *four_prices(),
+        "total_volume",
+        "trade_count",
+        ((floor_div(micros - width, slide) + 1) * slide).alias("first_start"),
+        (floor_div(micros, slide) * slide).alias("last_start"),
+    )
+    merged = (
+        panes.withColumn("block", F.explode(F.sequence(floor_div("first_start", span), floor_div("last_start", span))))
+        .repartition(shuffle_partitions(trades.sparkSession), "symbol", "block")
+        .withColumn("start", F.explode(F.sequence("first_start", "last_start", F.lit(slide))))
+        .where(floor_div("start", span) == F.col("block"))
+        .groupBy("symbol", "block", "start")
+        .agg(*rolled_measures())
+    )
+    finished = {
+        "window_start": from_micros("start"),
+        "window_end": from_micros(F.col("start") + width),
+        "total_volume": to_amount("total_volume"),
+    }
+    return merged.withColumns(finished).select(*WINDOW.names, *OHLCV.names)
 
 
 def arrival_order_candles(trades: DataFrame, seconds: int = CANDLE_SECONDS) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.amounts import ratio, total
+from tickbars.functions.amounts import ratio
 from tickbars.functions.columns import floor_div
 from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, floor_time, micros_between, shifted
-from tickbars.operators.candles import CANDLE_KEY, CANDLE_SECONDS, aggregate_windows
+from tickbars.operators.candles import CANDLE_KEY, CANDLE_SECONDS, aggregate_windows, rolled_measures
 from tickbars.operators.ordered import Series, with_time_frames
 from tickbars.schemas import AMOUNT, OHLCV
 
@@ -51,15 +51,7 @@ def minute_returns(candles: DataFrame) -> DataFrame:
 def roll_up(candles: DataFrame, seconds: int) -> DataFrame:
     """Merge one-per-window candles into wider ones. A ``candle_count`` in the input is carried along."""
     weight = F.col("candle_count") if "candle_count" in candles.columns else F.lit(1)
-    measures = [
-        F.min_by("open_price", "window_start").alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.max_by("close_price", "window_start").alias("close_price"),
-        total("total_volume").alias("total_volume"),
-        F.sum("trade_count").alias("trade_count"),
-        F.sum(weight).alias("candle_count"),
-    ]
+    measures = [*rolled_measures(), F.sum(weight).alias("candle_count")]
     return aggregate_windows(candles, seconds, measures, time="window_start")
 
 

@@ -32,10 +32,7 @@ def sliding_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.sliding_candles(with_amounts(read_table(spark, data_dir, "stored_trades")))
 
 
-SLIDING_CANDLES_SQL = f"""
-    SELECT {sql.floored("trade_time", 5)} - to_seconds(back) AS window_start,
-        window_start + INTERVAL 60 SECOND AS window_end, symbol, {sql.measures()}
-    FROM (SELECT *, unnest(range(0, 60, 5)) AS back FROM {sql.WITH_AMOUNTS}) GROUP BY window_start, symbol"""
+SLIDING_CANDLES_SQL = f"{sql.sliding(sql.WITH_AMOUNTS)} GROUP BY window_start, symbol"
 
 
 def arrival_order_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,14 @@ def measures(volume: str = STORED_VOLUME, order: str = TRADE_ORDER) -> str:
         last(price ORDER BY {order}) AS close_price, {volume} AS total_volume, count(*) AS trade_count"""
 
 
+def sliding(trades: str) -> str:
+    """Selects one-minute candles every 5 seconds; the grouping is left to the caller."""
+    start = f"{floored('trade_time', 5)} - to_seconds(back)"
+    return f"""
+        SELECT {start} AS window_start, {start} + INTERVAL 60 SECOND AS window_end, symbol, {measures()}
+        FROM (SELECT *, unnest(range(0, 60, 5)) AS back FROM {trades})"""
+
+
 _PRICE_UNITS = "sum((price * 100000000)::HUGEINT)"
 PRICE_BAR = f"""
     ((sign({_PRICE_UNITS}) * ((2 * abs({_PRICE_UNITS}) + count(*)) // (2 * count(*))))::DECIMAL(20,0)

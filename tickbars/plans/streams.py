@@ -103,6 +103,14 @@ STREAM_MINUTE_ROLLUP_SQL = f"""
     FROM candle_trades {sql.FINAL_WINDOWS}"""
 
 
+def stream_sliding_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final one-minute candles of the log that overlap, with a new one every 5 seconds."""
+    return _final_bars(spark, data_dir, candles.start_sliding_candle_job).drop("processed_at")
+
+
+STREAM_SLIDING_CANDLES_SQL = f"WITH {sql.LOG} {sql.sliding('candle_trades')} {sql.FINAL_WINDOWS}"
+
+
 def stream_future_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the guarded candle job and return the trades it quarantined for being over a minute ahead."""
     table = candle_table(spark, new_folder(spark, "candles"))

@@ -5,6 +5,8 @@ trades are merged into it; afterwards they are dropped. The newest windows stay
 when a job stops.
 """
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,6 +88,22 @@ def start_rollup_job(
     return _append_bars(_finished(candles.window_bounds(wide), "candle_count"), table, run)
 
 
+def start_sliding_candle_job(
+    messages: DataFrame,
+    table: Sink,
+    run: Run,
+    seconds: int = MINUTE,
+    slide_seconds: int = CANDLE_SECONDS,
+    delay_seconds: int = DELAY_SECONDS,
+) -> StreamingQuery:
+    """Append overlapping candles, one per slide, each once it is final."""
+    trades = with_watermark(candle_trades(messages), delay_seconds)
+    panes = trades.groupBy("symbol", time_window("trade_time", gcd(seconds, slide_seconds)))
+    overlapping = F.window("window", f"{seconds} seconds", f"{slide_seconds} seconds")
+    merged = panes.agg(*candles.partial_measures()).groupBy("symbol", overlapping).agg(*candles.merged_measures())
+    return _append_bars(_finished(candles.window_bounds(merged)), table, run)
+
+
 def start_guarded_candle_job(
     messages: DataFrame,
     table: Sink,

@@ -9,13 +9,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.session import is_single_process, setting
+from tickbars.session import SHUFFLE_PARTITIONS, is_single_process, setting, shuffle_partitions
 from tickbars.sources.location import Location
 from tickbars.sources.tables import Sink
 from tickbars.workspace import new_folder
 
 POLL_SECONDS = 0.05
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Run(NamedTuple):
@@ -50,7 +49,7 @@ class Batch(NamedTuple):
 
 def _state_partitions(spark: SparkSession) -> int:
     """The session's shuffle partitions. Each writes files in every batch, so one machine gets one per core at most."""
-    wanted = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    wanted = shuffle_partitions(spark)
     return min(wanted, spark.sparkContext.defaultParallelism) if is_single_process(spark) else wanted
 
 

@@ -74,7 +74,7 @@ def test_banded_percentile_is_exact_inside_a_crowded_band(spark, percent):
     assert tuples(found, "value") == [(sizes[-(-percent * len(sizes) // 100) - 1],)]
 
 
-def test_correlations_merge_over_tiles_and_weeks(spark):
+def test_correlations_merge_over_tiles_and_shards(spark):
     rng = np.random.default_rng(5)
     minutes = [week * 7 * 24 * 60 + minute for week in range(3) for minute in range(12)]
     closes = {

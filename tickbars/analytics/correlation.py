@@ -1,11 +1,11 @@
 """Pearson correlation of minute returns for every pair of symbols, over the minutes that they share.
 
 Joining returns on their minute would emit every pair once per minute. Instead, symbols are hashed into
-tiles and time is cut into weeks. One task takes two tiles for one week as small matrices and gets the
-moments of all their pairs from matrix products; Spark then merges the weeks.
+tiles and minutes into shards. One task takes two tiles of one shard as small matrices and gets the
+moments of all their pairs from matrix products; Spark then merges the shards.
 """
 
-from math import ceil
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.columns import floor_div
-from tickbars.functions.times import MINUTE, to_millis
 from tickbars.operators.history import minute_returns
+from tickbars.session import shuffle_partitions
 from tickbars.workspace import materialize
 
 SYMBOLS_PER_TILE = 128
-MINUTES_PER_BLOCK = 7 * 24 * 60
+MINUTES_PER_SHARD = 10_000
 # Below this share of the raw sum of squares, a centred one has lost too many digits to cancellation.
 _CANCELLATION = 1e-4
 
@@ -36,6 +35,7 @@ def _centred(values: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _careful_moments(values: np.ndarray, present: np.ndarray, one: int, others: np.ndarray) -> list[np.ndarray]:
+    """The moments of one symbol with several others, centring the values before they are multiplied."""
     shared = present[one] * present[others]
     mean_a, a = _centred(np.broadcast_to(values[one], shared.shape), shared)
     mean_b, b = _centred(values[others], shared)
@@ -46,12 +46,13 @@ def _block_moments(key: tuple[pa.Scalar, ...], returns: pa.Table) -> pa.Table:
     """Count, means and centred sums of each pair of symbols that belongs to this pair of tiles."""
     symbols = returns["symbol"].unique().sort()
     row = pc.index_in(returns["symbol"], symbols).to_numpy()
-    minutes, column = np.unique(returns["minute"].to_numpy(), return_inverse=True)
+    minutes, column = np.unique(returns["minute_start"].to_numpy(), return_inverse=True)
     values, present = np.zeros((2, len(symbols), len(minutes)))
     values[row, column], present[row, column] = returns["log_return"].to_numpy(), 1
     tiles = np.zeros(len(symbols))
     tiles[row] = returns["tile"].to_numpy()
 
+    # Cell [a, b] sums symbol a's values over the minutes that it shares with symbol b.
     counts, sums, squares = present @ present.T, values @ present.T, values**2 @ present.T
     belongs = (tiles[:, None] == tiles) == (key[0] == key[1])
     a, b = np.nonzero(np.triu((counts > 0) & belongs, 1))
@@ -67,29 +68,34 @@ def _block_moments(key: tuple[pa.Scalar, ...], returns: pa.Table) -> pa.Table:
     return pa.table(columns, ["symbol_a", "symbol_b", "n", *_MOMENTS])
 
 
-def return_correlations(
-    candles: DataFrame, min_minutes: int = 5, symbols_per_tile: int = SYMBOLS_PER_TILE
-) -> DataFrame:
-    """One row per pair with enough ``shared_minutes``; ``correlation`` is null if either side is constant."""
-    returns = materialize(minute_returns(candles))
-    tile_count = max(1, ceil(returns.select("symbol").distinct().count() / symbols_per_tile))
+def _shard_moments(returns: DataFrame, symbols_per_tile: int) -> DataFrame:
+    """The moments of every pair per shard, with enough shards to bound each task and keep all cores busy."""
+    symbols, minutes = returns.agg(F.countDistinct("symbol"), F.countDistinct("minute_start")).first()
+    tiles = max(1, ceil(symbols / symbols_per_tile))
+    shards = ceil(max(minutes / MINUTES_PER_SHARD, shuffle_partitions(returns.sparkSession) / comb(tiles + 1, 2)))
     tiled = returns.select(
         "symbol",
+        "minute_start",
         "log_return",
-        floor_div(to_millis("minute_start"), MINUTE * 1000).alias("minute"),
-        F.pmod(F.xxhash64("symbol"), F.lit(tile_count)).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(tile_count - 1))).alias("partner"),
+        F.pmod(F.xxhash64("symbol"), F.lit(tiles)).alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
     )
     block = {
         "low_tile": F.least("tile", "partner"),
         "high_tile": F.greatest("tile", "partner"),
-        "week": floor_div("minute", MINUTES_PER_BLOCK),
+        "shard": F.pmod(F.xxhash64("minute_start"), F.lit(shards)),
     }
-    weeks = tiled.withColumns(block).groupBy(*block).applyInArrow(_block_moments, _MOMENT_SCHEMA)
+    return tiled.withColumns(block).groupBy(*block).applyInArrow(_block_moments, _MOMENT_SCHEMA)
+
 
-    # Measuring each week's mean from one of the pair's own keeps the merge exact for constant returns.
+def return_correlations(
+    candles: DataFrame, min_minutes: int = 5, symbols_per_tile: int = SYMBOLS_PER_TILE
+) -> DataFrame:
+    """One row per pair with enough ``shared_minutes``; ``correlation`` is null if either side is constant."""
+    shards = _shard_moments(materialize(minute_returns(candles)), symbols_per_tile)
+    # Measuring each shard's mean from one of the pair's own keeps the merge exact for constant returns.
     pair, n = Window.partitionBy("symbol_a", "symbol_b"), F.col("n")
-    offsets = weeks.withColumns({name: F.col(name) - F.max_by(name, n).over(pair) for name in ("mean_a", "mean_b")})
+    offsets = shards.withColumns({name: F.col(name) - F.max_by(name, n).over(pair) for name in ("mean_a", "mean_b")})
 
     def merged(within: str, left: str, right: str) -> Column:
         left, right = F.col(left), F.col(right)

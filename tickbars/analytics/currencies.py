@@ -55,7 +55,11 @@ def cross_rate_deviations(trades: DataFrame, markets: DataFrame, currency: str =
         triangles = triangles.join(leg, [f"{side}_asset", "minute_start"])
     implied = ratio("base_close", "quote_close")
     return triangles.select(
-        *("symbol", "base_symbol", "quote_symbol", "minute_start", "close_price"),
+        "symbol",
+        "base_symbol",
+        "quote_symbol",
+        "minute_start",
+        "close_price",
         implied.alias("implied_price"),
         (F.col("close_price").cast("double") / implied).alias("price_ratio"),
     )
@@ -83,16 +87,18 @@ def asset_values_by_route(trades: DataFrame, markets: DataFrame, currency: str =
 
     start = assets.where(F.col("asset") == currency)
     levels = [materialize(start.selectExpr("asset", "0 AS hops", "string(NULL) AS via_symbol", "1D AS unit_value"))]
-    value = F.expr("IF(is_base, unit_value * rate, unit_value / rate)")
     for hops in count(1):
         frontier = levels[-1].select(F.col("asset").alias("neighbour"), "unit_value")
-        reached = links.join(frontier, "neighbour").groupBy("asset").agg(
-            F.lit(hops).alias("hops"),
-            F.min("symbol").alias("via_symbol"),
-            F.min_by(value, "symbol").alias("unit_value"),
+        offers = links.join(frontier, "neighbour").selectExpr(
+            "asset",
+            f"{hops} AS hops",
+            "symbol AS via_symbol",
+            "IF(is_base, unit_value * rate, unit_value / rate) AS unit_value",
         )
-        # Links run both ways, so an asset reached before can only be in one of the last two levels.
-        level = materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "asset", "left_anti"))
+        # Links run both ways, so an asset that was reached before can only be in one of the last two levels.
+        routes = reduce(DataFrame.union, levels[-2:], offers)
+        best = routes.groupBy("asset").agg(F.min(F.struct("hops", "via_symbol", "unit_value")).alias("route"))
+        level = materialize(best.select("asset", "route.*").where(F.col("hops") == hops))
         if level.isEmpty():
             return assets.join(reduce(DataFrame.union, levels), "asset", "left")
         levels.append(level)

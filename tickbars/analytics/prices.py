@@ -29,21 +29,23 @@ def vwap_bars(trades: DataFrame) -> DataFrame:
     )
 
 
+def _held_prices(series: Series) -> DataFrame:
+    """Per block: its first and last time, its last price, and the sum of price times duration ``inside`` it."""
+    held = micros_between("trade_time", F.lead("trade_time").over(series.within_block))
+    timed = series.rows.withColumns({"held": held, "price": F.col("price").cast("double")})
+    return timed.groupBy(series.block_keys).agg(
+        F.min("trade_time").alias("first_time"),
+        F.max("trade_time").alias("last_time"),
+        F.max(F.when(F.isnull("held"), F.col("price"))).alias("last_price"),
+        F.sum(F.col("price") * F.zeroifnull("held")).alias("inside"),
+    )
+
+
 def twap_bars(trades: DataFrame) -> DataFrame:
     """Time-weighted average price per symbol and traded hour. A price holds until the next, however long."""
     series = Series.of_events(with_positive_price(trades), TRADE_ORDER, seconds=HOUR)
-    held = micros_between("trade_time", F.lead("trade_time").over(series.within_block))
-    blocks = (
-        series.rows.withColumn("held", held)
-        .groupBy(series.block_keys)
-        .agg(
-            F.min("trade_time").alias("first_time"),
-            F.max("trade_time").alias("last_time"),
-            F.max(F.when(F.isnull("held"), F.col("price"))).cast("double").alias("last_price"),
-            F.sum(F.col("price").cast("double") * F.coalesce("held", F.lit(0))).alias("inside"),
-        )
-        .withColumn("hour_start", floor_time("first_time", HOUR))
-    )
+    blocks = _held_prices(series).withColumn("hour_start", floor_time("first_time", HOUR))
+    # Up to a block's first trade, the previous block's last price holds; a symbol's first block has none.
     carried_from = F.greatest("hour_start", F.coalesce(F.lag("last_time").over(series.across_blocks), "first_time"))
     linked = blocks.withColumns(
         {"carried_from": carried_from, "carried_price": F.lag("last_price", 1, 0.0).over(series.across_blocks)}
@@ -64,6 +66,7 @@ def rolling_day_ticker(trades: DataFrame) -> DataFrame:
     work is linear, where a sliding frame would revisit 1,440 minutes for every row.
     """
     minutes = partial_candles(with_positive_amounts(trades), MINUTE)
+    # Each minute appears on its own day, at age 0, and at the same clock time on the next day, at age 1.
     twice = minutes.withColumn("age", F.explode(F.lit([0, 1]))).withColumn(
         "clock", F.timestamp_add("DAY", "age", "window_start")
     )

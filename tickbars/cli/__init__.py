@@ -36,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     arguments = build_parser().parse_args(argv)
     command, context = arguments.command, Context(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")

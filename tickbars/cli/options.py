@@ -100,6 +100,7 @@ class Context:
         return FEED_READERS[feed_format](self.spark, path)
 
     def log(self, address: str) -> TradeLog:
+        """The log at a folder or at ``kafka://SERVERS/TOPIC``."""
         options = dict(self.shared.log_option or ())
         if address.startswith("kafka://"):
             servers, _, topic = address.removeprefix("kafka://").partition("/")
@@ -110,6 +111,7 @@ class Context:
         return self.log(address).subscribe(self.shared.checkpoint, self.shared.start_at)
 
     def table(self, address: str, schema: StructType) -> ParquetTable | JdbcTable:
+        """The table at an address. A new folder is partitioned by date; one of plain Parquet files stays flat."""
         kind, _, name = address.partition(":")
         time_column = "window_start" if "window_start" in schema.names else "trade_time"
         if kind == "jdbc":
@@ -123,6 +125,7 @@ class Context:
         return PartitionedTable(self.spark, address, schema, date_of(time_column))
 
     def rewritable(self, address: str, schema: StructType) -> PartitionedTable:
+        """A table in which rows can be replaced."""
         table = self.table(address, schema)
         if not isinstance(table, PartitionedTable):
             raise SystemExit(f"{address} is append-only: this command needs a folder partitioned by date")

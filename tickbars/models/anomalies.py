@@ -42,7 +42,10 @@ def minute_measures(trades: DataFrame) -> DataFrame:
         F.max("quantity").alias("largest"),
     )
     return minutes.select(
-        *("symbol", "minute_start", "trade_count", "turnover"),
+        "symbol",
+        "minute_start",
+        "trade_count",
+        "turnover",
         F.log("turnover").alias("log_turnover"),
         F.log("trade_count").alias("log_trades"),
         F.log(ratio("last_trade.price", "first_trade.price")).alias("log_return"),
@@ -82,7 +85,13 @@ def score_minutes(minutes: DataFrame, profiles: DataFrame, review_score: float =
     )
     needs_review = F.col("strongest.score") >= review_score
     return judged.select(
-        *("symbol", "minute_start", "trade_count", "turnover", "log_return", "repeat_share", "strongest.score"),
+        "symbol",
+        "minute_start",
+        "trade_count",
+        "turnover",
+        "log_return",
+        "repeat_share",
+        "strongest.score",
         F.when(needs_review, F.col("strongest.pattern")).when(~needs_review, "normal").alias("pattern"),
         F.coalesce(needs_review, F.lit(False)).alias("needs_review"),
     )

@@ -19,7 +19,7 @@ from tickbars.workspace import materialize
 BLOCK_WIDTH = 64
 TOLERANCE = 1e-6
 MAX_PASSES = 200
-# The vectors, one row per symbol, are held in the submitting process: 500 MB each at this limit.
+# The vectors, one row per symbol, are held in the submitting process: about 4 GB at this limit.
 MAX_SYMBOLS = 1_000_000
 
 LOADING = "factor_no int, symbol string, loading double, variance_share double"

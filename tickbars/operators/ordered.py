@@ -27,6 +27,7 @@ Until = Callable[[float], WindowSpec]
 
 
 def max_block_rows(rows: DataFrame) -> int:
+    """The most rows that one task should have to put in order."""
     return int(rows.sparkSession.conf.get(MAX_BLOCK_ROWS, str(DEFAULT_MAX_BLOCK_ROWS)))
 
 

@@ -21,8 +21,19 @@ CANDLE_ROWS = 100
 SERVED_TRADE = ("trade_id", "symbol", "price", "quantity", "trade_time", "processed_at")
 CHART_POINT = ("symbol", "window_start", *OHLCV.names)
 SNAPSHOT_COLUMNS = (
-    *("panel", "row_no", "symbol", "trade_id", "price", "quantity", "trade_time"),
-    *("window_start", "window_end", *OHLCV.names, "processed_at", "price_text", "time_text"),
+    "panel",
+    "row_no",
+    "symbol",
+    "trade_id",
+    "price",
+    "quantity",
+    "trade_time",
+    "window_start",
+    "window_end",
+    *OHLCV.names,
+    "processed_at",
+    "price_text",
+    "time_text",
 )
 
 

@@ -21,10 +21,12 @@ TRADE_KEY = ("symbol", "trade_id")
 
 
 def is_complete() -> Column:
+    """True for a decoded message with all six fields."""
     return all_present(*MESSAGE_FIELDS)
 
 
 def is_candle_input() -> Column:
+    """True for a decoded message with every field but, perhaps, ``event_time_ms``."""
     return all_present("trade_id", "symbol", "price", "quantity", "trade_time_ms")
 
 

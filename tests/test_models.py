@@ -171,7 +171,7 @@ def test_planted_episodes_are_the_ones_sent_to_review(spark):
     ]
     minutes = anomalies.minute_measures(trades_of(spark, [*rows, trade(0, 0, 1, symbol="NEW"), trade(0, 0, None)]))
     scored = anomalies.score_minutes(minutes, anomalies.learn_profiles(minutes)).collect()
-    assert len(scored) == 201 and [row.score for row in scored if row.symbol == "NEW"] == [None]
+    assert len(scored) == 201 and [row.score for row in scored if row.symbol == "NEW"] == [0]
     flagged = {row.minute_start: row.pattern for row in scored if row.needs_review}
     assert flagged == {at(minute * MINUTE_MS): pattern for minute, (pattern, _) in episodes.items()}
 

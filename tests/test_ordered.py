@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.rows import DAY_MS, MINUTE_MS, candle, candles_of, trade, trades_of, tuples
 from tickbars.analytics.correlation import return_correlations
+from tickbars.analytics.flow import price_jumps
 from tickbars.analytics.indicators import rsi_and_atr
 from tickbars.analytics.price_moves import price_move_bars
 from tickbars.operators.ordered import BLOCK, Series, max_block_rows
 from tickbars.operators.quantiles import banded_percentile
 from tickbars.operators.trades import TRADE_ORDER
+from tickbars.session import setting
 
 
 @pytest.mark.parametrize("distinct_ids", [1, 1000], ids=["copies", "one instant"])
@@ -37,6 +39,14 @@ def test_lookback_reaches_through_many_small_blocks(spark):
     assert tuples(summed.rows, "window_start", "recent") == expected
 
 
+def test_copies_on_both_sides_of_a_seam_have_one_predecessor_between_them(spark, tiny_blocks):
+    rows = [trade(n, 0, 100 + 10 * n) for n in range(30) for _ in range(25)]
+    # Without coalescing, blocks reach the seams out of order, as they would on a cluster.
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        jumps = tuples(price_jumps(trades_of(spark, rows)), "trade_id", "previous_price")
+    assert jumps == [(n, 90 + 10 * n) for n in range(1, 30)]
+
+
 def test_a_recurrence_remembers_across_a_long_flat_stretch(spark):
     closes = [100, 103, 102] + [102] * 1500
     stored = candles_of(spark, [candle(n * 10 * MINUTE_MS, close) for n, close in enumerate(closes)])

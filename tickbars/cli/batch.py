@@ -15,7 +15,7 @@ from tickbars.plans import all_queries
 from tickbars.schemas import CANDLE, TRADE
 from tickbars.sources.catalog import create_serving_tables, describe_tables
 from tickbars.sources.log import FileLog
-from tickbars.sources.tables import trade_table
+from tickbars.sources.tables import PartitionedTable, trade_table
 from tickbars.streaming.freshness import sample_freshness
 
 SHOWN_ROWS = 50
@@ -56,7 +56,12 @@ def backfill(
     app: Context, trades: str, candles: str, start: datetime, end: datetime, seconds: int = CANDLE_SECONDS
 ) -> None:
     """Rebuild a range of the candle table from stored trades."""
-    candle_upkeep.backfill(app.table(trades, TRADE).read(), app.rewritable(candles, CANDLE), start, end, seconds)
+    source = app.table(trades, TRADE)
+    if isinstance(source, PartitionedTable):
+        stored = source.read(source.days_between(*candle_upkeep.whole_windows(start, end, seconds)))
+    else:
+        stored = source.read()
+    candle_upkeep.backfill(stored, app.rewritable(candles, CANDLE), start, end, seconds)
 
 
 def repair(app: Context, trades: str, candles: str, seconds: int = CANDLE_SECONDS, delay: int = DELAY_SECONDS) -> None:

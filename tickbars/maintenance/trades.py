@@ -1,6 +1,6 @@
 """Deduplicate, catch up, archive and expire the trade table."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,11 +115,11 @@ def expire(trades: PartitionedTable, bars: PartitionedTable, keep_seconds: int =
     finished run are in a new revision, so they add to the candles instead of replacing them.
     """
     bars.create()
-    newest = trades.read().agg(F.max("trade_time")).first()[0]
+    newest = trades.read_newest(1).agg(F.max("trade_time")).first()[0]
     if newest is None:
         return
     cutoff = newest - (newest - EPOCH) % timedelta(seconds=seconds) - timedelta(seconds=keep_seconds)
-    days = [day for day in trades.partitions() if day <= cutoff.date().isoformat()]
+    days = trades.days_between(datetime.min, cutoff)
     old, expired = trades.read_with_revision(days), F.col("trade_time") < time_literal(cutoff)
     sourced = with_amounts(old.where(expired)).withColumnRenamed(REVISION, "source_revision")
     partials = aggregate_windows(sourced, seconds, partial_measures(), keys=("symbol", "source_revision"))

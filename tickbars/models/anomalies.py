@@ -25,7 +25,9 @@ NORMAL_QUARTILE_RANGE = 1.349
 # Price measures have much heavier tails than log turnover, so their distances count for less.
 PRICE_WEIGHT = 0.5
 RANGE_WEIGHT = 0.2
-MIN_HISTORY_MINUTES = 20
+# A short history says little, so spreads start this many times wider, with the weight of this many minutes.
+PRIOR_SPREAD_FACTOR = 6
+PRIOR_MINUTES = 20
 REVIEW_SCORE = 2.5
 
 
@@ -62,12 +64,15 @@ def learn_profiles(minutes: DataFrame) -> DataFrame:
 
 
 def _distance(name: str) -> Column:
+    """How many spreads a measure lies above the symbol's median."""
     lower, median, upper = (F.col(f"usual_{name}")[index] for index in range(3))
-    return (F.col(name) - median) / F.greatest((upper - lower) / NORMAL_QUARTILE_RANGE, F.lit(MIN_SPREAD[name]))
+    trust = F.col("history_minutes") / (F.col("history_minutes") + PRIOR_MINUTES)
+    spread = trust * (upper - lower) / NORMAL_QUARTILE_RANGE + (1 - trust) * PRIOR_SPREAD_FACTOR * MIN_SPREAD[name]
+    return (F.col(name) - median) / F.greatest(spread, F.lit(MIN_SPREAD[name]))
 
 
 def score_minutes(minutes: DataFrame, profiles: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
-    """Each minute's strongest ``pattern`` and its ``score``; both null for a symbol with too little history."""
+    """Each minute's strongest ``pattern`` and its ``score``; both are null for a symbol without a profile."""
     turnover, trades = _distance("log_turnover"), _distance("log_trades")
     move = _distance("log_return") * PRICE_WEIGHT
     driven = F.least(turnover, F.abs(move)) >= review_score
@@ -80,11 +85,11 @@ def score_minutes(minutes: DataFrame, profiles: DataFrame, review_score: float =
     }
     candidates = [F.struct(score.alias("score"), F.lit(name).alias("pattern")) for name, score in patterns.items()]
     strongest = F.greatest(*candidates)
-    judged = minutes.join(profiles, "symbol", "left").withColumn(
-        "strongest", F.when(F.col("history_minutes") >= MIN_HISTORY_MINUTES, strongest)
+    scored = minutes.join(profiles, "symbol", "left").withColumn(
+        "strongest", F.when(F.col("history_minutes").isNotNull(), strongest)
     )
     needs_review = F.col("strongest.score") >= review_score
-    return judged.select(
+    return scored.select(
         "symbol",
         "minute_start",
         "trade_count",

@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickbars.functions.columns import floor_div
+from tickbars.functions.columns import all_present, floor_div
 from tickbars.functions.times import DAY, HOUR, MICROS_PER_SECOND, floor_time, to_micros
 from tickbars.workspace import materialize
 
@@ -109,7 +109,8 @@ class Series:
         ``summary`` aggregates one block. ``carry`` gets that value and the window across blocks, and
         returns the columns to add.
         """
-        blocks = self.rows.groupBy(self.block_keys).agg(summary.alias("_summary"))
+        # The join gives the rows this filter. With the same one here, both sides share any earlier shuffle.
+        blocks = self.rows.where(all_present(*self.block_keys)).groupBy(self.block_keys).agg(summary.alias("_summary"))
         return self.join_blocks(blocks.withColumns(carry(F.col("_summary"), self.across_blocks)).drop("_summary"))
 
     def with_running_max(self, name: str, value: Column, frame: Callable[[WindowSpec], WindowSpec] = so_far) -> Series:
@@ -134,13 +135,15 @@ class Series:
         """
         placed = self.rows.withColumns(
             {
-                "_head": F.lag(F.lit(False), depth, True).over(self.within_block),
+                "_place": F.row_number().over(self.within_block),
                 "_tail": F.lead(F.lit(False), depth, True).over(self.within_block),
             }
         )
-        inner = compute(placed, self.within_block).where("NOT _head")
-        seams = compute(placed.where("_head OR _tail"), Window.partitionBy(*self.keys).orderBy(*self.order))
-        return replace(self, rows=inner.unionByName(seams.where("_head")).drop("_head", "_tail"))
+        # Equal rows can lie on both sides of a seam, so only block and place give their true order.
+        head, along_seams = F.col("_place") <= depth, Window.partitionBy(*self.keys).orderBy(BLOCK, "_place")
+        inner = compute(placed, self.within_block).where(~head)
+        heads = compute(placed.where(head | F.col("_tail")), along_seams).where(head)
+        return replace(self, rows=inner.unionByName(heads).drop("_place", "_tail"))
 
     def with_previous(self, *names: str) -> Series:
         """Add ``previous_<name>`` from the preceding row; null in the first row of a series."""

@@ -70,17 +70,17 @@ def validate_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATE_LOG_MESSAGES_SQL = f"""
-    WITH {sql.LOG}, judged AS (
+    WITH {sql.LOG}, flagged AS (
         SELECT *, trade_id IS NOT NULL AND symbol IS NOT NULL AND sent_price IS NOT NULL
             AND sent_quantity IS NOT NULL AND trade_time_ms IS NOT NULL AS is_candle_input,
             is_candle_input AND event_time_ms IS NOT NULL AS is_complete
         FROM decoded
     )
     SELECT log_partition, log_offset, {sql.SENT_FIELDS}, is_complete, is_candle_input,
-        is_complete AND judged.price IS NOT NULL AND judged.quantity IS NOT NULL
+        is_complete AND flagged.price IS NOT NULL AND flagged.quantity IS NOT NULL
             AND least(event_time_ms, trade_time_ms) >= {FIRST_MILLIS}
             AND greatest(event_time_ms, trade_time_ms) <= {LAST_MILLIS} AS is_storable
-    FROM judged"""
+    FROM flagged"""
 
 
 def replay_trades_to_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,7 +165,7 @@ REALIZED_VOLATILITY_SQL = f"""
 
 
 def tick_rule_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's volume as buying and selling, judged by the last price change."""
+    """Each minute's volume as buying and selling, going by the last price change."""
     return flow.tick_rule_order_flow(read_table(spark, data_dir, "stored_trades"))
 
 

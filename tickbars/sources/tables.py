@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections import deque
 from collections.abc import Iterable
+from datetime import datetime
 from typing import Protocol
 from uuid import uuid4
 
@@ -103,6 +104,10 @@ class PartitionedTable(ParquetTable):
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         return _values(self.folder, PART)
 
+    def days_between(self, start: datetime, end: datetime) -> list[str]:
+        """The partitions, of a table partitioned by date, that a range of time touches."""
+        return [day for day in self.partitions() if start.date().isoformat() <= day <= end.date().isoformat()]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         return [part for (part,) in rows.select(self.partition.cast("string")).distinct().collect()]

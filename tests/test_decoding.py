@@ -1,6 +1,8 @@
 """Frames and messages. All texts here are made up, and most are corrupted on purpose."""
 
 import json
+from collections import Counter
+from contextlib import suppress
 from decimal import Decimal
 
 import pytest
@@ -152,3 +154,40 @@ def test_schema_drift_reads_top_level_types_and_the_last_of_a_repeated_key(spark
         ("t", "null", 1),
         ("x", "object", 1),
     ]
+
+
+def with_one_fault(sound, inserts) -> list:
+    """Every text in which one of ``inserts`` is put before a character or takes its place."""
+    return [sound[:n] + insert + sound[n + cut :] for n in range(len(sound)) for insert in inserts for cut in (0, 1)]
+
+
+def test_schema_drift_agrees_with_a_plain_json_parser_on_every_one_character_fault(spark):
+    sound = '{"k1":"a:12","t":120, "T": -10.50,"\\"":"\\":3","x":{"y":"z"},"m":true}'
+    faulty = with_one_fault(sound, '"0:,\\\t')
+    names = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object"}
+    expected = Counter()
+    for text in faulty:
+        with suppress(ValueError):
+            expected.update((key, names[type(value)]) for key, value in json.loads(text).items())
+    found = frame_schema_drift(frames_of(spark, faulty)).collect()
+    assert {(row.json_key, row.json_type): row.frame_count for row in found} == expected
+
+
+def test_decoding_agrees_with_a_plain_json_parser_on_every_one_byte_fault(spark):
+    sound, inserts = message(price="1.5e-3", m="true"), [b"", *(bytes([byte]) for byte in b'"0:,}.-e \t\\\xff')]
+    faulty = with_one_fault(sound, inserts)
+    decoded = tuples(decode_messages(messages_of(spark, faulty), DOUBLE), "log_offset", *MESSAGE_FIELDS)
+    assert {faulty[row[0]]: list(row[1:]) for row in decoded} == {value: decode_in_python(value) for value in faulty}
+
+
+def test_hostile_values_fail_no_job(spark):
+    hostile = ["[" * 5000 + "]" * 5000, "9" * 5000, "0." + "1" * 5000, "1e999999999", '"1e-999999999"']
+    hostile += ['"' + '\\"' * 50_000 + '"', '"0.' + "1" * 5000 + '"', '"\\ud800"', '{"a":1,"a":2}']
+    frames = frames_of(spark, [frame(), *(frame(**{key: value}) for key in "tspx" for value in hostile)])
+    parsed = parse_frames(frames)
+    published = decode_messages(accepted_messages(parsed), DOUBLE).dropna().collect()
+    assert len(published) + len(rejects(parsed).collect()) == frames.count()
+    assert frame_schema_drift(frames).collect()
+    messages = messages_of(spark, [message(**{key: value}) for key in (*MESSAGE_FIELDS, "x") for value in hostile])
+    storable = [row for row in validate_messages(messages).collect() if row.is_storable]
+    assert len(storable) == len(clean_trades(messages).collect()) > 0

@@ -86,9 +86,15 @@ def _options(allow_nan: bool) -> dict[str, str]:
 def _whole_value(text: Column, data_type: DataType, allow_nan: bool = False) -> Column:
     """``text`` as ``data_type``; null unless it is valid UTF-8 and exactly one JSON value of that shape."""
     # Inside an array, whatever follows the value has to parse too; the closing null shows that it did.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), _options(allow_nan))
-    single = _once(listed, lambda items: F.when((F.size(items) == 2) & F.get(items, 1).isNull(), items[0]))
-    return F.when(F.is_valid_utf8(text), single)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    options = _options(allow_nan) | {"columnNameOfCorruptRecord": "fault"}
+    parsed = F.from_json(wrapped, record(items=ArrayType(data_type), fault=TEXT), options)
+
+    def single(outer: Column) -> Column:
+        items = outer["items"]
+        return F.when(outer["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull(), items[0])
+
+    return F.when(F.is_valid_utf8(text), _once(parsed, single))
 
 
 def raw_members(text: Column, members: Mapping[str, Member], allow_nan: bool = False) -> Column:
@@ -127,6 +133,15 @@ def with_fields(rows: DataFrame, parsed: Column) -> DataFrame:
     return rows.withColumn("_parsed", parsed).select("*", F.inline(F.array("_parsed"))).drop("_parsed")
 
 
+def outline(text: Column) -> Column:
+    """``text`` with plain string values emptied and integers cut to one digit.
+
+    Keys, types and validity stay as they are, so many texts share an outline that needs parsing only once.
+    """
+    key_and_value = rf'{_JSON_STRING}(?:(: ?)(?:(")[^"\\\x00-\x1f]*+(")|([1-9])\d*+))?'
+    return F.regexp_replace(text, key_and_value, '"$1"$2$3$4$5')
+
+
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per top-level member, with ``json_key`` and ``json_type``. Of a repeated key, the last counts."""
     # Read as text, "1" and 1 look alike. Marking the start of every string first tells them apart.

@@ -5,16 +5,18 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.session import is_single_process, setting
 from tickbars.sources.location import Location
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_process(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
 
@@ -30,9 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage, fixes the result for all later passes and tells Spark its true size, so that
-    a join broadcasts it only if it is below ``spark.sql.autoBroadcastJoinThreshold``.
+    a join broadcasts it only if it is below ``spark.sql.autoBroadcastJoinThreshold``. Nothing can need the
+    shuffles behind the rows afterwards, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    with setting(spark, RELEASE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

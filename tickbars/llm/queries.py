@@ -10,10 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import packing, quality_rules, sharding
+from tickbars.llm import importance, language, merge_dropout, packing, quality_rules, sharding, substrings, toxicity
+from tickbars.llm.embeddings import near_duplicate_vectors
+from tickbars.llm.jaccard import JaccardJoin
 from tickbars.llm.tokens import tokenize
 
 SHARDS = 16
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -26,6 +29,59 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where a Jaccard similarity of 0.8 between five-word shingles makes a link."""
+    return JaccardJoin(read_corpus_table(spark, data_dir, "documents")).groups()
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight for the text that ``labels`` calls good, and whether it is drawn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return importance.resample(docs, importance.fit_importance(docs, read_corpus_table(spark, data_dir, "labels")))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's piece ids with a tenth of the merges skipped, and whether they decode to its text."""
+    model = merge_dropout.PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", "text", merge_dropout.encode(model).alias("piece_ids"))
+    lossless = merge_dropout.decode(model, "piece_ids").eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), lossless.alias("lossless"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from a model that has not seen the quarter of them that is ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    guess = language.identify_language(language.fit_languages(docs.filter(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select("doc_id", "held_out", "guess.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to 20-word windows that occurred earlier, and a digest of the words it keeps."""
+    cut = substrings.find_repeats(read_corpus_table(spark, data_dir, "documents"))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probabilities of being spam and, given that, of being toxic. Spam is ``quality`` 0."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").withColumn("spam", F.col("quality") == 0)
+    chain = toxicity.fit_chain(docs, labels, ["spam", "toxic"])
+    return docs.select("doc_id", toxicity.category_probabilities(chain).alias("chance")).select(
+        "doc_id",
+        (F.col("chance.toxic") > 0.5).alias("toxic"),
+        F.col("chance.toxic").alias("toxic_score"),
+        F.col("chance.spam").alias("spam_score"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards whose row counts are at most one apart, with its size and checksum."""
     text = F.coalesce("text", F.lit("")).cast("binary")

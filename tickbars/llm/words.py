@@ -17,10 +17,14 @@ from tickbars.llm.arrays import from_lists, offsets_of, owners_of, ranges, run_o
 SLICE_BYTES = 3 * 1024 * 1024
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column in which bytes that are not UTF-8 have become U+FFFD, as Arrow requires."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def select_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """Only ``doc_id``, ``text`` and ``others``. Bytes that are not UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
+    """Only ``doc_id``, the valid ``text`` and ``others``, so that no further column can clash with a result."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"), *others)
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

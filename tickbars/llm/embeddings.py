@@ -115,13 +115,14 @@ def _search(members: DataFrame, threshold: float, index: GraphIndex) -> DataFram
         nodes, links = rows["node"].to_numpy(), np.einsum("ij,j->i", linked, rows["copies"].to_numpy())
         return pa.table({"node": nodes, "links": links, "root": nodes[local_components(linked)]}).filter(links > 0)
 
-    visiting = F.col("visited") != F.col("shard")
+    # Every two shards of a cluster meet once, and the later one visits the graph of the earlier one.
+    visiting = F.col("partner") < F.col("shard")
     meetings = (
         members.join(_united_graph(members, index.seed), "node")
-        .withColumn("visited", F.explode(F.sequence(F.lit(0), "shard")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         .withColumns(
             {
-                "meeting": F.array("visited", "shard"),
+                "meeting": F.sort_array(F.array("partner", "shard")),
                 "visiting": visiting,
                 "neighbours": F.when(~visiting, F.col("neighbours")),
             }
@@ -186,9 +187,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, index:
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda part: F.abs(part) < float("inf")) & F.exists(vector, lambda part: part != 0)
-    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"), F.isnotnull("vector").alias("usable"))
+    hashes = [F.xxhash64(F.lit(seed), "vector") for seed in range(2)]
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.when(usable, vector).alias("vector"))
-    vectors = vectors.withColumn("digest", digest)
+    vectors = vectors.withColumn("digest", F.struct(*hashes, F.isnotnull("vector").alias("usable")))
     distinct, members = fold_copies(vectors)
     nodes = distinct.join(vectors.dropna().withColumnRenamed("id", "node"), ["node", "digest"])
     nodes = materialize(nodes.select("node", "copies", "vector").dropDuplicates(["node"]))

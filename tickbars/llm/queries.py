@@ -1,8 +1,8 @@
 """Ready-made corpus queries. Each is a function of ``(spark, data_dir)`` that applies one operator to a table.
 
 The folder holds ``documents``, ``labels`` and ``embeddings``, each as ``<name>.parquet``. Tokenizer files are
-looked up in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names. Where SQL can state a result
-or its leading columns, the DuckDB statement ``<QUERY>_SQL`` follows the query, and the tests compare the two.
+looked up in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names. Where SQL can state a result,
+the DuckDB statement ``<QUERY>_SQL`` follows the query, and the tests compare the two.
 """
 
 import os
@@ -34,6 +34,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_corpus_table(spark, data_dir, "documents")).groups()
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, text, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ), shingled AS (
+        SELECT doc_id, text, list_distinct([array_to_string(words[first:first + 4], ' ')
+            FOR first IN range(1, greatest(len(words) - 3, least(len(words), 1) + 1))]) AS shingles
+        FROM worded
+    ), held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled),
+    links AS (
+        SELECT one.doc_id, other.doc_id AS partner FROM held one JOIN held other USING (shingle)
+        GROUP BY one.doc_id, other.doc_id, one.size, other.size
+        HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+    ), reached(doc_id, partner) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT reached.doc_id, links.partner FROM reached JOIN links ON reached.partner = links.doc_id
+    )
+    SELECT doc_id, len(shingles) AS n_shingles, component_id,
+        if(len(shingles) > 0, min(doc_id) OVER (PARTITION BY text), doc_id) AS copy_of
+    FROM shingled JOIN (SELECT doc_id, min(partner) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+
+
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight for the text that ``labels`` calls good, and whether it is drawn."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -50,8 +74,12 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str
     model = merge_dropout.PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents")
     encoded = docs.select("doc_id", "text", merge_dropout.encode(model).alias("piece_ids"))
-    lossless = merge_dropout.decode(model, "piece_ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), lossless.alias("lossless"))
+    return encoded.select(
+        "doc_id",
+        "piece_ids",
+        F.array_size("piece_ids").alias("n_pieces"),
+        merge_dropout.decode(model, "piece_ids").eqNullSafe(F.col("text")).alias("lossless"),
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +87,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     guess = language.identify_language(language.fit_languages(docs.filter(~held_out)))
-    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select("doc_id", "held_out", "guess.*")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +98,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+    WITH worded AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+    windows AS (
+        SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 20 AS is_whole FROM placed
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    ), judged AS (
+        SELECT *, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+        FROM windows
+    ), covered AS (
+        SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM judged
+    )
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probabilities of being spam and, given that, of being toxic. Spam is ``quality`` 0."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -76,7 +122,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = toxicity.fit_chain(docs, labels, ["spam", "toxic"])
     return docs.select("doc_id", toxicity.category_probabilities(chain).alias("chance")).select(
         "doc_id",
-        (F.col("chance.toxic") > 0.5).alias("toxic"),
+        (F.col("chance.toxic") > chain[-1].threshold).alias("toxic"),
         F.col("chance.toxic").alias("toxic_score"),
         F.col("chance.spam").alias("spam_score"),
     )

@@ -83,10 +83,10 @@ def _cut(texts: pa.Array, repeats: pa.Array, width: int) -> pa.StructArray:
     start, end = (start - base)[opens[:-1]], (reach - base)[opens[1:]]
     offsets = np.flatnonzero(opens).searchsorted(offsets)
 
-    changed = np.diff(offsets) > 0
+    changed = (np.diff(offsets) > 0) & np.asarray(texts.is_valid())
     parts = [slice(offsets[row], offsets[row + 1]) for row in np.flatnonzero(changed)]
     originals = texts.filter(changed).cast(pa.large_binary()).to_pylist()
-    shortened = [_without(text or b"", start[part], end[part]) for text, part in zip(originals, parts)]
+    shortened = [_without(text, start[part], end[part]) for text, part in zip(originals, parts)]
     trimmed = pc.ascii_trim_whitespace(texts)
     n_words = pc.min_element_wise(pc.list_value_length(pc.ascii_split_whitespace(trimmed)), pc.binary_length(trimmed))
     n_words = n_words.fill_null(0).to_numpy().astype(np.int64)

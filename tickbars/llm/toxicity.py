@@ -32,11 +32,15 @@ CANDIDATES = 1000
 
 @dataclass(frozen=True)
 class ChainLink:
-    """One category's model. ``weights`` are keyed by the hash of a term or the name of an earlier category."""
+    """One category's model. ``weights`` are keyed by the hash of a term or the name of an earlier category.
+
+    A text belongs to the category if its probability is above ``threshold``.
+    """
 
     category: str
     intercept: float
     weights: dict[int | str, float]
+    threshold: float
 
 
 def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +125,16 @@ def _training_data(examples: DataFrame, terms: pd.Index) -> tuple[Features, np.n
     return {term: (having, 1.0) for term, having in zip(terms, rows)}, labels, table["fold"].to_numpy()
 
 
+def _best_threshold(chances: np.ndarray, truth: np.ndarray) -> float:
+    """The cut between out-of-fold probabilities with the best F1 score, but not below the category's own share."""
+    chances, truth = chances[~np.isnan(truth)], truth[~np.isnan(truth)]
+    if not truth.any():
+        return 0.5
+    order = np.argsort(-chances, kind="stable")
+    last = np.argmax(truth[order].cumsum() / (np.arange(1, len(order) + 1) + truth.sum()))
+    return float(max(np.append(chances[order], 0)[last : last + 2].mean(), min(truth.mean(), 0.5)))
+
+
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -137,7 +151,7 @@ def fit_chain(
     """
     examples = _examples(docs, sample_labels(labels, categories, max_examples, seed), categories, folds)
     # A category's final model leaves out the fold numbered ``folds``, which is empty.
-    models = [*product(range(len(categories) - 1), range(folds + 1)), (len(categories) - 1, folds)]
+    models = list(product(range(len(categories)), range(folds + 1)))
     candidates = _screen(examples, models)
     terms = pd.Index(sorted(set().union(*candidates)), dtype=np.int64)
     columns, known, fold = _training_data(examples, terms)
@@ -149,7 +163,8 @@ def fit_chain(
         intercept, weights, fitted = fit_logistic(earlier | {term: columns[term] for term in own_terms}, truth, penalty)
         out_of_fold[category, fold == left_out] = fitted[fold == left_out]
         if left_out == folds:
-            chain.append(ChainLink(categories[category], intercept, weights))
+            threshold = _best_threshold(out_of_fold[category], truth)
+            chain.append(ChainLink(categories[category], intercept, weights, threshold))
             earlier[categories[category]] = (np.arange(len(fold)), out_of_fold[category])
     return chain
 

@@ -66,7 +66,9 @@ def _search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, thresho
         row, node = np.divmod(np.flatnonzero(fresh), size)
 
 
-def range_search(vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, threshold: float, beam: int) -> np.ndarray:
+def range_search(
+    vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, threshold: float, beam: int
+) -> np.ndarray:
     """For each query, which nodes a greedy search finds at a similarity of ``threshold`` or more.
 
     The graph's nodes are the first rows of ``vectors``, and ``queries`` are row numbers. A search starts at the

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from contextlib import suppress
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -29,6 +29,10 @@ def message(**changes: str | None) -> bytes:
     return text_of(dict(zip(MESSAGE_FIELDS, ["1", '"A"', "1.5", "2", "9", "8"])) | changes).encode()
 
 
+# Endings with which a text could close the brackets that a parser has put around it.
+SUFFIXES = ("]", "]}", ",null]}", ',null],"x":[0', ",null]} junk", ',{"end":"end"}]}', '],"items":[{}', ',"')
+
+
 def test_accepted_frames_are_typed_whatever_their_spelling(spark):
     same_trade = [
         frame(),
@@ -45,6 +49,7 @@ def test_rejects_name_the_first_fault(spark):
     malformed = [None, "", "ping", "null", "7", frame(p="NaN")]
     malformed += [frame()[:-1], f"[{frame()}]", frame() * 2, frame() + "]"]
     malformed += [frame().replace('"', "'"), f"{frame()},{frame()}", frame(t="01"), frame(m="maybe")]
+    malformed += [*(frame() + suffix for suffix in SUFFIXES), frame(x="{1:2}")]
     expected = dict.fromkeys(malformed, ("malformed", None)) | {
         "{}": ("missing_key", "t"),
         f'{{"data":{frame()}}}': ("missing_key", "t"),
@@ -54,6 +59,7 @@ def test_rejects_name_the_first_fault(spark):
         frame(t="6.5", p='"n/a"'): ("bad_value", "t"),
         frame(t=str(2**63)): ("bad_value", "t"),
         frame(s="12"): ("bad_value", "s"),
+        frame(p='{"a":1,"a":2}'): ("bad_value", "p"),
         frame(E="true"): ("bad_value", "E"),
         **{frame(q=bad): ("bad_value", "q") for bad in ('""', '"NaN"', '"Infinity"', '"1,5"', '"1d"', "1e999", "[1]")},
     }
@@ -62,9 +68,10 @@ def test_rejects_name_the_first_fault(spark):
 
 
 def test_published_amounts_keep_all_their_digits(spark):
-    frames = frames_of(spark, [frame(p='"123456789012.12345678"', q='"0.000000005"')])
+    prices = ['"123456789012.12345678"', "1.2345678901212345678e11", '"+00.12345678901212345678E+12"']
+    frames = frames_of(spark, [frame(p=p, q=q) for p, q in zip(prices, ['"0.000000005"', '".000000005"', '"5.e-9"'])])
     decoded = decode_messages(accepted_messages(parse_frames(frames)))
-    assert tuples(decoded, "price", "quantity") == [(Decimal("123456789012.12345678"), Decimal("0.00000001"))]
+    assert tuples(decoded, "price", "quantity") == [(Decimal("123456789012.12345678"), Decimal("0.00000001"))] * 3
 
 
 def test_the_three_filters(spark):
@@ -89,14 +96,21 @@ def test_the_three_filters(spark):
     assert tuples(candle_trades(messages), "log_offset") == [(0,), (1,), (2,), (4,), (9,)]
 
 
-@pytest.mark.parametrize("extra", [None, "{}"], ids=["flat", "nested"])
+@pytest.mark.parametrize("extra", [None, "{}", "0" + ',"y":0' * 5000], ids=["flat", "nested", "wide"])
 def test_amounts_round_half_up_from_their_digits(spark, extra):
     rounded = {"0.123456785": "0.12345679", "-0.123456785": "-0.12345679", "0.1234567849999999999": "0.12345678"}
-    rounded |= {"5e-09": "0.00000001", "4.9E-9": "0", "1.5e3": "1500"}
+    rounded |= {"5e-09": "0.00000001", "4.9E-9": "0", "1.5e3": "1500", "0e99": "0"}
+    rounded |= dict.fromkeys(["1.234567890123456789e10", "12345678901.23456789e-0"], "12345678901.23456789")
     decoded = decode_messages(messages_of(spark, [message(price=text, x=extra) for text in rounded]))
     assert tuples(decoded, "log_offset", "price") == list(enumerate(map(Decimal, rounded.values())))
 
 
+def test_a_bad_member_leaves_the_others_intact_and_trailing_text_leaves_none(spark):
+    values = [message(event_time_ms='{"a":1,"a":2}'), *(message() + suffix.encode() for suffix in SUFFIXES)]
+    decoded = tuples(decode_messages(messages_of(spark, values)), *MESSAGE_FIELDS)
+    assert decoded == [(None,) * 6] * len(SUFFIXES) + [(1, "A", 1.5, 2, None, 8)]
+
+
 def test_encoding_then_decoding_changes_nothing(spark):
     symbols = ["", ' a"b\\c\n', "Ø😀", "é", "x" * 500]
     rows = [trade(2**63 - 1 - n, -n, "999999999999.99999999", "-0.00000001", name) for n, name in enumerate(symbols)]
@@ -144,9 +158,28 @@ def test_decoding_agrees_with_a_plain_json_parser(spark, values):
     assert [list(row[1:]) for row in decoded] == [decode_in_python(value) for value in values]
 
 
+def price_in_python(value: bytes) -> Decimal | None:
+    with suppress(ValueError, ArithmeticError):
+        price = json.loads(value, parse_float=Decimal, parse_int=Decimal)["price"]
+        rounded = price.quantize(Decimal("1e-8"), ROUND_HALF_UP)
+        return rounded if abs(rounded) < 10**12 else None
+
+
+SPELLINGS = st.from_regex(r"-?(0|[1-9][0-9]{0,13})(\.[0-9]{8,22})?([eE][-+]?[01]?[0-9])?", fullmatch=True)
+
+
+@settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(SPELLINGS, min_size=40, max_size=60))
+def test_a_price_depends_on_its_digits_and_not_on_what_surrounds_it(spark, prices):
+    sound = [message(price=price, x=extra) for price in prices for extra in (None, "[{}]", "0" + ',"y":0' * 40)]
+    values = [value + suffix.encode() for value in sound for suffix in ("", *SUFFIXES)]
+    decoded = tuples(decode_messages(messages_of(spark, values)), "log_offset", "price")
+    assert decoded == list(enumerate(map(price_in_python, values)))
+
+
 def test_schema_drift_reads_top_level_types_and_the_last_of_a_repeated_key(spark):
     frames = ['{"t":1,"T":"1","\\u0074":null,"":[1],"x":{"a":1,"a":2},"q\\"":false}', '{"T":"{"}']
-    frames += ["[]", '{"z":1} x', "{}"]
+    frames += ["[]", '{"z":1} x', "{}", *('{"z":1}' + suffix for suffix in SUFFIXES)]
     assert tuples(frame_schema_drift(frames_of(spark, frames)), "json_key", "json_type", "frame_count") == [
         ("", "array", 1),
         ("T", "string", 2),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.columns import floor_div
-from tickbars.functions.strict_json import explode_members, outline
+from tickbars.functions.strict_json import member_types, outline
 from tickbars.functions.times import HOUR, MINUTE, floor_time, millis_between, shifted
 from tickbars.operators.candles import CANDLE_KEY, CANDLE_SECONDS
 from tickbars.operators.frames import trades_named_by_frames
@@ -103,7 +103,8 @@ def frame_schema_drift(frames: DataFrame) -> DataFrame:
     outlines = frames.groupBy(hour_start, outline(F.col("value")).alias("outline")).agg(
         F.count("*").alias("frames"), F.min("received_at").alias("since")
     )
-    return explode_members(outlines, F.col("outline")).groupBy("hour_start", "json_key", "json_type").agg(
+    members = outlines.select("*", F.inline(member_types(F.col("outline"))))
+    return members.groupBy("hour_start", "json_key", "json_type").agg(
         F.sum("frames").alias("frame_count"), F.min("since").alias("first_received_at")
     )
 

@@ -1,9 +1,11 @@
 """Typed reading of JSON objects that does not guess.
 
-With a plain schema, ``from_json`` ignores text after the object, reads any value as a string and lets
-some quoted numbers through. So members are read as variants, which keep their JSON types. That is slow,
-and nearly every text is a flat object whose members have their usual spelling; where a pattern proves
-this, the plain schema is safe and is used instead. Both routes give the same answer.
+With a plain schema, ``from_json`` ignores text after the object, reads any value as a string and lets some
+quoted numbers through. So a text is *tagged* first: every string gets a leading ``s``, and every number is
+quoted without one. Read as text, each member then shows its own JSON type and keeps all its digits.
+
+Nearly every text is a flat object whose members have their usual spelling. Where a pattern proves this,
+tagging could change nothing and is skipped.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,29 +13,31 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, MapType, StructType
 
 from tickbars import schemas
 from tickbars.schemas import LONG, TEXT, record
 
 # Usual spellings: strings without escapes or broken UTF-8, and numbers that are sure to fit their column.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f\x{fffd}]*+"'
-_SHORT_INTEGER = r"-?\d{1,18}+"
-_SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,10}+)(?:\.\d++)?(?:[eE]-\d\d?)?"
+_SHORT_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
+_SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,10}+)(?:\.\d{1,40}+)?(?:[eE]-\d\d?)?"
+_TRUTH_VALUE = "(?:true|false)"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?\z"
-_DECIMAL_TEXT = r"\A[-+]?(\d++\.?\d*|\.\d+)([eE][-+]?\d+)?\z"
-_INTEGER_TEXT = r"\A[-+]?\d+\z"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+# A tagged number, quoted or not, as its minus sign, whole digits, fraction and exponent.
+_DECIMAL_PARTS = r"\As?(?:\+|(-))?(?=\.?\d)(?:0(?=\d))*+(\d*+)(?:(\.\d++)|\.)?([eE][-+]?\d++)?\z"
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class Kind(NamedTuple):
-    """How to read one member: its Spark type, its usual spelling, and its conversion from a variant."""
+    """How to read one member: its Spark type, its usual spelling, and its conversion from a tagged value."""
 
     data_type: DataType
     usual_spelling: str
-    from_variant: Callable[[Column], Column]
+    from_tagged: Callable[[Column], Column]
 
 
 class Member(NamedTuple):
@@ -43,33 +47,27 @@ class Member(NamedTuple):
     kind: Kind
 
 
-def _only(variant: Column, json_types: str, data_type: DataType) -> Column:
-    """The value as ``data_type`` if the variant holds one of ``json_types``, else null."""
-    matches = F.schema_of_variant(variant).rlike(f"^(?:{json_types})")
-    return F.when(matches, F.try_variant_get(variant, "$", data_type.simpleString()))
-
-
-def _number(data_type: DataType) -> Kind:
-    return Kind(data_type, _SHORT_NUMBER, lambda variant: _only(variant, "BIGINT|DECIMAL|DOUBLE", data_type))
+def _amount(tagged: Column) -> Column:
+    # Rounding a decimal takes time in proportion to its exponent, so what is plainly too small or large is not.
+    size = F.abs(tagged.try_cast("double"))
+    return F.when(size < 1e-9, "0").when(size < 1e13, tagged).try_cast(schemas.AMOUNT)
 
 
-def _quotable_integer(variant: Column) -> Column:
-    text = _only(variant, "BIGINT|STRING", TEXT)
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(LONG))
+def _integer(pattern: str) -> Callable[[Column], Column]:
+    return lambda tagged: F.regexp_extract(tagged, pattern, 1).try_cast(LONG)
 
 
-def _quotable_digits(variant: Column) -> Column:
-    text = _only(variant, "BIGINT|DECIMAL|DOUBLE|STRING", TEXT)
-    number = text.try_cast("double")
-    finite = text.rlike(_DECIMAL_TEXT) & (F.abs(number) < float("inf"))
-    return F.when(finite, F.when(text.rlike(_JSON_NUMBER), text).otherwise(number.cast(TEXT)))
+def _quotable_digits(tagged: Column) -> Column:
+    digits = F.regexp_replace(F.regexp_replace(tagged, _DECIMAL_PARTS, "$1$2$3$4"), r"(?<!\d)\.", "0.")
+    return F.when(tagged.rlike(_DECIMAL_PARTS) & (F.abs(digits.try_cast("double")) < float("inf")), digits)
 
 
-STRING = Kind(TEXT, _PLAIN_STRING, lambda variant: _only(variant, "STRING", TEXT))
-INTEGER = Kind(LONG, _SHORT_INTEGER, lambda variant: _only(variant, "BIGINT", LONG))
-DOUBLE = _number(DoubleType())
-AMOUNT = _number(schemas.AMOUNT)
-QUOTABLE_INTEGER = Kind(LONG, _SHORT_INTEGER, _quotable_integer)
+STRING = Kind(TEXT, _PLAIN_STRING, lambda tagged: F.when(tagged.startswith("s"), F.substr(tagged, F.lit(2))))
+BOOLEAN = Kind(BooleanType(), _TRUTH_VALUE, lambda tagged: F.when(tagged.isin("true", "false"), tagged == "true"))
+INTEGER = Kind(LONG, _SHORT_INTEGER, _integer(r"\A(-?\d++)\z"))
+DOUBLE = Kind(DoubleType(), _SHORT_NUMBER, lambda tagged: tagged.try_cast("double"))
+AMOUNT = Kind(schemas.AMOUNT, _SHORT_NUMBER, _amount)
+QUOTABLE_INTEGER = Kind(LONG, _SHORT_INTEGER, _integer(r"\As?([-+]?\d++)\z"))
 # A finite number, quoted or not, kept as the text of a JSON number so that no digit is lost.
 QUOTABLE_DIGITS = Kind(TEXT, f'"{_SHORT_NUMBER}"', _quotable_digits)
 
@@ -79,36 +77,57 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _options(allow_nan: bool) -> dict[str, str]:
-    return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+def _tag(text: Column, allow_nan: bool) -> Column:
+    number = f"{_JSON_NUMBER}|NaN|-?Infinity" if allow_nan else _JSON_NUMBER
+    # A number is quoted only where a value can end, so that it never becomes a valid key.
+    string_or_number = rf"{_JSON_STRING}|(?<![\d.])({number})(?=\s*+[,\]}}])"
+    return F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '"s$1"'), string_or_number, '"$1$2"')
 
 
 def _whole_value(text: Column, data_type: DataType, allow_nan: bool = False) -> Column:
-    """``text`` as ``data_type``; null unless it is valid UTF-8 and exactly one JSON value of that shape."""
-    # Inside an array, whatever follows the value has to parse too; the closing null shows that it did.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    options = _options(allow_nan) | {"columnNameOfCorruptRecord": "fault"}
+    """The tagged ``text`` as ``data_type``; null unless it is valid UTF-8 and exactly one JSON value of that shape."""
+    # No tagged text can spell the untagged closing item, so finding it next shows that nothing came in between.
+    is_array = isinstance(data_type, ArrayType)
+    closing = '["end"]' if is_array else '{"end":"end"}'
+    wrapped = F.concat(F.lit('{"items":['), _tag(text, allow_nan), F.lit(f",{closing}]}}"))
+    options = _OPTIONS | {"columnNameOfCorruptRecord": "fault"}
     parsed = F.from_json(wrapped, record(items=ArrayType(data_type), fault=TEXT), options)
 
     def single(outer: Column) -> Column:
-        items = outer["items"]
-        return F.when(outer["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull(), items[0])
+        following = F.get(outer["items"], 1)
+        mark = F.get(following, 0) if is_array else following["end"]
+        return F.when(outer["fault"].isNull() & (mark == "end"), outer["items"][0])
 
     return F.when(F.is_valid_utf8(text), _once(parsed, single))
 
 
+def _tagged_schema(members: Mapping[str, Member]) -> StructType:
+    return record(**{f"s{member.key}": TEXT for member in members.values()}, end=TEXT)
+
+
+def _by_name(by_key: Column, members: Mapping[str, Member]) -> Column:
+    return by_key.cast(record(**dict.fromkeys(members, TEXT), _end=TEXT))
+
+
 def raw_members(text: Column, members: Mapping[str, Member], allow_nan: bool = False) -> Column:
-    """A struct of each member as a variant, null where it is absent; null for any non-object."""
-    by_key = record(**{member.key: VariantType() for member in members.values()})
-    return _whole_value(text, by_key, allow_nan).cast(record(**dict.fromkeys(members, VariantType())))
+    """A struct of each member's tagged value, null where it is absent or null; null for any non-object."""
+    return _by_name(_whole_value(text, _tagged_schema(members), allow_nan), members)
+
+
+def _typed(raw: Column, members: Mapping[str, Member]) -> Column:
+    def convert(values: Column) -> Column:
+        return F.struct(*[member.kind.from_tagged(values[name]).alias(name) for name, member in members.items()])
+
+    return _once(raw, convert)
 
 
 def _usual_object(members: Mapping[str, Member]) -> str:
-    """A pattern for short, flat objects in which each known key has its usual spelling."""
+    """A pattern for valid, flat objects in which each known key has its usual spelling."""
     keys = "|".join(member.key for member in members.values())
     known = "|".join(f'{key}": ?{kind.usual_spelling}' for key, kind in members.values())
-    unknown = rf'(?!(?:{keys})")\w++": ?(?:{_PLAIN_STRING}|[\w.+-]++)'
-    return rf'\A\{{(?:"(?:{known}|{unknown})(?:, ?(?=")|\}}\z)){{1,32}}+\z'
+    scalar = f"{_PLAIN_STRING}|{_TRUTH_VALUE}|null|{_SHORT_INTEGER}|{_SHORT_NUMBER}"
+    unknown = rf'(?!(?:{keys})")\w{{1,99}}+": ?(?:{scalar})'
+    return rf'\A\{{(?:"(?:{known}|{unknown})(?:, ?(?=")|\}}\z))++\z'
 
 
 def read_object(text: Column, members: Mapping[str, Member], allow_nan: bool = False) -> Column:
@@ -117,15 +136,11 @@ def read_object(text: Column, members: Mapping[str, Member], allow_nan: bool = F
     A member that is absent, null or of another type is null and leaves the others intact. If ``text`` is
     not one JSON object, all are null. ``allow_nan`` admits bare ``NaN`` and ``Infinity``.
     """
-
-    def typed(raw: Column) -> Column:
-        return F.struct(*[member.kind.from_variant(raw[name]).alias(name) for name, member in members.items()])
-
     by_key = record(**{key: kind.data_type for key, kind in members.values()})
     by_name = record(**{name: member.kind.data_type for name, member in members.items()})
-    plain = F.from_json(text, by_key, _options(allow_nan)).cast(by_name)
-    careful = _once(raw_members(text, members, allow_nan), typed)
-    return F.when(text.rlike(_usual_object(members)), plain).otherwise(careful)
+    untagged = F.from_json(text, by_key, _OPTIONS).cast(by_name)
+    tagged = _typed(raw_members(text, members, allow_nan), members)
+    return F.when(text.rlike(_usual_object(members)), untagged).otherwise(tagged)
 
 
 def with_fields(rows: DataFrame, parsed: Column) -> DataFrame:
@@ -142,17 +157,33 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(text, key_and_value, '"$1"$2$3$4$5')
 
 
-def explode_members(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per top-level member, with ``json_key`` and ``json_type``. Of a repeated key, the last counts."""
-    # Read as text, "1" and 1 look alike. Marking the start of every string first tells them apart.
-    marked = _whole_value(F.regexp_replace(text, _JSON_STRING, '"s$1"'), MapType(TEXT, TEXT))
-    keys = F.map_keys("_members")
-    members = (
-        with_fields(rows, F.struct(marked.alias("_members")))
-        .withColumn("_backwards", F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.reverse(keys)))
-        .select("*", F.posexplode("_members").alias("_place", "_key", "_value"))
-        .where("_backwards IS NULL OR array_position(_backwards, _key) = size(_backwards) - _place")
-    )
-    initial = F.substring(F.coalesce("_value", F.lit("null")), 1, 1)
-    json_type = F.coalesce(*[F.when(initial == char, name) for char, name in _TYPE_BY_INITIAL.items()], F.lit("number"))
-    return members.select(*rows.columns, F.substr("_key", F.lit(2)).alias("json_key"), json_type.alias("json_type"))
+def _last_of_each_key(members: Column) -> Column:
+    """The entries of a parsed object, of which only the last counts where a key repeats."""
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value"))
+
+    def last_ones(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, place: ~F.get(ordered, place + 1)["key"].eqNullSafe(entry["key"]))
+
+    return _once(F.sort_array(F.transform(F.map_entries(members), numbered)), last_ones)
+
+
+def member_types(text: Column) -> Column:
+    """An array of each top-level member's ``json_key`` and ``json_type``; null for any non-object."""
+
+    def describe(entry: Column) -> Column:
+        initial = F.substring(F.coalesce(entry["value"], F.lit("null")), 1, 1)
+        known = [F.when(initial == char, name) for char, name in _TYPE_BY_INITIAL.items()]
+        json_type = F.coalesce(*known, F.lit("number"))
+        return F.struct(STRING.from_tagged(entry["key"]).alias("json_key"), json_type.alias("json_type"))
+
+    return F.transform(_last_of_each_key(_whole_value(text, MapType(TEXT, TEXT))), describe)
+
+
+def wrapped_objects(text: Column, members: Mapping[str, Member]) -> Column:
+    """As :func:`read_object`, for each object that is a direct element or member value of ``text``."""
+    values = _last_of_each_key(_whole_value(text, MapType(TEXT, TEXT)))["value"]
+    objects = F.filter(F.coalesce(values, _whole_value(text, ArrayType(TEXT))), lambda value: value.startswith("{"))
+    schema = _tagged_schema(members)
+    return F.transform(objects, lambda tagged: _typed(_by_name(F.from_json(tagged, schema), members), members))

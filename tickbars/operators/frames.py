@@ -15,7 +15,7 @@ from tickbars.functions.strict_json import (
     read_object,
     with_fields,
 )
-from tickbars.operators.messages import AMOUNT_FIELDS, encode_trades
+from tickbars.operators.messages import AMOUNT_FIELDS
 from tickbars.schemas import FRAME
 
 # The exchange's key for each trade field, in the order in which faults are reported.
@@ -54,13 +54,16 @@ def accepted_trades(parsed: DataFrame) -> DataFrame:
     return with_double_amounts(parsed.where("accepted").select(*FRAME_MEMBERS))
 
 
-def _json_number(digits: str) -> Column:
-    return F.coalesce(F.try_parse_json(digits), F.col(digits).cast("double").cast("variant"))
+def trade_messages(trades: DataFrame) -> DataFrame:
+    """Trades with the six fields of a frame as log messages. Each amount is published digit for digit."""
+    symbol = F.btrim(F.to_json(F.array("symbol")), F.lit("[]"))
+    members = [F.concat(F.lit(f'"{name}":'), symbol if name == "symbol" else F.col(name)) for name in FRAME_MEMBERS]
+    return trades.select(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).cast("binary").alias("value"))
 
 
 def accepted_messages(parsed: DataFrame) -> DataFrame:
     """The accepted frames of :func:`parse_frames` as log messages."""
-    return encode_trades(parsed.where("accepted").withColumns({name: _json_number(name) for name in AMOUNT_FIELDS}))
+    return trade_messages(parsed.where("accepted"))
 
 
 def _first_key(has_fault: Callable[[str], Column]) -> Column:
@@ -74,7 +77,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
     """
     rejected = parsed.where("NOT accepted").withColumn("raw", raw_members(F.col("value"), FRAME_MEMBERS))
     malformed = F.isnull("raw")
-    missing_key = _first_key(lambda name: F.isnull(f"raw.{name}") | F.is_variant_null(f"raw.{name}"))
+    missing_key = _first_key(lambda name: F.isnull(f"raw.{name}"))
     reason = F.when(malformed, "malformed").when(missing_key.isNotNull(), "missing_key").otherwise("bad_value")
     bad_key = F.when(~malformed, F.coalesce(missing_key, _first_key(F.isnull)))
     return rejected.select(*FRAME.names, reason.alias("reason"), bad_key.alias("bad_key"))

@@ -5,7 +5,7 @@ import shlex
 
 import pytest
 
-from tests.rows import at, bars, millis
+from tests.rows import at, bars, millis, tuples
 from tickbars.cli import main, options
 from tickbars.sources.jdbc import scratch_database
 from tickbars.sources.tables import candle_table
@@ -35,6 +35,9 @@ def test_feed_to_dashboard_and_a_backfill_of_the_open_windows(spark, tmp_path, t
     assert "1,005.00" in tickbars(f"snapshot {tables} --trade-rows 2")
     tickbars(f"backfill {tables} --start 2024-01-01T01:00:12+01:00 --end 2024-01-02")
     assert [row[0] for row in bars(stored.read())] == [0, 5000, 10_000, 15_000, 20_000]
+    assert tickbars(f"refresh {tables} --output ~/panels --every 0 --times 2").count("1,005.00") == 2
+    assert "|A     |2       |1 " in tickbars("backtest --candles ~/candles --lookbacks 2 --fee 0")
+    assert "recovered 0 trades" in tickbars("recover --feed ~/feed --log ~/log --quarantine ~/hopeless")
 
 
 def test_jobs_write_to_database_and_catalog_tables(spark, tmp_path, tickbars):
@@ -47,6 +50,12 @@ def test_jobs_write_to_database_and_catalog_tables(spark, tmp_path, tickbars):
     assert bars(spark.table("market.candles")) == [(0, 1000, 1002, 1000, 1002, 3), (10_000, 1003, 1004, 1003, 1004, 2)]
     shown = tickbars("snapshot --trades jdbc:trades --jdbc-config ~/db.json --candles catalog:market.candles")
     assert "2024-01-01 00:00:20" in shown
+    in_database = "--trades jdbc:trades --candles jdbc:candles --jdbc-config ~/db.json"
+    tickbars(f"backfill {in_database} --start 2024-01-01 --end 2024-01-01T00:00:10 --run-time 2024-02-01")
+    tickbars(f"backlog --log ~/log {in_database} --output ~/backlog")
+    lags = tuples(spark.read.parquet(str(tmp_path / "backlog")), "table_name", "lag_ms", "newer_trades")
+    assert lags == [("candles", 10_000, 3), ("trades", 0, 0)]
+    assert "repaired 5 candles" in tickbars(f"repair {in_database} --since 2024-01-02")
 
 
 def test_queries_are_listed_and_run_by_name(tickbars, data_root):

@@ -1,10 +1,17 @@
 """The maintenance jobs change what they should, and the same again when they are repeated."""
 
+import json
+
 import pytest
 
-from tests.rows import DAY_MS, at, bars, candle, candles_of, messages_of, payload, trade, trades_of, tuples
+from tests.rows import DAY_MS, at, bars, candle, candles_of, frames_of, messages_of, payload, trade, trades_of, tuples
 from tickbars.maintenance import candles, trades
-from tickbars.sources.tables import candle_table, trade_table
+from tickbars.maintenance.recovery import recover_wrapped_trades
+from tickbars.operators.messages import decode_messages
+from tickbars.schemas import REJECTED_FRAME
+from tickbars.sources.location import Location
+from tickbars.sources.log import FileLog
+from tickbars.sources.tables import candle_table, small_table, trade_table
 
 
 def stored_trades(spark, tmp_path, rows):
@@ -20,16 +27,16 @@ def stored_candles(spark, tmp_path, rows):
 
 
 def fails_at_swap(monkeypatch, table, number: int, job) -> None:
-    """Run ``job`` so that it dies just before it swaps in its ``number``-th partition."""
-    publish, swaps = table._publish, iter(range(1, 99))
+    """Run ``job`` so that it dies just before it moves its ``number``-th load out of or into the table."""
+    move, swaps = Location.move_to, iter(range(1, 99))
 
-    def failing(*arguments):
-        if next(swaps) == number:
+    def failing(source, target):
+        if target.path.startswith(table.folder.path) and "/part=" in target.path and next(swaps) == number:
             raise OSError("made-up failure")
-        publish(*arguments)
+        move(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(table, "_publish", failing)
+        patch.setattr(Location, "move_to", failing)
         job()
 
 
@@ -43,7 +50,7 @@ def test_ranges_widen_to_whole_windows():
 def test_backfill_replaces_only_its_range_also_after_a_failure(spark, tmp_path, monkeypatch):
     outside = [candle(0, 1), candle(0, 1), candle(2 * DAY_MS + 5000, None)]
     table = stored_candles(spark, tmp_path, [*outside, candle(5000, 2), candle(DAY_MS, 3)])
-    source = trades_of(spark, [trade(1, 4999, 6), trade(2, 5000, 7), trade(3, 2 * DAY_MS + 4999, 8)])
+    source = stored_trades(spark, tmp_path, [trade(1, 4999, 6), trade(2, 5000, 7), trade(3, 2 * DAY_MS + 4999, 8)])
 
     def job():
         candles.backfill(source, table, at(7000), at(2 * DAY_MS + 1000))
@@ -58,13 +65,23 @@ def test_backfill_replaces_only_its_range_also_after_a_failure(spark, tmp_path,
 def test_repair_replaces_all_versions_of_a_touched_candle_and_nothing_else(spark, tmp_path):
     table = stored_candles(spark, tmp_path, [candle(0, 1), candle(0, 2), candle(0, 3, "B"), candle(5000, 4)])
     just_late, just_in_time = trade(1, 0, 5, stored_after=15_001), trade(3, 5000, 7, stored_after=15_000)
-    source = trades_of(spark, [just_late, trade(2, 1, 6), just_in_time])
+    source = stored_trades(spark, tmp_path, [just_late, trade(2, 1, 6), just_in_time])
     for replaced in (2, 1):
         report = candles.repair_late_candles(source, table)
         assert tuples(report, "late_trades", "replaced_rows") == [(1, replaced)]
         assert bars(table.read()) == [(0, 3, 3, 3, 3, 1), (0, 5, 6, 5, 6, 2), (5000, 4, 4, 4, 4, 1)]
 
 
+def test_a_repair_since_some_time_reads_only_the_days_with_new_late_trades(spark, tmp_path, monkeypatch):
+    long_ago, recent = trade(1, 0, 5, stored_after=20_000), trade(2, DAY_MS, 6, stored_after=2 * DAY_MS)
+    source = stored_trades(spark, tmp_path, [long_ago, recent, trade(3, DAY_MS + 1, 7), trade(4, 3 * DAY_MS, 8)])
+    table, days_read = stored_candles(spark, tmp_path, [candle(0, 1)]), []
+    monkeypatch.setattr(source, "read_days", lambda days: days_read.extend(days) or source.read(days))
+    candles.repair_late_candles(source, table, since=at(2 * DAY_MS))
+    assert days_read == ["2024-01-02"]
+    assert bars(table.read()) == [(0, 1, 1, 1, 1, 1), (DAY_MS, 6, 7, 6, 7, 2)]
+
+
 def test_each_rollup_width_can_be_read_alone(spark, tmp_path):
     table = candles.rollup_table(spark, tmp_path / "rollups")
     candles.write_rollups(candles_of(spark, [candle(n * 30_000, n) for n in range(6)]), table, widths=(60, 90, 180))
@@ -74,6 +91,7 @@ def test_each_rollup_width_can_be_read_alone(spark, tmp_path):
 
 def test_merge_moves_a_corrected_trade_to_its_new_day_and_is_repeatable(spark, tmp_path, monkeypatch):
     table = stored_trades(spark, tmp_path, [trade(1, 0, 5), trade(1, 0, 5), trade(1, 5 * DAY_MS, 9, symbol="B")])
+    untouched = table.loads("2024-01-06")
     log = messages_of(spark, [payload(1, DAY_MS, 6), payload(1, DAY_MS, 7), payload(2, DAY_MS, 8)])
     fails_at_swap(monkeypatch, table, 2, lambda: trades.merge_log(log, table))
     trades.merge_log(log, table)
@@ -81,7 +99,7 @@ def test_merge_moves_a_corrected_trade_to_its_new_day_and_is_repeatable(spark, t
     assert [row[:3] for row in merged] == [(1, "A", 7), (1, "B", 9), (2, "A", 8)]
     assert tuples(trades.merge_log(log, table), "outcome") == [("updated",)] * 2
     assert tuples(table.read()) == merged
-    assert not any("2024-01-06" in folder for folder in table.superseded())
+    assert table.loads("2024-01-06") == untouched
 
 
 def test_dedupe_keeps_the_first_stored_version_with_all_its_columns(spark, tmp_path):
@@ -100,7 +118,30 @@ def test_archiving_a_date_again_replaces_it_in_few_files(spark, tmp_path):
     second_day = table.read(["2024-01-02"]).inputFiles()
     trades.archive(trades_of(spark, [trade(0, 0, 1)]), table)
     assert len(second_day) == 2 and sorted(table.read(["2024-01-02"]).inputFiles()) == sorted(second_day)
-    assert tuples(trades.manifest(table.read()), "row_count") == [(1,), (50,)]
+    assert tuples(trades.manifest(spark.read.parquet(table.folder.path)), "row_count") == [(1,), (50,)]
+
+
+def test_compacting_in_place_keeps_a_trade_that_was_appended_meanwhile(spark, tmp_path):
+    table = stored_trades(spark, tmp_path / "a folder", [trade(1, 0, 5), trade(2, 1, 5)])
+    read_earlier = table.read()
+    table.append(trades_of(spark, [trade(3, 2, 5)]))
+    trades.archive(read_earlier, trade_table(spark, table.folder.path))
+    assert tuples(spark.read.parquet(table.folder.path), "trade_id") == [(1,), (2,), (3,)]
+
+
+def test_wrapped_trades_are_published_once_and_other_rejects_stay_in_quarantine(spark, tmp_path):
+    def sent(trade_id, price="1.5"):
+        return f'{{"t":{trade_id},"s":"A","p":{price},"q":"2","E":9,"T":8}}'
+
+    # The frames are made up, and all but the first are corrupted on purpose.
+    hopeless = [f"[[{sent(5)}]]", json.dumps([sent(6)]), f"[{sent(7)}", f'{{"data":{sent(8)},"data":null}}', "ping"]
+    values = [sent(1), f"[{sent(1)},{sent(2, 3)},7,{sent(2, 2)}]", f'{{"a":{sent(2)},"b":{sent(3)}}}', *hopeless]
+    log, quarantine = FileLog(spark, tmp_path / "log"), small_table(spark, tmp_path / "bad", REJECTED_FRAME)
+    for _ in range(2):
+        recovered = recover_wrapped_trades(frames_of(spark, values), log, quarantine)
+        assert tuples(recovered, "trade_id", "frame_id", "price", "copies") == [(2, 1, 2.0, 3), (3, 2, 1.5, 1)]
+        assert tuples(decode_messages(log.read()), "trade_id", "price") == [(2, 2), (3, 1.5)]
+        assert tuples(quarantine.read(), "frame_id", "value") == list(enumerate(hopeless, start=3))
 
 
 def test_retention_counts_every_trade_once_through_failures_reruns_and_stragglers(spark, tmp_path, monkeypatch):
@@ -110,7 +151,7 @@ def test_retention_counts_every_trade_once_through_failures_reruns_and_straggler
     fails_at_swap(monkeypatch, table, 2, lambda: trades.expire(table, expired))
     for _ in range(2):
         trades.expire(table, expired)
-        assert tuples(table.read(), "trade_id") == [(4,), (5,)]
+        assert tuples(spark.read.parquet(table.folder.path), "trade_id") == [(4,), (5,)]
         assert bars(trades.expired_candles(expired)) == [(0, 5, 5, 5, 5, 1), (DAY_MS, 6, 6, 6, 6, 1)]
     table.append(trades_of(spark, [trade(0, 0, 4)]))
     trades.expire(table, expired)

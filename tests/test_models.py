@@ -132,7 +132,7 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir):
     matrix = returns.pivot(index="minute_start", columns="symbol", values="log_return").fillna(0)
     covariance = np.cov(matrix, rowvar=False, bias=True)
     values = np.linalg.eigvalsh(covariance)[:-4:-1]
-    found = factors.market_factors(read_table(spark, data_dir, "stored_candles"), block_width=12).toArrow().to_pandas()
+    found = factors.market_factors(read_table(spark, data_dir, "stored_candles")).toArrow().to_pandas()
     vectors = found.pivot(index="symbol", columns="factor_no", values="loading").loc[matrix.columns].to_numpy()
     shares = found.groupby("factor_no").variance_share.first()
     np.testing.assert_allclose(shares, values / covariance.trace(), rtol=1e-6)
@@ -140,13 +140,19 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir):
     assert np.linalg.norm(covariance @ vectors - vectors * values, axis=0).max() <= 1e-3 * values[0]
 
 
-@pytest.mark.parametrize("rank", [1, 2, 900])
-def test_eigenpairs_converge_on_low_rank_and_on_pure_noise(rank):
-    samples = np.random.default_rng(1).normal(size=(rank, 600))
-    gram = samples.T @ samples
-    values, vectors = factors.leading_eigenpairs(lambda block: gram @ block, 600, 3, factors.BLOCK_WIDTH)
-    np.testing.assert_allclose(values, np.linalg.eigvalsh(gram)[:-4:-1], rtol=1e-6, atol=1e-6)
-    np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
+@pytest.mark.parametrize(("symbols", "rank"), [(1, 1), (2, 2), (20, 1), (120, 2), (120, 40)])
+def test_factors_are_found_in_low_rank_returns_and_in_pure_noise(spark, symbols, rank):
+    rng = np.random.default_rng(1)
+    prices = (1000 * np.exp(rng.normal(scale=0.01, size=(rank + 2, symbols)).cumsum(axis=0))).round(8)
+    rows = [candle(minute * MINUTE_MS, price, f"S{place:03}") for (minute, place), price in np.ndenumerate(prices)]
+    covariance = np.atleast_2d(np.cov(np.diff(np.log(prices), axis=0), rowvar=False, bias=True))
+    values = np.linalg.eigvalsh(covariance)[:-4:-1]
+    found = factors.market_factors(candles_of(spark, rows)).toArrow().to_pandas()
+    vectors = found.pivot(index="symbol", columns="factor_no", values="loading").to_numpy()
+    shares = found.groupby("factor_no").variance_share.first()
+    np.testing.assert_allclose(shares, values / covariance.trace(), rtol=1e-6, atol=1e-9)
+    np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-9)
+    assert np.linalg.norm(covariance @ vectors - vectors * values, axis=0).max() <= 1e-6 * values[0]
 
 
 def test_planted_episodes_are_the_ones_sent_to_review(spark):

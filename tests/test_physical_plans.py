@@ -42,12 +42,17 @@ def test_newest_rows_need_no_shuffle_overall_and_are_cut_before_it_per_symbol(pl
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("trade_markouts", 1), ("reconcile_candles", 2), ("volume_spikes", 2), ("sliding_candles", 2)],
+    [("reconcile_candles", 2), ("volume_spikes", 2), ("sliding_candles", 2)],
 )
 def test_shuffle_counts(plan, name, shuffles):
     assert steps(plan(name)).count("Exchange") == shuffles
 
 
+def test_markouts_fold_each_instant_before_they_put_anything_in_order(plan):
+    found = steps(plan("trade_markouts"))
+    assert found.index("SortAggregate") < found.index("Exchange") < found.index("Window")
+
+
 @pytest.mark.parametrize("name", ["return_correlations", "turnover_in_common_quote", "late_trades_by_delay"])
 def test_pairs_and_as_of_lookups_use_no_cross_join(plan, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan(name)))

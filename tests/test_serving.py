@@ -1,9 +1,15 @@
+from pathlib import Path
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
-from tests.rows import candles_of, trade, trades_of, tuples
+from tests.rows import DAY_MS, candles_of, trade, trades_of, tuples
 from tickbars.functions.display import price_text, time_text
 from tickbars.operators.candles import ohlcv_candles
 from tickbars.operators.serving import dashboard_panels, register_panels, stack_panels
+from tickbars.sources.tables import candle_table, trade_table
+from tickbars.streaming import dashboard
+from tickbars.workspace import SHARED_FOLDER
 
 
 def test_panels_of_one_refresh_can_be_queried_by_name(spark):
@@ -31,3 +37,29 @@ def test_texts_match_python_formatting(spark):
     price, time = price_text("price").alias("price"), time_text("trade_time").alias("time")
     texts = trades_of(spark, rows).select("trade_id", price, time)
     assert tuples(texts) == [(row["trade_id"], f"{float(row['price']):,.2f}", str(row["trade_time"])) for row in rows]
+
+
+def test_refreshes_show_new_trades_every_two_seconds_and_leave_nothing_behind(spark, tmp_path, monkeypatch):
+    pauses, leftovers = [], set()
+    monkeypatch.setattr(dashboard, "time", SimpleNamespace(monotonic=lambda: 0, sleep=pauses.append))
+    trades, candles = trade_table(spark, tmp_path / "trades"), candle_table(spark, tmp_path / "candles")
+    candles.create()
+    job = dashboard.refreshes(trades, candles, dashboard.panel_table(spark, tmp_path / "panels"), trade_rows=1)
+    for price in range(3):
+        trades.append(trades_of(spark, [trade(price, price, price)]))
+        next(job)
+        published = spark.read.parquet(str(tmp_path / "panels"))
+        assert tuples(published, "panel", "price", "price_text") == [
+            ("ticker", price, f"{price}.00"),
+            ("trades", price, None),
+        ]
+        leftovers.add(len([*(tmp_path / "panels").rglob("*"), *Path(spark.conf.get(SHARED_FOLDER)).iterdir()]))
+    assert pauses == [2, 2] and len(leftovers) == 1
+
+
+def test_latest_prices_are_looked_up_no_further_back_than_needed(spark, tmp_path):
+    table = trade_table(spark, tmp_path / "trades")
+    table.append(trades_of(spark, [trade(day, day * DAY_MS, day, symbol="AB"[day % 2]) for day in range(6)]))
+    for file in (tmp_path / "trades/part=2024-01-01").rglob("*.parquet"):
+        file.write_text("corrupted on purpose, so that reading this day fails")
+    assert tuples(dashboard.latest_prices_of({"A", "B"}, table), "symbol", "latest_price") == [("A", 4), ("B", 5)]

@@ -3,19 +3,23 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tests.awkward import write_tables
 from tests.rows import HOUR_MS, at, bars, frame_of, message_rows, payload, tuples
 from tickbars import schemas
+from tickbars.plans.ingestion import stream_publish_delay
 from tickbars.plans.restarts import CrashAfterWrite
 from tickbars.plans.system import stream_live_freshness
+from tickbars.session import setting
 from tickbars.sources.feed import parquet_frames, text_frames
 from tickbars.sources.log import FileLog
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, candle_table, trade_table
-from tickbars.streaming import bursts, candles, delivery, ticker
+from tickbars.streaming import bursts, candles, delivery, forming, silence, ticker
+from tickbars.streaming.audit import CANDLE_AUDIT, CANDLE_BATCH, start_audited_candle_job
 from tickbars.streaming.clean import BATCH_AUDIT, start_clean_job
 from tickbars.streaming.ingest import start_ingest_job
-from tickbars.streaming.progress import report_late_drops
 from tickbars.streaming.runner import Run, await_all
 from tickbars.streaming.system import start_consumers
 
@@ -28,7 +32,7 @@ LATE_BATCHES = [
     [(4, 2000, 99)],
     [(5, 3000, 98), (6, 15_000, 103)],
     [(7, 3500, 97)],
-    [(8, 500, 1)],
+    [*[(8, 500, 1)] * 50, b"junk"],
     [(9, 30_000, 104)],
 ]
 
@@ -62,12 +66,30 @@ def fail_after(monkeypatch, owner, method: str) -> None:
     monkeypatch.setattr(owner, method, failing)
 
 
-def test_late_trades_count_until_their_window_has_been_emitted(spark, tmp_path, run):
-    table = candle_table(spark, tmp_path / "candles")
-    query = candles.start_candle_job(replay_of(spark, LATE_BATCHES).as_batches(), table, run)
-    await_all(query)
+def test_late_trades_count_until_their_window_has_been_emitted_and_are_then_reported(spark, tmp_path, run):
+    table, audit = candle_table(spark, tmp_path / "candles"), ParquetTable(spark, tmp_path / "audit", CANDLE_AUDIT)
+    messages = replay_of(spark, LATE_BATCHES).as_batches(then_empty=True)
+    with setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "3"):
+        crashes(start_audited_candle_job(messages, CrashAfterWrite(table), audit, run))
+        await_all(start_audited_candle_job(messages, table, audit, run))
     assert bars(table.read()) == [(0, 100, 101, 97, 101, 5), (10_000, *[102] * 4, 1), (15_000, *[103] * 4, 1)]
-    assert {batch: count for batch, count in report_late_drops(query).items() if count} == {5: 1}
+    assert tuples(audit.read(), *CANDLE_BATCH.names) == [
+        *[(batch, count, 0, 0, 0, "no data") for batch, count in enumerate([2, 1, 1, 2])],
+        (4, 1, 0, 1, 5, "written"),
+        (5, 51, 50, 0, 0, "no data"),
+        (6, 1, 0, 0, 0, "no data"),
+        (7, 0, 0, 2, 2, "written"),
+    ]
+
+
+def test_jobs_keep_their_own_pace_when_run_continuously(spark, tmp_path, run, monkeypatch):
+    triggers = []
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda writer, **pace: triggers.append(pace) or writer)
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer, **options: None)
+    messages, table = FileLog(spark, tmp_path / "log").subscribe(run.checkpoint), trade_table(spark, tmp_path / "table")
+    for start_job in (start_clean_job, candles.start_candle_job, ticker.start_ticker_job):
+        start_job(messages, table, run._replace(continuous=True))
+    assert triggers == [{"processingTime": f"{seconds} seconds"} for seconds in (0, 5, 2)]
 
 
 def test_candle_job_keeps_open_windows_through_a_crash_after_a_write(spark, tmp_path, run):
@@ -153,13 +175,22 @@ def test_a_future_trade_closes_no_window(spark, tmp_path, run):
 
 def test_forming_candles_take_any_late_trade_and_count_a_replay_once(spark, tmp_path, run, monkeypatch):
     messages = replay_of(spark, [[(2, 2000, 5), (3, 5 * HOUR_MS, 6)], [(1, 1000, 4)]]).as_batches()
-    table = candles.forming_candle_table(spark, tmp_path / "forming")
+    table = forming.forming_candle_table(spark, tmp_path / "forming")
     with monkeypatch.context() as patch:
-        fail_after(patch, table, "_publish")
-        crashes(candles.start_forming_candle_job(messages, table, run))
-    assert bars(table.read()) == [(0, 5, 5, 5, 5, 1)]
-    await_all(candles.start_forming_candle_job(messages, table, run))
-    assert bars(table.read()) == [(0, 4, 5, 4, 5, 2), (5 * HOUR_MS, 6, 6, 6, 6, 1)]
+        fail_after(patch, table, "append")
+        crashes(forming.start_forming_candle_job(messages, table, run))
+    assert bars(forming.forming_candles(table, ["2024-01-01T00"])) == [(0, 5, 5, 5, 5, 1)]
+    await_all(forming.start_forming_candle_job(messages, table, run))
+    assert bars(forming.forming_candles(table)) == [(0, 4, 5, 4, 5, 2), (5 * HOUR_MS, 6, 6, 6, 6, 1)]
+    assert table.read().count() == 3
+
+
+def test_forming_candles_are_compacted_once_their_hour_is_quiet(spark, tmp_path, run):
+    batches = [[(n, n, n)] for n in (1, 2)] + [[(n, HOUR_MS, n)] for n in (3, 4, 5)]
+    messages, table = replay_of(spark, batches).as_batches(), forming.forming_candle_table(spark, tmp_path / "forming")
+    await_all(forming.start_forming_candle_job(messages, table, run, compaction_batches=2))
+    assert tuples(table.read(), "window_start", "trade_count") == [(0, 2)] + [(HOUR_MS, 1)] * 3
+    assert bars(forming.forming_candles(table)) == [(0, 1, 2, 1, 2, 2), (HOUR_MS, 3, 5, 3, 5, 3)]
 
 
 def test_ticker_ignores_an_older_trade_after_a_crash(spark, tmp_path, run, monkeypatch):
@@ -172,13 +203,44 @@ def test_ticker_ignores_an_older_trade_after_a_crash(spark, tmp_path, run, monke
     assert tuples(table.read()) == [("A", 2, 5, 2000), ("B", 1, 9, 0)]
 
 
+def jump_tables(spark, tmp_path) -> tuple[ParquetTable, ParquetTable]:
+    alerts = ParquetTable(spark, tmp_path / "alerts", ticker.PRICE_JUMP)
+    return alerts, ParquetTable(spark, tmp_path / "too-old", ticker.PRICED_TRADE)
+
+
 def test_price_jumps_are_found_across_batches_and_restarts_but_only_once(spark, tmp_path, run):
     first = [(1, 0, 100), (2, 1, 101), (3, 2, 110)]
     messages = replay_of(spark, [first, [*first, (4, 3, 100)], [(5, 4, 99)]]).as_batches()
-    alerts = ParquetTable(spark, tmp_path / "alerts", ticker.PRICE_JUMP)
-    crashes(ticker.start_price_jump_job(messages, CrashAfterWrite(alerts), run))
-    await_all(ticker.start_price_jump_job(messages, alerts, run))
+    alerts, too_old = jump_tables(spark, tmp_path)
+    crashes(ticker.start_price_jump_job(messages, CrashAfterWrite(alerts), too_old, run))
+    await_all(ticker.start_price_jump_job(messages, alerts, too_old, run))
     assert tuples(alerts.read(), "trade_id", "previous_price", "direction") == [(3, 101, "up"), (4, 110, "down")]
+    assert too_old.read().isEmpty()
+
+
+def test_a_late_trade_raises_its_alerts_or_is_set_aside(spark, tmp_path, run):
+    in_time = [(1, 0, 100), (3, 2000, 100), (4, 100_000, 100), (6, 102_000, 100)]
+    messages = replay_of(spark, [in_time, [(2, 1000, 150), (5, 101_000, 150)]]).as_batches()
+    alerts, too_old = jump_tables(spark, tmp_path)
+    await_all(ticker.start_price_jump_job(messages, alerts, too_old, run))
+    assert tuples(alerts.read(), "trade_id", "previous_price", "direction") == [(5, 100, "up"), (6, 150, "down")]
+    assert tuples(too_old.read(), "trade_id") == [(2,)]
+
+
+def test_a_silence_is_reported_once_across_batches_and_restarts_unless_the_whole_market_is_silent(spark, tmp_path, run):
+    def busy(symbol, start, count=10):
+        return [(n, start + 1000 * n, 5, 1, symbol) for n in range(count)]
+
+    # A falls silent while C trades. B was not busy enough, and nothing trades after D.
+    first = [*busy("A", 0)[:5], *busy("B", 0, 9)]
+    later = [[*busy("A", 0)[5:], *busy("C", 40_000, 1)], busy("D", 80_000), busy("C", 900_000, 1)]
+    messages = replay_of(spark, [first, *later]).as_batches()
+    alerts = ParquetTable(spark, tmp_path / "alerts", silence.SILENCE)
+    crashes(silence.start_silence_job(messages, CrashAfterWrite(alerts), run))
+    query = silence.start_silence_job(messages, alerts, run)
+    await_all(query)
+    assert tuples(alerts.read()) == [("A", 10_000, 9000, 10)]
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
 def test_a_late_trade_joins_two_bursts(spark, tmp_path, run):
@@ -208,6 +270,14 @@ def test_publications_match_across_batches_and_then_leave_the_state(spark, tmp_p
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * 3 + 5
 
 
+def test_copies_of_one_trade_are_matched_by_several_tasks(spark, tmp_path):
+    frame = {"frame_id": 1, "received_at": at(0), "value": '{"s":"A","t":1}'}
+    write_tables(tmp_path, feed_frames=[frame], trade_log=message_rows([payload(1, 0, 5)] * 5000))
+    with setting(spark, "spark.sql.shuffle.partitions", "8"):
+        matches = stream_publish_delay(spark, str(tmp_path))
+    assert matches.count() == 5000 and len(matches.inputFiles()) > 2
+
+
 def test_live_consumers_catch_up_with_the_log(spark, data_root):
     samples = stream_live_freshness(spark, str(data_root / "sf0.01"), deliveries=2).collect()
     last = {row.table_name: row for row in samples if row.sample_no == 3}

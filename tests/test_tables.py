@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.rows import DAY_MS, START, trade, trades_of, tuples
-from tickbars.sources import tables
+from tickbars.analytics.health import log_partition_health
+from tickbars.schemas import LOG_POSITION, TRADE
 from tickbars.sources.catalog import create_serving_tables
-from tickbars.sources.location import Location
-from tickbars.sources.log import KafkaLog, from_kafka_records
-from tickbars.sources.tables import trade_table
+from tickbars.sources.log import FileLog, KafkaLog, from_kafka_records
+from tickbars.sources.tables import REPLACED, ParquetTable, trade_table
 from tickbars.workspace import SHARED_FOLDER, new_folder
 
 THREE_DAYS = [trade(day, day * DAY_MS, 1) for day in range(3)]
@@ -28,20 +28,32 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_a_load_that_stopped_halfway_is_finished_not_repeated(spark, tmp_path, monkeypatch):
-    table, move = trade_table(spark, tmp_path / "trades"), Location.move_to
+def plain_ids(spark, table) -> list[int]:
+    """What a reader sees that knows nothing of the library."""
+    return ids(spark.read.parquet(table.folder.path))
 
-    def fail_on_the_second_day(source, target):
-        if "2024-01-02" in target.path:
-            raise OSError("made-up failure")
-        move(source, target)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Location, "move_to", fail_on_the_second_day)
+def test_a_load_that_stopped_halfway_is_finished_not_repeated(spark, tmp_path):
+    table = trade_table(spark, tmp_path / "trades")
+    table.append(trades_of(spark, THREE_DAYS[:1]), "load")
+    for _ in range(2):
         table.append(trades_of(spark, THREE_DAYS), "load")
-    assert ids(table.read()) == [0]
-    assert not table.append(trades_of(spark, THREE_DAYS), "load")
-    assert ids(table.read()) == [0, 1, 2]
+        assert ids(table.read()) == [0, 1, 2]
+
+
+def test_a_load_is_not_repeated_after_another_job_has_rewritten_it(spark, tmp_path):
+    table, upkeep = trade_table(spark, tmp_path / "trades"), trade_table(spark, tmp_path / "trades")
+    table.append(trades_of(spark, THREE_DAYS), "load")
+    upkeep.rewrite(["2024-01-01"], lambda stored: stored)
+    table.append(trades_of(spark, THREE_DAYS), "load")
+    assert plain_ids(spark, table) == [0, 1, 2]
+
+
+def test_empty_batches_leave_nothing_behind(spark, tmp_path):
+    for table in (trade_table(spark, tmp_path / "trades"), ParquetTable(spark, tmp_path / "flat", TRADE)):
+        for number in range(3):
+            table.append(trades_of(spark, []), f"batch-{number}")
+        assert not [path for path in Path(table.folder.path).iterdir() if "_SUCCESS" not in path.name]
 
 
 def test_a_wrong_path_is_not_taken_for_an_empty_table(spark, tmp_path):
@@ -53,36 +65,42 @@ def test_a_wrong_path_is_not_taken_for_an_empty_table(spark, tmp_path):
 
 
 def test_an_appended_table_is_plain_parquet(spark, table):
-    assert ids(spark.read.parquet(table.folder.path)) == [0, 1, 2]
+    assert plain_ids(spark, table) == [0, 1, 2]
 
 
-def test_replacing_touches_only_the_named_days_and_deletes_nothing(spark, table):
-    earlier_reader, files = table.read(), set(Path(table.folder.path).rglob("*.parquet"))
-    table.replace(trades_of(spark, [trade(9, 0, 1)]), ["2024-01-02"])
-    assert ids(table.read()) == [2, 9]
-    assert ids(earlier_reader) == [0, 1, 2] and all(file.exists() for file in files)
-    assert ids(spark.read.option("basePath", table.folder.path).parquet(*table.superseded())) == [0, 1]
+def test_replacing_touches_only_the_named_days_and_deletes_nothing_of_other_runs(spark, table):
+    trade_table(spark, table.folder.path).replace(trades_of(spark, [trade(9, 0, 1)]), ["2024-01-02"])
+    assert ids(table.read()) == plain_ids(spark, table) == [2, 9]
+    assert ids(spark.read.parquet(f"{table.folder.path}/{REPLACED}/*/old", recursiveFileLookup=True)) == [0, 1]
 
 
-def test_a_long_running_job_clears_only_revisions_that_it_made(spark, table, monkeypatch):
-    for price, grace_seconds in enumerate([0, 0, 0, 60]):
-        monkeypatch.setattr(tables, "READER_GRACE_SECONDS", grace_seconds)
-        table.upsert(trades_of(spark, [trade(0, 0, price)]), ["trade_time"])
-    assert [Path(folder).name for folder in table.superseded()] == ["revision=0", "revision=3"]
+def test_a_long_running_job_clears_only_loads_that_it_made(spark, table):
+    job = trade_table(spark, table.folder.path)
+    for price in range(4):
+        job.upsert(trades_of(spark, [trade(0, 0, price)]), ["trade_time"])
+    assert len((table.folder / REPLACED).listing()) == 1
     assert tuples(table.read(), "trade_id", "price") == [(0, 3), (1, 1), (2, 1)]
 
 
-def test_a_rewrite_gives_way_to_rows_that_arrived_meanwhile(spark, table, monkeypatch):
-    stage = table._stage
-
-    def stage_while_another_job_appends(*arguments):
+def test_rows_that_arrive_during_a_rewrite_are_kept(spark, table):
+    def drop_all_while_another_job_appends(stored):
         trade_table(spark, table.folder.path).append(trades_of(spark, [trade(7, 0, 1)]))
-        return stage(*arguments)
+        return stored.limit(0)
+
+    table.rewrite(["2024-01-01"], drop_all_while_another_job_appends)
+    assert plain_ids(spark, table) == [1, 2, 7]
+
 
-    monkeypatch.setattr(table, "_stage", stage_while_another_job_appends)
-    with pytest.raises(RuntimeError, match="another job wrote"):
-        table.upsert(trades_of(spark, [trade(8, 1, 1)]), ["trade_time"])
-    assert ids(table.read()) == [0, 1, 2, 7]
+def test_log_offsets_have_no_gaps_over_loads_replays_and_restarts_unless_messages_are_lost(spark, tmp_path):
+    messages = spark.range(5, numPartitions=2).selectExpr("binary(string(id)) AS value")
+    for loads in ("ab", "bcd"):
+        log = FileLog(spark, tmp_path / "log")
+        for load_id in loads:
+            log.append(messages, load_id)
+    assert tuples(log.read(), *LOG_POSITION.names) == [(0, n) for n in range(8)] + [(1, n) for n in range(12)]
+    for lost, missing in (("false", [0, 0]), ("log_partition = 1 AND log_offset IN (3, 4, 9)", [0, 3])):
+        health = log_partition_health(log.read().where(f"NOT ({lost})"))
+        assert tuples(health.groupBy("log_partition").sum("missing_offsets")) == list(enumerate(missing))
 
 
 def test_newest_rows_are_read_from_the_last_days_only(table):
@@ -116,7 +134,8 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(new_folder(spark, "test")).parent == Path(spark.conf.get(SHARED_FOLDER))
 
 
-def test_a_cluster_gets_no_machine_local_scratch_space():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_machine_local_scratch_space(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "test")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.amounts import differs_by_more, exact_sum, total, with_headroom
 from tickbars.functions.times import MINUTE, floor_time
-from tickbars.operators.ordered import BLOCK, Series, before, max_block_rows, so_far, with_time_frames
+from tickbars.operators.ordered import BLOCK, Series, before, so_far, with_time_frames
 from tickbars.operators.quantiles import banded_percentile
 from tickbars.operators.trades import TRADE_ORDER, last_trade, with_positive_amounts, with_positive_price
 from tickbars.schemas import TOTAL
@@ -18,16 +18,19 @@ MARKOUT_SECONDS = (5, 60)
 LISTED_TRADE = ("symbol", "trade_id", "trade_time", "price", "quantity")
 
 
-def price_jumps(trades: DataFrame, fraction: Decimal = JUMP_FRACTION) -> DataFrame:
-    """The trades whose price is more than ``fraction`` from that of the symbol's previous trade."""
-    paired = Series.of_events(with_positive_price(trades), TRADE_ORDER).with_previous("price").rows
+def with_jumps(trades: DataFrame, fraction: Decimal = JUMP_FRACTION) -> DataFrame:
+    """Add the ``previous_price`` of each trade and, if its own is more than ``fraction`` away, the ``direction``."""
     direction = F.when(F.col("price") > F.col("previous_price"), "up").otherwise("down")
-    return paired.where(differs_by_more("price", "previous_price", fraction)).select(
-        "symbol", "trade_id", "trade_time", "price", "previous_price", direction.alias("direction")
-    )
+    paired = Series.of_events(trades, TRADE_ORDER).with_previous("price").rows.drop(BLOCK)
+    return paired.withColumn("direction", F.when(differs_by_more("price", "previous_price", fraction), direction))
+
+
+def price_jumps(trades: DataFrame, fraction: Decimal = JUMP_FRACTION) -> DataFrame:
+    """The stored trades whose price is more than ``fraction`` from that of the symbol's previous trade."""
+    return with_jumps(with_positive_price(trades), fraction).dropna(subset="direction")
 
 
-def _tick(price: Column, previous: Column) -> Column:
+def tick(price: Column, previous: Column) -> Column:
     """1 for a rise, -1 for a fall, otherwise null."""
     return F.when(price > previous, 1).when(price < previous, -1)
 
@@ -38,7 +41,7 @@ def _volume_by_side(trades: DataFrame) -> Series:
     in_order, price = series.within_block, F.col("price")
     sided = series.rows.withColumns(
         {"previous": F.lag(price).over(in_order), "is_last": F.lead(F.lit(False), 1, True).over(in_order)}
-    ).withColumn("side", F.last(_tick(price, F.col("previous")), ignorenulls=True).over(so_far(in_order)))
+    ).withColumn("side", F.last(tick(price, F.col("previous")), ignorenulls=True).over(so_far(in_order)))
     pieces = sided.groupBy(*series.block_keys, floor_time("trade_time", MINUTE).alias("minute_start"), "side").agg(
         with_headroom(total("quantity")).alias("volume"),
         F.max(F.when(F.isnull("previous"), price)).alias("first_price"),
@@ -65,7 +68,7 @@ def _block_openings(pieces: Series) -> DataFrame:
     inherited = F.last(F.coalesce("last_side", "tick"), ignorenulls=True).over(before(blocks))
     net = exact_sum("net", _net("opening_volume", "opening_side"))
     return (
-        summaries.withColumn("tick", _tick(F.col("first_price"), F.lag("last_price").over(blocks)))
+        summaries.withColumn("tick", tick(F.col("first_price"), F.lag("last_price").over(blocks)))
         .withColumn("opening_side", F.coalesce("tick", inherited))
         .select(*pieces.block_keys, "opening_side", F.sum(net).over(before(blocks)).alias("earlier"))
     )
@@ -97,25 +100,17 @@ def large_trades(trades: DataFrame, percent: int = 99) -> DataFrame:
 def trade_markouts(trades: DataFrame, horizons: tuple[int, ...] = MARKOUT_SECONDS) -> DataFrame:
     """Every trade with ``price_after_<n>s``, the symbol's last price at or before n seconds later.
 
-    If some stretch holds too many trades for one task, the look-ahead runs on one row per instant instead
-    and is joined back, which adaptive execution can split.
+    The look-ahead runs on one row per instant, so the clock bounds what one task has to put in order. It is
+    joined back to the trades, which adaptive execution can split.
     """
     usable, reach = with_positive_amounts(trades), max(horizons)
     names = {f"price_after_{seconds}s": seconds for seconds in horizons}
-    block_seconds = 10 * reach
-
-    def look_ahead(rows: DataFrame) -> DataFrame:
-        return with_time_frames(
-            rows,
-            "trade_time",
-            lambda until: {name: last_trade().over(until(seconds))["price"] for name, seconds in names.items()},
-            ahead=reach,
-            block_seconds=block_seconds,
-        )
-
-    sizes = usable.groupBy("symbol", floor_time("trade_time", block_seconds)).count()
-    if sizes.where(F.col("count") > max_block_rows(usable)).isEmpty():
-        return look_ahead(usable).select(*LISTED_TRADE, *names)
-    instants = usable.groupBy("symbol", "trade_time").agg(last_trade().alias("last")).select("symbol", "last.*")
-    marks = look_ahead(instants).select("symbol", "trade_time", *names)
+    instants = usable.groupBy("symbol", "trade_time").agg(last_trade()["price"].alias("last_price"))
+    marks = with_time_frames(
+        instants,
+        "trade_time",
+        lambda until: {name: F.last("last_price").over(until(seconds)) for name, seconds in names.items()},
+        ahead=reach,
+        block_seconds=10 * reach,
+    )
     return usable.join(marks, ["symbol", "trade_time"]).select(*LISTED_TRADE, *names)

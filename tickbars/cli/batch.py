@@ -1,26 +1,40 @@
 """Commands that serve, maintain and analyse stored data."""
 
 import inspect
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import islice
 
-from tickbars.cli.options import Context
+from pyspark.sql import DataFrame
+
+from tickbars.analytics.backtest import FEE, LOOKBACKS, breakout_backtest
+from tickbars.cli.options import FEED_READERS, Context
 from tickbars.functions.times import HOUR
 from tickbars.maintenance import candles as candle_upkeep
 from tickbars.maintenance import trades as trade_upkeep
+from tickbars.maintenance.recovery import recover_wrapped_trades
 from tickbars.operators.candles import CANDLE_SECONDS, DELAY_SECONDS
 from tickbars.operators.messages import encode_trades
-from tickbars.operators.serving import CANDLE_ROWS, TRADE_ROWS, dashboard_panels, stack_panels
+from tickbars.operators.serving import CANDLE_ROWS, REFRESH_SECONDS, TRADE_ROWS, dashboard_panels, stack_panels
 from tickbars.operators.trades import with_amounts
 from tickbars.plans import all_queries
-from tickbars.schemas import CANDLE, TRADE
+from tickbars.schemas import CANDLE, REJECTED_FRAME, TRADE
 from tickbars.sources.catalog import create_serving_tables, describe_tables
 from tickbars.sources.log import FileLog
-from tickbars.sources.tables import PartitionedTable, trade_table
-from tickbars.streaming.freshness import sample_freshness
+from tickbars.sources.tables import small_table, trade_table
+from tickbars.streaming import dashboard
+from tickbars.streaming import freshness as lag
 
 SHOWN_ROWS = 50
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
 def snapshot(
     app: Context,
     trades: str,
@@ -41,10 +55,32 @@ def snapshot(
         rows.orderBy("row_no").show(max(trade_rows, candle_rows), truncate=False)
 
 
+def refresh(
+    app: Context,
+    trades: str,
+    candles: str,
+    output: str,
+    trade_rows: int = TRADE_ROWS,
+    candle_rows: int = CANDLE_ROWS,
+    every: float = REFRESH_SECONDS,
+    times: int | None = None,
+) -> None:
+    """Keep a table of the dashboard's panels current while the trade and candle tables grow."""
+    tables = app.table(trades, TRADE), app.table(candles, CANDLE), dashboard.panel_table(app.spark, output)
+    for panels in islice(dashboard.refreshes(*tables, trade_rows, candle_rows, every), times):
+        print(*panels.where("panel = 'ticker'").select("time_text", "price_text").first())
+
+
 def freshness(app: Context, log: str, trades: str, candles: str) -> None:
     """Print how far two tables in folders trail a log in a folder."""
-    tables = app.rewritable(trades, TRADE), app.rewritable(candles, CANDLE)
-    sample_freshness(FileLog(app.spark, log), *tables).show(truncate=False)
+    tables = app.daily(trades, TRADE), app.daily(candles, CANDLE)
+    lag.sample_freshness(FileLog(app.spark, log), *tables).show(truncate=False)
+
+
+def backlog(app: Context, log: str, trades: str, candles: str, output: str | None = None) -> None:
+    """Report per symbol how far any trade and candle table lag behind any log, in time and in trades."""
+    stored = app.table(trades, TRADE).read(), app.table(candles, CANDLE).read()
+    _deliver(lag.backlog(app.log(log).read(), *stored), output)
 
 
 def create_tables(app: Context, database: str, location: str) -> None:
@@ -53,21 +89,30 @@ def create_tables(app: Context, database: str, location: str) -> None:
 
 
 def backfill(
-    app: Context, trades: str, candles: str, start: datetime, end: datetime, seconds: int = CANDLE_SECONDS
+    app: Context,
+    trades: str,
+    candles: str,
+    start: datetime,
+    end: datetime,
+    seconds: int = CANDLE_SECONDS,
+    run_time: datetime | None = None,
 ) -> None:
     """Rebuild a range of the candle table from stored trades."""
-    source = app.table(trades, TRADE)
-    if isinstance(source, PartitionedTable):
-        stored = source.read(source.days_between(*candle_upkeep.whole_windows(start, end, seconds)))
-    else:
-        stored = source.read()
-    candle_upkeep.backfill(stored, app.rewritable(candles, CANDLE), start, end, seconds)
+    candle_upkeep.backfill(app.table(trades, TRADE), app.rewritable(candles, CANDLE), start, end, seconds, run_time)
 
 
-def repair(app: Context, trades: str, candles: str, seconds: int = CANDLE_SECONDS, delay: int = DELAY_SECONDS) -> None:
+def repair(
+    app: Context,
+    trades: str,
+    candles: str,
+    seconds: int = CANDLE_SECONDS,
+    delay: int = DELAY_SECONDS,
+    since: datetime | None = None,
+    run_time: datetime | None = None,
+) -> None:
     """Rebuild just the candles that late trades touched."""
-    stored, table = app.table(trades, TRADE).read(), app.rewritable(candles, CANDLE)
-    print(f"repaired {candle_upkeep.repair_late_candles(stored, table, seconds, delay).count()} candles")
+    tables = app.table(trades, TRADE), app.rewritable(candles, CANDLE)
+    print(f"repaired {candle_upkeep.repair_late_candles(*tables, seconds, delay, since, run_time).count()} candles")
 
 
 def rollups(app: Context, candles: str, output: str) -> None:
@@ -77,7 +122,7 @@ def rollups(app: Context, candles: str, output: str) -> None:
 
 def merge(app: Context, log: str, trades: str) -> None:
     """Upsert the whole log into the trade table."""
-    trade_upkeep.merge_log(app.log(log).read(), app.rewritable(trades, TRADE)).groupBy("outcome").count().show()
+    trade_upkeep.merge_log(app.log(log).read(), app.daily(trades, TRADE)).groupBy("outcome").count().show()
 
 
 def dedupe(app: Context, trades: str, output: str) -> None:
@@ -93,7 +138,7 @@ def archive(app: Context, trades: str, output: str) -> None:
 def expire(app: Context, trades: str, output: str, keep_hours: int = 24) -> None:
     """Replace old trades with one-minute candles."""
     bars = trade_upkeep.expired_bar_table(app.spark, output)
-    trade_upkeep.expire(app.rewritable(trades, TRADE), bars, keep_hours * HOUR)
+    trade_upkeep.expire(app.daily(trades, TRADE), bars, keep_hours * HOUR)
 
 
 def republish(app: Context, trades: str, log: str) -> None:
@@ -101,6 +146,20 @@ def republish(app: Context, trades: str, log: str) -> None:
     app.log(log).append(encode_trades(with_amounts(app.table(trades, TRADE).read())))
 
 
+def recover(app: Context, feed: str, log: str, quarantine: str, feed_format: str = "text") -> None:
+    """Publish the trades that arrived only inside rejected frames, and list the frames that wrap none."""
+    frames = FEED_READERS[feed_format](app.spark, feed, streaming=False)
+    recovered = recover_wrapped_trades(frames, app.log(log), small_table(app.spark, quarantine, REJECTED_FRAME))
+    print(f"recovered {recovered.count()} trades")
+
+
+def backtest(
+    app: Context, candles: str, lookbacks: Sequence[int] = LOOKBACKS, fee: float = FEE, output: str | None = None
+) -> None:
+    """Backtest a breakout rule on every symbol of the candle table."""
+    _deliver(breakout_backtest(app.table(candles, CANDLE).read(), lookbacks, fee), output)
+
+
 def list_queries(app: Context) -> None:
     """List the ready-made queries."""
     for name, function in sorted(all_queries().items()):
@@ -112,16 +171,14 @@ def query(app: Context, name: str, data: str, output: str | None = None) -> None
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"no query is called {name}; see list-queries")
-    rows = queries[name](app.spark, data)
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(SHOWN_ROWS, truncate=False)
+    _deliver(queries[name](app.spark, data), output)
 
 
 COMMANDS = (
     snapshot,
+    refresh,
     freshness,
+    backlog,
     create_tables,
     backfill,
     repair,
@@ -131,6 +188,8 @@ COMMANDS = (
     archive,
     expire,
     republish,
+    recover,
+    backtest,
     list_queries,
     query,
 )

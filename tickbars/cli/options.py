@@ -11,14 +11,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickbars.functions.times import date_of
 from tickbars.session import build_session
 from tickbars.sources import feed
 from tickbars.sources.catalog import CatalogTable
 from tickbars.sources.jdbc import Database, JdbcTable
 from tickbars.sources.location import Location
 from tickbars.sources.log import START_POSITIONS, FileLog, KafkaLog, TradeLog
-from tickbars.sources.tables import ParquetTable, PartitionedTable
+from tickbars.sources.tables import DailyTable, ParquetTable
 from tickbars.streaming.runner import Run
 
 FEED_READERS = {"text": feed.text_frames, "parquet": feed.parquet_frames}
@@ -53,12 +52,19 @@ OPTIONS = {
     "bars": {"help": f"bar table: {_TABLE}"},
     "output": {"help": "folder for the result"},
     "quarantine": {"help": "folder for the rows that are set aside"},
-    "audit": {"help": "folder for one row per batch and sink"},
+    "audit": {"help": "folder for a record of every batch"},
     "seconds": {"type": positive, "help": f"window width {_DEFAULT}"},
     "slide": {"type": positive, "help": f"seconds from one window to the next {_DEFAULT}"},
     "delay": {"type": int, "help": f"seconds to wait for late trades {_DEFAULT}"},
     "start": {"type": utc_time, "help": "start of the range, in UTC"},
     "end": {"type": utc_time, "help": "end of the range, excluded"},
+    "since": {"type": utc_time, "help": "look only for late trades that were stored from this time on"},
+    "run_time": {"type": utc_time, "help": "processing time of the new candles, in place of the current time"},
+    "every": {"type": float, "help": f"seconds from one refresh to the next {_DEFAULT}"},
+    "times": {"type": positive, "help": "stop after so many refreshes"},
+    "salts": {"type": positive, "help": f"keys over which copies of one trade are spread {_DEFAULT}"},
+    "lookbacks": {"type": positive, "nargs": "+", "help": f"candles that a close must break out of {_DEFAULT}"},
+    "fee": {"type": float, "help": f"fraction of equity that an order costs {_DEFAULT}"},
     "keep_hours": {"type": positive, "help": f"how much trade history to keep {_DEFAULT}"},
     "trade_rows": {"type": positive, "help": f"newest trades to show {_DEFAULT}"},
     "candle_rows": {"type": positive, "help": f"newest candles to show {_DEFAULT}"},
@@ -111,7 +117,7 @@ class Context:
         return self.log(address).subscribe(self.shared.checkpoint, self.shared.start_at)
 
     def table(self, address: str, schema: StructType) -> ParquetTable | JdbcTable:
-        """The table at an address. A new folder is partitioned by date; one of plain Parquet files stays flat."""
+        """The table at an address. A new folder is partitioned by date; one of loose Parquet files is read-only."""
         kind, _, name = address.partition(":")
         time_column = "window_start" if "window_start" in schema.names else "trade_time"
         if kind == "jdbc":
@@ -122,15 +128,19 @@ class Context:
             return CatalogTable(self.spark, database, location, name, schema)
         if any(name.endswith(".parquet") for name in Location(self.spark, address).listing()):
             return ParquetTable(self.spark, address, schema)
-        return PartitionedTable(self.spark, address, schema, date_of(time_column))
+        return DailyTable(self.spark, address, schema, time_column)
 
-    def rewritable(self, address: str, schema: StructType) -> PartitionedTable:
-        """A table in which rows can be replaced."""
+    def daily(self, address: str, schema: StructType) -> DailyTable:
+        """A table whose days can be read and rewritten one by one."""
         table = self.table(address, schema)
-        if not isinstance(table, PartitionedTable):
-            raise SystemExit(f"{address} is append-only: this command needs a folder partitioned by date")
+        if not isinstance(table, DailyTable):
+            raise SystemExit(f"this command needs a folder partitioned by date, which {address} is not")
         return table
 
+    def rewritable(self, address: str, schema: StructType) -> DailyTable | JdbcTable:
+        """A table in which rows can be replaced."""
+        return self.table(address, schema) if address.startswith("jdbc:") else self.daily(address, schema)
+
     def _database(self) -> Database:
         if self.shared.jdbc_config is None:
             raise SystemExit("a jdbc: table needs --jdbc-config")

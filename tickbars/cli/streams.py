@@ -6,13 +6,16 @@ from tickbars.operators.candles import CANDLE_SECONDS, DELAY_SECONDS
 from tickbars.schemas import CANDLE, MESSAGE, PRICE_BAR, REJECTED_FRAME, TRADE
 from tickbars.sources.tables import ParquetTable
 from tickbars.streaming import candles as jobs
+from tickbars.streaming.audit import CANDLE_AUDIT, start_audited_candle_job
 from tickbars.streaming.bursts import BURST, start_burst_job
 from tickbars.streaming.clean import BATCH_AUDIT, start_clean_job
-from tickbars.streaming.delivery import PUBLICATION, start_publish_delay_job
+from tickbars.streaming.delivery import PUBLICATION, SALTS, start_publish_delay_job
+from tickbars.streaming.forming import forming_candle_table, start_forming_candle_job
 from tickbars.streaming.ingest import start_ingest_job
 from tickbars.streaming.runner import await_all
+from tickbars.streaming.silence import SILENCE, start_silence_job
 from tickbars.streaming.system import run_system
-from tickbars.streaming.ticker import PRICE_JUMP, start_price_jump_job, start_ticker_job, ticker_table
+from tickbars.streaming.ticker import PRICE_JUMP, PRICED_TRADE, start_price_jump_job, start_ticker_job, ticker_table
 
 
 def run_all(
@@ -44,10 +47,16 @@ def candles(
     seconds: int = CANDLE_SECONDS,
     delay: int = DELAY_SECONDS,
     quarantine: str | None = None,
+    audit: str | None = None,
 ) -> None:
-    """Append final candles to the candle table. With a quarantine, future-dated trades are set aside."""
+    """Append final candles to the candle table; can either audit its batches or set future-dated trades aside."""
+    if audit and quarantine:
+        raise SystemExit("--audit and --quarantine cannot be combined")
     messages, table = app.messages(log), app.table(candles, CANDLE)
-    if quarantine:
+    if audit:
+        batches = ParquetTable(app.spark, audit, CANDLE_AUDIT)
+        await_all(start_audited_candle_job(messages, table, batches, app.run, seconds, delay))
+    elif quarantine:
         future = ParquetTable(app.spark, quarantine, jobs.FUTURE_TRADE)
         await_all(*jobs.start_guarded_candle_job(messages, table, future, app.run, seconds, delay))
     else:
@@ -82,8 +91,8 @@ def sliding_candles(
 
 def forming_candles(app: Context, log: str, output: str, seconds: int = CANDLE_SECONDS) -> None:
     """Keep a table of all candles up to date, unfinished ones and late corrections included."""
-    table = jobs.forming_candle_table(app.spark, output)
-    await_all(jobs.start_forming_candle_job(app.messages(log), table, app.run, seconds))
+    table = forming_candle_table(app.spark, output)
+    await_all(start_forming_candle_job(app.messages(log), table, app.run, seconds))
 
 
 def ticker(app: Context, log: str, output: str) -> None:
@@ -91,9 +100,16 @@ def ticker(app: Context, log: str, output: str) -> None:
     await_all(start_ticker_job(app.messages(log), ticker_table(app.spark, output), app.run))
 
 
-def price_jumps(app: Context, log: str, output: str) -> None:
-    """Append an alert for each sudden price change between two trades."""
-    await_all(start_price_jump_job(app.messages(log), ParquetTable(app.spark, output, PRICE_JUMP), app.run))
+def price_jumps(app: Context, log: str, output: str, quarantine: str) -> None:
+    """Append an alert for each sudden price change between two trades; set aside those too late to compare."""
+    tables = ParquetTable(app.spark, output, PRICE_JUMP), ParquetTable(app.spark, quarantine, PRICED_TRADE)
+    await_all(start_price_jump_job(app.messages(log), *tables, app.run))
+
+
+def silences(app: Context, log: str, output: str, delay: int = DELAY_SECONDS) -> None:
+    """Append an alert for each busy symbol that stops trading while others go on."""
+    alerts = ParquetTable(app.spark, output, SILENCE)
+    await_all(start_silence_job(app.messages(log), alerts, app.run, delay_seconds=delay))
 
 
 def bursts(app: Context, log: str, output: str, delay: int = DELAY_SECONDS) -> None:
@@ -101,10 +117,12 @@ def bursts(app: Context, log: str, output: str, delay: int = DELAY_SECONDS) -> N
     await_all(start_burst_job(app.messages(log), ParquetTable(app.spark, output, BURST), app.run, delay_seconds=delay))
 
 
-def publish_delay(app: Context, feed: str, log: str, output: str, feed_format: str = "text") -> None:
+def publish_delay(
+    app: Context, feed: str, log: str, output: str, feed_format: str = "text", salts: int = SALTS
+) -> None:
     """Append how long each frame took to reach the log."""
     table = ParquetTable(app.spark, output, PUBLICATION)
-    await_all(start_publish_delay_job(app.frames(feed, feed_format), app.messages(log), table, app.run))
+    await_all(start_publish_delay_job(app.frames(feed, feed_format), app.messages(log), table, app.run, salts=salts))
 
 
 COMMANDS = (
@@ -119,6 +137,7 @@ COMMANDS = (
     forming_candles,
     ticker,
     price_jumps,
+    silences,
     bursts,
     publish_delay,
 )

@@ -1,6 +1,6 @@
 """Arithmetic on zone-less UTC times. No result depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,6 +80,16 @@ def floor_time(time: ColumnOrName, seconds: int) -> Column:
     return time_window(time, seconds).start
 
 
+def in_range(time: ColumnOrName, start: datetime, end: datetime) -> Column:
+    """True from ``start`` up to, but not including, ``end``."""
+    return (as_column(time) >= time_literal(start)) & (as_column(time) < time_literal(end))
+
+
+def days_touched(start: datetime, end: datetime) -> list[str]:
+    """The ISO dates from that of ``start`` to that of ``end``."""
+    return [(start.date() + timedelta(days)).isoformat() for days in range((end.date() - start.date()).days + 1)]
+
+
 def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

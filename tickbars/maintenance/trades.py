@@ -18,14 +18,14 @@ from tickbars.operators.candles import (
 )
 from tickbars.operators.trades import TRADE_KEY, clean_trades, with_amounts, with_times
 from tickbars.schemas import LONG, PARTIAL_CANDLE, TEXT, TRADE, WINDOW, conform, record
-from tickbars.sources.tables import REVISION, PartitionedTable, candle_table
+from tickbars.sources.tables import REWRITE, DailyTable, PartitionedTable, candle_table
 from tickbars.workspace import materialize
 
 ID_STRETCH_BITS = 12
 
 DEDUPED_TRADE = record(TRADE, copies=LONG, conflicting=BooleanType())
 MERGED_TRADE = record(TRADE, outcome=TEXT)
-EXPIRED_BAR = record(PARTIAL_CANDLE, source_revision=LONG)
+EXPIRED_BAR = record(PARTIAL_CANDLE, source_rewrite=TEXT)
 
 
 def first_versions(trades: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def first_versions(trades: DataFrame) -> DataFrame:
 def dedupe(trades: DataFrame, table: PartitionedTable) -> None:
     """Make the :func:`first_versions` of ``trades`` the whole content of ``table``."""
     table.create()
-    table.replace(first_versions(trades), table.partitions())
+    table.replace(first_versions(trades), table.partitions(), table.loads_read_by(trades))
 
 
 def _stored_versions(table: PartitionedTable, changes: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ def merge_log(messages: DataFrame, table: PartitionedTable) -> DataFrame:
     Only days that gain or lose a row are rewritten. A merged trade's ``processed_at`` is its arrival in the
     log, so that merging the same log again changes nothing.
     """
+    table.create()
     key, version = list(TRADE_KEY), F.struct(*ARRIVAL_ORDER, "price", "quantity", "event_time_ms", "trade_time_ms")
     latest = clean_trades(messages).groupBy("trade_id", "symbol").agg(F.max(version).alias("latest"))
     changes = materialize(with_times(latest.select(*key, "latest.*"), F.col("appended_at")).select(TRADE.names))
@@ -81,13 +82,18 @@ def merge_log(messages: DataFrame, table: PartitionedTable) -> DataFrame:
     updated = replaced.select(*key, F.lit("updated").alias("outcome")).distinct()
     merged = changes.join(updated, key, "left").fillna({"outcome": "inserted"})
     days = table.partitions_of(replaced.select("trade_time").union(changes.select("trade_time")))
-    table.replace(table.read(days).join(replaced, key, "left_anti").unionByName(conform(merged, table.schema)), days)
+    added = conform(merged, table.schema)
+    table.rewrite(days, lambda stored: stored.join(replaced, key, "left_anti").unionByName(added))
     return merged
 
 
 def archive(trades: DataFrame, table: PartitionedTable) -> None:
-    """Rewrite the dates that ``trades`` cover as few files, sorted by symbol and time. Other dates stay."""
-    table.replace(table.compacted(trades, "symbol", "trade_time"))
+    """Rewrite the dates that ``trades`` cover as few files, sorted by symbol and time. Other dates stay.
+
+    ``trades`` may be read from ``table`` itself. What is appended to it after they were read then stays too.
+    """
+    table.create()
+    table.replace(table.compacted(trades, "symbol", "trade_time"), loads=table.loads_read_by(trades))
 
 
 def manifest(trades: DataFrame) -> DataFrame:
@@ -107,25 +113,33 @@ def expired_bar_table(spark: SparkSession, path: str) -> PartitionedTable:
     return candle_table(spark, path, EXPIRED_BAR)
 
 
-def expire(trades: PartitionedTable, bars: PartitionedTable, keep_seconds: int = DAY, seconds: int = MINUTE) -> None:
+def expire(trades: DailyTable, bars: PartitionedTable, keep_seconds: int = DAY, seconds: int = MINUTE) -> None:
     """Replace the trades more than ``keep_seconds`` before the newest one's window with candles.
 
-    Candles are written before any trade leaves, keyed by the revision of the day they came from. A run that
-    fails in between finds the same revision again and overwrites its candles. Stragglers that arrive after a
-    finished run are in a new revision, so they add to the candles instead of replacing them.
+    Candles are written before any trade leaves, keyed by the last rewrite of the day they came from. A run that
+    fails in between finds the same one again and overwrites its candles. Stragglers that arrive after a finished
+    run follow a new rewrite, so they add to the candles instead of replacing them.
     """
+    trades.create()
     bars.create()
     newest = trades.read_newest(1).agg(F.max("trade_time")).first()[0]
     if newest is None:
         return
     cutoff = newest - (newest - EPOCH) % timedelta(seconds=seconds) - timedelta(seconds=keep_seconds)
     days = trades.days_between(datetime.min, cutoff)
-    old, expired = trades.read_with_revision(days), F.col("trade_time") < time_literal(cutoff)
-    sourced = with_amounts(old.where(expired)).withColumnRenamed(REVISION, "source_revision")
-    partials = aggregate_windows(sourced, seconds, partial_measures(), keys=("symbol", "source_revision"))
-    bars.upsert(materialize(partials), [*CANDLE_KEY, "source_revision"])
-    shrinking = trades.partitions_of(old.where(expired))
-    trades.replace(trades.read(shrinking).where(~expired), shrinking)
+    expired = F.col("trade_time") < time_literal(cutoff)
+    shrinking = trades.partitions_of(trades.read(days).where(expired))
+    rewrites = [max(trades.loads(day, f"{REWRITE}*"), default=(day, "none")) for day in shrinking]
+    source = F.create_map(*[F.lit(name) for load in rewrites for name in load])[trades.partition]
+
+    def keep_as_candles(stored: DataFrame) -> DataFrame:
+        sourced = with_amounts(stored.where(expired)).withColumn("source_rewrite", source)
+        partials = aggregate_windows(sourced, seconds, partial_measures(), keys=("symbol", "source_rewrite"))
+        bars.upsert(materialize(partials), [*CANDLE_KEY, "source_rewrite"])
+        return stored.where(~expired)
+
+    if shrinking:
+        trades.rewrite(shrinking, keep_as_candles)
 
 
 def expired_candles(bars: PartitionedTable) -> DataFrame:

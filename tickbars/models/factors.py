@@ -1,81 +1,59 @@
 """Common market factors: the leading principal components of all symbols' minute returns.
 
-The covariance matrix is never built. Spark multiplies it with a narrow block of vectors, one pass over
-the returns at a time, and a block Krylov iteration (Rayleigh-Ritz on the current vectors and their
-residuals) turns those products into eigenvectors. With no more symbols than the block is wide, the
-first pass is already exact.
+They come from MLlib's truncated SVD of a distributed matrix with one row per minute. For many symbols it only
+multiplies vectors with that matrix, so no covariance matrix of symbols by symbols is ever built.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.operators.history import minute_returns
 from tickbars.workspace import materialize
 
-BLOCK_WIDTH = 64
-TOLERANCE = 1e-6
-MAX_PASSES = 200
-# The vectors, one row per symbol, are held in the submitting process: about 4 GB at this limit.
-MAX_SYMBOLS = 1_000_000
-
 LOADING = "factor_no int, symbol string, loading double, variance_share double"
 
 
-def _weighted_sum(vector: str, width: int) -> Column:
-    """Aggregate: the sum of an array column, each row scaled by its ``log_return``."""
-    return F.expr(f"array({', '.join(f'sum(log_return * {vector}[{index}])' for index in range(width))})")
-
+def _minute_vectors(returns: DataFrame, width: int) -> DataFrame:
+    """Each minute's ``returns`` as a vector with every symbol at its ``place``, and 0 where it has no return."""
 
-def _gram_product(returns: DataFrame, symbols: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """``X.T @ X @ vectors`` for the minutes-by-symbols matrix ``X``, as two joins with partial sums."""
-    block, width = pa.table({"symbol": symbols, "weights": list(vectors)}), vectors.shape[1]
-    weighted = returns.join(returns.sparkSession.createDataFrame(block), "symbol")
-    scores = weighted.groupBy("minute_start").agg(_weighted_sum("weights", width).alias("scores"))
-    sums = returns.join(scores, "minute_start").groupBy("symbol").agg(_weighted_sum("scores", width).alias("product"))
-    return np.stack(sums.toArrow().sort_by("symbol")["product"].to_numpy())
+    def after_zeros(cell: Column, index: Column) -> Column:
+        gap = cell["place"] - F.coalesce(F.get("cells", index - 1)["place"], F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(0.0), gap), cell["log_return"])
 
+    cells = F.sort_array(F.collect_list(F.struct("place", "log_return"))).alias("cells")
+    rest = F.array_repeat(F.lit(0.0), width - 1 - F.array_max("cells.place"))
+    vector = array_to_vector(F.concat(F.flatten(F.transform("cells", after_zeros)), rest))
+    return materialize(returns.groupBy("minute_start").agg(cells).select(vector.alias("returns")))
 
-def leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` largest eigenvalues and their vectors, of a symmetric matrix known only by ``multiply``."""
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, max(width, count))))[0]
-    images, width = multiply(basis), basis.shape[1]
-    for _ in range(MAX_PASSES):
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        kept = np.argsort(-values)[: 2 * width]
-        values, basis, images = values[kept], basis @ rotation[:, kept], images @ rotation[:, kept]
-        residuals = (images - basis * values)[:, :width]
-        if np.linalg.norm(residuals[:, :count], axis=0).max() <= TOLERANCE * values[0] or len(values) == size:
-            return values[:count], basis[:, :count]
-        directions = np.linalg.qr(np.hstack([basis, residuals]))[0][:, len(values) :]
-        basis, images = np.hstack([basis, directions]), np.hstack([images, multiply(directions)])
-    raise RuntimeError(f"the factors did not converge in {MAX_PASSES} passes")
 
-
-def market_factors(candles: DataFrame, count: int = 3, block_width: int = BLOCK_WIDTH) -> DataFrame:
+def market_factors(candles: DataFrame, count: int = 3) -> DataFrame:
     """Every symbol's ``loading`` on each factor, and the factor's ``variance_share``. A missing return is 0."""
     spark, returns = candles.sparkSession, materialize(minute_returns(candles))
-    minutes, symbol_count = returns.agg(F.countDistinct("minute_start"), F.countDistinct("symbol")).first()
-    if symbol_count > MAX_SYMBOLS:
-        raise ValueError(f"{symbol_count} symbols are more than the supported {MAX_SYMBOLS}")
-    present, mean = F.count("*") / max(minutes, 1), F.avg("log_return")
-    variance = present * (F.var_pop("log_return") + (1 - present) * mean * mean)
-    moments = returns.groupBy("symbol").agg((present * mean).alias("mean"), variance.alias("variance"))
-    moments = moments.toArrow().sort_by("symbol")
-    symbols, means, trace = moments["symbol"], moments["mean"].to_numpy(), moments["variance"].to_numpy().sum()
-    if trace == 0:
+    place = F.row_number().over(Window.orderBy("symbol")) - 1
+    places = materialize(returns.select("symbol").distinct().withColumn("place", place))
+    if not (width := places.count()):
+        return spark.createDataFrame([], LOADING)
+    minutes, count = _minute_vectors(returns.join(places, "symbol"), width), min(count, width)
+    scaler = StandardScaler(withMean=True, withStd=False, inputCol="returns", outputCol="centred").fit(minutes)
+    if not (squares := (scaler.std.toArray() ** 2).sum() * (minutes.count() - 1)):
         return spark.createDataFrame([], LOADING)
 
-    def covariance_times(vectors: np.ndarray) -> np.ndarray:
-        return _gram_product(returns, symbols, vectors) / minutes - np.outer(means, means @ vectors)
-
-    values, vectors = leading_eigenpairs(covariance_times, symbol_count, count, block_width)
+    centred = MLUtils.convertVectorColumnsFromML(scaler.transform(minutes).select("centred")).persist()
+    try:
+        svd = RowMatrix(centred).computeSVD(count)
+    finally:
+        centred.unpersist()
+    # Directions without any variance are not returned, and any that are orthogonal to the others will do for them.
+    vectors = np.linalg.qr(np.hstack([svd.V.toArray(), np.eye(width, count)]))[0][:, :count]
     vectors *= np.where(vectors.sum(axis=0) < 0, -1, 1)
-    factor, row = np.indices(vectors.T.shape).reshape(2, -1)
-    loadings = [(factor + 1).astype(np.int32), symbols.take(row), vectors[row, factor], values.clip(0)[factor] / trace]
-    return spark.createDataFrame(pa.table(loadings, ["factor_no", "symbol", "loading", "variance_share"]))
+    shares = np.pad(svd.s.toArray(), (0, count - len(svd.s))) ** 2 / squares
+    row, factor = np.indices(vectors.shape, np.int32).reshape(2, -1)
+    loadings = {"place": row, "factor_no": factor + 1, "loading": vectors.ravel(), "variance_share": shares[factor]}
+    named = spark.createDataFrame(pa.table(loadings)).join(places, "place")
+    return named.select("factor_no", "symbol", "loading", "variance_share")

@@ -9,34 +9,33 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tickbars.functions.display import price_text, time_text
 from tickbars.operators.trades import last_trade
-from tickbars.schemas import CANDLE, OHLCV
-from tickbars.workspace import materialize
+from tickbars.schemas import AMOUNT, CANDLE, LONG, OHLCV, TEXT, TIME, record
 
 TRADE_ROWS = 50
 CANDLE_ROWS = 100
+REFRESH_SECONDS = 2
 
 SERVED_TRADE = ("trade_id", "symbol", "price", "quantity", "trade_time", "processed_at")
 CHART_POINT = ("symbol", "window_start", *OHLCV.names)
-SNAPSHOT_COLUMNS = (
-    "panel",
-    "row_no",
-    "symbol",
-    "trade_id",
-    "price",
-    "quantity",
-    "trade_time",
-    "window_start",
-    "window_end",
-    *OHLCV.names,
-    "processed_at",
-    "price_text",
-    "time_text",
+SNAPSHOT = record(
+    record(panel=TEXT, row_no=IntegerType(), symbol=TEXT, trade_id=LONG, price=AMOUNT, quantity=AMOUNT),
+    record(trade_time=TIME, window_start=TIME, window_end=TIME),
+    OHLCV,
+    processed_at=TIME,
+    price_text=TEXT,
+    time_text=TEXT,
 )
 
 
+def held(rows: DataFrame) -> DataFrame:
+    """A few rows, such as those within a limit, computed once and kept in memory."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def _descending(*names: str) -> list[Column]:
     return [F.desc_nulls_last(name) for name in names]
 
@@ -83,9 +82,9 @@ def latest_prices(trades: DataFrame) -> DataFrame:
 
 
 def ticker(trades: DataFrame) -> DataFrame:
-    """Always one row: symbol, price and time of the newest trade as texts, or the no-data text."""
+    """Always one row: symbol, price and time of the newest trade, and both as texts or else the no-data text."""
     newest = latest_trades(trades, 1).agg(*[F.first(name).alias(name) for name in ("symbol", "price", "trade_time")])
-    return newest.select("symbol", price_text("price").alias("price_text"), time_text("trade_time").alias("time_text"))
+    return newest.select("*", price_text("price").alias("price_text"), time_text("trade_time").alias("time_text"))
 
 
 def ticker_per_symbol(trades: DataFrame, markets: DataFrame) -> DataFrame:
@@ -103,8 +102,8 @@ def dashboard_panels(
     trades: DataFrame, candles: DataFrame, trade_rows: int = TRADE_ROWS, candle_rows: int = CANDLE_ROWS
 ) -> dict[str, DataFrame]:
     """The four panels of one refresh. Each table is scanned once, so the panels agree with each other."""
-    newest_trades = materialize(latest_trades(trades, trade_rows))
-    newest_candles = materialize(latest_candles(candles, candle_rows))
+    newest_trades = held(latest_trades(trades, trade_rows))
+    newest_candles = held(latest_candles(candles, candle_rows))
     return {
         "trades": newest_trades,
         "candles": newest_candles,
@@ -123,4 +122,4 @@ def stack_panels(panels: Mapping[str, DataFrame]) -> DataFrame:
     """All panels as one table; columns that a panel lacks are null."""
     named = [rows.withColumn("panel", F.lit(name)) for name, rows in panels.items()]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
-    return stacked.select(*SNAPSHOT_COLUMNS)
+    return stacked.select(SNAPSHOT.names)

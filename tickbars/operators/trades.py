@@ -30,6 +30,11 @@ def is_candle_input() -> Column:
     return all_present("trade_id", "symbol", "price", "quantity", "trade_time_ms")
 
 
+def can_enter_candle() -> Column:
+    """True for candle input that is dated from 1970, when a watermark starts, to the year 9999."""
+    return is_candle_input() & F.col("trade_time_ms").between(0, LAST_MILLIS)
+
+
 def is_storable() -> Column:
     """True for a decoded message that is complete and has both times in the years 1 to 9999."""
     return (
@@ -56,9 +61,8 @@ def clean_trades(messages: DataFrame, processed_at: Column | None = None) -> Dat
 
 
 def candle_trades(messages: DataFrame) -> DataFrame:
-    """The messages that can enter a candle, with ``trade_time``. A watermark starts in 1970, so these do too."""
-    usable = is_candle_input() & F.col("trade_time_ms").between(0, LAST_MILLIS)
-    trades = decode_messages(messages).where(usable).drop("value")
+    """The messages that can enter a candle, with ``trade_time``."""
+    trades = decode_messages(messages).where(can_enter_candle()).drop("value")
     return trades.withColumn("trade_time", from_millis("trade_time_ms"))
 
 

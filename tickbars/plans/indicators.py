@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.analytics import correlation, indicators, risk
+from tickbars.analytics import backtest, correlation, indicators, risk
 from tickbars.plans import sql_parts as sql
 from tickbars.sources.dataset import read_table
 
@@ -135,3 +135,35 @@ RETURN_CORRELATIONS_SQL = f"""
              THEN corr(a.log_return, b.log_return) END AS correlation
     FROM moves a JOIN moves b ON a.minute_start = b.minute_start AND a.symbol < b.symbol
     GROUP BY ALL HAVING count(*) >= 5"""
+
+
+def backtest_breakout_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying new highs and selling new lows would have earned after fees, for four lookbacks."""
+    return backtest.breakout_backtest(read_table(spark, data_dir, "stored_candles"))
+
+
+def _signals_sql(lookback: int) -> str:
+    return f"""
+        SELECT symbol, window_start, close_price, {lookback} AS lookback,
+            CASE WHEN count(*) OVER earlier < {lookback} THEN NULL
+                WHEN close_price > max(close_price) OVER earlier THEN 1
+                WHEN close_price < min(close_price) OVER earlier THEN 0 END AS signal
+        FROM {sql.CLOSES} WINDOW earlier AS ({sql.BY_CANDLE} ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING)"""
+
+
+_BY_RUN = "PARTITION BY symbol, lookback ORDER BY window_start"
+BACKTEST_BREAKOUT_STRATEGY_SQL = f"""
+    WITH signals AS ({" UNION ALL ".join(f"({_signals_sql(lookback)})" for lookback in backtest.LOOKBACKS)}),
+    positions AS (
+        SELECT *, lag(close_price, 1, close_price) OVER ({_BY_RUN}) AS previous,
+            coalesce(last_value(signal IGNORE NULLS)
+                OVER ({_BY_RUN} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS holds
+        FROM signals
+    ), steps AS (
+        SELECT *, lag(holds, 1, 0) OVER ({_BY_RUN}) AS held, abs(holds - held) AS orders,
+            held * ln({sql.ratio("close_price", "previous")}) + orders * ln(0.999::DOUBLE) AS step
+        FROM positions
+    ), levels AS (SELECT *, sum(step) OVER ({_BY_RUN}) AS level FROM steps),
+    falls AS (SELECT *, 1 - exp(level - max(level) OVER ({_BY_RUN})) AS fall FROM levels)
+    SELECT symbol, lookback, sum(orders)::BIGINT AS order_count, sum(step) AS log_return, max(fall) AS drawdown
+    FROM falls GROUP BY ALL"""

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.functions.strict_json import DOUBLE
 from tickbars.functions.times import FIRST_MILLIS, LAST_MILLIS
+from tickbars.maintenance.recovery import recover_wrapped_trades
 from tickbars.operators.frames import parse_frames, rejects
 from tickbars.operators.messages import MESSAGE_FIELDS, decode_messages, encode_trades
 from tickbars.operators.trades import validate_messages, with_amounts
 from tickbars.plans import sql_parts as sql
 from tickbars.schemas import MESSAGE, REJECTED_FRAME
-from tickbars.sources.dataset import read_table, recorded_log, stream_table
+from tickbars.sources.dataset import read_table, stream_table
 from tickbars.sources.log import FileLog
 from tickbars.sources.replay import Replay
-from tickbars.sources.tables import ParquetTable, trade_table
+from tickbars.sources.tables import ParquetTable, small_table, trade_table
 from tickbars.streaming.clean import BATCH_AUDIT, start_clean_job
 from tickbars.streaming.delivery import PUBLICATION, start_publish_delay_job
 from tickbars.streaming.ingest import start_ingest_job
@@ -64,6 +65,27 @@ REJECTED_FRAMES_SQL = f"""
     FROM faults WHERE unusable IS NOT NULL"""
 
 
+def recover_quarantined_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the trades that the feed delivered only inside rejected lists and envelopes."""
+    log = FileLog(spark, new_folder(spark, "log"))
+    quarantine = small_table(spark, new_folder(spark, "quarantine"), REJECTED_FRAME)
+    return recover_wrapped_trades(read_table(spark, data_dir, "feed_frames"), log, quarantine)
+
+
+RECOVER_QUARANTINED_TRADES_SQL = f"""
+    WITH delivered AS (WITH {sql.FEED} SELECT * FROM accepted_frames), parts AS (
+        SELECT frame_id, received_at, arg_max(part.value, part.id)::VARCHAR AS value
+        FROM (FROM feed_frames ANTI JOIN delivered USING (frame_id)) rejected,
+            json_each(TRY_CAST(rejected.value AS JSON)) part
+        GROUP BY frame_id, received_at, part.key
+    ), wrapped AS (WITH feed_frames AS (FROM parts), {sql.FEED} SELECT * FROM accepted_frames)
+    SELECT symbol, trade_id, frame_id, sent_price AS price, sent_quantity AS quantity, event_time_ms, trade_time_ms,
+        count(*) OVER trade AS copies
+    FROM wrapped ANTI JOIN delivered USING (symbol, trade_id) WINDOW trade AS (PARTITION BY symbol, trade_id)
+    QUALIFY row_number() OVER (
+        trade ORDER BY received_at, frame_id, trade_time_ms, event_time_ms, sent_price, sent_quantity) = 1"""
+
+
 def validate_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log message decoded, with whether it is complete, fit for candles and storable."""
     return validate_messages(read_table(spark, data_dir, "trade_log"))
@@ -110,7 +132,7 @@ CLEAN_TRADES_TO_TABLE_SQL = f"""
 
 def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log hour by hour through the clean job and return what each batch wrote to each sink."""
-    messages = Replay.hourly(recorded_log(spark, data_dir)).as_batches()
+    messages = Replay.hourly(read_table(spark, data_dir, "trade_log")).as_batches()
     trades = trade_table(spark, new_folder(spark, "trades"))
     rejected = ParquetTable(spark, new_folder(spark, "rejects"), MESSAGE)
     audit = ParquetTable(spark, new_folder(spark, "audit"), BATCH_AUDIT)

@@ -1,11 +1,18 @@
 """Dashboard queries over the stored trade and candle tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from tickbars.functions.times import date_of
 from tickbars.operators import serving
 from tickbars.operators.history import PRICES
 from tickbars.plans import sql_parts as sql
+from tickbars.schemas import record
 from tickbars.sources.dataset import read_table
+from tickbars.sources.tables import ParquetTable, candle_table, trade_table
+from tickbars.streaming import dashboard
+from tickbars.workspace import new_folder
 
 _TRADE_ORDER = f"trade_time DESC, trade_id DESC, symbol, {sql.descending('price, quantity, processed_at')}"
 _CANDLE_ORDER = f"window_start DESC, symbol, {sql.descending(f'window_end, {sql.OHLCV}, processed_at')}"
@@ -23,8 +30,10 @@ SERVED_TRADES_SQL = "SELECT trade_id, symbol, price, quantity, trade_time, proce
 
 
 def served_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole candle table, as a dashboard finds it."""
-    return read_table(spark, data_dir, "stored_candles")
+    """Load the stored candles into a candle table and read all of it back, as a dashboard finds it."""
+    table = candle_table(spark, new_folder(spark, "candles"))
+    table.append(read_table(spark, data_dir, "stored_candles"))
+    return table.read()
 
 
 SERVED_CANDLES_SQL = "SELECT * FROM stored_candles"
@@ -62,12 +71,13 @@ LATEST_PRICE_SQL = f"""
 
 
 def headline_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the newest trade's price and time as texts, or 'No Data' for an empty table."""
+    """One row with the newest trade's price and time, also as texts, which are 'No Data' for an empty table."""
     return serving.ticker(read_table(spark, data_dir, "stored_trades"))
 
 
 HEADLINE_TICKER_SQL = f"""
-    SELECT symbol, {_TEXTS} FROM (SELECT any_value(COLUMNS(*)) FROM ({LATEST_TRADES_SQL}) WHERE row_no = 1)"""
+    SELECT symbol, price, trade_time, {_TEXTS}
+    FROM (SELECT any_value(COLUMNS(*)) FROM ({LATEST_TRADES_SQL}) WHERE row_no = 1)"""
 
 
 def _series(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
@@ -109,16 +119,61 @@ def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "stored_trades"), read_table(spark, data_dir, "stored_candles")
     )
     serving.register_panels(panels)
-    return serving.stack_panels(panels)
+    return serving.stack_panels(panels | {"ticker": panels["ticker"].drop("price", "trade_time")})
 
 
 MARKET_SNAPSHOT_SQL = f"""
-    SELECT {", ".join(serving.SNAPSHOT_COLUMNS)} FROM (
+    SELECT {", ".join(serving.SNAPSHOT.names)} FROM (
         SELECT 'trades' AS panel, * FROM ({LATEST_TRADES_SQL})
         UNION ALL BY NAME SELECT 'candles' AS panel, * FROM ({LATEST_CANDLES_SQL})
         UNION ALL BY NAME
         SELECT 'chart' AS panel, {_POINT_NO} AS row_no, symbol, window_start, {sql.OHLCV} FROM ({LATEST_CANDLES_SQL})
-        UNION ALL BY NAME SELECT 'ticker' AS panel, 1 AS row_no, * FROM ({HEADLINE_TICKER_SQL})
+        UNION ALL BY NAME SELECT 'ticker' AS panel, 1 AS row_no, * EXCLUDE (price, trade_time)
+        FROM ({HEADLINE_TICKER_SQL})
+    )"""
+
+
+def refresh_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panels that one running job publishes while both tables grow from nothing, a day at a time."""
+    growing = [
+        (trade_table(spark, new_folder(spark, "trades")), read_table(spark, data_dir, "stored_trades")),
+        (candle_table(spark, new_folder(spark, "candles")), read_table(spark, data_dir, "stored_candles")),
+    ]
+    processed_on = date_of("processed_at")
+    days = sorted({day for _, rows in growing for (day,) in rows.select(processed_on).distinct().collect()})
+    numbered = record(record(refresh_no=IntegerType()), serving.SNAPSHOT)
+    history = ParquetTable(spark, new_folder(spark, "history"), numbered)
+    published = dashboard.panel_table(spark, new_folder(spark, "panels"))
+    job = dashboard.refreshes(*[table for table, _ in growing], published, interval_seconds=0)
+    history.append(next(job).withColumn("refresh_no", F.lit(0)))
+    for number, day in enumerate(days, start=1):
+        for table, rows in growing:
+            table.append(rows.where(processed_on == day))
+        history.append(next(job).withColumn("refresh_no", F.lit(number)))
+    return history.read().drop("price_text", "time_text")
+
+
+def _newest_at_each_refresh(table: str, columns: str, order: str, limit: int) -> str:
+    return f"""
+        SELECT refresh_no, row_number() OVER (PARTITION BY refresh_no ORDER BY {order})::INTEGER AS row_no, {columns}
+        FROM refreshes JOIN {table} ON processed_at::DATE <= day QUALIFY row_no <= {limit}"""
+
+
+REFRESH_DASHBOARD_PANELS_SQL = f"""
+    WITH refreshes AS (
+        SELECT (row_number() OVER (ORDER BY day NULLS FIRST) - 1)::INTEGER AS refresh_no, day FROM (
+            SELECT processed_at::DATE AS day FROM stored_trades
+            UNION SELECT processed_at::DATE FROM stored_candles UNION SELECT NULL)
+    ), trades AS ({_newest_at_each_refresh("stored_trades", ", ".join(serving.SERVED_TRADE), _TRADE_ORDER, 50)}),
+    candles AS ({_newest_at_each_refresh("stored_candles", "stored_candles.*", _CANDLE_ORDER, 100)})
+    SELECT refresh_no, {", ".join(serving.SNAPSHOT.names[:-2])} FROM (
+        SELECT 'trades' AS panel, * FROM trades
+        UNION ALL BY NAME SELECT 'candles' AS panel, * FROM candles
+        UNION ALL BY NAME SELECT 'chart' AS panel, refresh_no, symbol, window_start, {sql.OHLCV},
+            row_number() OVER (PARTITION BY refresh_no ORDER BY candles.row_no DESC)::INTEGER AS row_no
+        FROM candles
+        UNION ALL BY NAME SELECT 'ticker' AS panel, refresh_no, 1 AS row_no, symbol, price, trade_time
+        FROM refreshes LEFT JOIN (SELECT * FROM trades WHERE row_no = 1) USING (refresh_no)
     )"""
 
 

@@ -1,23 +1,26 @@
 """The stateful streaming jobs, run over a recorded log until it is drained."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickbars.plans import sql_parts as sql
-from tickbars.schemas import CANDLE, OHLCV, PRICE_BAR, WINDOW
-from tickbars.sources.dataset import recorded_log, stream_table
+from tickbars.schemas import CANDLE, PRICE_BAR
+from tickbars.sources.dataset import read_table, stream_table
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, candle_table
-from tickbars.streaming import bursts, candles, ticker
-from tickbars.streaming.progress import report_late_drops
+from tickbars.streaming import audit, bursts, candles, forming, silence, ticker
 from tickbars.streaming.runner import await_all, scratch_run
 from tickbars.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
+logger = logging.getLogger(__name__)
+
 
 def _final_bars(
     spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], schema: StructType = CANDLE
@@ -28,7 +31,7 @@ def _final_bars(
 
 
 def _in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Replay.in_parts(recorded_log(spark, data_dir), REPLAY_BATCHES).as_batches()
+    return Replay.in_parts(read_table(spark, data_dir, "trade_log"), REPLAY_BATCHES).as_batches()
 
 
 def candles_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +52,25 @@ AVG_PRICE_BARS_TO_TABLE_SQL = f"""
     WITH {sql.LOG} SELECT {sql.window()}, {sql.PRICE_BAR} FROM candle_trades {sql.FINAL_WINDOWS}"""
 
 
-def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log hour by hour through the candle job, so that trades for closed windows are dropped."""
+def _audited_by_hour(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The candle table and the audit after replaying the log hour by hour, with an empty batch at the end."""
     table = candle_table(spark, new_folder(spark, "candles"))
-    messages = Replay.hourly(recorded_log(spark, data_dir)).as_batches()
-    query = candles.start_candle_job(messages, table, scratch_run(spark))
-    await_all(query)
-    report_late_drops(query)
-    return table.read().drop("processed_at")
+    batches = ParquetTable(spark, new_folder(spark, "audit"), audit.CANDLE_AUDIT)
+    messages = Replay.hourly(read_table(spark, data_dir, "trade_log")).as_batches(then_empty=True)
+    await_all(audit.start_audited_candle_job(messages, table, batches, scratch_run(spark)))
+    return table.read(), batches.read().select(audit.CANDLE_BATCH.names)
+
+
+def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log hour by hour through the candle job, so that trades for closed windows are dropped.
+
+    How many were dropped is logged, and the stored count of each batch is left as the view ``late_trade_report``.
+    """
+    stored, batches = _audited_by_hour(spark, data_dir)
+    batches.select("batch_id", "dropped_trades").createOrReplaceTempView("late_trade_report")
+    if dropped := batches.agg(F.sum("dropped_trades")).first()[0]:
+        logger.warning("dropped %d late trades; see the view late_trade_report", dropped)
+    return stored.drop("processed_at")
 
 
 STREAM_LATE_TRADES_SQL = f"""
@@ -71,6 +85,35 @@ STREAM_LATE_TRADES_SQL = f"""
     WHERE mark IS NULL OR window_end > mark - INTERVAL 10 SECOND {sql.FINAL_WINDOWS}"""
 
 
+def candle_job_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log hour by hour through the candle job and return what each batch read, dropped and wrote."""
+    return _audited_by_hour(spark, data_dir)[1]
+
+
+CANDLE_JOB_AUDIT_SQL = f"""
+    WITH {sql.LOG}, hours AS (
+        SELECT {sql.floored("appended_at", 3600)} AS hour, count(*) AS message_count FROM trade_log GROUP BY hour
+        UNION ALL SELECT 'infinity', 0
+    ), trades AS (SELECT {sql.floored("appended_at", 3600)} AS hour, {sql.window()}, trade_time FROM candle_trades),
+    batches AS (
+        SELECT hour, message_count, row_number() OVER in_turn - 1 AS batch_id,
+            max(max(trade_time)) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark,
+            max(max(trade_time)) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS previous_mark
+        FROM hours LEFT JOIN trades USING (hour) GROUP BY hour, message_count WINDOW in_turn AS (ORDER BY hour)
+    ), judged AS (
+        SELECT *, window_end + INTERVAL 10 SECOND AS due, coalesce(due <= previous_mark, false) AS dropped
+        FROM trades JOIN batches USING (hour)
+    ), candles AS (
+        SELECT (SELECT min(batch_id) FROM batches WHERE batches.mark >= kept.due) AS written_in, trade_count
+        FROM (SELECT due, count(*) AS trade_count FROM judged WHERE NOT dropped GROUP BY symbol, due) kept
+    )
+    SELECT batch_id, message_count,
+        (SELECT count(*) FROM judged WHERE dropped AND judged.batch_id = batches.batch_id) AS dropped_trades,
+        count(trade_count) AS candle_rows, coalesce(sum(trade_count), 0)::BIGINT AS candle_trades,
+        if(count(trade_count) = 0, 'no data', 'written') AS status
+    FROM batches LEFT JOIN candles ON written_in = batch_id GROUP BY batch_id, message_count"""
+
+
 def stream_deduped_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final 5-second candles of the log in which a redelivered trade counts once."""
     return _final_bars(spark, data_dir, candles.start_deduped_candle_job).drop("processed_at")
@@ -84,9 +127,9 @@ STREAM_DEDUPED_CANDLES_SQL = f"""
 
 def stream_forming_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in several batches into a table that shows every candle, finished or not."""
-    table = candles.forming_candle_table(spark, new_folder(spark, "forming"))
-    await_all(candles.start_forming_candle_job(_in_batches(spark, data_dir), table, scratch_run(spark)))
-    return table.read().select(*WINDOW.names, *OHLCV.names)
+    table = forming.forming_candle_table(spark, new_folder(spark, "forming"))
+    await_all(forming.start_forming_candle_job(_in_batches(spark, data_dir), table, scratch_run(spark)))
+    return forming.forming_candles(table).drop("processed_at")
 
 
 STREAM_FORMING_CANDLES_SQL = f"WITH {sql.LOG} SELECT {sql.window()}, {sql.measures()} FROM candle_trades GROUP BY ALL"
@@ -163,7 +206,9 @@ STREAM_LIVE_TICKER_SQL = f"""
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each logged trade whose price is more than 1% from the one before it."""
     alerts = ParquetTable(spark, new_folder(spark, "alerts"), ticker.PRICE_JUMP)
-    await_all(ticker.start_price_jump_job(stream_table(spark, data_dir, "trade_log"), alerts, scratch_run(spark)))
+    too_old = ParquetTable(spark, new_folder(spark, "too-old"), ticker.PRICED_TRADE)
+    messages = stream_table(spark, data_dir, "trade_log")
+    await_all(ticker.start_price_jump_job(messages, alerts, too_old, scratch_run(spark)))
     return alerts.read()
 
 
@@ -173,3 +218,26 @@ STREAM_PRICE_JUMP_ALERTS_SQL = f"""
         lag(price) OVER (PARTITION BY symbol ORDER BY {sql.TRADE_ORDER}) AS previous_price,
         if(price > previous_price, 'up', 'down') AS direction
     FROM candle_trades WHERE price > 0 QUALIFY abs(price - previous_price) * 100 > previous_price"""
+
+
+def stream_silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert whenever a symbol with 10 trades in a minute has none in the next, while others go on trading."""
+    alerts = ParquetTable(spark, new_folder(spark, "alerts"), silence.SILENCE)
+    await_all(silence.start_silence_job(stream_table(spark, data_dir, "trade_log"), alerts, scratch_run(spark)))
+    return alerts.read()
+
+
+STREAM_SILENT_SYMBOLS_SQL = f"""
+    WITH {sql.LOG}, panes AS (
+        SELECT {sql.window()}, count(*) AS trades, max(trade_time) AS last_trade_time FROM candle_trades GROUP BY ALL
+    ), measured AS (
+        SELECT *, sum(trades) OVER (in_time RANGE INTERVAL 55 SECOND PRECEDING)::BIGINT AS recent_trades,
+            coalesce(lead(window_start) OVER in_time, 'infinity') AS next_start
+        FROM panes WINDOW in_time AS ({sql.BY_CANDLE})
+    )
+    SELECT symbol, window_end AS silent_from, last_trade_time, recent_trades FROM measured
+    WHERE recent_trades >= 10 AND next_start >= window_end + INTERVAL 60 SECOND
+        AND window_end <= (SELECT max(trade_time) - INTERVAL 70 SECOND FROM candle_trades)
+        AND EXISTS (
+            SELECT * FROM panes other WHERE other.window_start - measured.window_end
+                BETWEEN INTERVAL 30 SECOND AND INTERVAL 55 SECOND)"""

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tickbars.functions.amounts import total
-from tickbars.operators.serving import latest_candles, latest_prices
+from tickbars.operators.serving import CANDLE_ROWS, held, latest_candles
 from tickbars.plans import sql_parts as sql
-from tickbars.schemas import OHLCV, REJECTED_FRAME, WIDE_CANDLE, WINDOW, record
-from tickbars.sources.dataset import recorded_log, stream_table
+from tickbars.schemas import OHLCV, REJECTED_FRAME, WINDOW, record
+from tickbars.sources.dataset import read_table, stream_table
 from tickbars.sources.log import FileLog
 from tickbars.sources.replay import Replay
 from tickbars.sources.tables import ParquetTable, candle_table, trade_table
+from tickbars.streaming.dashboard import latest_prices_of
 from tickbars.streaming.freshness import FRESHNESS, sample_freshness
 from tickbars.streaming.runner import await_all, scratch_run
 from tickbars.streaming.system import run_system, start_consumers
@@ -21,7 +22,7 @@ from tickbars.workspace import new_folder
 def fan_out_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean job and the candle job together from one log; per symbol, what each of them stored."""
     trades = trade_table(spark, new_folder(spark, "trades"))
-    candles = candle_table(spark, new_folder(spark, "candles"), WIDE_CANDLE)
+    candles = candle_table(spark, new_folder(spark, "candles"))
     await_all(*start_consumers(stream_table(spark, data_dir, "trade_log"), trades, candles, scratch_run(spark)))
     stored = trades.read().groupBy("symbol").agg(
         F.count("*").alias("trade_rows"), total("quantity").alias("trade_volume")
@@ -29,14 +30,14 @@ def fan_out_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     charted = candles.read().groupBy("symbol").agg(
         F.count("*").alias("candle_rows"),
         F.sum("trade_count").alias("candle_trades"),
-        total("exact_volume").alias("candle_volume"),
+        total("total_volume").alias("candle_volume"),
     )
     return stored.join(charted, "symbol", "full").fillna(0)
 
 
 FAN_OUT_TRADE_LOG_SQL = f"""
     WITH {sql.LOG}, candles AS (
-        SELECT {sql.window()}, sum(quantity) AS volume, count(*) AS trades FROM candle_trades
+        SELECT {sql.window()}, {sql.STORED_VOLUME} AS volume, count(*) AS trades FROM candle_trades
         {sql.FINAL_WINDOWS}
     )
     SELECT symbol, count(trade_id) AS trade_rows, coalesce(sum(quantity), 0) AS trade_volume,
@@ -51,7 +52,8 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = ParquetTable(spark, new_folder(spark, "quarantine"), REJECTED_FRAME)
     trades, candles = trade_table(spark, new_folder(spark, "trades")), candle_table(spark, new_folder(spark, "candles"))
     run_system(stream_table(spark, data_dir, "feed_frames"), log, quarantine, trades, candles, scratch_run(spark))
-    priced = latest_candles(candles.read()).join(latest_prices(trades.read()), "symbol", "left")
+    newest = held(latest_candles(candles.read_newest(CANDLE_ROWS)))
+    priced = newest.join(latest_prices_of({row.symbol for row in newest.collect()}, trades), "symbol", "left")
     return priced.select(*WINDOW.names, *OHLCV.names, "latest_price")
 
 
@@ -69,7 +71,7 @@ def stream_live_freshness(spark: SparkSession, data_dir: str, deliveries: int =
     A sample follows each delivery as soon as the trade table has it; the last, once the candles have caught up.
     The replay is much faster than real time, so a consumer that waits for its trigger trails by a delivery.
     """
-    replay = Replay.in_parts(recorded_log(spark, data_dir), deliveries)
+    replay = Replay.in_parts(read_table(spark, data_dir, "trade_log"), deliveries)
     run = scratch_run(spark)._replace(continuous=True)
     trades, candles = trade_table(spark, new_folder(spark, "trades")), candle_table(spark, new_folder(spark, "candles"))
     samples = ParquetTable(spark, new_folder(spark, "freshness"), record(record(sample_no=IntegerType()), FRESHNESS))

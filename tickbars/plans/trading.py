@@ -1,8 +1,9 @@
-"""Market measures computed from stored trades."""
+"""Market measures computed from trades."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.analytics import bars, flow, price_moves, prices, risk
+from tickbars.analytics import bars, flow, price_moves, prices, risk, takers
+from tickbars.functions.times import LAST_MILLIS
 from tickbars.plans import sql_parts as sql
 from tickbars.sources.dataset import read_table
 
@@ -184,6 +185,27 @@ TICK_RULE_ORDER_FLOW_SQL = f"""
     FROM minutes"""
 
 
+def taker_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's volume as buying and selling by the frames' maker flag, and how often the tick rule agrees."""
+    return takers.taker_order_flow(read_table(spark, data_dir, "feed_frames"))
+
+
+TAKER_ORDER_FLOW_SQL = f"""
+    WITH {sql.FEED}, ticked AS (
+        SELECT symbol, epoch_ms(trade_time_ms) AS trade_time, quantity, row_number() OVER in_order AS place,
+            CASE json_extract(body, '$.m')::VARCHAR WHEN 'true' THEN -1 WHEN 'false' THEN 1 END AS side,
+            nullif(sign(price - lag(price) OVER in_order), 0) AS tick
+        FROM accepted_frames WHERE price > 0 AND quantity > 0 AND trade_time_ms BETWEEN 0 AND {LAST_MILLIS}
+        WINDOW in_order AS (PARTITION BY symbol ORDER BY trade_time_ms, trade_id, price, frame_id)
+    ), ruled AS (
+        SELECT *, side = last_value(tick IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY place) AS agrees FROM ticked
+    )
+    SELECT symbol, {_MINUTE} AS minute_start, sum(if(side = 1, quantity, 0)) AS buy_volume,
+        sum(if(side = -1, quantity, 0)) AS sell_volume, sum(if(side IS NULL, quantity, 0)) AS unknown_volume,
+        count(agrees) AS compared_trades, count(*) FILTER (agrees) AS agreeing_trades, avg(agrees::INT) AS agreement
+    FROM ruled GROUP BY ALL"""
+
+
 def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades above their symbol's exact 99th percentile of size."""
     return flow.large_trades(read_table(spark, data_dir, "stored_trades"))

@@ -5,19 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.functions.times import in_range
 from tickbars.maintenance import candles, trades
 from tickbars.operators.messages import MESSAGE_FIELDS
 from tickbars.operators.trades import TRADE_KEY
 from tickbars.plans import sql_parts as sql
-from tickbars.sources.dataset import read_table
-from tickbars.sources.tables import PartitionedTable, candle_table, trade_table
+from tickbars.sources.dataset import read_table, recorded_table
+from tickbars.sources.tables import DailyTable, candle_table, trade_table
 from tickbars.workspace import new_folder
 
 BACKFILL_START = datetime(2024, 2, 28, 8, 0, 2)
 BACKFILL_END = datetime(2024, 3, 1, 19, 59, 58)
 
 
-def _copy_of_candles(spark: SparkSession, data_dir: str) -> PartitionedTable:
+def _copy_of_candles(spark: SparkSession, data_dir: str) -> DailyTable:
     table = candle_table(spark, new_folder(spark, "candles"))
     table.append(read_table(spark, data_dir, "stored_candles"))
     return table
@@ -28,8 +29,8 @@ def backfill_candles(
 ) -> DataFrame:
     """The candle table after a range of it was rebuilt from stored trades; ``backfilled`` marks the new rows."""
     table = _copy_of_candles(spark, data_dir)
-    candles.backfill(read_table(spark, data_dir, "stored_trades"), table, start, end)
-    rebuilt = candles.in_range("window_start", *candles.whole_windows(start, end))
+    candles.backfill(recorded_table(spark, data_dir, "stored_trades"), table, start, end)
+    rebuilt = in_range("window_start", *candles.whole_windows(start, end))
     return table.read().drop("processed_at").withColumn("backfilled", rebuilt)
 
 
@@ -43,7 +44,8 @@ BACKFILL_CANDLES_SQL = f"""
 
 def repair_late_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the candles that late trades touched, and return them with what each replaced."""
-    return candles.repair_late_candles(read_table(spark, data_dir, "stored_trades"), _copy_of_candles(spark, data_dir))
+    stored = recorded_table(spark, data_dir, "stored_trades")
+    return candles.repair_late_candles(stored, _copy_of_candles(spark, data_dir))
 
 
 REPAIR_LATE_CANDLES_SQL = f"""

@@ -62,8 +62,6 @@ OHLCV = record(
     trade_count=LONG,
 )
 CANDLE = record(WINDOW, OHLCV, processed_at=TIME)
-# For markets in which one candle's volume can outgrow ``total_volume``.
-WIDE_CANDLE = record(CANDLE, exact_volume=TOTAL)
 PRICE_BAR = record(WINDOW, avg_price=AMOUNT, total_volume=AMOUNT, trade_count=LONG, processed_at=TIME)
 
 # A candle that can still be merged with others, because it remembers its first and last trade.

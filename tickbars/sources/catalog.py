@@ -34,7 +34,7 @@ class CatalogTable(ParquetTable):
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {_literal(self.location)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({self.schema.toDDL()}) "
-            f"USING parquet LOCATION {_literal(self.folder.path)}"
+            f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_literal(self.folder.path)}"
         )
 
     def read(self) -> DataFrame:

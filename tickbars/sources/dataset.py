@@ -1,11 +1,9 @@
 """A recorded data set: a folder with one Parquet file, or folder of files, per table."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars import schemas
-from tickbars.sources.location import Location
+from tickbars.sources.tables import ParquetTable
 
 SCHEMAS = {
     "feed_frames": schemas.FRAME,
@@ -14,38 +12,19 @@ SCHEMAS = {
     "stored_candles": schemas.CANDLE,
     "markets": schemas.MARKET,
 }
-JSON_TABLES = ("feed_frames", "trade_log")
-# About 12,000 compressed messages: a tenth of a second of decoding.
-JSON_BYTES_PER_TASK = 256 * 1024
-# Spark gives a task at least this much of a file.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
-
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Share out JSON that is so well compressed that its scan would leave most cores idle. Larger tables stay."""
-    if name not in JSON_TABLES:
-        return rows
-    spark = rows.sparkSession
-    size = Location(spark, f"{data_dir}/{name}.parquet").size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // JSON_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * ceil(size / SMALLEST_SPLIT_BYTES) else rows
-
-
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return _spread(_scan(spark, data_dir, name), data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def recorded_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade log in the order of its files, for work that does not decode it."""
-    return _scan(spark, data_dir, "trade_log")
+def recorded_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
+    """The same table, for jobs that choose what to read of it."""
+    return ParquetTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream in which all rows arrive together."""
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return _spread(spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

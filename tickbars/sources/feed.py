@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import from_instant
-from tickbars.schemas import FRAME, LONG
+from tickbars.schemas import FRAME
 
 
 def text_frames(spark: SparkSession, path: str, streaming: bool = True, **options: str) -> DataFrame:
-    """Text files with one frame per line. A line has no ``frame_id`` and counts as received with its file."""
+    """Text files with one frame per line, which counts as received with its file.
+
+    A line's ``frame_id`` is the ``xxhash64`` of its file's name and its text, so equal lines of a file share one.
+    """
     reader = spark.readStream if streaming else spark.read
     return reader.options(**options).text(path).select(
-        F.lit(None).cast(LONG).alias("frame_id"),
+        F.xxhash64("_metadata.file_name", "value").alias("frame_id"),
         from_instant("_metadata.file_modification_time").alias("received_at"),
         "value",
     )
 
 
 def parquet_frames(spark: SparkSession, path: str, streaming: bool = True, **options: str) -> DataFrame:
-    """Parquet files with ``frame_id``, ``received_at`` and ``value``."""
+    """Parquet files, in any subfolders, with ``frame_id``, ``received_at`` and ``value``."""
     reader = spark.readStream if streaming else spark.read
-    return reader.options(**options).schema(FRAME).parquet(path)
+    return reader.options(**options).schema(FRAME).parquet(path, recursiveFileLookup=True)

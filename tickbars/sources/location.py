@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from copy import copy
 from uuid import uuid4
@@ -26,6 +27,11 @@ class Location:
     def _handle(self):
         return self._parse(self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
+        return self._system.makeQualified(self._handle).toUri().toString().replace(":///", ":/", 1)
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -41,14 +47,18 @@ class Location:
         entries = {entry.getPath().getName(): entry for entry in self._system.listStatus(self._handle)}
         return {name: entries[name].getModificationTime() for name in sorted(entries) if name[0] not in "_."}
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._handle).getLength()
-
-    def entry_count(self) -> int:
-        return len(self._system.listStatus(self._handle))
+    def find(self, *patterns: str) -> list[str]:
+        """The paths below this folder, relative to it, that match any of the glob patterns."""
+        escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        return [
+            "/".join(entry.getPath().toString().split("/")[-pattern.count("/") - 1 :])
+            for pattern in patterns
+            for entry in self._system.globStatus(self._parse(f"{escaped}/{pattern}")) or ()
+        ]
 
     def move_to(self, target: Location) -> None:
+        """Rename this file or folder, making the target's parents where they are absent."""
+        self._system.mkdirs(target._handle.getParent())
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 

@@ -19,8 +19,8 @@ from tickbars.sources.location import Location
 from tickbars.sources.tables import ParquetTable
 
 START_POSITIONS = ("latest", "earliest")
-# Spark numbers the rows of one task within this many values.
-OFFSETS_PER_LOAD = 2**33
+# Spark numbers the rows of one task in the lowest 33 bits of its increasing ids.
+ROW_IN_TASK = 2**33 - 1
 
 
 def _check_start(start: str) -> None:
@@ -34,30 +34,39 @@ class FileLog(ParquetTable):
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         super().__init__(spark, path, MESSAGE)
         self.options = dict(options or {})
+        self._next_offsets: dict[int, int] = {}
+        self._last_load: str | None = None
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Publish each ``value``. Every task is a log partition, whose offsets rise with gaps between loads."""
+        """Publish each ``value``. Every task is a log partition, whose offsets count up from 0 without gaps.
+
+        A publisher looks up the log's highest offsets when it starts, and from then on only those of its last load.
+        """
         load_id = load_id or uuid4().hex
-        loads = self.folder / "_loads"
-        (loads / load_id).make()
-        place = F.monotonically_increasing_id().bitwiseAND(OFFSETS_PER_LOAD - 1)
+        if self._last_load or self.folder.listing():
+            unseen = self.read_load(self._last_load) if self._last_load else self.read()
+            self._next_offsets.update(unseen.groupBy("log_partition").agg(F.max("log_offset") + 1).collect())
+        starts = [self._next_offsets.get(number, 0) for number in range(max(self._next_offsets, default=0) + 1)]
+        start = F.coalesce(F.get(F.lit(starts), F.spark_partition_id()), F.lit(0))
         position = {
             "log_partition": F.spark_partition_id(),
-            "log_offset": place + (loads.entry_count() - 1) * OFFSETS_PER_LOAD,
+            "log_offset": start + F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK),
             "appended_at": now(),
         }
+        self._last_load = load_id
         return super().append(rows.withColumns(position), load_id)
 
     def subscribe(self, checkpoint: str, start: str = "latest") -> DataFrame:
         """The stream of a consumer that keeps its progress in ``checkpoint``. Skipped files are never read."""
         _check_start(start)
-        self.create()
+        self.folder.make()
 
         def newest_skipped_file() -> str:
             return str(max(self.folder.listing().values(), default=-1) if start == "latest" else -1)
 
         skipped = int(Location(self.spark, checkpoint).remember("subscribed_after", newest_skipped_file))
-        files = self.spark.readStream.options(**self.options).schema(self.schema).parquet(self.folder.path)
+        reader = self.spark.readStream.options(**self.options).schema(self.schema)
+        files = reader.parquet(self.folder.path, recursiveFileLookup=True)
         return files.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(skipped)))
 
 

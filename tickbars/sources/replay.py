@@ -63,11 +63,12 @@ class Replay:
             (source / name).set_modified(self._clock_seconds * 1000)
             (source / name).move_to(self.log.folder / f"{self._clock_seconds}-{name}")
 
-    def as_batches(self) -> DataFrame:
-        """Release everything and return a stream that has exactly one micro-batch per delivery."""
-        sizes = {number: len((self._held / f"delivery={number}").listing()) for number in self.deliveries}
+    def as_batches(self, then_empty: bool = False) -> DataFrame:
+        """Release everything and return a stream with one micro-batch per delivery and, if asked, an empty last one."""
+        numbers = self.deliveries + [max(self.deliveries, default=0) + 1] * then_empty
+        sizes = {number: len((self._held / f"delivery={number}").listing()) for number in numbers}
         # A file stream takes a fixed number of files per batch, so empty files top up the smaller deliveries.
-        files_per_batch = max(sizes.values(), default=1)
+        files_per_batch = max([1, *sizes.values()])
         for number, size in sizes.items():
             for index in range(size, files_per_batch):
                 (self._held / f"delivery={number}" / f"empty-{index}").write_text("")

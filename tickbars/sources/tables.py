@@ -1,32 +1,37 @@
-"""Parquet tables that can be written again after a failure without losing or repeating rows.
+"""Plain Parquet tables that can be written again after a failure without losing or repeating rows.
 
-Spark writes each load to a hidden staging folder, and the files are then moved into place. A load that
-carries an id is staged only once: repeating it just finishes the moves. A partition is replaced by
-moving in a new revision of its folder, so readers never see half of one and no stored row is deleted.
+Every load is a Spark partition of its own, ``load=<id>``. Spark commits a partition's folder whole, so a load is
+stored exactly if its folder exists, and a table needs no log. Any Parquet reader sees just the current rows.
 """
 
 from __future__ import annotations
 
-import time
+import json
+import re
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars import schemas
-from tickbars.functions.times import date_of
+from tickbars.functions.times import date_of, in_range
 from tickbars.sources.location import Location
 
 PART = "part"
-REVISION = "revision"
+LOAD = "load"
+REWRITE = "rewrite-"
+# Readers skip this folder. It keeps what a rewrite has replaced, until somebody decides to clear it.
+REPLACED = "_replaced"
 ROWS_PER_FILE = 5_000_000
-# A long-running job clears a revision that it both wrote and replaced once readers have had this long to leave it.
-READER_GRACE_SECONDS = 120
+REMEMBERED_LOADS = 10_000
+
+# A partition and a load id.
+Load = tuple[str, str]
 
 
 class Sink(Protocol):
@@ -40,177 +45,219 @@ class Sink(Protocol):
 
 
 class ParquetTable:
-    """An append-only folder of Parquet files."""
+    """An append-only folder of loads."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = schema
         self.rows_per_file = rows_per_file
-        self.partition = F.lit("all")
 
     def create(self) -> None:
-        self.folder.make()
+        if self.folder.make().find("*.parquet"):
+            raise ValueError(f"{self.folder.path} holds loose files, which readers would overlook beside new loads")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder.path)
+        return self._scan(self.folder)
+
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        """Rows that include those of the given dates. Without partitions, that takes all of them."""
+        return self.read()
 
     def read_newest(self, limit: int) -> DataFrame:
         """Rows that include the ``limit`` newest. Without partitions, that takes all of them."""
         return self.read()
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Add ``rows`` exactly once per ``load_id``. An empty batch adds no file."""
-        staging, parts, computed = self._stage(rows, load_id)
-        for part in parts:
-            self._add(part, staging / f"{PART}={part}")
-        return computed
+    def has_load(self, load_id: str) -> bool:
+        return (self.folder / f"{LOAD}={load_id}").exists()
 
-    def _add(self, part: str, source: Location) -> None:
-        _move_files(source, self.folder)
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load; none if there is no such load."""
+        return self._scan(self.folder / f"{LOAD}={load_id}") if self.has_load(load_id) else self._scan()
 
-    def _stage(self, rows: DataFrame, load_id: str | None) -> tuple[Location, list[str], bool]:
-        """The load's staging folder, the partitions it has rows for, and whether this call wrote it."""
-        load, attempt = self.folder / "_loads" / (load_id or uuid4().hex), uuid4().hex
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        """Add ``rows`` exactly once per ``load_id``. An empty batch leaves nothing behind."""
+        load_id = load_id or uuid4().hex
+        if self.has_load(load_id):
+            return False
+        self._write_load(schemas.conform(rows, self.schema), load_id)
+        return True
+
+    def _scan(self, *folders: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[each.path for each in folders], recursiveFileLookup=True)
 
-        def write() -> str:
-            parted = schemas.conform(rows, self.schema).withColumn(PART, self.partition)
-            writer = parted.write.partitionBy(PART).option("maxRecordsPerFile", self.rows_per_file)
-            writer.parquet((load / attempt).path)
-            return "\n".join([attempt, *_values(load / attempt, PART)])
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", self.rows_per_file)
 
-        finished_attempt, *parts = load.remember("staged", write).split("\n")
-        return load / finished_attempt, parts, finished_attempt == attempt
+    def _write_load(self, rows: DataFrame, load_id: str, *partitioning: str) -> None:
+        # Only in this mode does Spark commit folder by folder. The folders are new, so nothing is overwritten.
+        writer = self._writer(rows.withColumn(LOAD, F.lit(load_id))).partitionBy(*partitioning, LOAD)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
 
 class PartitionedTable(ParquetTable):
-    """A table of folders ``part=<value>/revision=<n>``, of which the highest revision is current.
+    """A table of folders ``part=<value>/load=<id>``, whose partitions can be rewritten.
 
-    ``partition`` must have few enough values to list, such as a date. There are no locks, so only one job at a
-    time may write to a partition that is being replaced.
+    ``partition`` must have few enough values to list, such as a date. Any number of jobs may append while one
+    rewrites, but there are no locks, so only one at a time may rewrite.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition: Column, rows_per_file: int = ROWS_PER_FILE
     ):
         super().__init__(spark, path, schema, rows_per_file)
-        self.partition = partition
-        self._own_current: dict[str, Location] = {}
-        self._own_replaced: deque[tuple[float, Location]] = deque()
+        self.partition = partition.cast("string")
+        self._own_loads: deque[str] = deque(maxlen=REMEMBERED_LOADS)
+
+    def create(self) -> None:
+        """Create the table if it is absent, and finish any rewrite that stopped after its rows were staged."""
+        super().create()
+        for note in self.folder.find(f"{REPLACED}/*/pending"):
+            self._swap(note.split("/")[1])
 
     def partitions(self) -> list[str]:
         """The partition values in order. Fails rather than take a wrong path for an empty table."""
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return _values(self.folder, PART)
+        names = list(self.folder.listing())
+        if strangers := [name for name in names if not name.startswith(f"{PART}=")]:
+            raise ValueError(f"{self.folder.path} should hold only {PART}= folders, but has {strangers[0]}")
+        return [name.removeprefix(f"{PART}=") for name in names]
 
-    def days_between(self, start: datetime, end: datetime) -> list[str]:
-        """The partitions, of a table partitioned by date, that a range of time touches."""
-        return [day for day in self.partitions() if start.date().isoformat() <= day <= end.date().isoformat()]
+    def loads(self, part: str = "*", load_id: str = "*") -> list[Load]:
+        """The stored loads that match these glob patterns."""
+        return [_parse_folder(name) for name in self.folder.find(_folder_name(part, load_id))]
+
+    def has_load(self, load_id: str) -> bool:
+        return bool(self.loads(load_id=load_id))
+
+    def read_load(self, load_id: str) -> DataFrame:
+        return self._scan_loads(self.loads(load_id=load_id))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
-        return [part for (part,) in rows.select(self.partition.cast("string")).distinct().collect()]
+        return [part for (part,) in rows.select(self.partition).distinct().collect()]
 
     def compacted(self, rows: DataFrame, *order: str) -> DataFrame:
         """``rows`` arranged to make few, sorted files: a small partition in one task, a large one in many."""
         return rows.withColumn(PART, self.partition).hint("rebalance", PART).sortWithinPartitions(PART, *order)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only the named ones."""
-        return self.read_with_revision(partitions).drop(REVISION)
+        """The rows of all partitions, or of only the named ones."""
+        wanted = set(self.partitions()) if partitions is None else set(self.partitions()) & set(partitions)
+        return self._scan(*[self.folder / f"{PART}={part}" for part in sorted(wanted)])
 
-    def read_newest(self, limit: int) -> DataFrame:
-        """As few of the last partitions as hold ``limit`` rows, for a table that is partitioned by time."""
-        partitions, count = self.partitions(), 1
-        while count < len(partitions) and self.read(partitions[-count:]).limit(limit).count() < limit:
-            count *= 2
-        return self.read(partitions[-count:])
-
-    def read_with_revision(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """As :meth:`read`, with the ``revision`` that each row is stored in."""
-        wanted = self.partitions() if partitions is None else set(partitions)
-        current = [self._revision_folder(part, number).path for part in wanted for number in self._revisions(part)[-1:]]
-        schema = schemas.record(self.schema, **{REVISION: schemas.LONG})
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*current).select(schema.names)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        """Add ``rows`` to every partition that has not had this ``load_id``, even before a later rewrite."""
+        load_id = load_id or uuid4().hex
+        pattern = _folder_name("*", load_id)
+        done = [_parse_folder(name)[0] for name in self.folder.find(pattern, f"{REPLACED}/*/old/{pattern}")]
+        self._write_load(self._parted(rows).where(~F.col(PART).isin(done)), load_id, PART)
+        if not done:
+            self._own_loads.append(load_id)
+        return True
+
+    def loads_read_by(self, rows: DataFrame) -> set[Load] | None:
+        """The loads of this table that ``rows`` come from, or None if they come from elsewhere."""
+        inside = f"{self.folder.uri}/{PART}="
+        files = (file.replace(":///", ":/", 1) for file in rows.inputFiles())
+        return {_parse_folder(file) for file in files if file.startswith(inside)} or None
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), loads: Iterable[Load] | None = None) -> None:
         """Make ``rows`` the content of their partitions. Named ``partitions`` that get no row become empty.
 
-        Fails without changing anything if another job wrote to a named partition while the rows were computed.
+        They take the place of ``loads``, by default all that are there now; whatever else is appended stays. The
+        rows are staged first, so that ``create`` can finish a swap that failed halfway.
         """
-        seen = {part: self._part_folder(part).listing() for part in partitions}
-        staging, parts, _ = self._stage(rows, load_id)
-        if changed := [part for part in seen if self._part_folder(part).listing() != seen[part]]:
-            raise RuntimeError(f"another job wrote to {changed} of {self.folder.path}; nothing was replaced")
-        for part in sorted({*parts, *seen}):
-            source = staging / f"{PART}={part}"
-            if part not in parts:
-                source.make()
-            if source.exists():
-                self._publish(part, source)
-
-    def upsert(self, changes: DataFrame, keys: Iterable[str], load_id: str | None = None) -> None:
+        loads = sorted(self.loads() if loads is None else loads)
+        load_id = f"{REWRITE}{uuid4().hex}"
+        change = self.folder / REPLACED / load_id
+        self._writer(self._parted(rows)).partitionBy(PART).parquet((change / "new").path)
+        parts = {*partitions, *(name.removeprefix(f"{PART}=") for name in (change / "new").listing())}
+        swaps = {part: [load for holder, load in loads if holder == part] for part in sorted(parts)}
+        change.remember("pending", lambda: json.dumps(swaps))
+        self._swap(load_id)
+        # A job that keeps rewriting what it wrote itself must not fill the disk with its own past.
+        if all(load in self._own_loads for loads in swaps.values() for load in loads):
+            change.remove()
+        self._own_loads.append(load_id)
+
+    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions with what ``change`` makes of them."""
+        loads = [load for part in partitions for load in self.loads(part)]
+        self.replace(change(self._scan_loads(loads)), partitions, loads)
+
+    def upsert(self, changes: DataFrame, keys: Iterable[str]) -> None:
         """Replace all rows that share ``keys`` with a change, rewriting only the partitions concerned.
 
         The keys must determine the partition. ``changes`` is read several times, so store or cache it first.
         """
         changes = schemas.conform(changes, self.schema)
-        touched = self.partitions_of(changes)
-        if touched:
-            kept = self.read(touched).join(changes, list(keys), "left_anti")
-            self.replace(kept.unionByName(changes), touched, load_id)
+        if touched := self.partitions_of(changes):
+            self.rewrite(touched, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(changes))
+
+    def _scan_loads(self, loads: Iterable[Load]) -> DataFrame:
+        return self._scan(*[self.folder / _folder_name(*load) for load in loads])
+
+    def _parted(self, rows: DataFrame) -> DataFrame:
+        return schemas.conform(rows, self.schema).withColumn(PART, self.partition)
+
+    def _swap(self, load_id: str) -> None:
+        change = self.folder / REPLACED / load_id
+        for part, old_loads in json.loads((change / "pending").read_text()).items():
+            moves = [(self.folder / name, change / "old" / name) for name in (_folder_name(part, n) for n in old_loads)]
+            target = self.folder / _folder_name(part, load_id)
+            for source, destination in [*moves, (change / "new" / f"{PART}={part}", target)]:
+                if source.exists():
+                    source.move_to(destination)
+            target.make()
+        (change / "pending").move_to(change / "done")
+
 
-    def superseded(self) -> list[str]:
-        """Folders of replaced revisions. They can be archived or deleted once no reader needs them."""
-        return [self._revision_folder(part, n).path for part in self.partitions() for n in self._revisions(part)[:-1]]
+def _folder_name(part: str, load_id: str) -> str:
+    return f"{PART}={part}/{LOAD}={load_id}"
 
-    def _part_folder(self, part: str) -> Location:
-        return self.folder / f"{PART}={part}"
 
-    def _revisions(self, part: str) -> list[int]:
-        return sorted(map(int, _values(self._part_folder(part), REVISION)))
+def _parse_folder(path: str) -> Load:
+    return re.findall(_folder_name("([^/]*)", "([^/]*)"), path)[-1]
 
-    def _revision_folder(self, part: str, number: int) -> Location:
-        return self._part_folder(part) / f"{REVISION}={number}"
 
-    def _add(self, part: str, source: Location) -> None:
-        if revisions := self._revisions(part):
-            _move_files(source, self._revision_folder(part, revisions[-1]))
-        else:
-            self._part_folder(part).make()
-            source.move_to(self._revision_folder(part, 0))
+class DailyTable(PartitionedTable):
+    """A table partitioned by the UTC date of its ``time_column``."""
 
-    def _publish(self, part: str, source: Location) -> None:
-        self._part_folder(part).make()
-        target = self._revision_folder(part, max(self._revisions(part), default=0) + 1)
-        source.move_to(target)
-        if part in self._own_current:
-            self._own_replaced.append((time.monotonic() + READER_GRACE_SECONDS, self._own_current[part]))
-        self._own_current[part] = target
-        while self._own_replaced and self._own_replaced[0][0] <= time.monotonic():
-            self._own_replaced.popleft()[1].remove()
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
+        super().__init__(spark, path, schema, date_of(time_column))
+        self.time_column = time_column
 
+    def days_between(self, start: datetime, end: datetime) -> list[str]:
+        """The partitions that a range of time touches."""
+        return [day for day in self.partitions() if start.date().isoformat() <= day <= end.date().isoformat()]
+
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        return self.read(days)
+
+    def read_newest(self, limit: int) -> DataFrame:
+        """As few of the last days as hold ``limit`` rows."""
+        days, count = self.partitions(), 1
+        while count < len(days) and self.read(days[-count:]).limit(limit).count() < limit:
+            count *= 2
+        return self.read(days[-count:])
 
-def _move_files(source: Location, target: Location) -> None:
-    for name in source.listing():
-        (source / name).move_to(target / name)
+    def replace_between(self, rows: DataFrame, start: datetime, end: datetime) -> None:
+        """Make ``rows`` all that the table has from ``start`` up to, but not including, ``end``."""
+        rows, outside = schemas.conform(rows, self.schema), ~in_range(self.time_column, start, end)
+        self.rewrite(self.days_between(start, end), lambda stored: stored.where(outside).unionByName(rows))
 
 
-def _values(folder: Location, column: str) -> list[str]:
-    """The values of the ``<column>=<value>`` folders, which must be all that ``folder`` holds."""
-    names = list(folder.listing())
-    if strangers := [name for name in names if not name.startswith(f"{column}=")]:
-        raise ValueError(f"{folder.path} should hold only {column}= folders, but has {strangers[0]}")
-    return [name.removeprefix(f"{column}=") for name in names]
+def trade_table(spark: SparkSession, path: str, schema: StructType = schemas.TRADE) -> DailyTable:
+    return DailyTable(spark, path, schema, "trade_time")
 
 
-def trade_table(spark: SparkSession, path: str, schema: StructType = schemas.TRADE) -> PartitionedTable:
-    """Trades, partitioned by the UTC date of ``trade_time``."""
-    return PartitionedTable(spark, path, schema, date_of("trade_time"))
+def candle_table(spark: SparkSession, path: str, schema: StructType = schemas.CANDLE) -> DailyTable:
+    """Candles or other bars."""
+    return DailyTable(spark, path, schema, "window_start")
 
 
-def candle_table(spark: SparkSession, path: str, schema: StructType = schemas.CANDLE) -> PartitionedTable:
-    """Candles or other bars, partitioned by the UTC date of ``window_start``."""
-    return PartitionedTable(spark, path, schema, date_of("window_start"))
+def small_table(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
+    """A table of a single partition, which every change rewrites whole."""
+    return PartitionedTable(spark, path, schema, F.lit("all"))

@@ -7,23 +7,22 @@ when a job stops.
 
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.functions.times import MINUTE, from_millis, hour_label, now, time_window, to_millis
+from tickbars.functions.times import MINUTE, from_millis, now, time_window, to_millis
 from tickbars.operators import candles
 from tickbars.operators.candles import CANDLE_SECONDS, DELAY_SECONDS
-from tickbars.operators.trades import FULL_TRADE_ORDER, candle_trades
-from tickbars.schemas import CANDLE, LOG_POSITION, LONG, TEXT, TIME, TRADE_MARK, WIDE_CANDLE, WINDOW, record
-from tickbars.sources.tables import PartitionedTable, Sink
-from tickbars.streaming.runner import Batch, Run, cached, start, start_appending
+from tickbars.operators.trades import candle_trades
+from tickbars.schemas import CANDLE, LOG_POSITION, LONG, TEXT, TIME, record
+from tickbars.sources.tables import Sink
+from tickbars.streaming.runner import Run, start_appending
 
 TRIGGER_SECONDS = 5
 MAX_AHEAD_MS = 60_000
 
 ROLLED_CANDLE = record(CANDLE, candle_count=LONG)
-FORMING_CANDLE = record(WIDE_CANDLE, first_trade=TRADE_MARK, last_trade=TRADE_MARK)
 FUTURE_TRADE = record(LOG_POSITION, symbol=TEXT, trade_id=LONG, trade_time=TIME, ahead_ms=LONG)
 
 
@@ -37,16 +36,17 @@ def _append_bars(bars: DataFrame, table: Sink, run: Run) -> StreamingQuery:
     return start_appending(bars.withColumn("processed_at", now()), table, run, TRIGGER_SECONDS)
 
 
-def _finished(partials: DataFrame, *extra: str) -> DataFrame:
-    return candles.finish(partials, F.col("total_volume").alias("exact_volume"), *extra)
+def final_candles(messages: DataFrame, seconds: int = CANDLE_SECONDS, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """A stream that has each candle once, when it is final, stamped with the time of its emission."""
+    trades = with_watermark(candle_trades(messages), delay_seconds)
+    return candles.ohlcv_candles(trades, seconds).withColumn("processed_at", now())
 
 
 def start_candle_job(
     messages: DataFrame, table: Sink, run: Run, seconds: int = CANDLE_SECONDS, delay_seconds: int = DELAY_SECONDS
 ) -> StreamingQuery:
-    """Append each candle once, when it is final, stamped with the time of its emission."""
-    trades = with_watermark(candle_trades(messages), delay_seconds)
-    return _append_bars(_finished(candles.partial_candles(trades, seconds)), table, run)
+    """Append the :func:`final_candles` to a table."""
+    return start_appending(final_candles(messages, seconds, delay_seconds), table, run, TRIGGER_SECONDS)
 
 
 def start_price_bar_job(
@@ -66,7 +66,7 @@ def start_deduped_candle_job(
     identity = ("symbol", time_window("trade_time", seconds), "trade_time_ms", "trade_id", "price", "quantity")
     distinct = trades.groupBy(*identity).count().withColumn("trade_time", from_millis("trade_time_ms"))
     partials = distinct.groupBy("symbol", "window").agg(*candles.partial_measures())
-    return _append_bars(_finished(candles.window_bounds(partials)), table, run)
+    return _append_bars(candles.finish(candles.window_bounds(partials)), table, run)
 
 
 def start_rollup_job(
@@ -85,7 +85,7 @@ def start_rollup_job(
     wide = narrow.groupBy("symbol", time_window("window", rollup_seconds)).agg(
         *candles.merged_measures(), F.count("*").alias("candle_count")
     )
-    return _append_bars(_finished(candles.window_bounds(wide), "candle_count"), table, run)
+    return _append_bars(candles.finish(candles.window_bounds(wide), "candle_count"), table, run)
 
 
 def start_sliding_candle_job(
@@ -101,7 +101,7 @@ def start_sliding_candle_job(
     panes = trades.groupBy("symbol", time_window("trade_time", gcd(seconds, slide_seconds)))
     overlapping = F.window("window", f"{seconds} seconds", f"{slide_seconds} seconds")
     merged = panes.agg(*candles.partial_measures()).groupBy("symbol", overlapping).agg(*candles.merged_measures())
-    return _append_bars(_finished(candles.window_bounds(merged)), table, run)
+    return _append_bars(candles.finish(candles.window_bounds(merged)), table, run)
 
 
 def start_guarded_candle_job(
@@ -122,38 +122,5 @@ def start_guarded_candle_job(
     passed = with_watermark(trades.where(~in_future), delay_seconds)
     return [
         start_appending(trades.where(in_future), quarantine, run.stage("quarantine"), TRIGGER_SECONDS),
-        _append_bars(_finished(candles.partial_candles(passed, seconds)), table, run.stage("candles")),
+        _append_bars(candles.ohlcv_candles(passed, seconds), table, run.stage("candles")),
     ]
-
-
-def forming_candle_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A candle table whose candles can still grow. It is partitioned by hour, so that a batch rewrites little."""
-    return PartitionedTable(spark, path, FORMING_CANDLE, F.translate(hour_label("window_start"), " ", "T"))
-
-
-def _grown(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored forming candles with partial ones merged in. Only those that change get a new stamp."""
-    partials = stored.withColumn("total_volume", F.col("exact_volume")).select(*changes.columns, "processed_at")
-    merged = partials.union(changes.withColumn("processed_at", now())).groupBy(WINDOW.names).agg(
-        *candles.merged_measures(), F.max("processed_at").alias("processed_at")
-    )
-    return _finished(merged, "processed_at", "first_trade", "last_trade")
-
-
-def start_forming_candle_job(
-    messages: DataFrame, table: PartitionedTable, run: Run, seconds: int = CANDLE_SECONDS
-) -> StreamingQuery:
-    """Merge every batch into a :func:`forming_candle_table`, unfinished windows included.
-
-    The table is the only state. So a trade corrects its candle however late it is, and the job's memory
-    does not grow.
-    """
-
-    def write(batch: Batch) -> None:
-        with cached(candles.partial_candles(batch.rows, seconds)) as changes:
-            touched = table.partitions_of(changes)
-            if touched:
-                table.replace(table.compacted(_grown(table.read(touched), changes)), load_id=batch.load_id)
-
-    table.create()
-    return start(candle_trades(messages).select("symbol", *FULL_TRADE_ORDER), write, run, TRIGGER_SECONDS)

@@ -15,6 +15,7 @@ from tickbars.streaming.runner import Run, start_appending
 
 # A period is this many times the longest delay, so one frame in as many reaches into a second period.
 PERIOD_FACTOR = 10
+SALTS = 4
 
 PUBLICATION = record(frame_id=LONG, log_partition=LONG, log_offset=LONG, symbol=TEXT, trade_id=LONG, delay_ms=LONG)
 
@@ -28,13 +29,13 @@ def _timed(rows: DataFrame, clock: str, within_seconds: int, reach_seconds: int)
 
 
 def start_publish_delay_job(
-    frames: DataFrame, messages: DataFrame, table: Sink, run: Run, within_seconds: int = MINUTE, salts: int = 1
+    frames: DataFrame, messages: DataFrame, table: Sink, run: Run, within_seconds: int = MINUTE, salts: int = SALTS
 ) -> StreamingQuery:
     """Append each frame and message that name the same trade, if the message follows within the limit.
 
     Both sides are timed by our own clocks, not the exchange's, and leave the state once they cannot match.
     The period of arrival is part of the join key, so copies of one trade spread out and only near ones meet.
-    For a log with storms of copies within minutes, ``salts`` spreads them further and holds each frame as often.
+    Copies that arrive together are dealt over ``salts`` keys, at the price of holding each frame as often.
     """
     salted_frames = trades_named_by_frames(frames).withColumn("salt", F.explode(F.lit(list(range(salts)))))
     salted_messages = trades_named_by_messages(messages).withColumn("salt", F.pmod(F.hash("log_offset"), F.lit(salts)))

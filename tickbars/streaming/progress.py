@@ -1,7 +1,7 @@
 """What the running jobs have read, and what they had to drop as late.
 
 Spark counts drops after it has combined a batch's trades per symbol and window. So each is one candle
-update, which may stand for several trades.
+update, which may stand for several trades; the candle job's audit counts the trades themselves.
 """
 
 import logging
@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from threading import Condition
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 # Events arrive a little after the fact, so the log waits this long at most for those of a finished job.
@@ -23,14 +23,6 @@ def _late_drops(progress: StreamingQueryProgress) -> int:
     return sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
 
 
-def report_late_drops(query: StreamingQuery) -> dict[int, int]:
-    """Log and return the late drops of each batch that the query still remembers."""
-    drops = {progress.batchId: _late_drops(progress) for progress in query.recentProgress}
-    if any(drops.values()):
-        logger.warning("dropped %d late candle updates; per batch: %s", sum(drops.values()), drops)
-    return drops
-
-
 class _ProgressLog(StreamingQueryListener):
     def __init__(self):
         self.running = set()

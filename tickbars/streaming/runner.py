@@ -9,7 +9,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.session import SHUFFLE_PARTITIONS, is_single_process, setting, shuffle_partitions
 from tickbars.sources.location import Location
 from tickbars.sources.tables import Sink
 from tickbars.workspace import new_folder
@@ -44,13 +43,15 @@ class Batch(NamedTuple):
 
     rows: DataFrame
     number: int
-    load_id: str
+    job_id: str
 
+    @property
+    def load_id(self) -> str:
+        return f"{self.job_id}-{self.number}"
 
-def _state_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partitions. Each writes files in every batch, so one machine gets one per core at most."""
-    wanted = shuffle_partitions(spark)
-    return min(wanted, spark.sparkContext.defaultParallelism) if is_single_process(spark) else wanted
+    @property
+    def previous_load_id(self) -> str:
+        return f"{self.job_id}-{self.number - 1}"
 
 
 def start(
@@ -61,13 +62,11 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every micro-batch to ``write``. An interval of 0 runs batches back to back."""
-    spark = stream.sparkSession
-    job_id = Location(spark, run.checkpoint).remember("job_id", lambda: uuid4().hex)
+    job_id = Location(stream.sparkSession, run.checkpoint).remember("job_id", lambda: uuid4().hex)
     interval = interval_seconds if run.interval_seconds is None else run.interval_seconds
     trigger = {"processingTime": f"{interval} seconds"} if run.continuous else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, number: write(Batch(rows, number, f"{job_id}-{number}")))
-    with setting(spark, SHUFFLE_PARTITIONS, str(_state_partitions(spark))):
-        return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=run.checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: write(Batch(rows, number, job_id)))
+    return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=run.checkpoint)
 
 
 def start_appending(stream: DataFrame, table: Sink, run: Run, interval_seconds: float = 0) -> StreamingQuery:

@@ -5,23 +5,25 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
-from tickbars.analytics.flow import JUMP_FRACTION, price_jumps
-from tickbars.operators.serving import latest_prices
-from tickbars.operators.trades import TRADE_ORDER, candle_trades, clean_trades, with_positive_price
+from tickbars.analytics.flow import JUMP_FRACTION, with_jumps
+from tickbars.functions.times import MINUTE, shifted
+from tickbars.operators.serving import REFRESH_SECONDS, latest_prices
+from tickbars.operators.trades import TRADE_ORDER, candle_trades, clean_trades, last_trade, with_positive_price
 from tickbars.schemas import AMOUNT, LONG, TEXT, TIME, record
-from tickbars.sources.tables import PartitionedTable, Sink
+from tickbars.sources.tables import PartitionedTable, Sink, small_table
 from tickbars.streaming.runner import Batch, Run, cached, start
 
-REFRESH_SECONDS = 2
-
 TICKER = record(symbol=TEXT, trade_id=LONG, latest_price=AMOUNT, latest_trade_time=TIME)
-PRICE_JUMP = record(symbol=TEXT, trade_id=LONG, trade_time=TIME, price=AMOUNT, previous_price=AMOUNT, direction=TEXT)
+PRICED_TRADE = record(symbol=TEXT, trade_id=LONG, trade_time=TIME, price=AMOUNT)
+PRICE_JUMP = record(PRICED_TRADE, previous_price=AMOUNT, direction=TEXT)
+_TAIL = record(PRICED_TRADE, alerted=BooleanType(), is_floor=BooleanType(), batch_id=LONG)
 
 
 def ticker_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per symbol, in a single partition so that every refresh is seen whole."""
-    return PartitionedTable(spark, path, TICKER, F.lit("all"))
+    """One row per symbol."""
+    return small_table(spark, path, TICKER)
 
 
 def start_ticker_job(messages: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
@@ -29,33 +31,62 @@ def start_ticker_job(messages: DataFrame, table: PartitionedTable, run: Run) ->
 
     def write(batch: Batch) -> None:
         with cached(batch.rows) as changed:
-            # Spark saves a batch's state only if all of it is computed, which a replayed upsert would skip.
-            changed.count()
-            table.upsert(changed, ["symbol"], batch.load_id)
+            table.upsert(changed, ["symbol"])
 
     table.create()
     return start(latest_prices(clean_trades(messages)), write, run, REFRESH_SECONDS, output_mode="update")
 
 
+def _unseen(trades: DataFrame, tail: DataFrame) -> DataFrame:
+    """The distinct trades that the tail lacks. Those ``too_old`` come before all that it still has of their symbol."""
+    order = F.struct(*TRADE_ORDER)
+    floors = tail.where("is_floor").select("symbol", order.alias("floor"))
+    unseen = trades.distinct().join(tail, PRICED_TRADE.names, "left_anti").join(floors, "symbol", "left")
+    return unseen.select(*PRICED_TRADE.names, F.coalesce(order < F.col("floor"), F.lit(False)).alias("too_old"))
+
+
+def _compared(new: DataFrame, tail: DataFrame, fraction: Decimal) -> DataFrame:
+    """Tail and new trades together, each with its ``previous_price`` and whether it ``raises`` its first alert."""
+    trades = tail.unionByName(new, allowMissingColumns=True).fillna(False, ["alerted", "is_floor"])
+    jumps, alerted = F.isnotnull("direction"), F.col("alerted")
+    return with_jumps(trades, fraction).withColumns({"raises": jumps & ~alerted, "alerted": jumps | alerted})
+
+
+def _trimmed(trades: DataFrame, seconds: int) -> DataFrame:
+    """Each symbol's trades of its last ``seconds``, and the one before them as its floor."""
+    horizons = trades.groupBy("symbol").agg(shifted(F.max("trade_time"), -seconds).alias("horizon"))
+    placed = trades.select(*PRICED_TRADE.names, "alerted").join(horizons, "symbol")
+    floors = placed.where("trade_time < horizon").groupBy("symbol").agg(last_trade().alias("last"))
+    recent = placed.where("trade_time >= horizon").drop("horizon").withColumn("is_floor", F.lit(False))
+    return recent.unionByName(floors.selectExpr("symbol", "last.*", "true AS alerted", "true AS is_floor"))
+
+
 def start_price_jump_job(
-    messages: DataFrame, alerts: Sink, run: Run, fraction: Decimal = JUMP_FRACTION
+    messages: DataFrame,
+    alerts: Sink,
+    too_old: Sink,
+    run: Run,
+    fraction: Decimal = JUMP_FRACTION,
+    tail_seconds: int = MINUTE,
 ) -> StreamingQuery:
-    """Alert at once on each trade whose price is more than ``fraction`` away from the previous trade's.
+    """Alert at once, and only once, on each trade whose price is more than ``fraction`` from the previous trade's.
 
-    Every symbol's last trade is kept in a table beside the checkpoint. Unlike per-symbol stream state, this
-    lets many tasks share a busy symbol's batch. A trade no newer than that one is a repeat or has lost its
-    place in the order, and raises nothing.
+    Every symbol's last ``tail_seconds`` of trades are kept in a table beside the checkpoint. Unlike per-symbol
+    stream state, this lets many tasks share a busy symbol's batch. A late trade takes its place among them, and
+    both it and the trade after it are compared anew. One that is older still goes to the table ``too_old``.
     """
-    last_trades = ticker_table(messages.sparkSession, f"{run.checkpoint}/last_trades")
+    tails = small_table(messages.sparkSession, f"{run.checkpoint}/recent_trades", _TAIL)
 
     def write(batch: Batch) -> None:
-        known = last_trades.read().withColumnsRenamed({"latest_price": "price", "latest_trade_time": "trade_time"})
-        marks = known.select("symbol", F.struct(*TRADE_ORDER).alias("mark"))
-        is_new = F.isnull("mark") | (F.struct(*TRADE_ORDER) > F.col("mark"))
-        with cached(marks.join(batch.rows, "symbol", "right").where(is_new).drop("mark")) as new:
-            alerts.append(price_jumps(known.unionByName(new), fraction), batch.load_id)
-            last_trades.upsert(latest_prices(new), ["symbol"], batch.load_id)
-
-    alerts.create()
-    last_trades.create()
+        tail = tails.read()
+        if not tail.where(F.col("batch_id") == batch.number).isEmpty():
+            return
+        with cached(_unseen(batch.rows, tail)) as unseen:
+            too_old.append(unseen.where("too_old"), batch.load_id)
+            with cached(_compared(unseen.where("NOT too_old"), tail, fraction)) as compared:
+                alerts.append(compared.where("raises"), batch.load_id)
+                tails.replace(_trimmed(compared, tail_seconds).withColumn("batch_id", F.lit(batch.number)))
+
+    for table in (alerts, too_old, tails):
+        table.create()
     return start(with_positive_price(candle_trades(messages)), write, run)

@@ -36,12 +36,23 @@ CHUNK_NODES = 100
 CHUNK_SHINGLES = 500_000
 # So many chunks together hold as many pivots as one chunk holds nodes.
 PIVOT_RARITY = 8
+# Up to so many ids, about 60 MB as a hash table, are sent to the texts. More are joined with them by a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def _digest(text: str = "text") -> Column:
     return F.unhex(F.sha2(F.coalesce(valid_text(text), F.lit("")), 256))
 
 
+def _one_row_each(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each ``doc_id`` of ``ids``, the row whose text stands for that document."""
+    ids = materialize(ids.select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "semi")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(_digest("row.text"))) == 1
+    return rows.withColumn("first", first).filter("first").select("row.*")
+
+
 def _chunk_of(chunks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), chunks)
 
@@ -60,14 +71,14 @@ class JaccardJoin:
             raise ValueError("width must be positive, and threshold must lie above 0 and at most at 1")
         self._width = width
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._texts = select_texts(docs, _digest().alias("sha")).dropna(subset=["doc_id"])
+        self._docs = docs.select("doc_id", "text").dropna(subset=["doc_id"])
 
         def sizes(batch: pa.RecordBatch) -> dict:
             return {"id": batch["doc_id"], "sha": batch["sha"], "size": np.diff(shingle_sets(batch["text"], width)[0])}
 
-        measured = map_texts(self._texts, sizes, "id long, sha binary, size long")
+        measured = map_texts(select_texts(self._docs, _digest().alias("sha")), sizes, "id long, sha binary, size long")
         nodes, self._members = fold_copies(measured.select("id", F.struct("sha", "size").alias("digest")))
-        self._nodes = nodes.select(F.col("node").alias("doc_id"), "digest.*").filter(F.col("size") > 0)
+        self._nodes = nodes.select(F.col("node").alias("doc_id"), "digest.size").filter(F.col("size") > 0)
 
     def _reaches_threshold(self, part: Column, size: Column) -> Column:
         return part * self._threshold.denominator >= size * self._threshold.numerator
@@ -86,11 +97,10 @@ class JaccardJoin:
             return {"node": batch["doc_id"], "shingles": to_lists(*shingle_sets(batch["text"], width))}
 
         expected = self._members.agg(F.sum("digest.size")).first()[0] or 0
-        shared = shared_occurrences(self._texts.drop("sha"), occurrences, expected)
-        counts = shared.groupBy("doc_id").agg(F.sum(F.size("spans")).alias("shared"))
+        shared = shared_occurrences(select_texts(self._docs), occurrences, expected)
+        counts = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
         suspects = counts.join(self._nodes, "doc_id").filter(self._reaches_threshold(F.col("shared"), F.col("size")))
-        key = ["doc_id", "sha"]
-        texts = self._texts.join(materialize(suspects.select(key)), key, "semi").dropDuplicates(key)
+        texts = select_texts(_one_row_each(self._docs, suspects))
         return materialize(map_texts(texts, sets, "node long, shingles array<long>"))
 
     def _neighbourhoods(self) -> DataFrame:
@@ -209,7 +219,4 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row for each group of linked documents, the one with the smallest id, with all its columns unchanged."""
     groups = JaccardJoin(docs, width, threshold).groups()
-    staying = materialize(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(staying, "doc_id", "semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(_digest("row.text"))) == 1
-    return rows.withColumn("first", first).filter("first").select("row.*")
+    return _one_row_each(docs, groups.filter(F.col("doc_id") == F.col("component_id")))

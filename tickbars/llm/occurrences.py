@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickbars.llm.arrays import combine, run_offsets, to_lists
+from tickbars.llm.arrays import combine, run_offsets
 from tickbars.llm.words import map_texts
 from tickbars.session import shuffle_partitions
 
@@ -66,7 +66,7 @@ def _pack(found: Occurrences, buckets: int) -> dict:
     order = np.argsort(bucket, kind="stable")
     order = order[columns["state"][order] != REPEATED_ROW]
     edges = run_offsets(bucket[order])
-    rows = {"bucket": bucket[order[edges[:-1]]].astype(np.int64)}
+    rows = {"bucket": bucket[order[edges[:-1]]].astype(np.int32)}
     for name, kind in PACKED.items():
         values = columns[name].astype(kind, copy=False)[order]
         rows[name] = pa.array([values[low:high].tobytes() for low, high in pairwise(edges)], pa.binary())
@@ -78,23 +78,23 @@ def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
         np.frombuffer(b"".join(bucket[column].to_pylist()), kind) for column, kind in PACKED.items()
     )
     state = np.where(state == LATER, LATER, np.maximum(state, _states(name, doc_id, start)))
-    shared = np.flatnonzero((state == EARLIEST) | (state == LATER))
-    fields = [start[shared], count[shared], state[shared] == LATER]
-    spans = pa.StructArray.from_arrays(fields, ["start", "count", "later"])
-    edges = run_offsets(doc_id[shared])
-    return pa.table({"doc_id": doc_id[shared[edges[:-1]]], "spans": to_lists(edges, spans)})
+    occurrences = pa.table({"doc_id": doc_id, "start": start, "count": count, "later": state == LATER})
+    return occurrences.filter((state == EARLIEST) | (state == LATER))
 
 
 def shared_occurrences(texts: DataFrame, extract: Callable[[pa.RecordBatch], Occurrences], expected: int) -> DataFrame:
     """The occurrences whose name also occurs at another place. ``expected`` is about how many there are in all.
 
-    Gives any number of rows per document: ``doc_id`` and ``spans`` of ``start``, ``count`` and ``later``, which
-    is false only for a name's earliest occurrence by document id and start. Ids must not be null.
+    Gives ``doc_id``, ``start``, ``count`` and ``later``, which is false only for a name's earliest occurrence by
+    document id and start. Ids must not be null.
     """
-    buckets = max(ceil(expected / BUCKET_SIZE), 3 * shuffle_partitions(texts.sparkSession))
-    schema = ", ".join(["bucket long", *(f"{name} binary" for name in PACKED)])
+    # Hashing so few buckets would give some tasks several times the load of others, so they are dealt in turn.
+    partitions = shuffle_partitions(texts.sparkSession)
+    buckets = partitions * max(1, ceil(expected / BUCKET_SIZE / partitions))
+    schema = ", ".join(["bucket int", *(f"{name} binary" for name in PACKED)])
     return (
         map_texts(texts, lambda batch: _pack(extract(batch), buckets), schema)
+        .repartitionById(partitions, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "doc_id long, spans array<struct<start: int, count: int, later: boolean>>")
+        .applyInArrow(_shared_in_bucket, "doc_id long, start int, count int, later boolean")
     )

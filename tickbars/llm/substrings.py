@@ -101,9 +101,9 @@ def _cut(texts: pa.Array, repeats: pa.Array, width: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
-def _gathered(spans: Column) -> Column:
-    """All spans of one document, of which there are no more than it has words."""
-    return F.flatten(F.collect_list(spans))
+def _spans(wanted: Column) -> Column:
+    """Aggregate: the wanted runs of windows of one document in order. It has no more of them than words."""
+    return F.sort_array(F.collect_list(F.when(wanted, F.struct("start", "count"))))
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -113,17 +113,14 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     texts = select_texts(docs.dropna(subset=["doc_id"]))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     symbols = shared_occurrences(texts, partial(_symbol_occurrences, width), size // TYPICAL_BYTES_PER_ANCHOR)
+    is_anchor, later = F.col("count") <= width, F.col("later")
     revealed = materialize(
-        symbols.groupBy("doc_id").agg(
-            _gathered(F.filter("spans", lambda span: span["count"] <= width)).alias("suspect"),
-            _gathered(F.filter("spans", lambda span: (span["count"] > width) & span.later)).alias("proven"),
-        )
+        symbols.groupBy("doc_id").agg(_spans(is_anchor).alias("suspect"), _spans(~is_anchor & later).alias("proven"))
     )
-    suspects = revealed.select(F.explode("suspect.count")).agg(F.sum("col")).first()[0] or 0
+    suspects = revealed.select(F.inline("suspect")).agg(F.sum("count")).first()[0] or 0
     windows = shared_occurrences(texts.join(revealed, "doc_id"), partial(_window_occurrences, width), suspects)
-    verified = windows.select("doc_id", F.filter("spans", lambda span: span.later).alias("proven"))
-    proven = verified.unionByName(revealed.drop("suspect")).filter(F.size("proven") > 0)
-    return materialize(proven.groupBy("doc_id").agg(F.sort_array(_gathered(F.col("proven"))).alias("repeats")))
+    repeats = windows.filter(later).drop("later").unionByName(revealed.select("doc_id", F.inline("proven")))
+    return materialize(repeats.groupBy("doc_id").agg(_spans(F.lit(True)).alias("repeats")))
 
 
 def _with_cut(docs: DataFrame, width: int) -> DataFrame:

@@ -27,8 +27,8 @@ def texts():
     rng = random.Random(9)
     return [
         *corpus.ODD_TEXTS,
-        *["The  quick brown fox\n\tjumps ", " leading", " " * 300, "=" * 200, "<s> <unk> <0x41>", "Straße 𝔘 ﬁ 1234"],
-        "internationalisation" * 20,
+        *["The  quick brown fox\n\tjumps ", " leading", "<s> <unk> <0x41>", "Straße 𝔘 ﬁ 1234"],
+        *[" " * 300, "=" * 200, "internationalisation" * 20],
         *[corpus.prose(rng, 60) for _ in range(10)],
         *["".join(rng.choices("aet nr\né漢", k=150)) for _ in range(10)],
     ]

@@ -66,21 +66,19 @@ def _terms(texts: pa.Array, among: pd.Index | None = None) -> tuple[np.ndarray,
 
 
 def _examples(docs: DataFrame, sample: DataFrame, categories: Sequence[str], folds: int) -> DataFrame:
-    """The ``terms``, ``labels`` and ``fold`` of the sampled documents that have words.
+    """The ``text``, ``labels`` and ``fold`` of the sampled documents that have words.
 
     Documents with the same smallest shingle are one example, so that a large group of near copies neither
     outweighs the rest nor is learned in one fold and predicted in another.
     """
 
-    def tokenised(batch: pa.RecordBatch) -> dict:
-        owners, terms, hashes = _terms(batch["text"])
-        terms = to_lists(owners.searchsorted(np.arange(len(batch) + 1)), hashes.to_numpy()[terms])
+    def keyed(batch: pa.RecordBatch) -> dict:
         offsets, shingles = shingle_sets(batch["text"], width=5)
-        return {"key": shingles[offsets[:-1]], "doc_id": batch["doc_id"], "terms": terms, "labels": batch["labels"]}
+        return {"key": shingles[offsets[:-1]]} | {name: batch[name] for name in ("doc_id", "text", "labels")}
 
     labels = F.broadcast(sample.select("doc_id", F.array(*categories).cast("array<double>").alias("labels")))
     texts = select_texts(docs.filter(F.col("text").rlike(r"\S"))).join(labels, "doc_id")
-    rows = map_texts(texts, tokenised, "key long, doc_id long, terms array<long>, labels array<double>")
+    rows = map_texts(texts, keyed, "key long, doc_id long, text string, labels array<double>")
     first = F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) == 1
     return materialize(rows.withColumn("first", first).filter("first").withColumn("fold", F.pmod("key", F.lit(folds))))
 
@@ -92,15 +90,13 @@ def _screen(examples: DataFrame, models: list[tuple[int, int]]) -> list[list[int
     names = [str(number) for number in range(len(models))]
     excess = [F.coalesce(label - mean, F.lit(0.0)).alias(name) for label, mean, name in zip(labels, means, names)]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(start, 1000) for batch in batches for start in range(0, len(batch), 1000)):
-            offsets, hashes = from_lists(part["terms"])
-            codes, terms = pd.factorize(hashes.to_numpy())
-            sums = {name: np.bincount(codes, np.repeat(part[name], np.diff(offsets))) for name in names}
-            yield pa.record_batch({"term": terms, "texts": np.bincount(codes)} | sums)
+    def add_up(batch: pa.RecordBatch) -> dict:
+        owners, terms, hashes = _terms(batch["text"])
+        sums = {name: np.bincount(terms, batch[name].to_numpy()[owners]) for name in names}
+        return {"term": hashes.to_numpy(), "texts": np.bincount(terms)} | sums
 
     schema = ", ".join(["term long, texts long", *(f"`{name}` double" for name in names)])
-    sums = examples.select("terms", *excess).mapInArrow(add_up, schema)
+    sums = map_texts(examples.select("text", *excess), add_up, schema)
     sums = sums.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", *names)])
     pulls = sums.filter(F.col("texts") > 1).unpivot(["term", "texts"], names, "model", "pull")
     rank = F.row_number().over(Window.partitionBy("model").orderBy(-(F.col("pull") ** 2) / F.col("texts"), "term"))
@@ -111,13 +107,13 @@ def _screen(examples: DataFrame, models: list[tuple[int, int]]) -> list[list[int
 def _training_data(examples: DataFrame, terms: pd.Index) -> tuple[Features, np.ndarray, np.ndarray]:
     """Which examples have each of ``terms``, then all their labels, then their folds."""
 
-    @F.arrow_udf("array<int>")
-    def places(lists: pa.Array) -> pa.Array:
-        offsets, hashes = from_lists(lists)
-        found = terms.get_indexer(hashes.to_numpy())
-        return to_lists(np.flatnonzero(found >= 0).searchsorted(offsets), found[found >= 0].astype(np.int32))
+    def places(batch: pa.RecordBatch) -> dict:
+        owners, found, _ = _terms(batch["text"], terms)
+        lists = to_lists(owners.searchsorted(np.arange(len(batch) + 1)), found.astype(np.int32))
+        return {"places": lists} | {name: batch[name] for name in ("key", "labels", "fold")}
 
-    table = examples.select("key", "labels", "fold", places("terms").alias("places")).toArrow().sort_by("key")
+    table = map_texts(examples, places, "places array<int>, key long, labels array<double>, fold long").toArrow()
+    table = table.sort_by("key")
     offsets, found = from_lists(table["places"])
     rows = owners_of(np.diff(offsets))[np.argsort(found, kind="stable")]
     rows = np.split(rows, np.bincount(found, minlength=len(terms)).cumsum())

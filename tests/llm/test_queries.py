@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.compare import assert_same_rows, statement_of
 from tests.llm import corpus
+from tickbars.llm import __main__ as command_line
 from tickbars.llm import queries
 from tickbars.workspace import materialize
 
@@ -64,6 +65,12 @@ def test_segmentations_are_lossless_and_every_embedding_has_a_row(spark, data_di
     assert queries.embedding_duplicates(spark, data_dir).count() == expected
 
 
+def test_the_command_line_writes_a_query(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["document_shards", data_dir, str(tmp_path / "shards")])
+    assert spark.read.parquet(str(tmp_path / "shards")).select("shard").distinct().count() == queries.SHARDS
+
+
 def test_each_stage_of_the_pipeline_does_its_part(spark, tmp_path):
     rng = random.Random(21)
     passage = corpus.prose(rng, 60)

@@ -158,3 +158,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return packing.pack_pieces(document_pieces(docs, tokenizer_dir).drop("ids"), packing.group_count(docs))
+
+
+QUERIES = (
+    near_duplicate_groups,
+    importance_sample,
+    embedding_duplicates,
+    sampled_segmentations,
+    document_languages,
+    repeated_passages,
+    toxicity_scores,
+    document_shards,
+    quality_rule_verdicts,
+    packed_pieces,
+)

@@ -146,3 +146,23 @@ def test_a_trade_lies_in_twelve_sliding_candles(result):
     messages = message_rows([payload(1, 0, 5), payload(2, 55_000, 7), payload(3, 75_000, 9)])
     found = result("stream_sliding_candles", "window_end", "open_price", "close_price", trade_log=messages)
     assert found == [*((end, 5, 5) for end in range(5000, 60_000, 5000)), (60_000, 5, 7), (65_000, 7, 7)]
+
+
+def test_each_refresh_shows_what_was_stored_by_then_with_its_repeats_and_nulls(result):
+    trades = [trade(1, 0, None), trade(1, 0, 5), trade(1, 0, 5), trade(2, -1, 7, stored_after=2 * DAY_MS)]
+    columns = "refresh_no", "panel", "row_no", "price", "close_price"
+    found = result("refresh_dashboard_panels", *columns, stored_trades=trades, stored_candles=[candle(DAY_MS, 3)])
+    first_day = [("ticker", 1, 5, None), ("trades", 1, 5, None), ("trades", 2, 5, None), ("trades", 3, None, None)]
+    second_day = [("candles", 1, None, 3), ("chart", 1, None, 3), *first_day, ("trades", 4, 7, None)]
+    refreshes = [[("ticker", 1, None, None)], first_day, second_day]
+    assert found == [(number, *row) for number, rows in enumerate(refreshes) for row in rows]
+
+
+def test_a_trade_at_the_end_of_the_newest_candle_is_part_of_the_backlog(result):
+    tables = {"stored_trades": [trade(1, 5000, None), trade(1, 0, 1, symbol="A ")], "stored_candles": [candle(0, 1)]}
+    messages = message_rows([payload(1, 4999, 1), payload(2, 5000, 1), payload(2, 5000, 1), b"junk"])
+    assert result("database_backlog", trade_log=messages, **tables) == [
+        ("candles", "A", 5000, 5000, 0, 2),
+        ("trades", "A", 5000, 5000, 0, 0),
+        ("trades", "A ", 0, None, None, 0),
+    ]

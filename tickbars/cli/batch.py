@@ -6,6 +6,7 @@ from datetime import datetime
 from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tickbars.analytics.backtest import FEE, LOOKBACKS, breakout_backtest
 from tickbars.cli.options import FEED_READERS, Context
@@ -21,7 +22,7 @@ from tickbars.plans import all_queries
 from tickbars.schemas import CANDLE, REJECTED_FRAME, TRADE
 from tickbars.sources.catalog import create_serving_tables, describe_tables
 from tickbars.sources.log import FileLog
-from tickbars.sources.tables import small_table, trade_table
+from tickbars.sources.tables import DailyTable, small_table, trade_table
 from tickbars.streaming import dashboard
 from tickbars.streaming import freshness as lag
 
@@ -125,14 +126,23 @@ def merge(app: Context, log: str, trades: str) -> None:
     trade_upkeep.merge_log(app.log(log).read(), app.daily(trades, TRADE)).groupBy("outcome").count().show()
 
 
+def _recovered_table(app: Context, path: str, schema: StructType) -> DailyTable:
+    """An output table with any interrupted rewrite finished, since it may be the input as well."""
+    table = trade_table(app.spark, path, schema)
+    table.create()
+    return table
+
+
 def dedupe(app: Context, trades: str, output: str) -> None:
     """Write a trade table with one row per trade."""
-    trade_upkeep.dedupe(app.table(trades, TRADE).read(), trade_table(app.spark, output, trade_upkeep.DEDUPED_TRADE))
+    table = _recovered_table(app, output, trade_upkeep.DEDUPED_TRADE)
+    trade_upkeep.dedupe(app.table(trades, TRADE).read(), table)
 
 
 def archive(app: Context, trades: str, output: str) -> None:
-    """Compact the trade table into one folder per date."""
-    trade_upkeep.archive(app.table(trades, TRADE).read(), trade_table(app.spark, output))
+    """Compact the trade table into one folder per date, in place or elsewhere."""
+    table = _recovered_table(app, output, TRADE)
+    trade_upkeep.archive(app.table(trades, TRADE).read(), table)
 
 
 def expire(app: Context, trades: str, output: str, keep_hours: int = 24) -> None:

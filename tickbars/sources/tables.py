@@ -144,8 +144,9 @@ class PartitionedTable(ParquetTable):
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of only the named ones."""
-        wanted = set(self.partitions()) if partitions is None else set(self.partitions()) & set(partitions)
-        return self._scan(*[self.folder / f"{PART}={part}" for part in sorted(wanted)])
+        stored = self.partitions()
+        wanted = stored if partitions is None else sorted(set(stored) & set(partitions))
+        return self._scan(*[self.folder / f"{PART}={part}" for part in wanted])
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add ``rows`` to every partition that has not had this ``load_id``, even before a later rewrite."""
@@ -178,7 +179,7 @@ class PartitionedTable(ParquetTable):
         change.remember("pending", lambda: json.dumps(swaps))
         self._swap(load_id)
         # A job that keeps rewriting what it wrote itself must not fill the disk with its own past.
-        if all(load in self._own_loads for loads in swaps.values() for load in loads):
+        if set().union(*swaps.values()) <= set(self._own_loads):
             change.remove()
         self._own_loads.append(load_id)
 

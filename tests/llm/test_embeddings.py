@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm import corpus
 from tickbars.llm.embeddings import GraphIndex, near_duplicate_vectors
-from tickbars.llm.vector_cells import unit_rows
+from tickbars.llm.vector_cells import Clustering, unit_rows
 from tickbars.llm.vector_graph import DEGREE, build_graph, range_search
 
 
@@ -60,6 +60,17 @@ def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
 
+def test_probes_predict_how_often_near_pairs_share_a_cluster():
+    rng = np.random.default_rng(9)
+    points = unit_rows(rng.normal(size=(3000, 64)))
+    sample, partners = (pa.array(list(rows)) for rows in (points, at_cosine(rng, points, 0.9, 0.9)))
+    clustering = Clustering.fit(sample, clusters=2500)
+    for overlap in (2, 8):
+        own, theirs = clustering.nearest(sample, overlap), clustering.nearest(partners, overlap)
+        met = np.mean([not set(one).isdisjoint(other) for one, other in zip(own, theirs)])
+        assert clustering.meeting_rate(sample, overlap, 0.9) == pytest.approx(met, abs=0.05)
+
+
 def test_a_search_from_the_medoid_alone_finds_near_nodes_in_a_sparse_graph():
     rng = np.random.default_rng(8)
     nodes = unit_rows(rng.normal(size=(1500, 64)))

@@ -29,14 +29,19 @@ from tickbars.workspace import materialize
 CLUSTER = ["dimensions", "cluster"]
 # The search runs in single precision, so it also passes on what lies this far below the threshold.
 ROUNDING = 1e-4
+LEAST_OVERLAP = 4
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """Settings of the index. At most ``sample_size`` vectors fit its clusters, and ``audit_size`` of them audit it."""
+    """Settings of the index. At most ``sample_size`` vectors fit its clusters, and ``audit_size`` of them audit it.
+
+    ``overlap`` is the number of clusters that a vector joins. By default it grows with the input, until pairs right
+    at the threshold share a cluster as often as ``min_recall`` asks.
+    """
 
     shard_size: int = 2048
-    overlap: int = 4
+    overlap: int | None = None
     beam: int = 12
     min_recall: float = 0.95
     sample_size: int = 20_000
@@ -161,13 +166,24 @@ def _recall(found: DataFrame, truth: DataFrame) -> float:
     return both.select(recall).first()[0]
 
 
+def _fit_clusters(
+    sample: pa.ChunkedArray, count: int, threshold: float, index: GraphIndex
+) -> tuple[Clustering, GraphIndex]:
+    """Clusters that ``count`` nodes fill to half a shard on average, and the settings with the overlap for them."""
+    overlap = index.overlap or LEAST_OVERLAP
+    while True:
+        clusters = ceil(2 * count * overlap / index.shard_size) if count > index.shard_size else 1
+        clustering = Clustering.fit(sample, clusters)
+        if index.overlap or clustering.meeting_rate(sample, overlap, threshold) >= index.min_recall:
+            return clustering, replace(index, overlap=overlap)
+        overlap += overlap // 4
+
+
 def _audited_search(nodes: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:
     sample = bounded_sample(nodes, "node", index.sample_size, index.seed).toArrow()
     if not sample.num_rows:
         return nodes.select("node", F.col("copies").alias("links"), F.col("node").alias("root")), 1.0
-    count = nodes.count()
-    clusters = ceil(2 * count * index.overlap / index.shard_size) if count > index.shard_size else 1
-    clustering = Clustering.fit(sample["vector"], clusters)
+    clustering, index = _fit_clusters(sample["vector"], nodes.count(), threshold, index)
     truth = _true_links(nodes, sample.slice(0, index.audit_size), threshold)
     while True:
         found = _search(_into_shards(nodes, clustering, index), threshold, index)
@@ -185,6 +201,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, index:
     or have null or non-finite components link with nothing, nor do vectors of different lengths. Rows with a null
     id are left out, and rows that share one are a single vector. Other columns are ignored.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("threshold must be a cosine")
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda part: F.abs(part) < float("inf")) & F.exists(vector, lambda part: part != 0)
     hashes = [F.xxhash64(F.lit(seed), "vector") for seed in range(2)]

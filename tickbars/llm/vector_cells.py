@@ -73,7 +73,17 @@ class Clustering:
         total = (to_first[:, :, None] + to_second[:, None, :]).reshape(len(points), -1)
         return np.take_along_axis(clusters, np.argsort(total, axis=1, kind="stable")[:, :count], axis=1)
 
+    def _points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return unit_rows(as_matrix(vectors, 2 * self.halves[0].shape[1]))
+
     def nearest(self, vectors: pa.Array, count: int) -> np.ndarray:
         """Each vector's ``count`` nearest clusters, or all of them if there are fewer."""
-        points = unit_rows(as_matrix(vectors, 2 * self.halves[0].shape[1]))
-        return np.vstack([self._nearest(block, count) for block in _in_blocks(points)])
+        return np.vstack([self._nearest(block, count) for block in _in_blocks(self._points(vectors))])
+
+    def meeting_rate(self, sample: pa.ChunkedArray, count: int, cosine: float) -> float:
+        """How often a vector shares one of its ``count`` clusters with a probe at exactly this cosine from it."""
+        points = self._points(sample[:ROWS_AT_ONCE])
+        others = np.roll(points, 1, axis=0)
+        aside = unit_rows(others - points * (others * points).sum(axis=1, keepdims=True))
+        own, probed = (self._nearest(rows, count) for rows in (points, cosine * points + sqrt(1 - cosine**2) * aside))
+        return (own[:, :, None] == probed[:, None, :]).any(axis=(1, 2)).mean()

@@ -26,9 +26,7 @@ def summarise_bars(trades: DataFrame, *keys: str) -> DataFrame:
 
 def tick_bars(trades: DataFrame, trades_per_bar: int = 100) -> DataFrame:
     """Cut each symbol's whole history into bars of equal trade count; the last may be shorter."""
-    series = Series.of_events(with_positive_amounts(trades), FULL_TRADE_ORDER)
-    counted = series.with_carry(F.count("*"), lambda size, blocks: {"earlier": F.sum(size).over(before(blocks))})
-    placed = counted.withColumn("position", F.zeroifnull("earlier") + F.row_number().over(series.within_block) - 1)
+    placed = Series.numbered(with_positive_amounts(trades), FULL_TRADE_ORDER, "position").rows
     numbered = placed.withColumn("bar_no", whole_quotient(F.col("position"), F.lit(trades_per_bar)) + 1)
     return summarise_bars(numbered, "symbol", "bar_no")
 

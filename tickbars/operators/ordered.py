@@ -41,6 +41,29 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _in_blocks(
+    timed: DataFrame, counts: DataFrame, order: Sequence[str], keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Rows with their ``_block``, and each block's ``count``, given the ``counts`` of each key and ``_period``."""
+    limit, period = max_block_rows(timed), [*keys, "_period"]
+    crowded = counts.where(F.col("count") > limit)
+    rows, sizes = (frame.withColumn("_slice", F.lit(0)) for frame in (timed, counts.where(F.col("count") <= limit)))
+    if crowded_rows := crowded.agg(F.sum("count")).first()[0]:
+        crowded = materialize(crowded)
+        cut = materialize(
+            timed.join(crowded, period, "left_semi")
+            .withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+            .transform(materialize)
+            .repartitionByRange(ceil(2 * crowded_rows / limit), *keys, *order, "_salt")
+            .withColumn("_slice", F.spark_partition_id())
+            .drop("_salt")
+        )
+        rows = rows.join(crowded, period, "left_anti").unionByName(cut)
+        sizes = sizes.unionByName(cut.groupBy(*period, "_slice").count())
+    block = F.struct("_period", "_slice")
+    return tuple(frame.withColumn(BLOCK, block).drop("_period", "_slice") for frame in (rows, sizes))
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that form one ordered series per key, with a ``_block`` that never decreases along the order."""
@@ -64,22 +87,18 @@ class Series:
         slices by range partitioning, with a salt that also parts identical rows, and written down so that
         every later pass and every retried task sees the same cuts.
         """
-        limit, period = max_block_rows(events), [*keys, "_period"]
         timed = events.withColumn("_period", floor_time(order[0], seconds))
-        crowded = timed.groupBy(period).count().where(F.col("count") > limit)
-        crowded_rows = crowded.agg(F.sum("count")).first()[0]
-        sliced = timed.withColumn("_slice", F.lit(0))
-        if crowded_rows:
-            crowded = materialize(crowded)
-            cut = (
-                timed.join(crowded, period, "left_semi")
-                .withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
-                .transform(materialize)
-                .repartitionByRange(ceil(2 * crowded_rows / limit), *keys, *order, "_salt")
-                .withColumn("_slice", F.spark_partition_id())
-            )
-            sliced = sliced.join(crowded, period, "left_anti").unionByName(materialize(cut.drop("_salt")))
-        return cls(sliced.withColumn(BLOCK, F.struct("_period", "_slice")).drop("_period", "_slice"), order, keys)
+        return cls(_in_blocks(timed, timed.groupBy(*keys, "_period").count(), order, keys)[0], order, keys)
+
+    @classmethod
+    def numbered(cls, events: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ("symbol",)) -> Series:
+        """As :meth:`of_events`, with each row's place in its series from 0, which the counting pass also gives."""
+        timed = events.withColumn("_period", floor_time(order[0], HOUR))
+        rows, sizes = _in_blocks(timed, materialize(timed.groupBy(*keys, "_period").count()), order, keys)
+        series = cls(rows, order, keys)
+        earlier = F.zeroifnull(F.sum("count").over(before(series.across_blocks)))
+        placed = series.join_blocks(sizes.select(*series.block_keys, earlier.alias(name)))
+        return cls(placed.withColumn(name, F.col(name) + F.row_number().over(series.within_block) - 1), order, keys)
 
     @property
     def block_keys(self) -> list[str]:

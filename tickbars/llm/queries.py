@@ -36,15 +36,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
     WITH RECURSIVE worded AS (
-        SELECT doc_id, text, regexp_extract_all(
+        SELECT doc_id, regexp_extract_all(
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
+    ), placed AS (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
     ), shingled AS (
-        SELECT doc_id, text, list_distinct([array_to_string(words[first:first + 4], ' ')
-            FOR first IN range(1, greatest(len(words) - 3, least(len(words), 1) + 1))]) AS shingles
-        FROM worded
-    ), held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled),
+        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER ahead, lead(word, 2) OVER ahead,
+            lead(word, 3) OVER ahead, lead(word, 4) OVER ahead) AS shingle
+        FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
+    ), sizes AS (SELECT doc_id, count(*) AS size FROM shingled GROUP BY doc_id),
+    held AS (SELECT * FROM shingled JOIN sizes USING (doc_id)),
     links AS (
         SELECT one.doc_id, other.doc_id AS partner FROM held one JOIN held other USING (shingle)
         GROUP BY one.doc_id, other.doc_id, one.size, other.size
@@ -53,9 +56,10 @@ NEAR_DUPLICATE_GROUPS_SQL = r"""
         SELECT doc_id, doc_id FROM documents
         UNION SELECT reached.doc_id, links.partner FROM reached JOIN links ON reached.partner = links.doc_id
     )
-    SELECT doc_id, len(shingles) AS n_shingles, component_id,
-        if(len(shingles) > 0, min(doc_id) OVER (PARTITION BY text), doc_id) AS copy_of
-    FROM shingled JOIN (SELECT doc_id, min(partner) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
+        if(size > 0, min(doc_id) OVER (PARTITION BY text), doc_id) AS copy_of
+    FROM documents LEFT JOIN sizes USING (doc_id)
+    JOIN (SELECT doc_id, min(partner) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:

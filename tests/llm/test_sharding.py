@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpus
+from tickbars.llm import sharding
 from tickbars.llm.sharding import RING_POSITIONS, assign_shards, build_ring, capacities, route_keys, write_shards
 
 
@@ -14,7 +15,8 @@ def places(rows, shards, **options):
 
 
 @pytest.mark.parametrize("count", [0, 5, 2000])
-def test_counts_are_at_most_one_apart_and_slots_have_no_gaps(spark, count):
+def test_counts_are_at_most_one_apart_and_slots_have_no_gaps(spark, monkeypatch, count):
+    monkeypatch.setattr(sharding, "LANE_ROWS", 100)
     # A third of the rows share one key, and some have none.
     rows = [(7 if n % 3 == 0 else None if n % 50 == 1 else n, str(n % 9)) for n in range(count)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows)).selectExpr("*", "'old' AS shard")

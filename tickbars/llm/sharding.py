@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RING_POSITIONS = 1 << 16
+# The rows of a position with more than so many, as under a hot key, are ranked in several lanes.
+LANE_ROWS = 1_000_000
 # The keys of rank ``first_rank`` to ``last_rank`` at a position fill a shard's slots from ``first_slot``.
 ROUTE = pa.schema(dict.fromkeys(("position", "first_rank", "last_rank", "shard", "first_slot"), pa.int64()))
+LANES = pa.schema(dict.fromkeys(("position", "lanes"), pa.int64()))
 
 
 def build_ring(shards: int, virtual_nodes: int, seed: int) -> list[tuple[int, int]]:
@@ -56,6 +59,18 @@ def route_keys(counts: dict[int, int], ring: list[tuple[int, int]], capacity: li
     return pa.Table.from_pylist(routes, ROUTE)
 
 
+def _ranked(placed: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Number the rows of each ``position`` from 0 in ``rank``."""
+    lanes = [{"position": at, "lanes": ceil(count / LANE_ROWS)} for at, count in counts.items() if count > LANE_ROWS]
+    crowded = F.broadcast(placed.sparkSession.createDataFrame(pa.Table.from_pylist(lanes, LANES)))
+    row_hash, lane = F.xxhash64(F.col("row").cast("string")), ["position", "lane"]
+    laned = placed.join(crowded, "position", "left").withColumn("lane", F.zeroifnull(F.pmod(row_hash, F.col("lanes"))))
+    sizes = laned.filter(F.col("lanes") > 1).groupBy(lane).count()
+    earlier = F.sum("count").over(Window.partitionBy("position").orderBy("lane")) - F.col("count")
+    rank = F.zeroifnull("earlier") + F.row_number().over(Window.partitionBy(lane).orderBy("key", row_hash)) - 1
+    return laned.join(sizes.select(*lane, earlier.alias("earlier")), lane, "left").withColumn("rank", rank)
+
+
 def assign_shards(
     rows: DataFrame, shards: int, key: str = "doc_id", slack: float = 0.0, virtual_nodes: int = 256, seed: int = 0
 ) -> DataFrame:
@@ -73,9 +88,8 @@ def assign_shards(
     counts = dict(placed.groupBy("position").count().collect())
     capacity = capacities(sum(counts.values()), shards, slack)
     routes = rows.sparkSession.createDataFrame(route_keys(counts, build_ring(shards, virtual_nodes, seed), capacity))
-    at_position = Window.partitionBy("position").orderBy("key", F.xxhash64(F.col("row").cast("string")))
     return (
-        placed.withColumn("rank", F.row_number().over(at_position) - 1)
+        _ranked(placed, counts)
         # Every route empties a position or fills a shard, so there are at most RING_POSITIONS + shards.
         .join(F.broadcast(routes), "position")
         .filter(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))

@@ -38,6 +38,14 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(monkeypatch, texts, name,
         assert list(map(ids_of, found)) == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in part]
 
 
+def test_words_of_any_characters_keep_their_own_ids():
+    rng, tokenizer = random.Random(22), Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    characters = [*map(chr, [*range(0x500), *range(0x1100, 0x1200), *range(0x2000, 0x2130), 0x1F642]), *" " * 300]
+    texts = ["".join(rng.choices(characters, k=rng.randint(0, 12))) for _ in range(5000)]
+    found = CachingEncoder(tokenizer.to_str()).encode(pa.array(texts)).to_pylist()
+    assert list(map(ids_of, found)) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_every_id_lies_in_one_place_of_a_nearly_full_sequence(spark, texts):
     rows = [*enumerate(texts), (None, "no id"), (3, texts[3])]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))

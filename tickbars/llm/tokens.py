@@ -1,6 +1,6 @@
 """Token ids of whole texts from a ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -8,14 +8,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tickbars.llm.arrays import offsets_of, to_lists
 from tickbars.llm.words import Words, hash_strings, select_texts, sliced
 
 TOKEN = np.dtype("<u4")
 CACHE_BYTES = 48 * 1024 * 1024
-STRINGS_PER_CALL = 2048
+WORDS_PER_CALL = 64
+
+
+def _packed(offsets: np.ndarray, ids: Iterable[int]) -> pa.BinaryArray:
+    buffers = (offsets * TOKEN.itemsize).astype(np.int32), np.fromiter(ids, TOKEN)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
 class CachingEncoder:
@@ -26,24 +31,24 @@ class CachingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " One  word,\n\tthen 2 more. "
-        whole, *parts = self._encode([probe, *probe.split()]).to_pylist()
-        self._by_word = whole == b"".join(parts)
+        self._by_word = self._encode(probe).ids == [token for word in probe.split() for token in self._encode(word).ids]
         # The sorted hashes of the known words, and for each the place of its ids.
         self._hashes = np.empty(0, np.uint64)
         self._places = np.empty(0, np.int32)
         self._ids = pa.array([], pa.binary())
 
-    def _encode(self, strings: list[str]) -> pa.BinaryArray:
-        ids = [
-            encoding.ids
-            for start in range(0, len(strings), STRINGS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[start : start + STRINGS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * TOKEN.itemsize
-        buffers = (offsets.astype(np.int32), np.fromiter(chain.from_iterable(ids), TOKEN))
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _encode_words(self, words: list[str]) -> pa.BinaryArray:
+        """A call costs as much as a word, so words are encoded in lines and told apart by the tokens' offsets."""
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        ids, token_starts = [], []
+        for first, line_start in zip(range(0, len(words), WORDS_PER_CALL), word_starts[::WORDS_PER_CALL].tolist()):
+            line = self._encode(" ".join(words[first : first + WORDS_PER_CALL]))
+            ids += line.ids
+            token_starts += [line_start + start for start, _ in line.offsets]
+        return _packed(np.searchsorted(token_starts, word_starts), ids)
 
     def _word_ids(self, words: pa.Array) -> pa.BinaryArray:
         hashes = hash_strings(words)
@@ -56,7 +61,7 @@ class CachingEncoder:
         places = np.empty(len(words), np.int32)
         places[order[known]] = self._places[slots[known]]
         places[new] = len(self._ids) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(words.take(new).to_numpy(zero_copy_only=False).tolist())])
+        ids = pa.concat_arrays([self._ids, self._encode_words(np.asarray(words.take(new)).tolist())])
         if ids.nbytes + self._hashes.nbytes + self._places.nbytes <= CACHE_BYTES:
             self._hashes = np.insert(self._hashes, slots[~known], hashes[~known])
             self._places = np.insert(self._places, slots[~known], places[new])
@@ -65,7 +70,8 @@ class CachingEncoder:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if not self._by_word:
-            return self._encode(texts.fill_null("").to_pylist())
+            ids = [self._encode(text or "").ids for text in texts.to_pylist()]
+            return _packed(offsets_of(np.fromiter(map(len, ids), np.int64)), chain.from_iterable(ids))
         words = Words.of(texts)
         return pc.binary_join(to_lists(words.offsets, self._word_ids(words.vocabulary).take(words.codes)), b"")
 

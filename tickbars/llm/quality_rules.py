@@ -17,6 +17,7 @@ BASE_RULES: tuple[Rule, ...] = (
     (Condition("n_words", above=False, threshold=49),),
     (Condition("repeat_word_share", above=True, threshold=0.5),),
 )
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # The features of the learned rules, each with its dividend and divisor.
 RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
@@ -30,9 +31,15 @@ RATIOS = {
 }
 
 
-def _measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
+def _features_of(rules: Sequence[Rule]) -> list[str]:
+    return [name for name in RATIOS if any(condition.feature == name for rule in rules for condition in rule)]
+
+
+def _measure(docs: DataFrame, carried: list[Column], features: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """``carried``, the named ``counts`` and ``features``, and whatever counts those need."""
+    statistics = text_statistics(F.col("text"), [*counts, *(count for name in features for count in RATIOS[name])])
     ratios = {name: F.col(dividend) / F.greatest(divisor, F.lit(1)) for name, (dividend, divisor) in RATIOS.items()}
-    return docs.select(*carried, text_statistics(F.col("text"))).withColumns(ratios)
+    return docs.select(*carried, statistics).withColumns({name: ratios[name] for name in features})
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> list[Rule]:
@@ -42,31 +49,31 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     the split between growing and pruning.
     """
     sample = F.broadcast(sample_labels(labels, ["quality"], max_examples, seed))
-    examples = _measure(
-        docs.select("doc_id", "text").join(sample, "doc_id"),
-        (F.col("quality") == 0).alias("positive"),
-        (uniform(seed, "text") < 1 / 3).alias("held_out"),
-    )
+    roles = [(F.col("quality") == 0).alias("positive"), (uniform(seed, "text") < 1 / 3).alias("held_out")]
+    examples = _measure(docs.select("doc_id", "text").join(sample, "doc_id"), roles, list(RATIOS), ["n_words"])
     undecided = examples.filter(first_match(BASE_RULES).isNull()).select("positive", "held_out", *RATIOS)
     return learn_rules(materialize(undecided), list(RATIOS))
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per row: ``doc_id``, its text statistics, ``base_failed``, ``kept`` and the ``rejected_by`` rule.
+    """Per row: ``doc_id``, the ``REPORTED`` statistics, ``base_failed``, ``kept`` and the ``rejected_by`` rule.
 
     A null or empty text has no words and fails the base rules. Rows are judged one by one, also those with
     null or repeated ids. Other columns are ignored.
     """
-    rejected_by = first_match([*BASE_RULES, *rules])
+    rules = [*BASE_RULES, *rules]
+    rejected_by = first_match(rules)
     verdicts = {
         "base_failed": first_match(BASE_RULES).isNotNull(),
         "kept": rejected_by.isNull(),
         "rejected_by": rejected_by,
     }
-    return _measure(docs, "doc_id").withColumns(verdicts).drop(*RATIOS)
+    measured = _measure(docs, [F.col("doc_id")], _features_of(rules), REPORTED)
+    return measured.withColumns(verdicts).select("doc_id", *REPORTED, *verdicts)
 
 
 def drop_rejected(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    measured = _measure(docs, F.struct("*").alias("row"))
-    return measured.filter(first_match([*BASE_RULES, *rules]).isNull()).select("row.*")
+    rules = [*BASE_RULES, *rules]
+    measured = _measure(docs, [F.struct("*").alias("row")], _features_of(rules), ["n_words"])
+    return measured.filter(first_match(rules).isNull()).select("row.*")

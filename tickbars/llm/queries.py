@@ -148,8 +148,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics and the verdict of the base rules and the rules learned from ``labels``."""
     docs = read_corpus_table(spark, data_dir, "documents")
     rules = quality_rules.learn_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"))
-    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality_rules.judge_quality(docs, rules).select("doc_id", *statistics, "base_failed", "kept", "rejected_by")
+    return quality_rules.judge_quality(docs, rules)
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Counts that describe a text, as built-in expressions over one row: no shuffle and no Python."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,14 +37,15 @@ def _repeat_words(words: Column) -> Column:
     return F.when(count >= 2, _let(F.sort_array(_let(windows, repeated_starts)), covered)).otherwise(0)
 
 
-def text_statistics(text: Column) -> Column:
-    """A generator of one row of long columns. A null text counts as empty.
+def text_statistics(text: Column, names: Iterable[str]) -> Column:
+    """A generator of one row with the named statistics as long columns. A null text counts as empty.
 
-    ``n_words`` and ``n_distinct_words``; ``word_chars``, the code points in words; ``n_symbols``;
+    There are ``n_words`` and ``n_distinct_words``; ``word_chars``, the code points in words; ``n_symbols``;
     ``n_capitals``; ``n_non_letters`` in words; ``n_lines`` that have a word and ``n_dup_lines`` among them that
     equal an earlier one; ``n_repeat_words``, the words in three-word windows that occur more than once.
 
-    As a generator it is evaluated once: Spark cannot copy it into the filters that use its columns.
+    As a generator it is evaluated once: Spark cannot copy it into the filters that use its columns. Nor can
+    Spark prune it, so name only what is needed.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
 
@@ -60,7 +61,7 @@ def text_statistics(text: Column) -> Column:
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
             "n_lines": F.size(split.lines),
         }
-        return F.struct(*[column.cast("long").alias(name) for name, column in columns.items()])
+        return F.struct(*[columns[name].cast("long").alias(name) for name in dict.fromkeys(names)])
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

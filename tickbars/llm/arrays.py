@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
@@ -65,3 +66,15 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+
+
+def to_binary(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each stretch of ``values``, which are not copied."""
+    buffers = (offsets * values.itemsize).astype(np.int32), values
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def from_binary(column: pa.ChunkedArray, kind: type[np.number]) -> np.ndarray:
+    """The numbers packed into all rows of a binary column without nulls."""
+    rows = to_lists(np.array([0, len(column)]), column.cast(pa.binary()).combine_chunks())
+    return np.frombuffer(pc.binary_join(rows, b"")[0].as_buffer(), kind)

@@ -3,26 +3,31 @@
 A corpus has about as many such occurrences as words, so they are shuffled as one row of packed arrays per
 slice and bucket. The number of buckets grows with the input. Each slice first settles its own repeats and
 sends only its earliest occurrence of a name to that name's bucket, so a frequent name makes no hot bucket.
+
+With millions of buckets, such rows would hold one occurrence each, and a bucket would get a frequent name from
+millions of slices. So buckets form at most ``FAN_OUT`` blocks. Where a block has several, its lanes, a slice sends
+all that it has for the block to one lane, which settles repeats again and relays the rest to their own lanes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterable
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from tickbars.llm.arrays import combine, run_offsets
+from tickbars.llm.arrays import combine, from_binary, run_offsets, to_binary
 from tickbars.llm.words import map_texts
 from tickbars.session import shuffle_partitions
 
 BUCKET_SIZE = 1_000_000
+FAN_OUT = 8192
 PACKED = {"name": np.uint64, "doc_id": np.int64, "start": np.int32, "count": np.int32, "state": np.int8}
+RELAYED = PACKED | {"lane": np.int32}
 # What is known of an occurrence: no other yet, the earliest of several, not the earliest, or the earliest again.
 ALONE, EARLIEST, LATER, REPEATED_ROW = range(4)
 
@@ -57,44 +62,68 @@ def _states(name: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarr
     return states
 
 
-def _pack(found: Occurrences, buckets: int) -> dict:
+def _schema(columns: Iterable[str]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in columns)])
+
+
+def _pack(columns: dict, kinds: dict, bucket: np.ndarray) -> dict:
+    order = np.argsort(bucket, kind="stable")
+    order = order[columns["state"][order] != REPEATED_ROW]
+    edges = run_offsets(bucket[order])
+    packed = {name: to_binary(edges, columns[name].astype(kind, copy=False)[order]) for name, kind in kinds.items()}
+    return {"bucket": bucket[order[edges[:-1]]].astype(np.int32)} | packed
+
+
+def _send(found: Occurrences, blocks: int, lanes: int) -> dict:
     columns = found._asdict() | {"state": _states(found.name, found.doc_id, found.start)}
     settled = columns["state"] == LATER
     route = found.route.copy()
     route[settled] = combine(found.doc_id[settled], found.start[settled] >> 12)
-    bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    order = order[columns["state"][order] != REPEATED_ROW]
-    edges = run_offsets(bucket[order])
-    rows = {"bucket": bucket[order[edges[:-1]]].astype(np.int32)}
-    for name, kind in PACKED.items():
-        values = columns[name].astype(kind, copy=False)[order]
-        rows[name] = pa.array([values[low:high].tobytes() for low, high in pairwise(edges)], pa.binary())
-    return rows
+    bucket = (route % np.uint64(blocks * lanes)).astype(np.min_scalar_type(blocks * lanes))
+    if lanes == 1:
+        return _pack(columns, PACKED, bucket)
+    lane, relay = bucket % lanes, (combine(found.doc_id[:1], lanes) % lanes).astype(bucket.dtype)
+    return _pack(columns | {"lane": lane}, RELAYED, bucket - lane + relay)
+
+
+def _settle(rows: pa.Table, kinds: dict) -> dict:
+    """The occurrences in ``rows``, each with what they all together tell of its ``state``."""
+    columns = {name: from_binary(rows[name], kind) for name, kind in kinds.items()}
+    known, learned = columns["state"], _states(columns["name"], columns["doc_id"], columns["start"])
+    return columns | {"state": np.where(known == LATER, LATER, np.maximum(known, learned))}
+
+
+def _relay(rows: pa.Table, lanes: int) -> pa.Table:
+    columns, here = _settle(rows, RELAYED), rows["bucket"][0].as_py()
+    bucket = np.where(columns["state"] == LATER, here, here - here % lanes + columns["lane"])
+    return pa.table(_pack(columns, PACKED, bucket))
 
 
-def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
-    name, doc_id, start, count, state = (
-        np.frombuffer(b"".join(bucket[column].to_pylist()), kind) for column, kind in PACKED.items()
-    )
-    state = np.where(state == LATER, LATER, np.maximum(state, _states(name, doc_id, start)))
-    occurrences = pa.table({"doc_id": doc_id, "start": start, "count": count, "later": state == LATER})
-    return occurrences.filter((state == EARLIEST) | (state == LATER))
+def _shared_in_bucket(rows: pa.Table) -> pa.Table:
+    columns = _settle(rows, PACKED)
+    later = columns["state"] == LATER
+    occurrences = pa.table({name: columns[name] for name in ("doc_id", "start", "count")} | {"later": later})
+    return occurrences.filter(later | (columns["state"] == EARLIEST))
 
 
 def shared_occurrences(texts: DataFrame, extract: Callable[[pa.RecordBatch], Occurrences], expected: int) -> DataFrame:
     """The occurrences whose name also occurs at another place. ``expected`` is about how many there are in all.
 
     Gives ``doc_id``, ``start``, ``count`` and ``later``, which is false only for a name's earliest occurrence by
-    document id and start. Ids must not be null.
+    document id and start. Ids must not be null. A retried task has to cut the same slices, so ``texts`` must come
+    from files or be sorted within its partitions.
     """
-    # Hashing so few buckets would give some tasks several times the load of others, so they are dealt in turn.
     partitions = shuffle_partitions(texts.sparkSession)
     buckets = partitions * max(1, ceil(expected / BUCKET_SIZE / partitions))
-    schema = ", ".join(["bucket int", *(f"{name} binary" for name in PACKED)])
-    return (
-        map_texts(texts, lambda batch: _pack(extract(batch), buckets), schema)
-        .repartitionById(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "doc_id long, start int, count int, later boolean")
-    )
+    lanes = ceil(buckets / FAN_OUT)
+    blocks = ceil(buckets / lanes)
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        # Hashing so few buckets would give some tasks several times the load of others, so they are dealt in turn.
+        return rows.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    sent = _schema(PACKED if lanes == 1 else RELAYED)
+    rows = map_texts(texts, lambda batch: _send(extract(batch), blocks, lanes), sent)
+    if lanes > 1:
+        rows = by_bucket(rows).applyInArrow(lambda relayed: _relay(relayed, lanes), _schema(PACKED))
+    return by_bucket(rows).applyInArrow(_shared_in_bucket, "doc_id long, start int, count int, later boolean")

@@ -1,6 +1,6 @@
 """Token ids of whole texts from a ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
 
-from tickbars.llm.arrays import offsets_of, to_lists
+from tickbars.llm.arrays import offsets_of, to_binary, to_lists
 from tickbars.llm.words import Words, hash_strings, select_texts, sliced
 
 TOKEN = np.dtype("<u4")
@@ -18,11 +18,6 @@ CACHE_BYTES = 48 * 1024 * 1024
 WORDS_PER_CALL = 64
 
 
-def _packed(offsets: np.ndarray, ids: Iterable[int]) -> pa.BinaryArray:
-    buffers = (offsets * TOKEN.itemsize).astype(np.int32), np.fromiter(ids, TOKEN)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
-
-
 class CachingEncoder:
     """Encodes texts. If the tokenizer drops white space, each distinct word is encoded only once."""
 
@@ -48,7 +43,7 @@ class CachingEncoder:
             line = self._encode(" ".join(words[first : first + WORDS_PER_CALL]))
             ids += line.ids
             token_starts += [line_start + start for start, _ in line.offsets]
-        return _packed(np.searchsorted(token_starts, word_starts), ids)
+        return to_binary(np.searchsorted(token_starts, word_starts), np.fromiter(ids, TOKEN))
 
     def _word_ids(self, words: pa.Array) -> pa.BinaryArray:
         hashes = hash_strings(words)
@@ -71,7 +66,8 @@ class CachingEncoder:
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if not self._by_word:
             ids = [self._encode(text or "").ids for text in texts.to_pylist()]
-            return _packed(offsets_of(np.fromiter(map(len, ids), np.int64)), chain.from_iterable(ids))
+            offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
+            return to_binary(offsets, np.fromiter(chain.from_iterable(ids), TOKEN))
         words = Words.of(texts)
         return pc.binary_join(to_lists(words.offsets, self._word_ids(words.vocabulary).take(words.codes)), b"")
 

@@ -118,7 +118,8 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         symbols.groupBy("doc_id").agg(_spans(is_anchor).alias("suspect"), _spans(~is_anchor & later).alias("proven"))
     )
     suspects = revealed.select(F.inline("suspect")).agg(F.sum("count")).first()[0] or 0
-    windows = shared_occurrences(texts.join(revealed, "doc_id"), partial(_window_occurrences, width), suspects)
+    undecided = texts.join(revealed, "doc_id").sortWithinPartitions("doc_id")
+    windows = shared_occurrences(undecided, partial(_window_occurrences, width), suspects)
     repeats = windows.filter(later).drop("later").unionByName(revealed.select("doc_id", F.inline("proven")))
     return materialize(repeats.groupBy("doc_id").agg(_spans(F.lit(True)).alias("repeats")))
 

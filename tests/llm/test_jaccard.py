@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -58,7 +59,7 @@ def texts():
 
 
 @pytest.mark.parametrize(("width", "threshold", "chunk"), [(5, Fraction(4, 5), 7), (2, Fraction(1, 2), 100)])
-def test_groups_and_pairs_match_brute_force(spark, monkeypatch, texts, width, threshold, chunk):
+def test_groups_pairs_and_link_counts_match_brute_force(spark, monkeypatch, texts, width, threshold, chunk):
     monkeypatch.setattr(jaccard, "CHUNK_NODES", chunk)
     rows = [*texts.items(), *list(texts.items())[:40], (None, "no id at all")]
     join = JaccardJoin(corpus.with_clashing_columns(corpus.documents(spark, rows)), width, float(threshold))
@@ -72,6 +73,8 @@ def test_groups_and_pairs_match_brute_force(spark, monkeypatch, texts, width, th
     ]
     between_first_copies = [(*pair, value) for pair, value in links.items() if set(pair) <= set(first_copy.values())]
     assert sorted(join.pairs().collect()) == sorted(between_first_copies)
+    link_counts = Counter(doc_id for pair in links for doc_id in pair)
+    assert sorted(join.link_counts().collect()) == [(doc_id, link_counts[doc_id]) for doc_id in sorted(texts)]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -84,7 +87,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_no_documents_give_no_groups(spark):
-    assert JaccardJoin(corpus.documents(spark, [])).groups().collect() == []
+    join = JaccardJoin(corpus.documents(spark, []))
+    assert join.groups().collect() == join.pairs().collect() == join.link_counts().collect() == []
 
 
 @settings(deadline=None)

@@ -13,13 +13,14 @@ Shingles are compared by their 64-bit hashes. Rows with a null ``doc_id`` are le
 are a single document. A null or empty text has no shingles and is similar to nothing, not even to its copies.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import cached_property
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import to_lists
@@ -63,6 +64,22 @@ def _paired_with(members: DataFrame, chunk: Column, other_chunks: Column) -> Dat
     return members.withColumn("tile", F.explode(tiles))
 
 
+def _all_tiles(banded: DataFrame) -> GroupedData:
+    """The members of each tile, where every two chunks of a band meet in one."""
+    members = banded.withColumn("chunk", _chunk_of(F.col("chunks")))
+    return _paired_with(members, F.col("chunk"), F.col("chunks")).groupBy(*BAND, "tile")
+
+
+def _links_in_tile(members: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row, the rows of greater nodes that it is linked with in this tile and no other, and their similarity."""
+    tile = Tile(members["shingles"], threshold)
+    node, chunk, guest = (members[name].to_numpy() for name in ("node", "chunk", "guest"))
+    chunk_sum = sum(members["tile"][0].as_py())
+    for one in range(len(node)):
+        belongs_here = (node > node[one]) & (chunk + chunk[one] == chunk_sum) & ~(guest & guest[one])
+        yield one, *tile.similar(one, np.flatnonzero(belongs_here))
+
+
 class JaccardJoin:
     """The links between the documents whose ``width``-word shingles have a similarity of ``threshold`` or more."""
 
@@ -78,7 +95,7 @@ class JaccardJoin:
 
         measured = map_texts(select_texts(self._docs, _digest().alias("sha")), sizes, "id long, sha binary, size long")
         nodes, self._members = fold_copies(measured.select("id", F.struct("sha", "size").alias("digest")))
-        self._nodes = nodes.select(F.col("node").alias("doc_id"), "digest.size").filter(F.col("size") > 0)
+        self._nodes = nodes.select("node", "digest.size", "copies").filter(F.col("size") > 0)
 
     def _reaches_threshold(self, part: Column, size: Column) -> Column:
         return part * self._threshold.denominator >= size * self._threshold.numerator
@@ -96,10 +113,10 @@ class JaccardJoin:
         def sets(batch: pa.RecordBatch) -> dict:
             return {"node": batch["doc_id"], "shingles": to_lists(*shingle_sets(batch["text"], width))}
 
-        expected = self._members.agg(F.sum("digest.size")).first()[0] or 0
+        expected = self._nodes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
         shared = shared_occurrences(select_texts(self._docs), occurrences, expected)
-        counts = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
-        suspects = counts.join(self._nodes, "doc_id").filter(self._reaches_threshold(F.col("shared"), F.col("size")))
+        counts = shared.groupBy("doc_id").count().join(self._nodes, F.col("doc_id") == F.col("node"))
+        suspects = counts.filter(self._reaches_threshold(F.col("count"), F.col("size")))
         texts = select_texts(_one_row_each(self._docs, suspects))
         return materialize(map_texts(texts, sets, "node long, shingles array<long>"))
 
@@ -200,20 +217,31 @@ class JaccardJoin:
         threshold = self._threshold
 
         def compare(members: pa.Table) -> pa.Table:
-            members = members.sort_by("node")
-            tile = Tile(members["shingles"], threshold)
-            node, chunk, guest = (members[name].to_numpy() for name in ("node", "chunk", "guest"))
-            chunk_sum = sum(members["tile"][0].as_py())
-            found = []
-            for one in range(len(node)):
-                belongs_here = (node > node[one]) & (chunk + chunk[one] == chunk_sum) & ~(guest & guest[one])
-                others, similarity = tile.similar(one, np.flatnonzero(belongs_here))
-                found.append((np.full(len(others), node[one]), node[others], similarity))
+            node, links = members["node"].to_numpy(), _links_in_tile(members, threshold)
+            found = [(np.full(len(others), node[one]), node[others], similarity) for one, others, similarity in links]
             return pa.table(list(map(np.concatenate, zip(*found))), ["left_id", "right_id", "jaccard"])
 
-        members = self._banded.withColumn("chunk", _chunk_of(F.col("chunks")))
-        tiled = _paired_with(members, F.col("chunk"), F.col("chunks"))
-        return tiled.groupBy(*BAND, "tile").applyInArrow(compare, "left_id long, right_id long, jaccard double")
+        return _all_tiles(self._banded).applyInArrow(compare, "left_id long, right_id long, jaccard double")
+
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id`` and ``n_links``, the other documents linked with it directly, copies included.
+
+        Tiles return counts, never pairs. Unlike ``groups``, this still compares all near copies with each other.
+        """
+        threshold = self._threshold
+
+        def count(members: pa.Table) -> pa.Table:
+            copies, links = members["copies"].to_numpy(), np.zeros(members.num_rows, np.int64)
+            for one, others, _ in _links_in_tile(members, threshold):
+                links[one] += copies[others].sum()
+                links[others] += copies[one]
+            return pa.table({"node": members["node"], "links": links}).filter(links > 0)
+
+        tiles = _all_tiles(self._banded.join(self._nodes, "node"))
+        counts = tiles.applyInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+        n_links = F.when(F.col("digest.size") > 0, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
+        counted = self._members.join(materialize(counts), "node", "left")
+        return counted.select(F.col("id").alias("doc_id"), n_links.alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

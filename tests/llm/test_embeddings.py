@@ -56,6 +56,16 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_included(spark):
     ]
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rng = np.random.default_rng(10)
+    spread = unit_rows(rng.normal(size=(40, 32)))
+    stored = np.vstack([spread, at_cosine(rng, spread, 0.9, 0.9)]).astype(np.float32).astype(float)
+    rows = embeddings(spark, enumerate(stored.tolist())).selectExpr("vec_id", "cast(embedding AS array<float>)")
+    expected = (unit_rows(stored) @ unit_rows(stored).T >= 0.9).sum(axis=1) - 1
+    assert set(expected) == {0, 1}
+    assert [row.n_links for row in sorted(near_duplicate_vectors(rows).collect())] == expected.tolist()
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 

@@ -49,25 +49,35 @@ class GraphIndex:
     seed: int = 0
 
 
-def _into_shards(nodes: DataFrame, clustering: Clustering, index: GraphIndex) -> DataFrame:
-    """One row per node and cluster, with all its ``clusters`` and its ``shard`` among the cluster's ``shards``."""
+def _with_clusters(nodes: DataFrame, clustering: Clustering, overlap: int) -> DataFrame:
+    """Each node with its ``dimensions`` and its ``overlap`` nearest ``clusters``."""
 
     @F.arrow_udf("array<long>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        clusters = clustering.nearest(vectors, index.overlap)
+        clusters = clustering.nearest(vectors, overlap)
         return to_lists(np.arange(len(clusters) + 1) * clusters.shape[1], clusters.ravel())
 
-    placed = materialize(nodes.withColumns({"clusters": nearest("vector"), "dimensions": F.size("vector")}))
+    return materialize(nodes.withColumns({"clusters": nearest("vector"), "dimensions": F.size("vector")}))
+
+
+def _shard_counts(placed: DataFrame, shard_size: int) -> DataFrame:
     members = placed.withColumn("cluster", F.explode("clusters"))
-    sizes = materialize(members.groupBy(CLUSTER).agg(F.ceil(F.count("*") / index.shard_size).alias("shards")))
-    return members.join(sizes, CLUSTER).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
+    return materialize(members.groupBy(CLUSTER).agg(F.ceil(F.count("*") / shard_size).alias("shards")))
+
+
+def _into_shards(placed: DataFrame, shard_counts: DataFrame) -> DataFrame:
+    """One row per node and ``cluster``, with its ``shard`` among the cluster's ``shards``."""
+    members = placed.withColumn("cluster", F.explode("clusters")).join(shard_counts, CLUSTER)
+    return members.withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
 
 
 def _united_graph(members: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``neighbours`` from all its shards. An edge is listed only at its smaller end."""
+
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
         nodes = shard["node"].to_numpy()
-        adjacent = build_graph(unit_rows(as_matrix(shard["vector"])).astype(np.float32), seed)
+        adjacent = np.triu(build_graph(unit_rows(as_matrix(shard["vector"])).astype(np.float32), seed))
         neighbours = to_lists(offsets_of(adjacent.sum(axis=1)), nodes[np.nonzero(adjacent)[1]])
         return pa.table({"node": nodes, "neighbours": neighbours})
 
@@ -100,7 +110,7 @@ def _verified_links(rows: pa.Table, threshold: float, beam: int) -> np.ndarray:
     adjacent[owners_of(np.diff(offsets))[target >= 0], target[target >= 0]] = True
     vectors = as_matrix(rows["vector"])
     units = unit_rows(vectors).astype(np.float32)
-    linked[queries, :size] = range_search(units, adjacent, queries, threshold - ROUNDING, beam)
+    linked[queries, :size] = range_search(units, adjacent | adjacent.T, queries, threshold - ROUNDING, beam)
 
     linked = np.triu(linked | linked.T, 1) & ~_met_earlier(rows)
     squares = np.einsum("ij,ij->i", vectors, vectors)
@@ -111,7 +121,7 @@ def _verified_links(rows: pa.Table, threshold: float, beam: int) -> np.ndarray:
     return linked | linked.T
 
 
-def _search(members: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
+def _search(placed: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` to the vectors of other nodes, and a ``root`` connected with it."""
 
     def search(rows: pa.Table) -> pa.Table:
@@ -120,10 +130,12 @@ def _search(members: DataFrame, threshold: float, index: GraphIndex) -> DataFram
         nodes, links = rows["node"].to_numpy(), np.einsum("ij,j->i", linked, rows["copies"].to_numpy())
         return pa.table({"node": nodes, "links": links, "root": nodes[local_components(linked)]}).filter(links > 0)
 
+    shard_counts = _shard_counts(placed, index.shard_size)
+    graph = materialize(_united_graph(_into_shards(placed, shard_counts), index.seed))
     # Every two shards of a cluster meet once, and the later one visits the graph of the earlier one.
     visiting = F.col("partner") < F.col("shard")
     meetings = (
-        members.join(_united_graph(members, index.seed), "node")
+        _into_shards(placed.join(graph, "node"), shard_counts)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         .withColumns(
             {
@@ -186,7 +198,7 @@ def _audited_search(nodes: DataFrame, threshold: float, index: GraphIndex) -> tu
     clustering, index = _fit_clusters(sample["vector"], nodes.count(), threshold, index)
     truth = _true_links(nodes, sample.slice(0, index.audit_size), threshold)
     while True:
-        found = _search(_into_shards(nodes, clustering, index), threshold, index)
+        found = _search(_with_clusters(nodes, clustering, index.overlap), threshold, index)
         recall = _recall(found, truth)
         if recall >= index.min_recall or (index.overlap >= clustering.size and index.beam >= index.shard_size):
             return found, recall
@@ -203,7 +215,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, index:
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    vector = F.col("embedding").cast("array<double>")
+    # Single-precision vectors are shuffled as they are, at half the size. Tasks widen them without loss.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = F.forall(vector, lambda part: F.abs(part) < float("inf")) & F.exists(vector, lambda part: part != 0)
     hashes = [F.xxhash64(F.lit(seed), "vector") for seed in range(2)]
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.when(usable, vector).alias("vector"))

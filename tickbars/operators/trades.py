@@ -69,13 +69,14 @@ def candle_trades(messages: DataFrame) -> DataFrame:
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Every message's fields as sent, and whether it is complete, fit for candles and storable."""
     # The largest storable amounts equal the limit as doubles, so their digits have to decide.
-    fits = [(F.abs(name) < AMOUNT_LIMIT) | decoded_trade()[name].isNotNull() for name in AMOUNT_FIELDS]
+    digits_fit = F.exists(F.array(decoded_trade()), lambda exact: exact.price.isNotNull() & exact.quantity.isNotNull())
+    amounts_fit = F.when(F.greatest(*map(F.abs, AMOUNT_FIELDS)) < AMOUNT_LIMIT, True).otherwise(digits_fit)
     return decode_messages(messages, DOUBLE).select(
         *LOG_POSITION.names,
         *MESSAGE_FIELDS,
         is_complete().alias("is_complete"),
         is_candle_input().alias("is_candle_input"),
-        (is_storable() & fits[0] & fits[1]).alias("is_storable"),
+        (is_storable() & amounts_fit).alias("is_storable"),
     )
 
 

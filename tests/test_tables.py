@@ -103,6 +103,16 @@ def test_log_offsets_have_no_gaps_over_loads_replays_and_restarts_unless_message
         assert tuples(health.groupBy("log_partition").sum("missing_offsets")) == list(enumerate(missing))
 
 
+def test_the_end_of_a_log_is_read_from_its_last_loads_only(spark, tmp_path):
+    log = FileLog(spark, tmp_path / "log")
+    assert log.read_last(60).isEmpty()
+    for second in (1, 100, 130):
+        log.append(spark.range(1).selectExpr("binary('message') AS value"), str(second))
+        (log.folder / f"load={second}").set_modified(second * 1000)
+    assert tuples(log.read_last(60), "log_offset") == [(1,), (2,)]
+    assert len(log.read_last(60).inputFiles()) == 2
+
+
 def test_newest_rows_are_read_from_the_last_days_only(table):
     assert [ids(table.read_newest(limit)) for limit in (1, 2, 50)] == [[2], [1, 2], [0, 1, 2]]
 

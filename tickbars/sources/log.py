@@ -56,6 +56,12 @@ class FileLog(ParquetTable):
         self._last_load = load_id
         return super().append(rows.withColumns(position), load_id)
 
+    def read_last(self, seconds: int) -> DataFrame:
+        """The loads published at most ``seconds`` before the newest. The files of older ones are not even listed."""
+        published = self.folder.listing()
+        since = max(published.values(), default=0) - seconds * 1000
+        return self._scan(*[self.folder / name for name, millis in published.items() if millis >= since])
+
     def subscribe(self, checkpoint: str, start: str = "latest") -> DataFrame:
         """The stream of a consumer that keeps its progress in ``checkpoint``. Skipped files are never read."""
         _check_start(start)

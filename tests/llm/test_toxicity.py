@@ -52,6 +52,15 @@ def test_a_later_model_does_not_trust_what_an_earlier_one_only_memorised(spark):
     assert second.weights.get("first", 0) < 1
 
 
+def test_a_penalty_that_would_hide_every_insult_is_weakened(spark):
+    rng = random.Random(16)
+    toxic = {doc_id: int(doc_id % 10 == 0) for doc_id in range(400)}
+    docs = corpus.documents(spark, [(doc_id, abusive_text(rng, flag, 0, length=8)) for doc_id, flag in toxic.items()])
+    (link,) = chain = fit_chain(docs, corpus.labels(spark, toxic=toxic), ["toxic"], penalty=1.2)
+    found = scores(spark, chain, [abusive_text(rng, flag, 0, length=8) for flag in [0, 1] * 10])
+    assert [chances.toxic > link.threshold for chances in found] == [False, True] * 10
+
+
 def test_without_examples_nothing_is_flagged(spark):
     (link,) = chain = fit_chain(corpus.documents(spark, []), corpus.labels(spark, toxic={}), ["toxic"])
     assert scores(spark, chain, ["any words"])[0].toxic <= link.threshold

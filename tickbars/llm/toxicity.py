@@ -28,6 +28,7 @@ from tickbars.workspace import materialize
 # A token's beginnings of these lengths are terms too, so that inflected forms share the weight of their stem.
 STEM_LENGTHS = range(3, 8)
 CANDIDATES = 1000
+PENALTY_HALVINGS = 2
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,25 @@ def _training_data(examples: DataFrame, terms: pd.Index) -> tuple[Features, np.n
     return {term: (having, 1.0) for term, having in zip(terms, rows)}, labels, table["fold"].to_numpy()
 
 
+def _cross_validate(
+    features: Sequence[Features], truth: np.ndarray, fold: np.ndarray, strongest: float
+) -> tuple[float, np.ndarray]:
+    """A penalty, and each example's probability under it from the model on the ``features`` that omit its fold.
+
+    The penalty is halved for as long as that lowers the squared error by more than one example's worth.
+    """
+    least_error = np.inf
+    for penalty in strongest / 2 ** np.arange(PENALTY_HALVINGS + 1):
+        chances = np.zeros(len(fold))
+        for left_out, own_features in enumerate(features):
+            *_, fitted = fit_logistic(own_features, np.where(fold == left_out, np.nan, truth), penalty)
+            chances[fold == left_out] = fitted[fold == left_out]
+        if (error := np.nansum((chances - truth) ** 2)) >= least_error - 1:
+            break
+        least_error, chosen = error, (penalty, chances)
+    return chosen
+
+
 def _best_threshold(chances: np.ndarray, truth: np.ndarray) -> float:
     """The cut between out-of-fold probabilities with the best F1 score, but not below the category's own share."""
     chances, truth = chances[~np.isnan(truth)], truth[~np.isnan(truth)]
@@ -143,7 +163,8 @@ def fit_chain(
     """Fit one model for each of the 0/1 columns ``categories`` of ``labels``, in that order.
 
     At most ``max_examples`` labelled documents are used. A null label leaves its document out of that category
-    alone. A category without labels has probability one half everywhere.
+    alone. A category without labels has probability one half everywhere. Each category starts from the lasso
+    ``penalty`` and takes a weaker one if that predicts better out of fold.
     """
     examples = _examples(docs, sample_labels(labels, categories, max_examples, seed), categories, folds)
     # A category's final model leaves out the fold numbered ``folds``, which is empty.
@@ -153,15 +174,15 @@ def fit_chain(
     columns, known, fold = _training_data(examples, terms)
 
     chain: list[ChainLink] = []
-    earlier, out_of_fold = {}, np.zeros((len(categories), len(fold)))
-    for (category, left_out), own_terms in zip(models, candidates):
-        truth = np.where(fold == left_out, np.nan, known[category :: len(categories)])
-        intercept, weights, fitted = fit_logistic(earlier | {term: columns[term] for term in own_terms}, truth, penalty)
-        out_of_fold[category, fold == left_out] = fitted[fold == left_out]
-        if left_out == folds:
-            threshold = _best_threshold(out_of_fold[category], truth)
-            chain.append(ChainLink(categories[category], intercept, weights, threshold))
-            earlier[categories[category]] = (np.arange(len(fold)), out_of_fold[category])
+    earlier = {}
+    for number, category in enumerate(categories):
+        screened = [own_terms for (owner, _), own_terms in zip(models, candidates) if owner == number]
+        *per_fold, final = [earlier | {term: columns[term] for term in own_terms} for own_terms in screened]
+        truth = known[number :: len(categories)]
+        own_penalty, out_of_fold = _cross_validate(per_fold, truth, fold, penalty)
+        intercept, weights, _ = fit_logistic(final, truth, own_penalty)
+        chain.append(ChainLink(category, intercept, weights, _best_threshold(out_of_fold, truth)))
+        earlier[category] = (np.arange(len(fold)), out_of_fold)
     return chain
 
 

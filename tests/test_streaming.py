@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.awkward import write_tables
 from tests.rows import HOUR_MS, at, bars, frame_of, message_rows, payload, tuples
 from tickbars import schemas
+from tickbars.operators import packs
 from tickbars.plans.ingestion import stream_publish_delay
 from tickbars.plans.restarts import CrashAfterWrite
 from tickbars.plans.system import stream_live_freshness
 from tickbars.session import setting
+from tickbars.sources.dataset import stream_table
 from tickbars.sources.feed import parquet_frames, text_frames
 from tickbars.sources.log import FileLog
 from tickbars.sources.replay import Replay
@@ -278,6 +280,47 @@ def test_copies_of_one_trade_are_matched_by_several_tasks(spark, tmp_path):
     assert matches.count() == 5000 and len(matches.inputFiles()) > 2
 
 
+def match_backlog(spark, folder, run, framed, logged):
+    """The matches of frames and messages, given as (trade id, offset), and the most entries that the state held."""
+    frames = [
+        {"frame_id": number, "received_at": at(offset), "value": f'{{"s":"A","t":{trade_id}}}'}
+        for number, (trade_id, offset) in enumerate(framed)
+    ]
+    messages = [
+        message_rows([payload(trade_id, 0, 1)], offset, number)[0] for number, (trade_id, offset) in enumerate(logged)
+    ]
+    write_tables(folder, feed_frames=frames, trade_log=messages)
+    table = ParquetTable(spark, folder / "matches", delivery.PUBLICATION)
+    streams = (stream_table(spark, str(folder), name) for name in ("feed_frames", "trade_log"))
+    query = delivery.start_publish_delay_job(*streams, table, run)
+    await_all(query)
+    entries = max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress)
+    return tuples(table.read(), "frame_id", "log_offset", "delay_ms"), entries
+
+
+def test_a_backlog_is_matched_without_a_state_entry_per_row(spark, tmp_path, run):
+    ids = range(20_000)
+    matches, entries = match_backlog(spark, tmp_path, run, [(n, n) for n in ids], [(n, n + 7) for n in ids])
+    assert matches == [(n, n, 7) for n in ids]
+    assert entries < len(ids) / 10
+
+
+@pytest.mark.parametrize("chunk_bytes", [packs.CHUNK_BYTES, 20_000])
+def test_repeats_on_both_sides_give_every_pair_within_the_limit(spark, tmp_path, run, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(packs, "CHUNK_BYTES", chunk_bytes)
+    # Every other row repeats trade 0. The times are out of order and reach from one period into the next.
+    framed = [(n % 2 * (n % 50), (n * 37 % 200 - 100) * 1000) for n in range(400)]
+    logged = [(n % 2 * (n % 70), (n * 53 % 240 - 120) * 1000 + n % 3 - 1) for n in range(1500)]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        matches, _ = match_backlog(spark, tmp_path, run, framed, logged)
+    assert matches == [
+        (frame_id, log_offset, appended - received)
+        for frame_id, (one, received) in enumerate(framed)
+        for log_offset, (other, appended) in enumerate(logged)
+        if one == other and 0 <= appended - received <= 60_000
+    ]
+
+
 def test_live_consumers_catch_up_with_the_log(spark, data_root):
     samples = stream_live_freshness(spark, str(data_root / "sf0.01"), deliveries=2).collect()
     last = {row.table_name: row for row in samples if row.sample_no == 3}

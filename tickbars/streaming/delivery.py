@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickbars.functions.columns import floor_div
-from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, millis_between, shifted, to_micros
+from tickbars.functions.times import MICROS_PER_SECOND, MINUTE, shifted, to_micros
 from tickbars.operators.frames import trades_named_by_frames
 from tickbars.operators.messages import trades_named_by_messages
+from tickbars.operators.packs import matching_rows, packed
 from tickbars.operators.trades import TRADE_KEY
 from tickbars.schemas import LONG, TEXT, record
 from tickbars.sources.tables import Sink
@@ -16,16 +18,25 @@ from tickbars.streaming.runner import Run, start_appending
 # A period is this many times the longest delay, so one frame in as many reaches into a second period.
 PERIOD_FACTOR = 10
 SALTS = 4
+# The trades of a period are hashed into this many buckets. A checkpoint depends on the number.
+BUCKETS = 64
 
 PUBLICATION = record(frame_id=LONG, log_partition=LONG, log_offset=LONG, symbol=TEXT, trade_id=LONG, delay_ms=LONG)
+_HELD_FRAME = record(symbol=TEXT, trade_id=LONG, frame_id=LONG, received_micros=LONG)
+_HELD_MESSAGE = record(symbol=TEXT, trade_id=LONG, log_partition=LONG, log_offset=LONG, appended_micros=LONG)
 
 
-def _timed(rows: DataFrame, clock: str, within_seconds: int, reach_seconds: int) -> DataFrame:
-    """Watermark ``<clock>_at`` as ``clock``, and repeat each row for every ``period`` within its reach."""
-    micros, span = to_micros(f"{clock}_at"), PERIOD_FACTOR * within_seconds * MICROS_PER_SECOND
-    periods = F.sequence(floor_div(micros, span), floor_div(micros + reach_seconds * MICROS_PER_SECOND, span))
-    placed = rows.select("*", F.timestamp_micros(micros).alias(clock), F.explode(periods).alias("period"))
-    return placed.withWatermark(clock, f"{within_seconds} seconds")
+def _timed_packs(
+    rows: DataFrame, content: StructType, clock: str, within_seconds: int, reach_seconds: int
+) -> DataFrame:
+    """Pack each row by ``bucket`` for every ``period`` within its reach, watermarked by a pack's newest ``clock``."""
+    time, span = f"{clock}_micros", PERIOD_FACTOR * within_seconds * MICROS_PER_SECOND
+    periods = F.sequence(floor_div(time, span), floor_div(F.col(time) + reach_seconds * MICROS_PER_SECOND, span))
+    timed = rows.withColumn(time, to_micros(f"{clock}_at")).drop(f"{clock}_at")
+    bucket = F.pmod(F.xxhash64(*TRADE_KEY), F.lit(BUCKETS))
+    placed = timed.select("*", bucket.alias("bucket"), F.explode(periods).alias("period"))
+    packs = packed(placed, content, TRADE_KEY, time).withColumn(clock, F.timestamp_micros("last"))
+    return packs.withWatermark(clock, f"{within_seconds} seconds")
 
 
 def start_publish_delay_job(
@@ -33,15 +44,30 @@ def start_publish_delay_job(
 ) -> StreamingQuery:
     """Append each frame and message that name the same trade, if the message follows within the limit.
 
-    Both sides are timed by our own clocks, not the exchange's, and leave the state once they cannot match.
+    Both sides are timed by our own clocks, not the exchange's, and leave the state a period after they cannot match.
+    The state holds compressed packs of rows, so a backlog costs it a few bytes per row instead of an entry each.
+    A row that arrives behind the watermark is dropped only if its whole pack does.
     The period of arrival is part of the join key, so copies of one trade spread out and only near ones meet.
     Copies that arrive together are dealt over ``salts`` keys, at the price of holding each frame as often.
     """
-    salted_frames = trades_named_by_frames(frames).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    salted_messages = trades_named_by_messages(messages).withColumn("salt", F.pmod(F.hash("log_offset"), F.lit(salts)))
-    received = _timed(salted_frames, "received", within_seconds, reach_seconds=within_seconds)
-    appended = _timed(salted_messages, "appended", within_seconds, reach_seconds=0)
-    same_trade = [received[name] == appended[name] for name in (*TRADE_KEY, "period", "salt")]
-    in_time = F.col("appended").between(F.col("received"), shifted("received", within_seconds))
-    matches = received.join(appended, [*same_trade, in_time]).drop(*[appended[name] for name in TRADE_KEY])
-    return start_appending(matches.withColumn("delay_ms", millis_between("received_at", "appended_at")), table, run)
+    period_seconds, limit = PERIOD_FACTOR * within_seconds, within_seconds * MICROS_PER_SECOND
+    salt = F.pmod(F.hash("log_offset"), F.lit(salts)).alias("salt")
+    framed = trades_named_by_frames(frames).select(*TRADE_KEY, "frame_id", "received_at")
+    logged = trades_named_by_messages(messages).select(*TRADE_KEY, "log_partition", "log_offset", "appended_at", salt)
+    received = _timed_packs(framed, _HELD_FRAME, "received", within_seconds, reach_seconds=within_seconds)
+    received = received.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    appended = _timed_packs(logged, _HELD_MESSAGE, "appended", within_seconds, reach_seconds=0)
+
+    same_place = [received[name] == appended[name] for name in ("period", "bucket", "salt")]
+    # This holds for all packs of one period. Spark derives from it when a pack may leave the state.
+    near = F.col("appended").between(
+        shifted("received", -period_seconds), shifted("received", period_seconds + within_seconds)
+    )
+    overlap = F.greatest(received["first"], appended["first"]) <= F.least(received["last"] + limit, appended["last"])
+    pairs = received.join(appended, [*same_place, near, overlap]).select(
+        received["pack"].alias("frames"), appended["pack"].alias("messages")
+    )
+
+    delay = F.col("appended_micros") - F.col("received_micros")
+    matches = matching_rows(pairs, _HELD_FRAME, _HELD_MESSAGE, TRADE_KEY).where(delay.between(0, limit))
+    return start_appending(matches.withColumn("delay_ms", floor_div(delay, 1000)), table, run)

@@ -8,12 +8,14 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.rows import frames_of, messages_of, trade, trades_of, tuples
 from tickbars.analytics.health import frame_schema_drift
+from tickbars.functions import strict_json
 from tickbars.functions.strict_json import DOUBLE
-from tickbars.operators.frames import accepted_messages, accepted_trades, parse_frames, rejects
-from tickbars.operators.messages import MESSAGE_FIELDS, decode_messages, encode_trades
+from tickbars.operators.frames import accepted_messages, accepted_trades, parse_frames, rejects, trades_named_by_frames
+from tickbars.operators.messages import MESSAGE_FIELDS, decode_messages, encode_trades, trades_named_by_messages
 from tickbars.operators.trades import candle_trades, clean_trades, validate_messages
 
 
@@ -213,6 +215,38 @@ def test_decoding_agrees_with_a_plain_json_parser_on_every_one_byte_fault(spark)
     assert {faulty[row[0]]: list(row[1:]) for row in decoded} == {value: decode_in_python(value) for value in faulty}
 
 
+def test_flat_objects_name_their_trade_without_the_pattern_or_tagging(spark, monkeypatch):
+    monkeypatch.setattr(strict_json, "_usual_object", lambda members: "(?!)")
+    monkeypatch.setattr(strict_json, "_tag", lambda text, allow_nan: F.lit(""))
+    symbols = ["A", "1INCH", "Ø", ""]
+    spelled = [json.dumps(symbol) for symbol in symbols]
+    framed = trades_named_by_frames(frames_of(spark, [frame(s=each) for each in spelled]))
+    logged = trades_named_by_messages(messages_of(spark, [message(symbol=each) for each in spelled]))
+    expected = [(symbol, 1) for symbol in sorted(symbols)]
+    assert tuples(framed, "symbol", "trade_id") == tuples(logged, "symbol", "trade_id") == expected
+
+
+ODD_VALUES = [None, "null", "true", "false", "12", "-0", "1.0", "1e0", "-2.5e-30", "1e999", "-1e999", "NaN", str(2**63)]
+ODD_VALUES += ['""', '"12"', '"true"', '"Infinity"', '"E"', '"}"', '"["', '"\\u00d8"', '"\ufffd"', "{}", "[]", '["A"]']
+
+
+def test_messages_name_the_same_trades_as_in_a_plain_json_parser(spark):
+    values = [message(**{key: odd}) for key in ("symbol", "trade_id", "x") for odd in ODD_VALUES]
+    values += [message(x=f'0,"{key}":{odd}') for key in ("symbol", "trade_id", "fault") for odd in ODD_VALUES[1:]]
+    values += [b"", b"}", b"null}", b"{}", message() * 2, *(message() + suffix.encode() for suffix in SUFFIXES)]
+    values += with_one_fault(message(m="true"), [b"", *(bytes([byte]) for byte in b'"0:,{}[.-e \t\\\xff')])
+    decoded = [(offset, *decode_in_python(value)[:2]) for offset, value in enumerate(values)]
+    named = trades_named_by_messages(messages_of(spark, [*values, None]))
+    assert tuples(named, "log_offset", "trade_id", "symbol") == [row for row in decoded if None not in row]
+
+
+def test_frames_name_the_same_trades_as_when_all_their_fields_are_read(spark):
+    values = [None, *(frame(**{key: odd}) for key in "stSTx" for odd in ODD_VALUES)]
+    frames = frames_of(spark, [*values, *with_one_fault(frame(), ["", *'"0:,{}[.-e \t\\'])])
+    columns = ["frame_id", "symbol", "trade_id"]
+    assert tuples(trades_named_by_frames(frames), *columns) == tuples(parse_frames(frames).select(columns).dropna())
+
+
 def test_hostile_values_fail_no_job(spark):
     hostile = ["[" * 5000 + "]" * 5000, "9" * 5000, "0." + "1" * 5000, "1e999999999", '"1e-999999999"']
     hostile += ['"' + '\\"' * 50_000 + '"', '"0.' + "1" * 5000 + '"', '"\\ud800"', '{"a":1,"a":2}']

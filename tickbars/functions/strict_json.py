@@ -5,7 +5,8 @@ quoted numbers through. So a text is *tagged* first: every string gets a leading
 quoted without one. Read as text, each member then shows its own JSON type and keeps all its digits.
 
 Nearly every text is a flat object whose members have their usual spelling. Where a pattern proves this,
-tagging could change nothing and is skipped.
+tagging could change nothing and is skipped. The pattern costs more than the parse, so where only strings and
+integers are wanted, a flat object is parsed first and meets the pattern only if that leaves a doubt.
 """
 
 from collections.abc import Callable, Mapping
@@ -28,6 +29,8 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 # A tagged number, quoted or not, as its minus sign, whole digits, fraction and exponent.
 _DECIMAL_PARTS = r"\As?(?:\+|(-))?(?=\.?\d)(?:0(?=\d))*+(\d*+)(?:(\.\d++)|\.)?([eE][-+]?\d++)?\z"
+# What a plain parse makes of a number or a truth value where it expects a string.
+_SCALAR_AS_TEXT = rf'\A(?:[-+.\deE]++|"?-?Infinity"?|{_TRUTH_VALUE})\z'
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -130,6 +133,24 @@ def _usual_object(members: Mapping[str, Member]) -> str:
     return rf'\A\{{(?:"(?:{known}|{unknown})(?:, ?(?=")|\}}\z))++\z'
 
 
+def _plainly_read(text: Column, by_key: StructType, by_name: StructType) -> Column:
+    """The strings and bare integers of a flat object, from one untagged parse; null wherever that could mislead."""
+    options = _OPTIONS | {"columnNameOfCorruptRecord": "fault"}
+    parsed = F.from_json(text, record(by_key, fault=TEXT), options).cast(record(by_name, fault=TEXT))
+
+    def unless_doubtful(values: Column) -> Column:
+        doubtful = values["fault"].isNotNull()
+        for field in by_name:
+            if field.dataType == TEXT:
+                doubtful |= values[field.name].rlike(_SCALAR_AS_TEXT)
+        return F.when(doubtful, None).otherwise(values.dropFields("fault"))
+
+    # If the only closing brace comes last, no object is nested and nothing follows. Bytes are cut faster than text.
+    body = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast(TEXT)
+    is_flat = text.endswith("}") & ~body.contains("}") & ~text.contains("[")
+    return F.when(F.is_valid_utf8(text) & is_flat, _once(parsed, unless_doubtful))
+
+
 def read_object(text: Column, members: Mapping[str, Member], allow_nan: bool = False) -> Column:
     """A struct with one field per name in ``members``.
 
@@ -140,7 +161,10 @@ def read_object(text: Column, members: Mapping[str, Member], allow_nan: bool = F
     by_name = record(**{name: member.kind.data_type for name, member in members.items()})
     untagged = F.from_json(text, by_key, _OPTIONS).cast(by_name)
     tagged = _typed(raw_members(text, members, allow_nan), members)
-    return F.when(text.rlike(_usual_object(members)), untagged).otherwise(tagged)
+    by_pattern = F.when(text.rlike(_usual_object(members)), untagged).otherwise(tagged)
+    if all(kind in (STRING, INTEGER, QUOTABLE_INTEGER) for _, kind in members.values()):
+        return F.coalesce(_plainly_read(text, by_key, by_name), by_pattern)
+    return by_pattern
 
 
 def with_fields(rows: DataFrame, parsed: Column) -> DataFrame:

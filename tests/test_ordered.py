@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import DAY_MS, MINUTE_MS, candle, candles_of, trade, trades_of, tuples
+from tests.rows import DAY_MS, MINUTE_MS, at, candle, candles_of, trade, trades_of, tuples
+from tickbars.analytics.backtest import breakout_backtest
 from tickbars.analytics.correlation import return_correlations
 from tickbars.analytics.flow import price_jumps
 from tickbars.analytics.indicators import rsi_and_atr
@@ -39,6 +40,43 @@ def test_lookback_reaches_through_many_small_blocks(spark):
     assert tuples(summed.rows, "window_start", "recent") == expected
 
 
+def test_several_columns_are_each_filled_from_their_own_last_value(spark):
+    given = [(0, 1, None), (5000, None, 7), (DAY_MS, None, None), (2 * DAY_MS, 2, None), (3 * DAY_MS, None, 8)]
+    series = Series.of_bars(candles_of(spark, [candle(offset, close, low=low) for offset, close, low in given]))
+    filled = tuples(series.fill_forward("close_price", "low_price").rows, "window_start", "close_price", "low_price")
+    assert [row[1:] for row in filled] == [(1, None), (1, 7), (1, 7), (2, 7), (2, 8)]
+
+
+def walk_breakouts(closes: list[int], lookback: int, fee: float) -> tuple:
+    equity, peak, drawdown, orders, holds, wanted = 1.0, 1.0, 0.0, 0, False, False
+    for place, close in enumerate(closes):
+        if holds:
+            equity *= close / closes[place - 1]
+        if wanted != holds:
+            holds, orders, equity = wanted, orders + 1, equity * (1 - fee)
+        peak = max(peak, equity)
+        drawdown = max(drawdown, 1 - equity / peak)
+        if place >= lookback:
+            earlier = closes[place - lookback : place]
+            wanted = close > max(earlier) or (wanted and close >= min(earlier))
+    return orders, np.log(equity), drawdown
+
+
+def test_backtest_matches_a_plain_walk_over_uneven_days_with_repeats_and_nulls(spark):
+    rng = random.Random(7)
+    sizes = [1, 2, 30, 1, 1, 7, 8, 40, 3, *[16] * 20]
+    offsets = [day * DAY_MS + step * 5000 for day, size in enumerate(sizes) for step in range(size)]
+    paths = {"A": [rng.randint(90, 110) for _ in offsets], "B": [*range(1, 8), *[7] * 99, 1, 2], "C": [5]}
+    rows = [candle(offset, close, symbol) for symbol in paths for offset, close in zip(offsets, paths[symbol])]
+    unusable = [candle(offset + 1, close) for offset in offsets[::9] for close in (None, 0, -1)]
+    outdated = [candle(offset, 500, processed_at=at(offset)) for offset in offsets[::7]]
+    keyless = [candle(0, 5, None), candle(0, 5, window_start=None)]
+    stored = candles_of(spark, [*rows, *rows, *unusable, *outdated, *keyless])
+    expected = [(symbol, n, *walk_breakouts(paths[symbol], n, 0.01)) for symbol in paths for n in (1, 2, 5)]
+    assert tuples(breakout_backtest(stored, (5, 1, 2, 5), 0.01)) == [pytest.approx(row) for row in expected]
+    assert breakout_backtest(candles_of(spark, []), (2,)).isEmpty()
+
+
 def test_copies_on_both_sides_of_a_seam_have_one_predecessor_between_them(spark, tiny_blocks):
     rows = [trade(n, 0, 100 + 10 * n) for n in range(30) for _ in range(25)]
     # Without coalescing, blocks reach the seams out of order, as they would on a cluster.

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tickbars.operators.ordered import BLOCK
 from tickbars.plans import all_queries
 
 
@@ -48,6 +49,12 @@ def test_shuffle_counts(plan, name, shuffles):
     assert steps(plan(name)).count("Exchange") == shuffles
 
 
+def test_backtest_shuffles_its_signals_once_for_all_lookbacks(plan):
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan("backtest_breakout_strategy")))
+    assert [key for key in keys if BLOCK in key and "lookback" in key] == []
+    assert keys.count("symbol, lookback") == 1
+
+
 def test_markouts_fold_each_instant_before_they_put_anything_in_order(plan):
     found = steps(plan("trade_markouts"))
     assert found.index("SortAggregate") < found.index("Exchange") < found.index("Window")

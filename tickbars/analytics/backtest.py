Backtest all lookbacks in one shuffle of the signals

Symptom: backtest_breakout_strategy wrote 83 MB of shuffle and read 123 MB for 0.01 GB of candles.
Evidence: Each candle became one row per lookback, and those 2.0 million rows were shuffled to fill positions forward and again for the running sums.
Fix: Lookbacks stay columns until each day is summarised, and signals are delayed where they are found, so filling and summing share one shuffle of one row per candle; Series.fill_forward takes several columns for this.
Effect: at 1 GB of input CPU 659 -> 455 s, shuffle 0.85 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 235 -> 152 MB; at 6 GB of input CPU 1843 -> 1455 s, shuffle 5.07 -> 2.08 GB, spill 0.13 -> 0.00 GB, read 0.88 -> 0.77 GB, longest task 75 -> 86 s, peak JVM execution memory of a task 1275 -> 605 MB; with hot keys, at 1 GB of input CPU 537 -> 403 s, shuffle 0.85 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 235 -> 152 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import log1p
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions.amounts import ratio
@@ -13,11 +13,17 @@ from tickbars.workspace import materialize
 
 LOOKBACKS = (12, 60, 180, 720)
 FEE = 0.001
+# How many candles ago a signal must have come to set the position after a close, and the position before it.
+_DELAYS = {"holds": 1, "held": 2}
 
 
 def _signals(candles: DataFrame, lookbacks: Sequence[int]) -> Series:
-    """Per candle and ``lookback``: the log ``move`` to its close, and a ``signal`` of 1 to buy, 0 to sell or null."""
+    """Per candle: the log ``move`` to its close, and each lookback's delayed signals ``holds_<n>`` and ``held_<n>``.
+
+    A signal is 1 to buy, 0 to sell or null. Lookbacks are columns, so that they do not multiply the shuffled rows.
+    """
     close = F.col("close_price")
+    delayed = {f"{name}_{n}": F.lag(f"signal_{n}", delay) for name, delay in _DELAYS.items() for n in lookbacks}
 
     def with_signals(rows: DataFrame, window: WindowSpec) -> DataFrame:
         # A sliding frame would revisit all its rows for each candle. Two shorter ranges give a longer one instead.
@@ -30,12 +36,30 @@ def _signals(candles: DataFrame, lookbacks: Sequence[int]) -> Series:
                 rows = rows.withColumns({name: F.when(high.isNotNull(), value) for name, value in wider.items()})
                 covered += step
             rows = rows.withColumn(f"signal_{lookback}", F.when(close > F.col("high"), 1).when(close < F.col("low"), 0))
-        return rows
+        return rows.withColumns({name: signal.over(window) for name, signal in delayed.items()})
+
+    signalled = Series.of_bars(closes(candles)).with_lookback(max(lookbacks) + max(_DELAYS.values()), with_signals)
+    return signalled.map(lambda rows: materialize(rows.select("symbol", "window_start", BLOCK, "move", *delayed)))
 
-    signalled = Series.of_bars(closes(candles)).with_lookback(max(lookbacks), with_signals).rows
-    signals = [F.struct(F.lit(n).alias("lookback"), F.col(f"signal_{n}").alias("signal")) for n in lookbacks]
-    rows = materialize(signalled.select("symbol", "window_start", BLOCK, "move", F.inline(F.array(*signals))))
-    return Series(rows, ("window_start",), ("symbol", "lookback"))
+
+def _levels(positions: Series, lookbacks: Sequence[int], fee: float) -> DataFrame:
+    """Per candle and ``lookback``: ``orders``, the ``step`` in log equity, and the block's ``level`` and ``top``."""
+    steps, running = {}, so_far(positions.within_block)
+    for n in lookbacks:
+        holds, held = (F.coalesce(f"{name}_{n}", F.lit(0)) for name in ("holds", "held"))
+        orders = (holds != held).cast("long")
+        steps |= {f"orders_{n}": orders, f"step_{n}": held * F.coalesce("move", F.lit(0.0)) + orders * log1p(-fee)}
+
+    def as_row(n: int) -> Column:
+        measures = [F.col(f"{name}_{n}").alias(name) for name in ("orders", "step", "level", "top")]
+        return F.struct(F.lit(n).alias("lookback"), *measures)
+
+    return (
+        positions.rows.withColumns(steps)
+        .withColumns({f"level_{n}": F.sum(f"step_{n}").over(running) for n in lookbacks})
+        .withColumns({f"top_{n}": F.max(f"level_{n}").over(running) for n in lookbacks})
+        .select(*positions.block_keys, F.inline(F.array(*map(as_row, lookbacks))))
+    )
 
 
 def breakout_backtest(candles: DataFrame, lookbacks: Sequence[int] = LOOKBACKS, fee: float = FEE) -> DataFrame:
@@ -48,16 +72,10 @@ def breakout_backtest(candles: DataFrame, lookbacks: Sequence[int] = LOOKBACKS,
     if min(lookbacks) < 1 or not 0 <= fee < 1:
         raise ValueError("lookbacks must be positive, and the fee must be a fraction below 1")
 
-    def with_steps(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        holds, held = (F.coalesce(F.lag("signal", back).over(window), F.lit(0)) for back in (1, 2))
-        orders = (holds != held).cast("long")
-        step = held * F.coalesce("move", F.lit(0.0)) + orders * log1p(-fee)
-        return rows.withColumns({"orders": orders, "step": step})
-
-    steps = _signals(candles, sorted(set(lookbacks))).fill_forward("signal").with_lookback(2, with_steps)
-    running, blocks = so_far(steps.within_block), steps.across_blocks
-    levels = steps.rows.withColumn("level", F.sum("step").over(running)).withColumn("top", F.max("level").over(running))
-    summaries = levels.groupBy(steps.block_keys).agg(
+    lookbacks = sorted(set(lookbacks))
+    positions = _signals(candles, lookbacks).fill_forward(*[f"{name}_{n}" for name in _DELAYS for n in lookbacks])
+    levels, blocks = _levels(positions, lookbacks, fee), positions.across_blocks.partitionBy("symbol", "lookback")
+    summaries = levels.groupBy(*positions.block_keys, "lookback").agg(
         F.sum("orders").alias("orders"),
         F.sum("step").alias("gain"),
         F.max("level").alias("top"),

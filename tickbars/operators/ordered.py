@@ -137,14 +137,18 @@ class Series:
         rows = self.with_carry(F.max(value), lambda peak, blocks: {name: F.max(peak).over(before(blocks))})
         return replace(self, rows=rows.withColumn(name, F.greatest(name, F.max(value).over(frame(self.within_block)))))
 
-    def fill_forward(self, name: str) -> Series:
-        """Replace each null in a column by the series' last value before it, however long ago that was."""
-        known = self.rows.withColumn("_mark", F.when(F.col(name).isNotNull(), F.struct(*self.order, name)))
-        carried = replace(self, rows=known).with_carry(
-            F.max("_mark"), lambda last, blocks: {"_carried": F.last(last[name], ignorenulls=True).over(before(blocks))}
-        )
-        filled = F.coalesce(F.last(name, ignorenulls=True).over(so_far(self.within_block)), "_carried")
-        return replace(self, rows=carried.withColumn(name, filled).drop("_mark", "_carried"))
+    def fill_forward(self, *names: str) -> Series:
+        """Replace each null in these columns by the series' last value before it, however long ago that was."""
+        marks = {f"_mark_{name}": F.when(F.col(name).isNotNull(), F.struct(*self.order, name)) for name in names}
+        last_values = F.struct(*[F.max(f"_mark_{name}")[name].alias(name) for name in names])
+
+        def carry(last: Column, blocks: WindowSpec) -> dict[str, Column]:
+            return {f"_carried_{name}": F.last(last[name], ignorenulls=True).over(before(blocks)) for name in names}
+
+        carried = replace(self, rows=self.rows.withColumns(marks)).with_carry(last_values, carry)
+        in_block = so_far(self.within_block)
+        filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(in_block), f"_carried_{name}") for name in names}
+        return replace(self, rows=carried.withColumns(filled).drop(*marks, *[f"_carried_{name}" for name in names]))
 
     def with_lookback(self, depth: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> Series:
         """Apply window expressions that reach at most ``depth`` rows back, however long ago those were.

@@ -1,5 +1,7 @@
 """Streaming jobs across batches, restarts and crashes, on made-up messages."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -167,6 +169,33 @@ def test_redeliveries_are_dropped_across_batches_and_then_forgotten(spark, tmp_p
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
+def test_deduped_candles_shuffle_no_window_struct(spark, tmp_path, run, capsys):
+    messages = replay_of(spark, [[(1, 0, 5)]]).as_batches()
+    query = candles.start_deduped_candle_job(messages, candle_table(spark, tmp_path / "candles"), run)
+    await_all(query)
+    query.explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)
+    assert len(keys) == 2 and not any("window#" in key for key in keys)
+
+
+def test_deduped_candles_take_late_trades_until_their_window_has_been_emitted(spark, tmp_path, run):
+    # These messages are made up, and broken on purpose.
+    odd = [None, b"", payload(None, 0, 1), payload(1, 0, None), payload(1, 0, 1, symbol=None)]
+    messages = replay_of(spark, [[*batch, *odd, *batch] for batch in LATE_BATCHES]).as_batches()
+    table = candle_table(spark, tmp_path / "candles")
+    crashes(candles.start_deduped_candle_job(messages, CrashAfterWrite(table), run))
+    await_all(candles.start_deduped_candle_job(messages, table, run))
+    assert bars(table.read()) == [(0, 100, 101, 97, 101, 5), (10_000, *[102] * 4, 1), (15_000, *[103] * 4, 1)]
+
+
+@pytest.mark.parametrize(("newest", "expected"), [(60_999, []), (61_000, [(0, 5, 6, 5, 6, 2)])])
+def test_a_deduped_candle_closes_on_the_millisecond(spark, tmp_path, run, newest, expected):
+    messages = replay_of(spark, [[(1, 0, 5), (2, 59_999, 6), (3, 60_000, 7), (4, newest, 8)]]).as_batches()
+    table = candle_table(spark, tmp_path / "candles")
+    await_all(candles.start_deduped_candle_job(messages, table, run, seconds=60, delay_seconds=1))
+    assert bars(table.read()) == expected
+
+
 def test_a_future_trade_closes_no_window(spark, tmp_path, run):
     batches = [[(1, 0, 5), (2, 9 * HOUR_MS, 6)], [(3, 1000, 7)], [(4, 2000, 8), (5, 20_000, 9)]]
     table, future = candle_table(spark, tmp_path / "candles"), ParquetTable(spark, tmp_path / "x", candles.FUTURE_TRADE)

@@ -62,10 +62,14 @@ def start_deduped_candle_job(
 ) -> StreamingQuery:
     """The candle job, counting a redelivered trade once. A trade is remembered only while its window is open."""
     trades = with_watermark(candle_trades(messages), delay_seconds)
+    windowed = trades.withColumn("window", time_window("trade_time", seconds))
+    # The watermark reaches a window's last instant together with its end, and one time shuffles smaller than a struct.
+    keyed = windowed.withColumn("last_instant", F.window_time("window"))
     # Unlike dropDuplicates, grouping folds copies before the shuffle, and a trade is late only if its window is.
-    identity = ("symbol", time_window("trade_time", seconds), "trade_time_ms", "trade_id", "price", "quantity")
-    distinct = trades.groupBy(*identity).count().withColumn("trade_time", from_millis("trade_time_ms"))
-    partials = distinct.groupBy("symbol", "window").agg(*candles.partial_measures())
+    identity = ("symbol", "last_instant", "trade_time_ms", "trade_id", "price", "quantity")
+    distinct = keyed.groupBy(*identity).count().withColumn("trade_time", from_millis("trade_time_ms"))
+    partials = distinct.groupBy("symbol", "last_instant").agg(*candles.partial_measures())
+    partials = partials.withColumn("window", time_window("last_instant", seconds))
     return _append_bars(candles.finish(candles.window_bounds(partials)), table, run)
 
 
